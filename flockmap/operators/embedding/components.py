@@ -1,0 +1,80 @@
+"""Connected components, named after their smallest node."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flockmap.functions.arrays import to_numpy
+from flockmap.operators.joins import attach
+from flockmap.session import checkpoint, ship_package
+
+MAX_LINKS_PER_TASK = 2_000_000
+
+
+def smallest_linked(nodes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each link between ``nodes`` and ``others``, the smallest node that it is connected to."""
+    names, ends = np.unique(np.concatenate([nodes, others]), return_inverse=True)
+    ends = ends.reshape(2, -1)
+    root = np.arange(len(names))
+    while not np.array_equal(*(roots := root[ends])):
+        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+        while not np.array_equal(jumped := root[root], root):
+            root = jumped
+    return names[root[ends[0]]]
+
+
+def label_components(
+    links: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK
+) -> DataFrame:
+    """Add the ``component`` to each link of ``graph, node, other``.
+
+    Few links are resolved in one task per graph. Beyond that, large-star and small-star steps
+    (Kiveris et al., 2014) alternate; their number grows with the logarithm of a component's size.
+    """
+    if links.count() <= max_links_per_task:
+        ship_package(links.sparkSession)
+
+        def label(table: pa.Table) -> pa.Table:
+            component = smallest_linked(to_numpy(table["node"]), to_numpy(table["other"]))
+            return table.append_column("component", pa.array(component))
+
+        schema = links.schema.toNullable().add("component", "long")
+        return links.groupBy("graph").applyInArrow(label, schema)
+
+    edges = links.selectExpr("graph", "greatest(node, other) AS node", "least(node, other) AS other")
+    edges, before = edges.where("node != other"), None
+    while True:
+        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
+        digest = edges.selectExpr("count(*)", "bit_xor(xxhash64(graph, node, other))").first()
+        if digest == before:
+            break
+        before = digest
+    roots = edges.withColumnRenamed("other", "component")
+    return links.join(roots, ["graph", "node"], "left").withColumn(
+        "component", F.coalesce("component", "node")
+    )
+
+
+def _with_smallest(edges: DataFrame) -> DataFrame:
+    smallest = edges.groupBy("graph", "node").agg(
+        F.count("*").alias("group_rows"), F.min(F.least("node", "other")).alias("smallest")
+    )
+    return attach(edges, smallest, ["graph", "node"], "inner")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Point each node's larger neighbors at the smallest node around it."""
+    both_ways = edges.union(edges.select("graph", "other", "node"))
+    larger = _with_smallest(both_ways).where("other > node")
+    return larger.selectExpr("graph", "other AS node", "smallest AS other").distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Point each node and its smaller neighbors at the smallest of them."""
+    moved = _with_smallest(edges).selectExpr(
+        "graph", "IF(other = smallest, node, other) AS node", "smallest AS other"
+    )
+    return moved.distinct()
