@@ -76,8 +76,10 @@ class Metric:
     def to_box(self, x: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """A lower bound for the distance to any vector in a box: that to its nearest corner."""
         bound = self._unrounded(x, np.minimum(np.maximum(x, low), high))
-        # With negative values, moving away can bring a Bray-Curtis distance back down towards 1.
-        return np.minimum(bound, 1.0) if self.name == "braycurtis" else bound
+        if self.name != "braycurtis":
+            return bound
+        # With negative values this distance can fall back towards 1, and is 0 at the mirror image.
+        return np.minimum(bound, 1.0) * ((-x < low) | (-x > high)).any(axis=0)
 
     def screen(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """A matrix of tight lower bounds from each ``x`` to each ``y``; NaN if not comparable."""

@@ -42,6 +42,11 @@ def vectors_to_columns(vectors: DataFrame, key: str, columns: Sequence[str]) ->
     return vectors.select(F.col("id").alias(key), *spread_array("vector", columns))
 
 
+def squared_distance_sql(first: str, second: str) -> str:
+    """The squared Euclidean distance between two vector expressions."""
+    return f"aggregate(zip_with({first}, {second}, (x, y) -> x - y), 0D, (sum, d) -> sum + d * d)"
+
+
 def gappy_vector(columns: Sequence[str]) -> Column:
     """``columns`` as a ``vector`` with NaN for every missing value, which only imputers take."""
     cells = (f"coalesce({finite_sql(name)}, double('nan'))" for name in columns)

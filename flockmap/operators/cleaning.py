@@ -74,11 +74,11 @@ def parse_numbers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return frame.withColumns({name: parse_number(F.col(quoted(name))) for name in columns})
 
 
-def cast_numeric_text(frame: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
-    """Turn every text column that holds nothing but numbers into doubles."""
-    types = infer_column_types(frame.drop(*exclude)).where("inferred_type = 'double'")
-    names = [row.column_name for row in types.collect()]
-    return rewrite(frame, {name: f"try_cast({quoted(name)} AS double)" for name in names})
+def numeric_text_columns(frame: DataFrame) -> list[str]:
+    """The text columns that hold nothing but numbers, in table order."""
+    types = infer_column_types(frame).where("inferred_type = 'double'")
+    numeric = {row.column_name for row in types.collect()}
+    return [name for name in frame.columns if name in numeric]
 
 
 def with_row_id(distinct_rows: DataFrame, name: str = "row_id") -> DataFrame:

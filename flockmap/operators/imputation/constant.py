@@ -53,12 +53,19 @@ class ConstantImputer:
 
 
 def fit_constant_imputer(
-    frame: DataFrame, columns: Sequence[str], method: str = "mean", exact: bool = True
+    frame: DataFrame,
+    columns: Sequence[str],
+    method: str = "mean",
+    exact: bool = True,
+    repeatable: bool = False,
 ) -> ConstantImputer:
-    """Fit on the finite values of ``columns``. ``exact=False`` takes medians from a sketch."""
+    """Fit on the finite values of ``columns``.
+
+    Medians come from a sketch unless ``exact``; means are the same to the last bit if ``repeatable``.
+    """
     require_choice("imputation method", method, AVERAGES)
     if method == "mean":
-        moments = column_moments(frame, columns)
+        moments = column_moments(frame, columns, repeatable)
         return ConstantImputer({name: found.mean for name, found in moments.items()})
     medians = column_quantiles(frame, columns, [0.5], exact)
     return ConstantImputer({name: found[0] if found else None for name, found in medians.items()})

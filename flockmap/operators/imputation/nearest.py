@@ -107,7 +107,8 @@ def fit_neighbor_imputer(
     frame: DataFrame, key: str, columns: Sequence[str], n_neighbors: int = 5, slack: float = 1.0
 ) -> NeighborImputer:
     """Take the rows of ``frame`` as donors; of equally near ones the smaller ``key`` wins."""
-    means = {name: found.mean for name, found in column_moments(frame, columns).items()}
+    moments = column_moments(frame, columns, repeatable=True)
+    means = {name: found.mean for name, found in moments.items()}
     return NeighborImputer(_gappy_vectors(frame, key, columns), means, n_neighbors, slack)
 
 

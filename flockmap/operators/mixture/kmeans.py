@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from flockmap.functions.arrays import pack, unpack_all
 from flockmap.functions.columns import double_sql
+from flockmap.functions.vectors import squared_distance_sql
 from flockmap.operators.blocks import Columns, RowBlocks, as_columns, map_batches, map_slots
 from flockmap.operators.mixture.passes import Request, Tally, tally
 
@@ -48,7 +49,7 @@ def kmeans_grouping(vectors: DataFrame, n_clusters: int = 3, seed: int = 42) ->
             raise ValueError("There are no points to group")
         (groupings,) = fit_kmeans(blocks, [n_clusters], 1, seed)
     centers = ", ".join(f"array({', '.join(map(double_sql, at))})" for at in groupings.centers[0])
-    squared = "aggregate(zip_with(vector, at, (x, y) -> (x - y) * (x - y)), 0D, (s, x) -> s + x)"
+    squared = squared_distance_sql("vector", "at")
     return (
         vectors.selectExpr("id", f"transform(array({centers}), at -> {squared}) AS distances")
         .selectExpr("id", "int(array_position(distances, array_min(distances))) - 1 AS cluster")

@@ -2,39 +2,105 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
+from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from flockmap.functions.columns import observed, per_column
+from flockmap.functions.arrays import run_starts, to_numpy
+from flockmap.functions.columns import numbered, observed, per_column
+from flockmap.operators.blocks import Columns, map_batches
 
 # Rounding can carry a sum's quotient out of the observed range, most visibly for a constant.
 MEAN_SQL = "least(greatest(avg({0}), min({0})), max({0}))"
 _DEVIATION_SQL = "IF(min({0}) = max({0}), 0D, stddev_pop({0}))"
 _MEASURES = ("count({0})", MEAN_SQL, _DEVIATION_SQL, "min({0})", "max({0})")
 
+# Exact sums cut a mantissa into three digits of this many bits; its square then has five.
+_DIGIT_BITS = 18
+_SUM_DIGITS, _SQUARE_DIGITS = numbered("sum", 3), numbered("square", 5)
+
 
 class Moments(NamedTuple):
     """Statistics of a column's finite values; all but ``count`` are ``None`` if it has none."""
 
-    count: int
-    mean: float | None
-    deviation: float | None
-    low: float | None
-    high: float | None
+    count: int = 0
+    mean: float | None = None
+    deviation: float | None = None
+    low: float | None = None
+    high: float | None = None
+
 
+def column_moments(
+    frame: DataFrame, columns: Sequence[str], repeatable: bool = False
+) -> dict[str, Moments]:
+    """The moments of each column, with the population standard deviation.
 
-def column_moments(frame: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
-    """The moments of each column, with the population standard deviation."""
+    The last bit of a floating-point sum depends on the order of the rows, and an embedding would
+    blow that bit up into another picture. ``repeatable`` sums are taken in integers instead.
+    """
     if not columns:
         return {}
-    cells = observed(frame, columns).select(
-        F.posexplode(per_column("{0}", columns)).alias("place", "value")
+    values = observed(frame, columns).toDF(*numbered("value", len(columns)))
+    found = _exact_moments(values) if repeatable else _rounded_moments(values)
+    return {name: found.get(place, Moments()) for place, name in enumerate(columns)}
+
+
+def _rounded_moments(values: DataFrame) -> dict[int, Moments]:
+    cells = values.select(F.posexplode(per_column("{0}", values.columns)).alias("place", "value"))
+    rows = cells.groupBy("place").agg(*(F.expr(sql.format("value")) for sql in _MEASURES))
+    return {place: Moments(*moments) for place, *moments in rows.collect()}
+
+
+def _exact_moments(values: DataFrame) -> dict[int, Moments]:
+    totals = ["n", *_SUM_DIGITS, *_SQUARE_DIGITS]
+    schema = f"place int, exponent int, low double, high double, {' bigint, '.join(totals)} bigint"
+    sums = [F.expr(f"sum(CAST({name} AS decimal(28))) AS {name}") for name in totals]
+    rows = (
+        map_batches(values, _digit_sums, schema)
+        .groupBy("place", "exponent")
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"), *sums)
     )
-    measures = [F.expr(sql.format("value")) for sql in _MEASURES]
-    rows = cells.groupBy("place").agg(*measures).collect()
-    found = {place: Moments(*moments) for place, *moments in rows}
-    nothing = Moments(0, None, None, None, None)
-    return {name: found.get(place, nothing) for place, name in enumerate(columns)}
+    by_place = defaultdict(list)
+    for row in rows.collect():
+        by_place[row.place].append(row)
+    return {place: _from_digit_sums(of_column) for place, of_column in by_place.items()}
+
+
+def _digit_sums(batch: pa.RecordBatch) -> Columns:
+    """Per column and binary exponent, the sums of the digits of the values and of their squares."""
+    parts = []
+    for place, column in enumerate(batch.columns):
+        values = np.sort(to_numpy(column.drop_null()))
+        fraction, exponent = np.frexp(values)
+        upper, a = np.divmod(np.ldexp(fraction, 53).astype(np.int64), 1 << _DIGIT_BITS)
+        c, b = np.divmod(upper, 1 << _DIGIT_BITS)
+        digits = [np.ones_like(a), a, b, c, a * a, 2 * a * b, 2 * a * c + b * b, 2 * b * c, c * c]
+        starts = run_starts(exponent)
+        keys = np.full(len(starts), place), exponent[starts] - 53
+        extremes = values[starts], np.maximum.reduceat(values, starts)
+        parts.append([*keys, *extremes, *(np.add.reduceat(digit, starts) for digit in digits)])
+    return [np.concatenate(column) for column in zip(*parts)]
+
+
+def _from_digit_sums(rows: Sequence[Row]) -> Moments:
+    def total(digits: Sequence[str], power: int) -> Fraction:
+        return sum(
+            int(row[name]) * Fraction(2) ** (power * row.exponent + position * _DIGIT_BITS)
+            for row in rows
+            for position, name in enumerate(digits)
+        )
+
+    count = int(sum(row.n for row in rows))
+    mean = total(_SUM_DIGITS, 1) / count
+    low, high = min(row.low for row in rows), max(row.high for row in rows)
+    # In units of the largest value, the variance cannot overflow on its way to a float.
+    unit = Fraction(2) ** math.frexp(max(-low, high))[1]
+    deviation = Fraction(math.sqrt((total(_SQUARE_DIGITS, 2) / count - mean**2) / unit**2)) * unit
+    return Moments(count, float(mean), float(deviation), low, high)

@@ -80,7 +80,7 @@ def nearest_neighbors(
     sample, n_cells = _sample(corpus, metric, sizes.cell_rows)
     if not n_cells:
         nobody = f"CAST(array() AS {task.list_type}) AS neighbors"
-        return queries.selectExpr(*keys, "0 AS cell", nobody)
+        return queries.selectExpr(*keys, "0 AS cell", "vector", nobody)
 
     both = corpus.selectExpr("false AS is_query", "id", "vector", *carry).unionByName(
         queries.selectExpr("true AS is_query", *keys, "vector"), allowMissingColumns=True

@@ -137,9 +137,14 @@ def _narrow(
 ) -> DataFrame:
     """Cut every bracket into buckets and keep those that hold a wanted rank."""
     column = [*map(quoted, groups), "_place", "group_rows"]
-    # Halving first keeps the width finite. In a short bracket every value is its own bucket.
-    slice_of_range = f"floor({buckets} * try_divide(_value / 2 - _low / 2, _high / 2 - _low / 2))"
-    bucket = f"coalesce(IF(_inside > {buckets}, double({slice_of_range}), NULL), _value)"
+    # Halving first keeps the width finite.
+    half_width = f"(_high / 2 - _low / 2) / {buckets}"
+    even_slice = f"floor(try_divide(_value / 2 - _low / 2, {half_width}))"
+    # The slices next to zero span any number of magnitudes, so those are told apart as well.
+    magnitude = f"IF(abs(_value) / 2 < {half_width}, floor(log2(abs(_value))), 1024) + 1075"
+    bucket = f"{even_slice} + coalesce(signum(_value) * ({magnitude}), 0)"
+    # In a short bracket every value is its own bucket.
+    bucket = f"coalesce(IF(_inside > {buckets}, {bucket}, NULL), _value)"
     histogram = (
         attach(cells, brackets, [*groups, "_place"], "inner")
         .where("_value BETWEEN _low AND _high")

@@ -69,17 +69,22 @@ class Scaler:
 
 
 def fit_scaler(
-    frame: DataFrame, columns: Sequence[str], method: str = "standard", exact: bool = True
+    frame: DataFrame,
+    columns: Sequence[str],
+    method: str = "standard",
+    exact: bool = True,
+    repeatable: bool = False,
 ) -> Scaler:
     """Fit on the finite values of ``columns``. A divisor of 0 becomes 1, so constants give 0.
 
     ``standard`` uses the mean and population standard deviation, ``minmax`` the minimum and range,
     and ``robust`` the median and interquartile range, estimated in one pass if not ``exact``.
+    A ``repeatable`` fit is the same to the last bit however the rows are ordered.
     """
     require_choice("scaling method", method, SCALING_METHODS)
     if method == "robust":
         return Scaler.from_quartiles(column_quantiles(frame, columns, QUARTILES, exact))
-    moments = column_moments(frame, columns)
+    moments = column_moments(frame, columns, repeatable)
     if method == "standard":
         return Scaler(
             {name: found.mean for name, found in moments.items()},

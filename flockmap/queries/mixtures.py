@@ -50,8 +50,9 @@ def mixture_fit_spherical(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_samples_directly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Memberships of all samples by eight mean-filled, standardized features, without embedding."""
     samples = tables.sample_features(spark, data_dir, DIRECT_FEATURES)
-    filled = fit_constant_imputer(samples, DIRECT_FEATURES).transform(samples)
-    scaled = fit_scaler(filled, DIRECT_FEATURES).transform(filled).fillna(0.0, DIRECT_FEATURES)
+    filled = fit_constant_imputer(samples, DIRECT_FEATURES, repeatable=True).transform(samples)
+    scaler = fit_scaler(filled, DIRECT_FEATURES, repeatable=True)
+    scaled = scaler.transform(filled).fillna(0.0, DIRECT_FEATURES)
     return _cluster(vectors_from_columns(scaled, "sample_id", DIRECT_FEATURES), "full")
 
 
