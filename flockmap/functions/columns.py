@@ -83,12 +83,11 @@ def melt(frame: DataFrame, keys: Sequence[str], columns: Sequence[str], value: s
 def melt_fields(
     frame: DataFrame, keys: Sequence[str], fields: Mapping[str, Mapping[str, str]]
 ) -> DataFrame:
-    """Like :func:`melt`, with several values per feature: ``fields[feature][name]`` is their SQL."""
-    ids = [quoted(name) for name in keys]
-    cells = [
-        f"struct({', '.join(f'{sql} AS {name}' for name, sql in values.items())}) AS {quoted(feature)}"
-        for feature, values in fields.items()
-    ]
+    """Like :func:`melt`, with several values per feature, whose SQL is ``fields[feature]``."""
+    ids, cells = [quoted(name) for name in keys], []
+    for feature, values in fields.items():
+        members = ", ".join(f"{sql} AS {name}" for name, sql in values.items())
+        cells.append(f"struct({members}) AS {quoted(feature)}")
     long = frame.selectExpr(*ids, *cells).unpivot(ids, None, "feature", "cell")
     return long.select(*ids, "feature", "cell.*")
 

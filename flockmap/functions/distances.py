@@ -6,6 +6,7 @@ formula serves for lists of pairs, for matrices and for the distance to a boundi
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +28,10 @@ METRICS = (
 # Euclidean distance over the positions that both vectors have, scaled up to all positions.
 GAPPY_EUCLIDEAN = "gappy_euclidean"
 
-_CACHE_ELEMENTS = 1 << 16
+_BY_DIRECTION = ("cosine", "correlation")
+# The distances that a matrix product can compute.
+_BY_PRODUCT = ("euclidean", GAPPY_EUCLIDEAN, *_BY_DIRECTION)
+_CACHE_BYTES = 1 << 19
 # Shrinks squared lengths by far more than a matrix product's rounding error.
 _SAFE_SHARE = 1 - 1e-12
 
@@ -58,7 +62,7 @@ class Metric:
             return (points != 0).astype(np.float64)
         if self.name == "correlation":
             points = np.where(np.ptp(points, axis=0) > 0, points - points.mean(axis=0), 0.0)
-        if self.name in ("cosine", "correlation"):
+        if self.name in _BY_DIRECTION:
             points = _ratio(points, np.abs(points).max(axis=0))
             length = np.sqrt(np.square(points).sum(axis=0))
             return np.vstack([_ratio(points, length), length == 0])
@@ -81,21 +85,34 @@ class Metric:
         # With negative values this distance can fall back towards 1, and is 0 at the mirror image.
         return np.minimum(bound, 1.0) * ((-x < low) | (-x > high)).any(axis=0)
 
-    def screen(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    def estimates(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """A matrix of tight lower bounds from each ``x`` to each ``y``; NaN if not comparable."""
-        if self.name == "euclidean":
-            return np.sqrt(_squared_floor(x, y))
-        if self.name in ("cosine", "correlation"):
-            return _squared_floor(x, y) / 2
-        if self.name == GAPPY_EUCLIDEAN:
-            return _gappy_floor(x, y)
+        if self.name in _BY_PRODUCT:
+            left, right = _product_terms(x, y)
+            squares = np.fmax(left.T @ right, 0.0)
+            if self.name in _BY_DIRECTION:
+                return squares / 2
+            return _scaled_root(squares, left[: len(x)].T @ right[-len(y) :], len(x))
         if self.name == "jaccard":
             both = x.T @ y
             either = x.sum(axis=0)[:, None] + y.sum(axis=0) - both
             return _ratio(either - both, either)
-        step = max(1, _CACHE_ELEMENTS // y.size)
-        strips = (x[:, start : start + step, None] for start in range(0, x.shape[1], step))
-        return np.concatenate([self._unrounded(strip, y[:, None, :]) for strip in strips])
+        if self.name == "braycurtis" and min(x.min(), y.min()) >= 0:
+            totals = x.sum(axis=0)[:, None] + y.sum(axis=0)
+            common = _in_strips(lambda a, b: np.minimum(a, b).sum(axis=0), *_narrowed(x, y))
+            return _ratio(totals * _SAFE_SHARE - 2 * common, totals)
+        return _in_strips(self._unrounded, *(_narrowed(x, y) if self.name == "hamming" else (x, y)))
+
+    def screen(self, x: np.ndarray, y: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """A matrix that is false only where ``y`` is surely beyond the finite limit of ``x``."""
+        if self.name not in _BY_PRODUCT:
+            return self.within(self.estimates(x, y), limits[:, None])
+        reach = limits / _SAFE_SHARE + 10.0**-self.decimals
+        squares = 2 * reach if self.name in _BY_DIRECTION else np.square(reach)
+        # Taking each position's share of the limit off beforehand leaves one product and one test.
+        left, right = _product_terms(x, y)
+        left[-len(x) :] -= left[: len(x)] * (squares / len(x))
+        return ~(left.T @ right >= 0)
 
     def _unrounded(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         if self.name == "hamming":
@@ -134,18 +151,25 @@ def _scaled_root(squares: np.ndarray, shared: np.ndarray, length: int) -> np.nda
         return np.sqrt(squares / shared * length)
 
 
-def _squared_floor(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distances through one matrix product, erring on the low side."""
-    x, y = x - y[:, :1], y - y[:, :1]
-    left = np.vstack([-2 * x, _SAFE_SHARE * np.square(x).sum(axis=0), np.ones(x.shape[1])])
-    right = np.vstack([y, np.ones(y.shape[1]), _SAFE_SHARE * np.square(y).sum(axis=0)])
-    return np.fmax(left.T @ right, 0.0)
+def _product_terms(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Factors whose product is the squared distance over shared positions, or a shade less."""
+    origin = np.nan_to_num(y[:, :1])
+    has_x, has_y = x == x, y == y
+    x, y = np.where(has_x, x - origin, 0.0), np.where(has_y, y - origin, 0.0)
+    left = np.concatenate([has_x, -2 * x, _SAFE_SHARE * np.square(x)])
+    return left, np.concatenate([_SAFE_SHARE * np.square(y), y, has_y])
 
 
-def _gappy_floor(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    has_x, has_y = x == x, y == y
-    x, y = np.where(has_x, x, 0.0), np.where(has_y, y, 0.0)
-    left = np.vstack([has_x, -2 * x, _SAFE_SHARE * np.square(x)])
-    right = np.vstack([_SAFE_SHARE * np.square(y), y, has_y])
-    shared = left[: len(x)].T @ right[-len(y) :]
-    return _scaled_root(np.fmax(left.T @ right, 0.0), shared, len(x))
+def _narrowed(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Counts in single precision, which is faster, as long as all their sums stay exact in it."""
+    whole = np.array_equal(x, np.rint(x)) and np.array_equal(y, np.rint(y))
+    if whole and max(np.abs(x).sum(axis=0).max(), np.abs(y).sum(axis=0).max()) < 1 << 24:
+        return x.astype(np.float32), y.astype(np.float32)
+    return x, y
+
+
+def _in_strips(formula: Callable[..., np.ndarray], x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """``formula`` for each ``x`` and each ``y``, a few rows at a time so as to stay in cache."""
+    step = max(1, _CACHE_BYTES // y.nbytes)
+    strips = (x[:, start : start + step, None] for start in range(0, x.shape[1], step))
+    return np.concatenate([formula(strip, y[:, None, :]) for strip in strips])

@@ -68,6 +68,17 @@ def count_copies(frame: DataFrame) -> DataFrame:
     return frame.groupBy(*map(quoted, frame.columns)).agg(F.count("*").alias("n_copies"))
 
 
+def one_per_key(frame: DataFrame, *keys: str) -> DataFrame:
+    """One row per key, for tables in which rows with equal keys are copies.
+
+    Unlike ``distinct``, this lets Spark drop the columns that nobody asks for before the shuffle,
+    and it is faster than ``dropDuplicates``. Each task passes on only one row per key.
+    """
+    names = [quoted(key) for key in keys]
+    copy_no = F.row_number().over(Window.partitionBy(*names).orderBy(*names))
+    return frame.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
+
+
 def parse_numbers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn text columns into doubles; a cell that is no finite number becomes null."""
     require_columns(frame, columns)

@@ -44,8 +44,8 @@ def label_components(
         schema = links.schema.toNullable().add("component", "long")
         return links.groupBy("graph").applyInArrow(label, schema)
 
-    edges = links.selectExpr("graph", "greatest(node, other) AS node", "least(node, other) AS other")
-    edges, before = edges.where("node != other"), None
+    downward = ("greatest(node, other) AS node", "least(node, other) AS other")
+    edges, before = links.selectExpr("graph", *downward).where("node != other"), None
     while True:
         edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
         digest = edges.selectExpr("count(*)", "bit_xor(xxhash64(graph, node, other))").first()

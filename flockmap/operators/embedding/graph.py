@@ -26,8 +26,11 @@ _MAX_NEWTON_STEPS = 200
 def neighbor_calibration(
     vectors: DataFrame, n_neighbors: int = 15, metric: Metric = Metric()
 ) -> DataFrame:
-    """Each sample's ``rho``, the distance to its nearest distinct neighbor, and bandwidth ``sigma``,
-    at which ``exp(-max(0, d - rho) / sigma)`` sums to ``log2(n_neighbors)`` over its neighbors."""
+    """Each sample's ``rho`` and ``sigma``.
+
+    ``rho`` is the distance to its nearest distinct neighbor, and ``sigma`` the bandwidth at which
+    ``exp(-max(0, d - rho) / sigma)`` sums to ``log2(n_neighbors)`` over its neighbors.
+    """
     lists = nearest_neighbors(vectors, n_neighbors - 1, metric).select("id", "neighbors.distance")
     return map_batches(
         lists,

@@ -39,7 +39,7 @@ class EmbeddingGrid:
 
 @dataclass(frozen=True)
 class EmbeddingSettings:
-    """What all trials of a search share. A ``neighbor_slack`` above 1 uses approximate neighbors."""
+    """What all trials of a search share. A ``neighbor_slack`` above 1 approximates neighbors."""
 
     n_components: int = 3
     metric: Metric = Metric()

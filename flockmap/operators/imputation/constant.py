@@ -61,7 +61,8 @@ def fit_constant_imputer(
 ) -> ConstantImputer:
     """Fit on the finite values of ``columns``.
 
-    Medians come from a sketch unless ``exact``; means are the same to the last bit if ``repeatable``.
+    Medians come from a sketch unless ``exact``. ``repeatable`` means are the same to the last bit
+    however the rows are ordered.
     """
     require_choice("imputation method", method, AVERAGES)
     if method == "mean":

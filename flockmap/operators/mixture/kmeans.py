@@ -25,6 +25,8 @@ from flockmap.operators.mixture.passes import Request, Tally, tally
 TOLERANCE = 1e-4
 MAX_PASSES = 300
 _SAMPLE_ROWS = 4096
+# Distances below this share of the largest coordinate count as none.
+_ROUNDING_ERROR = 1e-13
 
 
 @dataclass
@@ -43,7 +45,7 @@ class Groupings:
 
 
 def kmeans_grouping(vectors: DataFrame, n_clusters: int = 3, seed: int = 42) -> DataFrame:
-    """Each point's ``id``, nearest ``cluster`` (the lowest on ties) and that cluster's ``center``."""
+    """Each point's ``id``, nearest ``cluster`` (the lowest on ties) and its ``center``."""
     with RowBlocks.pack(vectors.select("id", "vector")) as blocks:
         if not blocks.n_rows:
             raise ValueError("There are no points to group")
@@ -87,12 +89,14 @@ def _move_centers(
     shares, empty = found.mass / blocks.n_rows, found.mass < 0.5
     mean = shares[0] @ found.centers[0]
     variance = shares[0] @ (within[0] + np.square(found.centers[0] - mean).sum(axis=-1)) / len(mean)
-    moving = (moves * ~empty).sum(axis=1) > TOLERANCE * variance + np.finfo(float).eps ** 1.5
+    rounding = (_ROUNDING_ERROR * np.abs(found.centers).max()) ** 2
+    moving = (moves * ~empty).sum(axis=1) > TOLERANCE * variance + rounding
 
     centers = np.where(empty[..., None], groupings.centers[runs], found.centers)
-    for place in np.flatnonzero(empty.any(axis=1) & ((moves + within) * ~empty > 1e-20).any(axis=1)):
+    has_spare_points = ((moves + within) * ~empty > rounding).any(axis=1)
+    for place in np.flatnonzero(empty.any(axis=1) & has_spare_points):
         distance, point = _farthest_point(blocks, groupings.dataset, groupings.centers[runs[place]])
-        if distance > 1e-20:
+        if distance > rounding:
             centers[place, empty[place].argmax()], moving[place] = point, True
     groupings.centers[runs[moving]] = centers[moving]
     return runs[moving]

@@ -99,7 +99,8 @@ class Mixture:
             points = to_numpy(column).reshape(len(column), self.n_features)
             return pa.StructArray.from_arrays(self.memberships(points), MEMBERSHIP_COLUMNS)
 
-        return vectors.withColumn("_scored", score("vector")).select("*", "_scored.*").drop("_scored")
+        scored = vectors.withColumn("_scored", score("vector"))
+        return scored.select("*", "_scored.*").drop("_scored")
 
     def save(self, spark: SparkSession, path: str) -> None:
         save_mixtures(spark, path, {0: self})

@@ -70,8 +70,8 @@ def tally(blocks: RowBlocks, requests: Sequence[Request]) -> list[Tally]:
     answers = {}
     for dataset, sums in blocks.total(partial(_add_up, work)).items():
         _, assignments = work[dataset]
-        bounds = np.cumsum([assignment.n_sums for assignment in assignments])
-        for place, assignment, part in zip(by_dataset[dataset], assignments, np.split(sums, bounds)):
+        parts = np.split(sums, np.cumsum([assignment.n_sums for assignment in assignments]))
+        for place, assignment, part in zip(by_dataset[dataset], assignments, parts):
             answers[place] = assignment.read(part, blocks.n_rows)
     return [answers[place] for place in range(len(requests))]
 
@@ -125,15 +125,16 @@ class _Assignment:
         return np.concatenate([sums.ravel(), log_likelihood])
 
     def _share_out(self, ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        n_runs, k, _ = scores.shape
         if self.seeds is not None:
-            shares = np.stack([hashed_uniform(ids, scores.shape[1], *seed).T for seed in self.seeds])
-            return shares / shares.sum(axis=1, keepdims=True), np.zeros(len(scores))
+            shares = np.stack([hashed_uniform(ids, k, *seed).T for seed in self.seeds])
+            return shares / shares.sum(axis=1, keepdims=True), np.zeros(n_runs)
         highest = scores.max(axis=1, keepdims=True)
         if not self.by_density:
             wins = scores == highest
-            for component in range(1, scores.shape[1]):
+            for component in range(1, k):
                 wins[:, component:] &= ~wins[:, component - 1, None]
-            return wins.astype(np.float64), np.zeros(len(scores))
+            return wins.astype(np.float64), np.zeros(n_runs)
         scores -= highest
         shares = np.exp(np.maximum(scores, _LOG_FLOOR, out=scores), out=scores)
         total = shares.sum(axis=1, keepdims=True)
@@ -174,5 +175,5 @@ def _add_up(
     for start in range(0, len(block["id"]), step):
         ids, points = block["id"][start : start + step], block["vector"][start : start + step]
         terms = _terms(points, origin)
-        total += np.concatenate([assignment.add_up(ids, points, terms) for assignment in assignments])
+        total += np.concatenate([each.add_up(ids, points, terms) for each in assignments])
     return total

@@ -11,8 +11,8 @@ from flockmap.functions.distances import Metric
 from flockmap.operators.neighbors.cells import Boxes, Cells
 
 _PATCH_ROWS = 256
-_QUERIES_AT_ONCE = 8192
-_QUERIES_PER_SCREEN = 256
+_QUERIES_AT_ONCE = 16_384
+_QUERIES_PER_SCREEN = 512
 _HITS_AT_ONCE = 2_000_000
 
 
@@ -83,6 +83,8 @@ class _Sweep:
         reach = self.limits / self.block.slack
         query, patch, bound = self.block.boxes.in_reach(self.queries, reach, self.metric)
         unseen = patch != first[query]
+        if self.needs is not None:
+            unseen &= self.block.present[self.needs[query], patch] > 0
         # The closest patches come first: what they hold rules out many of the others.
         close = unseen & (bound <= reach[query] / 4)
         self._visit(query[close], patch[close])
@@ -91,7 +93,7 @@ class _Sweep:
         return self.hits[0]
 
     def _most_promising_patch(self, query: np.ndarray) -> np.ndarray:
-        distance = self.metric.screen(self.queries.take(query, axis=1), self.block.centers)
+        distance = self.metric.estimates(self.queries.take(query, axis=1), self.block.centers)
         position = np.zeros_like(query) if self.needs is None else self.needs[query]
         usable = (self.block.present[position] >= self.k) & ~np.isnan(distance)
         return np.where(usable, distance, np.inf).argmin(axis=1)
@@ -109,20 +111,28 @@ class _Sweep:
     def _compare(self, query: np.ndarray, rows: np.ndarray) -> None:
         """Screen with cheap lower bounds, then measure the surviving pairs exactly."""
         x, y = self.queries.take(query, axis=1), self.block.points.take(rows, axis=1)
-        bounds = self.metric.screen(x, y)
-        if self.needs is not None:
-            bounds += (y - y)[self.needs[query]]
         limits = self.limits[query]
-        if len(rows) > self.k and np.isinf(limits).any():
-            likely = np.argpartition(bounds, self.k - 1, axis=1)[:, : self.k]
-            farthest = self.metric.between(x[:, :, None], y.take(likely, axis=1)).max(axis=1)
-            enough = ~np.isnan(np.take_along_axis(bounds, likely, axis=1)).any(axis=1)
-            limits = np.where(enough, np.minimum(limits, farthest), limits)
-        i, j = np.divmod(np.flatnonzero(self.metric.within(bounds, limits[:, None])), len(rows))
+        eligible = True if self.needs is None else (y == y)[self.needs[query]]
+        if np.isinf(limits).any():
+            bounds = np.where(eligible, self.metric.estimates(x, y), np.nan)
+            limits = np.minimum(limits, self._kth_distance(x, y, bounds))
+            near = self.metric.within(bounds, limits[:, None])
+        else:
+            near = self.metric.screen(x, y, limits) & eligible
+        i, j = np.divmod(np.flatnonzero(near), len(rows))
         distance = self.metric.between(x.take(i, axis=1), y.take(j, axis=1))
         self.hits.append(Hits(query[i], rows[j], distance).take(distance <= limits[i]))
         self.n_new_hits += len(i)
 
+    def _kth_distance(self, x: np.ndarray, y: np.ndarray, bounds: np.ndarray) -> np.ndarray | float:
+        """A distance within which each query is sure to find ``k`` rows, if there are that many."""
+        if y.shape[1] < self.k:
+            return np.inf
+        likely = np.argpartition(np.fmin(bounds, np.inf), self.k - 1, axis=1)[:, : self.k]
+        farthest = self.metric.between(x[:, :, None], y.take(likely, axis=1)).max(axis=1)
+        short = np.isnan(np.take_along_axis(bounds, likely, axis=1)).any(axis=1)
+        return np.where(short, np.inf, farthest)
+
     def _keep_nearest(self) -> None:
         hits = Hits.joined(self.hits)
         hits = hits.take(np.lexsort((hits.row, hits.distance, hits.query.astype(np.uint16))))

@@ -26,7 +26,8 @@ from flockmap.operators.neighbors.cells import Boxes, Cells
 from flockmap.operators.neighbors.scan import BlockScan
 from flockmap.session import checkpoint
 
-APPROXIMATE_SLACK = 1.6
+# Finds about 95% of the true neighbors of 10-dimensional measurements.
+APPROXIMATE_SLACK = 2.5
 
 # The cells are fitted to a sample and sent to every task. These bound both at some tens of MB.
 MAX_CELLS = 32_768
@@ -75,8 +76,7 @@ def nearest_neighbors(
     fields += [("value", "double")] * ("needs" in keys)
     task = _SearchTask(k + among_themselves, metric, slack, keys, dict(fields))
 
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id")).alias("copy_no")
-    corpus = checkpoint(corpus.select("id", "vector", *carry, copy_no).where(f"copy_no <= {task.k}"))
+    corpus = checkpoint(_first_copies(corpus.select("id", "vector", *carry), task.k))
     sample, n_cells = _sample(corpus, metric, sizes.cell_rows)
     if not n_cells:
         nobody = f"CAST(array() AS {task.list_type}) AS neighbors"
@@ -166,6 +166,13 @@ class _SearchTask:
         return [*(queries[name] for name in [*self.keys, "cell"]), lists], counts, limits
 
 
+def _first_copies(corpus: DataFrame, k: int) -> DataFrame:
+    """Of each set of equal vectors, the ``k`` smallest ids, numbered in ``copy_no``."""
+    # Two hashes tell vectors apart as surely as the arrays do, and sort many times faster.
+    equal = Window.partitionBy(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")).orderBy("id")
+    return corpus.withColumn("copy_no", F.row_number().over(equal)).where(F.col("copy_no") <= k)
+
+
 def _sample(corpus: DataFrame, metric: Metric, cell_rows: int) -> tuple[np.ndarray | None, int]:
     """A bounded sample of the distinct vectors, and how many cells to cut; none without rows."""
     distinct = corpus.where("copy_no = 1")

@@ -145,9 +145,13 @@ def _narrow(
     bucket = f"{even_slice} + coalesce(signum(_value) * ({magnitude}), 0)"
     # In a short bracket every value is its own bucket.
     bucket = f"coalesce(IF(_inside > {buckets}, {bucket}, NULL), _value)"
+    if groups:
+        bracketed = attach(cells, brackets, [*groups, "_place"], "inner")
+    else:
+        # There are at most two brackets per column and share.
+        bracketed = cells.join(F.broadcast(brackets), "_place")
     histogram = (
-        attach(cells, brackets, [*groups, "_place"], "inner")
-        .where("_value BETWEEN _low AND _high")
+        bracketed.where("_value BETWEEN _low AND _high")
         .groupBy(*column, "_below", F.expr(bucket).alias("_bucket"))
         .agg(
             F.count("*").alias("_inside"),

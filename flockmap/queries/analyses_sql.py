@@ -1,23 +1,25 @@
 """What the stages and scoring jobs with a fixed result return, in DuckDB's SQL."""
 
 from flockmap.queries.cleaning_sql import COLUMN_TYPES, LOADED_ROWS
-from flockmap.queries.scaling_sql import IS_DENSE, ROBUST, STANDARD
+from flockmap.queries.scaling_sql import ROBUST, STANDARD
 from flockmap.queries.tables import FEATURES
 from flockmap.queries.tables_sql import (
     ARRIVALS,
     CURRENT_MIXTURE,
+    IS_DENSE,
     SAMPLES,
     cells,
     memberships,
     placed,
 )
 
+_CANDIDATES = ["categorical1", "categorical2", *FEATURES, "dilution"]
 STANDARDIZED_UPLOADS = f"""
     WITH filled AS (
         SELECT sample_id, feature, value,
                coalesce(value, avg(value) OVER (PARTITION BY feature)) AS x
         FROM (SELECT sample_id, feature, try_cast(value AS DOUBLE) AS value
-              FROM {cells(f"({LOADED_ROWS})", ["categorical1", "categorical2", *FEATURES, "dilution"])}
+              FROM {cells(f"({LOADED_ROWS})", _CANDIDATES)}
               JOIN ({COLUMN_TYPES}) ON column_name = feature AND inferred_type = 'double')
         QUALIFY {IS_DENSE})
     SELECT sample_id, feature, if(value IS NULL, 0, {STANDARD.format("x")}) AS scaled

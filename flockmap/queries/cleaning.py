@@ -32,15 +32,14 @@ def load_delimited_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that could not be loaded, by upload, for its sender to correct."""
-    loaded = read_delimited(spark, tables.upload_folder(spark, data_dir), tables.RAW_FORMAT)
-    file_id = "bigint(regexp_extract(file, 'upload=(-?[0-9]+)[.][ct]sv')) AS file_id"
-    return loaded.rejected.selectExpr(file_id, "line", "reason", "n_copies")
+    rejected = tables.loaded_uploads(spark, data_dir).rejected
+    file_id = "bigint(substring_index(file, '.', 1)) AS file_id"
+    return rejected.selectExpr(file_id, "line", "reason", "n_copies")
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of the uploads are numeric once the gap tokens are gone."""
-    loaded = read_delimited(spark, tables.upload_folder(spark, data_dir), tables.RAW_FORMAT)
-    return profiling.infer_column_types(loaded.rows)
+    return profiling.infer_column_types(tables.loaded_uploads(spark, data_dir).rows)
 
 
 def replace_custom_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +70,8 @@ def sample_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_sparse_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of the features that are missing in at most 30% of the samples."""
     dense = cleaning.drop_sparse_columns(tables.sample_features(spark, data_dir), FEATURES)
-    return melt(observed(dense.table, dense.kept, ["sample_id"]), ["sample_id"], dense.kept, "value")
+    values = observed(dense.table, dense.kept, keep=["sample_id"])
+    return melt(values, ["sample_id"], dense.kept, "value")
 
 
 def filter_known_outcome(spark: SparkSession, data_dir: str) -> DataFrame:

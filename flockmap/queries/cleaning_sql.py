@@ -2,7 +2,7 @@
 
 from flockmap.functions.text import FILE_GAP_TOKENS, GAP_TOKENS
 from flockmap.queries.tables import FEATURES, RAW_COLUMNS
-from flockmap.queries.tables_sql import SAMPLES, cells, each
+from flockmap.queries.tables_sql import IS_DENSE, SAMPLES, cells, each
 
 _WITHOUT_NAN = each("if(isnan({0}), NULL, {0}) AS {0}")
 
@@ -47,8 +47,9 @@ COLUMN_TYPES = rf"""
     FROM {cells(f"({LOADED_ROWS})", RAW_COLUMNS)}
     GROUP BY feature"""
 
-TEXTS_WITHOUT_CUSTOM_TOKENS = f"""
-    SELECT sample_id, {each("if({0} IN ('NA', 'missing'), NULL, {0}) AS {0}", ["categorical1", "remark"])}
+TEXTS_WITHOUT_CUSTOM_TOKENS = """
+    SELECT sample_id, if(categorical1 IN ('NA', 'missing'), NULL, categorical1) AS categorical1,
+           if(remark IN ('NA', 'missing'), NULL, remark) AS remark
     FROM samples"""
 
 DISTINCT_ROWS = f"""
@@ -64,9 +65,7 @@ NUMERIC_FEATURES = f"SELECT DISTINCT sample_id, categorical2, {_WITHOUT_NAN} FRO
 
 SAMPLE_METADATA = "SELECT DISTINCT sample_id, outcome, site_id, collected_at, remark FROM samples"
 
-DENSE_FEATURE_VALUES = f"""
-    SELECT sample_id, feature, value FROM {cells(SAMPLES)}
-    QUALIFY 10 * count(value) OVER (PARTITION BY feature) >= 7 * count(*) OVER (PARTITION BY feature)"""
+DENSE_FEATURE_VALUES = f"SELECT sample_id, feature, value FROM {cells(SAMPLES)} QUALIFY {IS_DENSE}"
 
 ROWS_WITH_OUTCOME = "SELECT * FROM samples WHERE outcome IS NOT NULL"
 

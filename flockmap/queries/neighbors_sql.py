@@ -36,7 +36,7 @@ CORRELATION_NEIGHBORS = _neighbors(_CENTERED, _ANGLE)
 
 CHEBYSHEV_NEIGHBORS = _neighbors(FEATURE_VECTORS, f"list_max({_GAPS})")
 
-MINKOWSKI_NEIGHBORS = _neighbors(FEATURE_VECTORS, f"cbrt(list_sum({_terms('abs({x} - {y}) ** 3')}))")
+MINKOWSKI_NEIGHBORS = _neighbors(FEATURE_VECTORS, f"cbrt(list_sum([x ** 3 FOR x IN {_GAPS}]))")
 
 HAMMING_NEIGHBORS = _neighbors(COUNT_VECTORS, f"list_avg({_terms('({x} != {y})::INT')})")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockmap.operators import cluster_quality, plot_tables, search_logs
+from flockmap.operators.cleaning import normalize_column_names
 from flockmap.operators.silhouette import silhouette
 from flockmap.plans import results as out
 from flockmap.plans.report import read_report, sizes_by_label, write_report
@@ -95,14 +96,15 @@ def plot_data_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored embedding and labels as CSV, and return both as they are read back."""
     embedding = embedding_export(tables.saved_embedding(spark, data_dir).embedding, "sample_id", 3)
-    labels = labels_export(tables.saved_labels(spark, data_dir), "sample_id", tables.N_SAVED_CLUSTERS)
+    stored_labels = tables.saved_labels(spark, data_dir)
+    labels = labels_export(stored_labels, "sample_id", tables.N_SAVED_CLUSTERS)
     results = ResultsFolder(spark, scratch_folder(spark, "exports"))
     run_together(
         spark,
         partial(results.adopt, out.EMBEDDING_SEARCH, {out.EMBEDDING: embedding}),
         partial(results.adopt, out.CLUSTERING, {out.LABELS: labels}),
     )
-    points = results.read(out.EMBEDDING_SEARCH, out.EMBEDDING).toDF("sample_id", *tables.COORDINATES)
+    points = normalize_column_names(results.read(out.EMBEDDING_SEARCH, out.EMBEDDING))
     return points.join(results.read(out.CLUSTERING, out.LABELS), "sample_id", "full")
 
 

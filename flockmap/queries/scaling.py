@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from flockmap.functions.columns import double_sql, melt, melt_fields
-from flockmap.operators.cleaning import drop_sparse_columns, filter_by_outcome
+from flockmap.operators.cleaning import drop_sparse_columns, filter_by_outcome, one_per_key
 from flockmap.operators.imputation import impute_by_group
 from flockmap.operators.quantiles import column_quantiles
 from flockmap.operators.scaling import (
@@ -36,7 +36,7 @@ def scale_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scale_robust(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The samples' features in interquartile ranges from their median, which outliers can't move."""
+    """The samples' features in interquartile ranges from their median, whatever the outliers."""
     return scale_features(tables.sample_features(spark, data_dir), "robust", ["sample_id"])
 
 
@@ -60,7 +60,7 @@ def scale_with_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scale_new_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The arrivals' values under each of three scalers that were fitted on the samples and saved."""
+    """The arrivals' values under three scalers that were fitted on the samples and saved."""
     samples, folder = tables.sample_features(spark, data_dir), scratch_folder(spark, "scalers")
 
     def fit_and_reload(method: str) -> Scaler:
@@ -80,7 +80,7 @@ def prepare_outcome_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     filled with site medians and scaled to the range 0 to 1, all by the cohort's statistics."""
     samples = tables.read_table(spark, data_dir, "samples")
     rows = filter_by_outcome(samples, "outcome", COHORT_OUTCOME).table
-    cohort = checkpoint(rows.select("sample_id", "site_id", *FEATURES).dropDuplicates(["sample_id"]))
+    cohort = checkpoint(one_per_key(rows.select("sample_id", "site_id", *FEATURES), "sample_id"))
     dense = drop_sparse_columns(cohort, FEATURES)
     # Medians lie within the observed range, so filling does not change what the scaler sees.
     scaler = fit_scaler(dense.table, dense.kept, "minmax")

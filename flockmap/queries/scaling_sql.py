@@ -1,7 +1,7 @@
 """What the scaling jobs return, in DuckDB's SQL."""
 
 from flockmap.queries.tables import FEATURES
-from flockmap.queries.tables_sql import ARRIVALS, SAMPLES, cells, each
+from flockmap.queries.tables_sql import ARRIVALS, IS_DENSE, SAMPLES, cells, each
 
 # Each scales the column {0} by its statistics over a window called ``fitted``.
 STANDARD = """if(min({0}) OVER fitted = max({0}) OVER fitted, 0 * {0},
@@ -10,7 +10,6 @@ MINMAX = """({0} - min({0}) OVER fitted)
             / coalesce(nullif(max({0}) OVER fitted - min({0}) OVER fitted, 0), 1)"""
 ROBUST = """({0} - median({0}) OVER fitted) / coalesce(nullif(
             quantile_cont({0}, 0.75) OVER fitted - quantile_cont({0}, 0.25) OVER fitted, 0), 1)"""
-IS_DENSE = "10 * count(value) OVER (PARTITION BY feature) >= 7 * count(*) OVER (PARTITION BY feature)"
 
 
 def _scaled(formula: str) -> str:

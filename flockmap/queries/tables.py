@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flockmap.functions.checks import require_columns
 from flockmap.functions.columns import numbered
 from flockmap.functions.vectors import vectors_from_array, vectors_from_columns
+from flockmap.operators.cleaning import one_per_key
 from flockmap.operators.embedding import EmbeddingModel
 from flockmap.operators.imputation import ConstantImputer
 from flockmap.operators.mixture import Mixture, mixtures_from_table
@@ -23,8 +24,9 @@ from flockmap.operators.scaling import Scaler
 from flockmap.plans.scoring import StudyModels
 from flockmap.session import checkpoint, run_together, scratch_folder
 from flockmap.sources import files
-from flockmap.sources.delimited import DelimitedFormat, unpack_uploads
+from flockmap.sources.delimited import DelimitedFormat, LoadedFiles, parse_lines
 from flockmap.sources.models import ModelNotFound
+from flockmap.sources.uploads import unpack_uploads, upload_lines
 
 FEATURES = numbered("feature", 12)
 MODEL_FEATURES = FEATURES[:10]
@@ -62,9 +64,14 @@ def upload_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def loaded_uploads(spark: SparkSession, data_dir: str) -> LoadedFiles:
+    """The uploads, parsed straight from their table."""
+    return parse_lines(upload_lines(read_table(spark, data_dir, "raw_files")), RAW_FORMAT)
+
+
 def distinct_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sample once. Rows with the same id are copies, so unused columns are never shuffled."""
-    return read_table(spark, data_dir, "samples").dropDuplicates(["sample_id"])
+    """Each sample once; rows with the same id are copies."""
+    return one_per_key(read_table(spark, data_dir, "samples"), "sample_id")
 
 
 def sample_features(
@@ -80,7 +87,7 @@ def arrival_features(
     """``arrival_id`` and ``columns`` of the distinct arrivals."""
     arrivals = read_table(spark, data_dir, "new_samples")
     require_columns(arrivals, columns)
-    return arrivals.select("arrival_id", *columns).dropDuplicates(["arrival_id"])
+    return one_per_key(arrivals.select("arrival_id", *columns), "arrival_id")
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def cells(table: str, columns: Sequence[str] = FEATURES) -> str:
 
 
 def nearest(queries: str, corpus: str, distance: str, k: int, condition: str = "true") -> str:
-    """The ``k`` nearest corpus rows ``b`` of each query ``a``; both have an ``id`` and a list ``v``."""
+    """The ``k`` nearest corpus rows ``b`` of each query ``a``. Both have ``id`` and ``v``."""
     return f"""(
         SELECT a.id, b.id AS neighbor_id, round({distance}, 9) AS distance,
                row_number() OVER (PARTITION BY a.id ORDER BY distance, b.id)::INT AS neighbor_rank
@@ -61,7 +61,7 @@ def placed(vectors: str) -> str:
 
 
 def memberships(points: str) -> str:
-    """Each point with each stored component: ``probability``, ``is_likeliest``, ``log_likelihood``."""
+    """Per point and stored component: ``probability``, ``is_likeliest``, ``log_likelihood``."""
     return f"""(
         WITH cofactors AS (
             SELECT *, covariance AS c,
@@ -73,9 +73,9 @@ def memberships(points: str) -> str:
         densities AS (
             SELECT p.*, model_id, component,
                    umap1 - center[1] AS x, umap2 - center[2] AS y, umap3 - center[3] AS z,
-                   ln(weight) - (3 * ln(2 * pi()) + ln(determinant)
-                       + (xx * x * x + yy * y * y + zz * z * z
-                          + 2 * (xy * x * y + xz * x * z + yz * y * z)) / determinant) / 2 AS density
+                   (xx * x * x + yy * y * y + zz * z * z
+                    + 2 * (xy * x * y + xz * x * z + yz * y * z)) / determinant AS remoteness,
+                   ln(weight) - (3 * ln(2 * pi()) + ln(determinant) + remoteness) / 2 AS density
             FROM {points} p, cofactors),
         relative AS (
             SELECT *, max(density) OVER (PARTITION BY model_id, id) AS highest FROM densities)
@@ -87,6 +87,8 @@ def memberships(points: str) -> str:
 
 EUCLIDEAN = "list_distance(a.v, b.v)"
 CURRENT_MIXTURE = "model_id = (SELECT min(model_id) FROM saved_mixtures)"
+IS_DENSE = """
+    10 * count(value) OVER (PARTITION BY feature) >= 7 * count(*) OVER (PARTITION BY feature)"""
 
 _OBSERVED = each("if(isfinite({0}), {0}, NULL) AS {0}")
 SAMPLES = f"(SELECT DISTINCT * REPLACE ({_OBSERVED}) FROM samples)"

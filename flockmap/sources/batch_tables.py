@@ -22,7 +22,8 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
     Spark keeps only each task's best row per key before it shuffles, so a busy key stays cheap.
     """
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, order))
-    return frame.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+    age = F.row_number().over(newest_first)
+    return frame.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
 class BatchTable:

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from flockmap.functions.columns import quoted
 from flockmap.functions.text import FILE_GAP_TOKENS, null_if_token, split_cells, string_array
 from flockmap.operators.joins import BROADCAST_CELLS, attach
-from flockmap.session import checkpoint
+from flockmap.session import checkpoint, configured
 from flockmap.sources.models import collect_parameters
 
 logger = logging.getLogger(__name__)
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # A file called *.tsv, compressed or not, or a part file in a folder called *.tsv.
 _TAB_SEPARATED_PATH = r"(?i)\.tsv(\.\w+|/part-[^/]*)?$"
 # A header row carries a path and a list of places, and weighs about as much as this many numbers.
@@ -65,15 +66,17 @@ def read_delimited(
     drop_duplicates: bool = True,
 ) -> LoadedFiles:
     """Load one file, or all files under a folder, into one table of text columns."""
-    text = spark.read.format("text").options(**TEXT_OPTIONS).load(path)
+    # By default Spark lists each subfolder in a task of its own, which costs more than the listing.
+    with configured(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        text = spark.read.format("text").options(**TEXT_OPTIONS).load(path)
     return parse_lines(located_lines(text), file_format, drop_duplicates)
 
 
 def located_lines(text: DataFrame) -> DataFrame:
-    """The non-empty lines of a text source, each with its ``file`` and the start of its split."""
+    """The non-empty lines of a text source, with their ``file`` and their split's ``position``."""
     return text.selectExpr(
         "_metadata.file_path AS file",
-        "_metadata.file_block_start AS split_start",
+        "_metadata.file_block_start AS position",
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
     ).where("line != ''")
 
@@ -81,7 +84,7 @@ def located_lines(text: DataFrame) -> DataFrame:
 def parse_lines(
     lines: DataFrame, file_format: DelimitedFormat, drop_duplicates: bool = True
 ) -> LoadedFiles:
-    """Parse the output of :func:`located_lines`, which must still be in reading order.
+    """Parse rows of ``file, position, line``; lines of equal position must be in reading order.
 
     Absent columns, the tail of a short line and gap tokens become null. Lines with surplus cells
     or an unclosed quote are rejected.
@@ -124,19 +127,6 @@ def parse_lines(
     )
 
 
-def unpack_uploads(uploads: DataFrame, folder: str) -> None:
-    """Write a table of uploads (``file_id``, ``sep``, ``body``) into a new folder as files.
-
-    Each lands under ``upload=<file_id>.csv`` or ``.tsv``, which is how rejected lines name it.
-    """
-    named = uploads.selectExpr(
-        r"concat(file_id, IF(sep = '\t', '.tsv', '.csv')) AS upload", "body"
-    )
-    # Creating the files costs more than moving their text, so every core takes a share.
-    writers = max(uploads.sparkSession.sparkContext.defaultParallelism, len(uploads.inputFiles()))
-    named.repartition(writers, "upload").write.partitionBy("upload").text(folder)
-
-
 def _cells(line: Column, separator: str | None) -> Column:
     if separator:
         return split_cells(line, separator)
@@ -149,7 +139,7 @@ def _headers(lines: DataFrame, file_format: DelimitedFormat) -> DataFrame:
     if file_format.normalize_names:
         names = F.transform(names, lambda name: F.lower(F.regexp_replace(name, r"^\s+|\s+$", "")))
     return (
-        lines.withColumn("position", F.struct("split_start", F.monotonically_increasing_id()))
+        lines.withColumn("position", F.struct("position", F.monotonically_increasing_id()))
         .groupBy("file")
         .agg(F.min_by("line", "position").alias("header"), F.count("*").alias("group_rows"))
         .withColumn("tabbed", F.col("file").rlike(_TAB_SEPARATED_PATH))

@@ -57,10 +57,11 @@ class GapMonitor(_DailyFigures):
 
     def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
         """An arrival belongs to the day it was collected or, if that is unknown, received."""
-        dated = arrivals.withColumn("sample_day", utc_date(F.coalesce("collected_at", "received_at")))
-        once = observed(dated, self.features, [ARRIVAL_KEY, "sample_day"]).dropDuplicates([ARRIVAL_KEY])
+        day = utc_date(F.coalesce("collected_at", "received_at"))
+        dated = arrivals.withColumn("sample_day", day)
+        values = observed(dated, self.features, keep=[ARRIVAL_KEY, "sample_day"])
         counts = (
-            melt(once, ["sample_day"], self.features, "value")
+            melt(values.dropDuplicates([ARRIVAL_KEY]), ["sample_day"], self.features, "value")
             .groupBy("sample_day", "feature")
             .agg(F.count("*").alias("n_arrivals"), F.count_if(F.isnull("value")).alias("n_missing"))
         )
@@ -69,7 +70,7 @@ class GapMonitor(_DailyFigures):
 
 
 class ClusterMonitor(_DailyFigures):
-    """Per day and cluster: its ``size`` and the points' ``mean_log_likelihood`` under the mixture."""
+    """Per day and cluster: its ``size`` and its points' ``mean_log_likelihood``."""
 
     def __init__(self, spark: SparkSession, folder: str, mixture: Mixture):
         super().__init__(spark, folder, "cluster")

@@ -19,7 +19,8 @@ def ids_for(n_rows):
 
 def vector_table(spark, points, **columns):
     vectors = pa.array(np.asarray(points, dtype=float).tolist(), pa.list_(pa.float64()))
-    return spark.createDataFrame(pa.table({"id": ids_for(len(points)), "vector": vectors, **columns}))
+    table = pa.table({"id": ids_for(len(points)), "vector": vectors, **columns})
+    return spark.createDataFrame(table)
 
 
 def feature_table(spark, values):

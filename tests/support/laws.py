@@ -14,7 +14,8 @@ def assert_spectral(ids, components, axes, edges):
             assert not axes[members].any()
             continue
         roots = np.sqrt(weights[members].sum(axis=1))
-        laplacian = np.eye(len(members)) - weights[np.ix_(members, members)] / np.outer(roots, roots)
+        inside = weights[np.ix_(members, members)]
+        laplacian = np.eye(len(members)) - inside / np.outer(roots, roots)
         basis = np.column_stack([roots / np.linalg.norm(roots), axes[members]])
         np.testing.assert_allclose(basis.T @ basis, np.eye(basis.shape[1]), atol=1e-3)
         quotients = np.diag(basis.T @ laplacian @ basis)

@@ -1,7 +1,5 @@
 """The Spark session of the tests."""
 
-from contextlib import contextmanager
-
 from flockmap.session import build_session
 
 
@@ -14,16 +12,3 @@ def local_session():
     spark = build_session("local[*, 3]", settings)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
-
-
-@contextmanager
-def configured(spark, settings):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -33,7 +33,8 @@ def test_totals_survive_failed_tasks_and_a_lost_cache(spark):
         return block["vector"].sum(axis=0)
 
     table = vector_table(spark, blobs(3000, 3)[0])
-    expected = RowBlocks.pack(table, most_rows=50).total(lambda _, block: block["vector"].sum(axis=0))
+    undisturbed = RowBlocks.pack(table, most_rows=50)
+    expected = undisturbed.total(lambda _, block: block["vector"].sum(axis=0))
     with RowBlocks.pack(reshuffled(table), most_rows=50) as blocks:
         assert np.array_equal(blocks.total(add_up_on_second_attempt)[0], expected[0])
         spark.catalog.clearCache()
@@ -43,7 +44,8 @@ def test_totals_survive_failed_tasks_and_a_lost_cache(spark):
 def test_repeatable_moments_are_exact(spark):
     normal = np.random.default_rng(0).standard_normal(3000)
     cancelling = np.concatenate([[1e20, -1e20, 5e-324, 0.0], normal[4:]])
-    values = np.column_stack([normal, 1e9 + normal * 1e-5, cancelling, normal * 1e300, [0.1] * 3000])
+    far_out, huge, constant = 1e9 + normal * 1e-5, normal * 1e300, np.full(3000, 0.1)
+    values = np.column_stack([normal, cancelling, far_out, huge, constant])
     table, columns = feature_table(spark, np.column_stack([values, [np.nan, np.inf] * 1500]))
     found = column_moments(table, columns, repeatable=True)
     assert found == column_moments(reshuffled(table), columns, repeatable=True)

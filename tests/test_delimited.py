@@ -11,8 +11,9 @@ import pytest
 from flockmap.functions.text import FILE_GAP_TOKENS
 from flockmap.operators.cleaning import numeric_text_columns, parse_numbers
 from flockmap.operators.profiling import infer_column_types
-from flockmap.sources.delimited import DelimitedFormat, read_delimited, unpack_uploads
-from tests.support.sessions import configured
+from flockmap.session import configured
+from flockmap.sources.delimited import DelimitedFormat, parse_lines, read_delimited
+from flockmap.sources.uploads import unpack_uploads, upload_lines
 
 
 def load(spark, tmp_path, files, drop_duplicates=True, **options):
@@ -29,7 +30,7 @@ def test_each_file_is_read_by_its_own_header_and_separator(spark, tmp_path):
     files = {
         "plain.csv": "id,a,b\n1,x,y\n",
         "shuffled file.tsv": '\r\n B \tID\tother\tb\t"A"\r\ny2\t2\tz\tsecond b\tx,2\r\n\r\n',
-        "narrow.csv": "﻿Id,b\n3,y3\n4",
+        "narrow.csv": "\ufeffId,b\n3,y3\n4",
         "bare.csv": "id,a,b",
         "empty.csv": "",
     }
@@ -45,7 +46,8 @@ def test_columns_are_discovered_from_the_headers(spark, tmp_path):
 
 
 def test_bad_lines_are_rejected_with_their_file(spark, tmp_path):
-    loaded = load(spark, tmp_path, {"bad.csv": 'a,b\n1,2,3\n1,2,\n"open,2\n1,"x""\n5" tube,"ok"!\n'})
+    text = 'a,b\n1,2,3\n1,2,\n"open,2\n1,"x""\n5" tube,"ok"!\n'
+    loaded = load(spark, tmp_path, {"bad.csv": text})
     assert rows_of(loaded.rows) == Counter([('5" tube', "ok!")])
     assert loaded.n_rejected == 4
     assert {row.line: row.reason for row in loaded.rejected.collect()} == {
@@ -78,7 +80,8 @@ def test_repeated_rows_are_counted_and_can_be_kept(spark, tmp_path):
 def test_random_cells_survive_a_round_trip(spark, tmp_path, separator):
     random = np.random.default_rng(0)
     letters = list('a",\t;|^\\ é🧪')
-    rows = [tuple("".join(random.choice(letters, random.integers(1, 6))) for _ in "abc") for _ in range(400)]
+    cells = ["".join(random.choice(letters, length)) for length in random.integers(1, 6, 1200)]
+    rows = list(zip(cells[0::3], cells[1::3], cells[2::3]))
     rows.append(('"' * 20_000, "x" * 20_000, separator * 20_000))
     text = io.StringIO()
     csv.writer(text, delimiter=separator).writerows(["abc", *rows])
@@ -95,14 +98,20 @@ def test_large_and_compressed_files_keep_their_header(spark, tmp_path):
 
 
 def test_uploads_are_split_by_their_stated_separator(spark, folder):
-    uploads = [(1, "misnamed.csv", "\t", "a\tb\n1,5\t2"), (-2, "misnamed.tsv", ",", "a,b\n3\t4,5\n")]
-    unpack_uploads(spark.createDataFrame(uploads, ["file_id", "name", "sep", "body"]), f"{folder}/in")
-    assert rows_of(read_delimited(spark, f"{folder}/in").rows) == Counter([("1,5", "2"), ("3\t4", "5")])
+    uploads = spark.createDataFrame(
+        [(1, "wrong.csv", "\t", "\na\tb\r\n1,5\t2\r"), (-2, "wrong.tsv", ",", "a,b\n3\t4,5\n")],
+        ["file_id", "name", "sep", "body"],
+    )
+    expected = Counter([("1,5", "2\r"), ("3\t4", "5")])
+    assert rows_of(parse_lines(upload_lines(uploads), DelimitedFormat()).rows) == expected
+    unpack_uploads(uploads, f"{folder}/unpacked")
+    assert rows_of(read_delimited(spark, f"{folder}/unpacked").rows) == expected
 
 
 def test_numbers_are_recognized_strictly(spark):
     numbers = {" 1.50": 1.5, ".5": 0.5, "5.": 5.0, "2e-3": 0.002, "+1E3 ": 1000.0, "-0": 0.0}
-    others = ["<1", "2,5", "1d", "1f", "inf", "0x10", "1e999", "1e", ".", "\t1", "1\n", "１", "1 2"]
+    others = ["<1", "2,5", "1d", "1f", "inf", "0x10", "1e999", "1e", "."]
+    others += ["\t1", "1\n", "1 2", "\N{FULLWIDTH DIGIT ONE}"]
     cells = spark.createDataFrame([(text, text) for text in [*numbers, *others]], ["text", "value"])
     assert dict(parse_numbers(cells, ["value"]).collect()) == numbers | dict.fromkeys(others)
 

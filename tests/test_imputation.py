@@ -58,7 +58,7 @@ def test_group_fills_never_cross_groups(spark, method, fill):
     assert [row.x for row in filled.collect()] == [1.0, 2.0, 9.0, fill, None, 3.0, None]
 
 
-@pytest.mark.parametrize("sizes", [SearchSizes(), SearchSizes(60, 40, 300)], ids=["default", "tiny"])
+@pytest.mark.parametrize("sizes", [SearchSizes(), SearchSizes(60, 40, 300)], ids=["usual", "tiny"])
 def test_neighbor_fills_match_brute_force(spark, sizes):
     values, later = gappy_values(1200), gappy_values(150, seed=1)
     values[800:] = [1.0, NAN, 9.0, NAN, 0.1, NAN]
@@ -87,7 +87,8 @@ def test_chained_fills_recover_hidden_values_and_ignore_the_input_order(spark):
 
 def test_chained_training_stops_once_the_fills_stand_still(spark):
     steps = np.arange(400) % 4
-    table, columns = feature_table(spark, np.column_stack([steps, [NAN] * 8 + list(steps[8:] * 10)]))
+    tenfold = np.where(np.arange(400) < 8, NAN, steps * 10)
+    table, columns = feature_table(spark, np.column_stack([steps, tenfold]))
     imputer = fit_chained_imputer(table, "id", columns, max_depth=3)
     assert len(imputer.trees) == 2 * 2
     filled = observed_values(imputer.transform(table), "id", columns)

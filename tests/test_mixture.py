@@ -45,7 +45,8 @@ def test_blobs_are_recovered(spark, covariance_type):
 def test_a_fit_ignores_the_input_order(spark, init):
     table, settings = vector_table(spark, blobs(2000, 3)[0]), MixtureSettings(init, 3, max_iter=8)
     first, second = (fit_mixture(rows, 4, "full", settings) for rows in (table, reshuffled(table)))
-    assert all(map(np.array_equal, first.mixture.flat_parameters(), second.mixture.flat_parameters()))
+    for one, other in zip(first.mixture.flat_parameters(), second.mixture.flat_parameters()):
+        assert np.array_equal(one, other)
 
 
 def test_sums_over_many_blocks_give_the_same_fit(spark):
@@ -87,12 +88,14 @@ def test_far_points_still_get_their_true_cluster(spark):
     mixture = round_mixture("full", [0, 0], [1, 0], [1, 0])
     labels = by_key(mixture.predict(vector_table(spark, [[1e6, 0], [-1e6, 0], [0.5, 1e4]])))
     assert list(labels.cluster) == [1, 0, 0]
-    np.testing.assert_allclose(np.stack(labels.probabilities), [[0, 0.5, 0.5], [1, 0, 0], [1 / 3] * 3])
+    expected = [[0, 0.5, 0.5], [1, 0, 0], [1 / 3] * 3]
+    np.testing.assert_allclose(np.stack(labels.probabilities), expected)
     assert np.isfinite(labels.log_likelihood).all()
 
 
 def test_a_search_finds_the_number_of_blobs_and_prefers_the_simpler_tie(spark):
-    rated = search_mixtures(vector_table(spark, blobs(300)[0]), MixtureGrid((4, 1, 2, 3, 301), ("diag", "full")))
+    grid = MixtureGrid((4, 1, 2, 3, 301), ("diag", "full"))
+    rated = search_mixtures(vector_table(spark, blobs(300)[0]), grid)
     shapes = [(fit.mixture.n_components, fit.mixture.covariance_type) for fit, _ in rated]
     assert shapes == [(k, kind) for k in (2, 3, 4) for kind in ("full", "diag")]
     assert best_rated(rated) is rated[shapes.index((3, "full"))]
@@ -115,7 +118,8 @@ def test_stored_mixtures_are_rated_even_without_points_or_a_second_cluster(spark
         (9, 2, False),
     ]
     assert select_by_silhouette(table.limit(0), stored).first() == (3, 0, None, False)
-    assert information_criteria(table.limit(0), stored).first() == (3, "tied", 2, 0, 4, None, None, None)
+    criteria = information_criteria(table.limit(0), stored)
+    assert criteria.first() == (3, "tied", 2, 0, 4, None, None, None)
 
 
 def test_a_reloaded_mixture_predicts_alike(spark, folder):

@@ -149,5 +149,6 @@ def test_both_kinds_of_start_report_true_scores(spark, study, points):
 
 
 def test_estimated_silhouette_is_close(spark, study):
-    exact, estimate = reports.silhouette_exact(spark, study), reports.silhouette_approx(spark, study)
+    exact = reports.silhouette_exact(spark, study)
+    estimate = reports.silhouette_approx(spark, study)
     assert tuple(estimate.first()) == pytest.approx(tuple(exact.first()), abs=0.005)

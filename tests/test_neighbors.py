@@ -100,4 +100,5 @@ def test_bounds_never_rule_out_a_true_distance(name, rows):
     distances = metric.between(query, others)
     box = others.min(axis=1, keepdims=True), others.max(axis=1, keepdims=True)
     assert metric.within(metric.to_box(query, *box), distances).all()
-    assert metric.within(metric.screen(query, others)[0], distances).all()
+    assert metric.within(metric.estimates(query, others)[0], distances).all()
+    assert metric.screen(query.repeat(len(distances), axis=1), others, distances).diagonal().all()

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from flockmap.operators.joins import attach
 from flockmap.operators.quantiles import column_quantiles, group_medians
 from flockmap.operators.scaling import SCALING_METHODS, Scaler, fit_scaler, scale_features
+from flockmap.session import configured
 from flockmap.sources.models import ModelNotFound
 from tests.support.compare import assert_same_rows
 from tests.support.frames import by_key, feature_table, observed_values
-from tests.support.sessions import configured
 
 SHARES = (0.0, 0.1, 0.25, 0.5, 0.75, 1.0)
 
@@ -53,7 +53,8 @@ def test_a_column_without_values_has_no_quantiles(spark, exact):
 def test_large_and_small_groups_get_the_same_exact_medians(spark):
     table, columns = feature_table(spark, awkward_columns(3000)[:, [0, 1, 5]])
     site = "CASE pmod(id, 7) WHEN 0 THEN NULL WHEN 1 THEN pmod(id, 97) + 2 ELSE pmod(id, 2) END"
-    table = table.withColumn("site", F.expr(site)).withColumn("x1", F.expr("IF(site = 0, NULL, x1)"))
+    table = table.withColumn("site", F.expr(site))
+    table = table.withColumn("x1", F.expr("IF(site = 0, NULL, x1)"))
     expected = by_key(table).replace(np.inf, np.nan).groupby("site")[columns].median()
     found = by_key(group_medians(table, "site", columns, small_group_rows=100, buckets=32))
     assert list(found.site) == list(expected.index)
@@ -95,7 +96,8 @@ def test_a_mostly_constant_column_keeps_its_offsets_under_robust_scaling(spark):
 
 def test_scaling_leaves_excluded_and_other_columns_alone(spark):
     rows = [(1, math.nan, "a", True, None), (3, 5.0, "b", False, None)]
-    table = spark.createDataFrame(rows, "`n.1` int, kept double, text string, flag boolean, none int")
+    schema = "`n.1` int, kept double, text string, flag boolean, none int"
+    table = spark.createDataFrame(rows, schema)
     scaled = scale_features(table, exclude=["kept"])
     assert [(row["n.1"], row.none) for row in scaled.collect()] == [(-1.0, None), (1.0, None)]
     assert_same_rows(scaled.select("kept", "text", "flag"), table.select("kept", "text", "flag"))

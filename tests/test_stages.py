@@ -12,7 +12,7 @@ from flockmap.__main__ import main
 from flockmap.operators.mixture import Mixture
 from flockmap.plans import results as out
 from flockmap.plans.config import DataConfig, PreprocessingConfig, load_config, parse_config
-from flockmap.plans.preprocessing import prepare_features
+from flockmap.plans.preprocessing import prepare_features, read_input
 from flockmap.plans.results import ResultsFolder
 from flockmap.plans.scoring import StudyModels
 from flockmap.plans.stages import labelled_samples, run_analysis, run_stage
@@ -29,7 +29,11 @@ POINTS, GROUPS = blobs(240, 4, spread=20.0)
 def small_config(root, **changes):
     sections = {
         "data": {"input_file": f"{root}/upload.csv", "id_col": "name", "outcome_col": "group"},
-        "preprocessing": {"scaling": "standard", "imputation_method": "knn", "missing_threshold": 0.3},
+        "preprocessing": {
+            "scaling": "standard",
+            "imputation_method": "knn",
+            "missing_threshold": 0.3,
+        },
         "umap": {"n_neighbors": [10, 20], "learning_rate": [1.0], "spread": [1.0]},
         "gmm": {"n_components_range": [2, 3, 4], "covariance_types": ["full", "diag"]},
         "output": {"results_dir": f"{root}/results"},
@@ -82,8 +86,8 @@ def test_labels_scores_and_report_agree(spark, finished):
     true_score = pytest.approx(brute_force.silhouette(coordinates, rows.cluster))
     assert best["clustering"]["silhouette_score"] == silhouettes.max() == true_score
 
-    sizes = {"clusters_3d": 240, "clusters_2d": 240, "cluster_distribution": 3, "silhouette_heatmap": 6}
-    for name, size in sizes.items():
+    plots = ("clusters_3d", "clusters_2d", "cluster_distribution", "silhouette_heatmap")
+    for name, size in zip(plots, (240, 240, 3, 6)):
         assert results.read(out.VISUALIZATION, f"{out.FIGURES}/{name}").count() == size
 
 
@@ -103,7 +107,7 @@ def test_scoring_needs_fitted_models(spark, folder):
         StudyModels.load(spark, folder)
 
 
-def test_a_stopped_stage_is_redone_without_touching_finished_ones(spark, finished, copied, monkeypatch):
+def test_only_the_stopped_stage_is_redone(spark, finished, copied, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
@@ -179,7 +183,8 @@ def test_a_typed_table_without_gaps_is_not_imputed(spark, folder):
     table, columns = feature_table(spark, POINTS)
     table.union(table).write.parquet(f"{folder}/table")
     data = DataConfig(f"{folder}/table", "parquet", id_col="id")
-    prepared = prepare_features(spark, data, PreprocessingConfig("standard", "iterative"))
+    rows, _ = read_input(spark, data)
+    prepared = prepare_features(rows, data, PreprocessingConfig("standard", "iterative"))
     assert prepared.columns == columns and prepared.features.count() == 240
     assert list(prepared.imputer.fills.values()) == pytest.approx(POINTS.mean(axis=0))
 

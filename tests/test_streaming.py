@@ -17,6 +17,7 @@ from flockmap.operators.mixture import Mixture
 from flockmap.operators.scaling import Scaler
 from flockmap.plans.sample_store import SampleStore
 from flockmap.plans.scoring import StudyModels
+from flockmap.session import configured
 from flockmap.sources.batch_tables import BatchTable, UpsertTable
 from flockmap.sources.delimited import DelimitedFormat
 from flockmap.streaming.ingest import FileIngest
@@ -24,9 +25,10 @@ from flockmap.streaming.labelling import SampleLabelling
 from flockmap.streaming.monitors import ClusterMonitor, GapMonitor
 from flockmap.streaming.runner import parquet_stream
 from tests.support.frames import vector_table
-from tests.support.sessions import configured
 
-ARRIVALS = "arrival_id long, received_at timestamp, sample_id long, collected_at timestamp, x double"
+ARRIVALS = (
+    "arrival_id long, received_at timestamp, sample_id long, collected_at timestamp, x double"
+)
 MIXTURE = Mixture("diag", np.array([0.5, 0.5]), np.array([[0.0], [100.0]]), np.ones((2, 1, 1)))
 
 
@@ -78,7 +80,8 @@ def test_upserts_keep_the_newest_version_across_snapshots(spark, folder):
 
 def test_the_latest_arrival_replaces_a_sample_as_a_whole(spark, folder):
     store = SampleStore(spark, folder)
-    samples = spark.createDataFrame([(1, on(1), 1.0), (2, on(1), 2.0)], ["sample_id", "collected_at", "x"])
+    stored = [(1, on(1), 1.0), (2, on(1), 2.0)]
+    samples = spark.createDataFrame(stored, ["sample_id", "collected_at", "x"])
     store.create(samples)
     first = [(11, on(5), 1, None, None), (12, on(5), 3, on(2), 3.0), (13, on(5), None, on(2), 9.0)]
     second = [(10, on(5), 1, on(2), 7.0), (99, on(4), 3, on(2), 8.0)]
@@ -134,7 +137,8 @@ def test_gap_rates_count_each_arrival_once_on_its_utc_day(spark, folder, monkeyp
     gaps = [None, math.nan, -math.inf]
     first_day = [(n, on(20), n, on(1, hour=1), gaps[n] if n < 3 else 0.0) for n in range(10)]
     with configured(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        job.start(deliver(spark, landing, [*first_day[:5], (50, on(30), 1, None, None)])).awaitTermination()
+        undated = (50, on(30), 1, None, None)
+        job.start(deliver(spark, landing, [*first_day[:5], undated])).awaitTermination()
         with crash_after(monkeypatch, UpsertTable, "upsert"):
             job.start(deliver(spark, landing, first_day[2:8])).awaitTermination()
         job.start(deliver(spark, landing, first_day[::-1])).awaitTermination()
