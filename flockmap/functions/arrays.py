@@ -41,6 +41,12 @@ def unpack_all(column: pa.Array | pa.ChunkedArray) -> list[Any]:
     return [pickle.loads(cell.as_buffer()) for cell in column]
 
 
+def slices(length: int, step: int) -> list[slice]:
+    """``range(length)`` in consecutive pieces of ``step`` places, and of at least one."""
+    step = max(step, 1)
+    return [slice(start, min(start + step, length)) for start in range(0, length, step)]
+
+
 def run_starts(keys: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins in a sorted array."""
     return np.flatnonzero(np.concatenate([[len(keys) > 0], keys[1:] != keys[:-1]]))

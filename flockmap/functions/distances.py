@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from flockmap.functions.arrays import slices
 from flockmap.functions.checks import require_choice
 
 METRICS = (
@@ -131,7 +132,9 @@ class Metric:
             case "braycurtis":
                 return _ratio(gaps.sum(axis=0), np.abs(x + y).sum(axis=0))
             case "canberra":
-                return _ratio(gaps, np.abs(x) + np.abs(y)).sum(axis=0)
+                # The smallest float turns 0 / 0 into 0 and is lost in every other denominator.
+                gaps /= (np.abs(x) + np.finfo(float).tiny) + np.abs(y)
+                return gaps.sum(axis=0)
             case "chebyshev":
                 return gaps.max(axis=0)
             case "minkowski":
@@ -170,6 +173,5 @@ def _narrowed(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _in_strips(formula: Callable[..., np.ndarray], x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """``formula`` for each ``x`` and each ``y``, a few rows at a time so as to stay in cache."""
-    step = max(1, _CACHE_BYTES // y.nbytes)
-    strips = (x[:, start : start + step, None] for start in range(0, x.shape[1], step))
-    return np.concatenate([formula(strip, y[:, None, :]) for strip in strips])
+    strips = slices(x.shape[1], _CACHE_BYTES // y.nbytes)
+    return np.concatenate([formula(x[:, strip, None], y[:, None, :]) for strip in strips])

@@ -155,6 +155,12 @@ class Lanes:
         self.firsts = np.cumsum(self.counts) - self.counts
         self.n_slots = int(self.counts.sum())
 
+    @classmethod
+    def balanced(cls, rows_per_key: np.ndarray, most_rows: int) -> Lanes:
+        """Lanes that also split a key which is small in rows but large as a share of the table."""
+        fair_share = max(MIN_BLOCK_ROWS, rows_per_key.sum() / MIN_BLOCKS)
+        return cls(rows_per_key, min(most_rows, math.ceil(1.5 * fair_share)))
+
     def one_slot(self, key: str, row_id: str, salt: str) -> Column:
         """The slot to which the row with this id belongs among those of its key."""
         lane = f"pmod(xxhash64('{salt}', {row_id}), {_lookup_sql(self.counts, key)})"
@@ -213,7 +219,10 @@ class RowBlocks:
 
         dealt = rows.selectExpr(slot, *names)
         packed = map_slots(dealt, n_datasets * n_blocks, build, BLOCK_SCHEMA)
-        return cls(checkpoint(packed), n_rows, n_blocks, n_datasets)
+        # Many small datasets share tasks, since every later pass pays for each task again.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(n_datasets * n_rows / (SLOTS_PER_TASK * most_rows)))
+        return cls(checkpoint(packed.coalesce(tasks)), n_rows, n_blocks, n_datasets)
 
     def __enter__(self) -> Self:
         self.frame.persist()

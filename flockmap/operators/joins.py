@@ -7,12 +7,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField
 
 from flockmap.functions.columns import quoted
 from flockmap.session import checkpoint
 
-BROADCAST_CELLS = 4_000_000
+BROADCAST_BYTES = 64 << 20
 LANE_ROWS = 1_000_000
+MAX_CROWDED_KEYS = 100_000
 
 
 def attach(
@@ -20,23 +22,24 @@ def attach(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    broadcast_cells: int = BROADCAST_CELLS,
+    broadcast_bytes: int = BROADCAST_BYTES,
     lane_rows: int = LANE_ROWS,
 ) -> DataFrame:
     """Join ``lookup`` onto ``rows``; its ``group_rows`` column tells how many rows have each key.
 
-    A lookup of at most ``broadcast_cells`` cells is broadcast, so the rows never move. A larger
-    one is joined through a shuffle in which every crowded key is dealt over enough lanes to keep
-    each near ``lane_rows`` rows, and rows with a null key, which match nothing, are scattered.
+    A lookup that measures at most ``broadcast_bytes`` is broadcast, so the rows never move. A
+    larger one is joined through a shuffle in which every crowded key is dealt over enough lanes to
+    keep each near ``lane_rows`` rows, and rows with a null key, which match nothing, are scattered.
     """
     keys = list(keys)
     lookup = checkpoint(lookup)
-    entries, total_rows = lookup.agg(F.count("*"), F.sum("group_rows")).first()
-    if entries * len(lookup.columns) <= broadcast_cells:
+    row_bytes = " + ".join(map(_bytes_sql, lookup.schema))
+    n_bytes, total_rows = lookup.selectExpr(f"sum({row_bytes})", "sum(group_rows)").first()
+    if (n_bytes or 0) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), keys, how)
 
     # Widening the lanes with the table bounds how many keys need more than one of them.
-    lane_rows = max(lane_rows, math.ceil(total_rows * (len(keys) + 1) / BROADCAST_CELLS))
+    lane_rows = max(lane_rows, math.ceil(total_rows / MAX_CROWDED_KEYS))
     lanes = F.greatest(F.ceil(F.col("group_rows") / lane_rows), F.lit(1))
     crowded = lookup.select(*map(quoted, keys), lanes.alias("_lanes")).where("_lanes > 1")
     # The source partition joins the draw so that copies of one row are dealt out as well.
@@ -46,3 +49,12 @@ def attach(
     dealt = rows.join(F.broadcast(crowded.distinct()), keys, "left").withColumn("_lane", lane)
     copies = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0).cast("bigint"), lanes - 1)))
     return dealt.join(copies.hint("merge"), [*keys, "_lane"], how).drop("_lane", "_lanes")
+
+
+def _bytes_sql(field: StructField) -> str:
+    """About how much memory a number, a text or an array of numbers takes in a row."""
+    if isinstance(field.dataType, StringType):
+        return f"16L + coalesce(octet_length({quoted(field.name)}), 0)"
+    if isinstance(field.dataType, ArrayType):
+        return f"24L + 8L * coalesce(array_size({quoted(field.name)}), 0)"
+    return "8L"

@@ -12,12 +12,12 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
 
-from flockmap.functions.arrays import hashed_uniform
+from flockmap.functions.arrays import hashed_uniform, slices
 from flockmap.operators.blocks import Block, RowBlocks
 
 VARIANCE_FLOOR = 1e-6
@@ -31,6 +31,8 @@ _MAX_SQUARED_REMOTENESS = 1e7
 _LOG_FLOOR = -200.0
 _TERMS_AT_ONCE = 1 << 15
 
+_upper_triangle = cache(np.triu_indices)
+
 
 @dataclass(frozen=True)
 class Request:
@@ -102,7 +104,7 @@ class _Assignment:
         offsets = centers - origins
         linear = (precisions @ offsets[..., None])[..., 0]
         constant = levels - (linear * offsets).sum(axis=-1) / 2
-        i, j = np.triu_indices(len(origin))
+        i, j = _upper_triangle(len(origin))
         quadratic = precisions[..., i, j] * np.where(i == j, -0.5, -1.0)
         coefficients = np.concatenate([constant[..., None], linear, quadratic], axis=-1)
         return cls(origins, coefficients, list(zip(*remote.nonzero())), by_density, request.seeds)
@@ -146,7 +148,7 @@ class _Assignment:
         dimensions = self.origins.shape[-1]
         by_component = sums[: self.coefficients.size].reshape(self.coefficients.shape)
         count, first, upper = np.split(by_component, [1, 1 + dimensions], axis=-1)
-        i, j = np.triu_indices(dimensions)
+        i, j = _upper_triangle(dimensions)
         second = np.empty((*first.shape, dimensions))
         second[..., i, j] = second[..., j, i] = upper
 
@@ -172,8 +174,8 @@ def _add_up(
     origin, assignments = work[dataset]
     step = max(256, _TERMS_AT_ONCE // max(assignments[0].coefficients.shape[-1], 16))
     total = 0.0
-    for start in range(0, len(block["id"]), step):
-        ids, points = block["id"][start : start + step], block["vector"][start : start + step]
+    for rows in slices(len(block["id"]), step):
+        ids, points = block["id"][rows], block["vector"][rows]
         terms = _terms(points, origin)
         total += np.concatenate([each.add_up(ids, points, terms) for each in assignments])
     return total

@@ -6,9 +6,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from flockmap.functions.arrays import slices
 from flockmap.functions.distances import Metric
 
 _LEAF = -1
+_VALUES_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -69,12 +71,11 @@ class Boxes:
         self, points: np.ndarray, reach: np.ndarray, metric: Metric
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every (point, cell, distance to the cell's box) within the point's ``reach``."""
-        point = np.arange(points.shape[1])
+        points, point = np.ascontiguousarray(points), np.arange(points.shape[1])
         node = np.zeros_like(point)
         found = [(point[:0], point[:0], reach[:0])]
         while point.size:
-            low, high = self.low.take(node, axis=1), self.high.take(node, axis=1)
-            bound = metric.to_box(points.take(point, axis=1), low, high)
+            bound = self._bounds(points, point, node, metric)
             near = metric.within(bound, reach[point])
             leaf = self.cells.axis[node] == _LEAF
             target = self.cells.target[node]
@@ -84,6 +85,15 @@ class Boxes:
             node = (target[onward, None] + (0, 1)).ravel()
         return tuple(np.concatenate(part) for part in zip(*found))
 
+    def _bounds(
+        self, points: np.ndarray, point: np.ndarray, node: np.ndarray, metric: Metric
+    ) -> np.ndarray:
+        bounds = np.empty(len(point))
+        for some in slices(len(point), _VALUES_AT_ONCE // len(points)):
+            low, high = self.low.take(node[some], axis=1), self.high.take(node[some], axis=1)
+            bounds[some] = metric.to_box(points.take(point[some], axis=1), low, high)
+        return bounds
+
 
 def _choose_cut(points: np.ndarray, cell_rows: float) -> tuple[int, float] | None:
     """The axis of widest spread and where to cut it, or ``None`` if these points make one cell."""

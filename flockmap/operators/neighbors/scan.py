@@ -6,14 +6,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from flockmap.functions.arrays import places_by_key
+from flockmap.functions.arrays import places_by_key, slices
 from flockmap.functions.distances import Metric
 from flockmap.operators.neighbors.cells import Boxes, Cells
 
 _PATCH_ROWS = 256
+# Few enough for a query's place to fit 16 bits, which numpy sorts in linear time.
 _QUERIES_AT_ONCE = 16_384
 _QUERIES_PER_SCREEN = 512
-_HITS_AT_ONCE = 2_000_000
+_PAIRS_AT_ONCE = 2_000_000
 
 
 class Hits(NamedTuple):
@@ -55,11 +56,10 @@ class BlockScan:
         With ``needs``, only rows that have a value at the query's needed position count.
         """
         parts = []
-        for start in range(0, len(limits), _QUERIES_AT_ONCE):
-            some = slice(start, start + _QUERIES_AT_ONCE)
+        for some in slices(len(limits), min(_QUERIES_AT_ONCE, _PAIRS_AT_ONCE // len(self.patches))):
             needed = None if needs is None else needs[some]
             hits = _Sweep(self, queries[:, some], limits[some], needed).run()
-            parts.append(hits._replace(query=hits.query + start))
+            parts.append(hits._replace(query=hits.query + some.start))
         return Hits.joined(parts)
 
 
@@ -100,10 +100,9 @@ class _Sweep:
 
     def _visit(self, query: np.ndarray, patch: np.ndarray) -> None:
         for number, places in places_by_key(patch).items():
-            for start in range(0, len(places), _QUERIES_PER_SCREEN):
-                visitors = query[places[start : start + _QUERIES_PER_SCREEN]]
-                self._compare(visitors, self.block.patches[number])
-                if self.n_new_hits > _HITS_AT_ONCE:
+            for some in slices(len(places), _QUERIES_PER_SCREEN):
+                self._compare(query[places[some]], self.block.patches[number])
+                if self.n_new_hits > _PAIRS_AT_ONCE:
                     self._keep_nearest()
         if self.n_new_hits:
             self._keep_nearest()

@@ -19,15 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flockmap.functions.arrays import to_lists, to_numpy
+from flockmap.functions.arrays import slices, to_lists, to_numpy
 from flockmap.functions.distances import Metric
 from flockmap.operators.blocks import Columns, Lanes, block_count, map_batches, map_slot_pairs
 from flockmap.operators.neighbors.cells import Boxes, Cells
 from flockmap.operators.neighbors.scan import BlockScan
 from flockmap.session import checkpoint
 
-# Finds about 95% of the true neighbors of 10-dimensional measurements.
-APPROXIMATE_SLACK = 2.5
+# Finds about 98% of the true neighbors of 10-dimensional measurements.
+APPROXIMATE_SLACK = 2.0
 
 # The cells are fitted to a sample and sent to every task. These bound both at some tens of MB.
 MAX_CELLS = 32_768
@@ -35,6 +35,8 @@ MAX_SAMPLE_VALUES = 1 << 24
 SAMPLE_ROWS_PER_CELL = 48
 MIN_SAMPLE_ROWS = 2048
 
+_VISITS_AT_ONCE = 1 << 22
+
 
 @dataclass(frozen=True)
 class SearchSizes:
@@ -133,11 +135,10 @@ class _SearchTask:
         """Every query's first list, the limit that follows from it and the cells within that."""
         columns, _, limits = self._scan(queries, block, np.full(queries.num_rows, np.inf))
         points = self.metric.prepare(to_numpy(queries["vector"]))
-        step = max(1, MAX_SAMPLE_VALUES // boxes.low.size)
         onward = []
-        for first in range(0, queries.num_rows, step):
-            reach = limits[first : first + step] / self.slack
-            query, cell, _ = boxes.in_reach(points[:, first : first + step], reach, self.metric)
+        for some in slices(queries.num_rows, _VISITS_AT_ONCE // boxes.cells.n_cells):
+            reach = limits[some] / self.slack
+            query, cell, _ = boxes.in_reach(points[:, some], reach, self.metric)
             cell = cell[np.argsort(query, kind="stable")].astype(np.int32)
             onward.append(to_lists(cell, np.bincount(query, minlength=len(reach))))
         return [*columns, queries["vector"], queries["block"], limits, pa.chunked_array(onward)]
@@ -236,7 +237,7 @@ def _search(placed: DataFrame, cells: Cells, task: _SearchTask, sizes: SearchSiz
     corpus = placed.where("NOT is_query").select("block", "vector", *carried)
 
     def send(queries: DataFrame, per_block: np.ndarray, function, schema: str) -> DataFrame:
-        lanes = Lanes(per_block, sizes.query_rows)
+        lanes = Lanes.balanced(per_block, sizes.query_rows)
         return map_slot_pairs(
             queries.withColumn("slot", lanes.one_slot("block", "id", "lane")),
             corpus.withColumn("slot", lanes.every_slot("block")),

@@ -18,7 +18,7 @@ from flockmap.operators.joins import attach
 from flockmap.session import checkpoint
 
 BUCKETS = 4096
-SMALL_GROUP_ROWS = 50_000
+SMALL_GROUP_ROWS = 30_000
 # The rank of an approximate quantile is off by at most 1 / SKETCH_ACCURACY of the rows.
 SKETCH_ACCURACY = 1000
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flockmap.functions.columns import quoted
 from flockmap.functions.text import FILE_GAP_TOKENS, null_if_token, split_cells, string_array
-from flockmap.operators.joins import BROADCAST_CELLS, attach
+from flockmap.operators.joins import attach
 from flockmap.session import checkpoint, configured
 from flockmap.sources.models import collect_parameters
 
@@ -26,8 +26,6 @@ TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # A file called *.tsv, compressed or not, or a part file in a folder called *.tsv.
 _TAB_SEPARATED_PATH = r"(?i)\.tsv(\.\w+|/part-[^/]*)?$"
-# A header row carries a path and a list of places, and weighs about as much as this many numbers.
-_HEADER_CELL_WEIGHT = 8
 
 
 @dataclass(frozen=True)
@@ -183,7 +181,7 @@ def _parse(
     ]
     record = F.struct(*(cell.alias(f"cell{place}") for place, cell in enumerate(cells)))
     return (
-        attach(lines, layouts, ["file"], "inner", BROADCAST_CELLS // _HEADER_CELL_WEIGHT)
+        attach(lines, layouts, ["file"], "inner")
         .withColumn("cells", _cells(F.col("line"), file_format.separator))
         .withColumn("reason", reason)
         .select(

@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def any_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, which may hold wildcards, names any file or folder."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether Spark finished writing ``folder``."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")

@@ -3,6 +3,9 @@
 Rows count however late they come, so there is no watermark. The aggregation state has one entry per
 day and feature or cluster. Telling repeated arrivals apart takes one entry per arrival, so on a
 cluster use the RocksDB state store for :class:`GapMonitor`.
+
+The state is split into ``partitions``, by default one per core. Each costs a few files per batch,
+and Spark keeps the number with which a monitor first started.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from flockmap.functions.columns import melt, observed, utc_date
 from flockmap.operators.cleaning import MAX_MISSING_SHARE
 from flockmap.operators.mixture import Mixture
 from flockmap.plans.sample_store import ARRIVAL_KEY
+from flockmap.session import configured
 from flockmap.sources.batch_tables import UpsertTable
 from flockmap.streaming.runner import start_stream
 
@@ -32,8 +36,13 @@ class _DailyFigures:
         """The current figures."""
         return self._table.read().drop("_batch")
 
-    def _start(self, figures: DataFrame, interval: str | None) -> StreamingQuery:
-        return start_stream(figures, self._store, self.folder, interval, output_mode="update")
+    def _start(
+        self, figures: DataFrame, interval: str | None, partitions: int | None
+    ) -> StreamingQuery:
+        spark = figures.sparkSession
+        partitions = partitions or spark.sparkContext.defaultParallelism
+        with configured(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            return start_stream(figures, self._store, self.folder, interval, output_mode="update")
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
         if self._table.has(batch_id):
@@ -55,7 +64,9 @@ class GapMonitor(_DailyFigures):
         super().__init__(spark, folder, "feature")
         self.features, self.max_missing_share = list(features), max_missing_share
 
-    def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, arrivals: DataFrame, interval: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
         """An arrival belongs to the day it was collected or, if that is unknown, received."""
         day = utc_date(F.coalesce("collected_at", "received_at"))
         dated = arrivals.withColumn("sample_day", day)
@@ -66,7 +77,7 @@ class GapMonitor(_DailyFigures):
             .agg(F.count("*").alias("n_arrivals"), F.count_if(F.isnull("value")).alias("n_missing"))
         )
         too_sparse = F.col("n_missing") / F.col("n_arrivals") > self.max_missing_share
-        return self._start(counts.withColumn("too_sparse", too_sparse), interval)
+        return self._start(counts.withColumn("too_sparse", too_sparse), interval, partitions)
 
 
 class ClusterMonitor(_DailyFigures):
@@ -76,11 +87,13 @@ class ClusterMonitor(_DailyFigures):
         super().__init__(spark, folder, "cluster")
         self.mixture = mixture
 
-    def start(self, points: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, points: DataFrame, interval: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
         """``points`` is a stream of ``vector`` and ``collected_at``; undated ones are left out."""
         figures = (
             self.mixture.predict(points.where("collected_at IS NOT NULL"))
             .groupBy(utc_date(F.col("collected_at")).alias("sample_day"), "cluster")
             .agg(F.count("*").alias("size"), F.avg("log_likelihood").alias("mean_log_likelihood"))
         )
-        return self._start(figures, interval)
+        return self._start(figures, interval, partitions)

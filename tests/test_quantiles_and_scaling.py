@@ -67,7 +67,7 @@ def test_a_lookup_too_large_to_broadcast_spreads_crowded_and_null_keys(spark):
     )
     lookup = rows.dropna().groupBy("key").agg(F.count("*").alias("group_rows"))
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = attach(rows, lookup, ["key"], broadcast_cells=10, lane_rows=20)
+        joined = attach(rows, lookup, ["key"], broadcast_bytes=10, lane_rows=20)
         assert_same_rows(joined, attach(rows, lookup, ["key"]))
         loads = joined.groupBy(F.spark_partition_id()).count().collect()
     assert max(load["count"] for load in loads) < 9000 / 5

@@ -137,6 +137,8 @@ def test_a_stage_refuses_input_that_is_older_than_its_source(spark, copied):
 def test_a_stage_refuses_absent_input_and_unknown_names(spark, tmp_path):
     with pytest.raises(IncompleteInput, match="preprocessing stage has not been run"):
         run_stage(spark, small_config(tmp_path), out.EMBEDDING_SEARCH)
+    with pytest.raises(IncompleteInput, match="no input at"):
+        run_stage(spark, small_config(tmp_path), out.PREPROCESSING)
     with pytest.raises(ValueError, match="Unknown stage 'plots'"):
         run_stage(spark, small_config(tmp_path), "plots")
     assert not list(tmp_path.iterdir())
