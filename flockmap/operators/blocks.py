@@ -26,7 +26,7 @@ from flockmap.session import checkpoint, ship_package
 BLOCK_ROWS = 65_536
 # Tables too small to fill MIN_BLOCKS blocks are still cut that often, down to MIN_BLOCK_ROWS.
 MIN_BLOCKS = 8
-MIN_BLOCK_ROWS = 750
+MIN_BLOCK_ROWS = 256
 SLOTS_PER_TASK = 8
 FAN_IN = 32
 
@@ -252,7 +252,8 @@ class RowBlocks:
         return add_by_dataset(self.map(function).frame, self.n_blocks)
 
     def sample(self, n_rows: int) -> RowBlocks:
-        """About ``n_rows`` random rows of each dataset, for seeding a fit or placing bin edges."""
+        """Up to ``n_rows`` random rows of each dataset, for seeding a fit or placing bin edges."""
+        n_rows = min(n_rows, max(MIN_BLOCK_ROWS, self.n_rows // 2))
         n_blocks = min(self.n_blocks, FAN_IN)
         share = math.ceil(n_rows / n_blocks)
         first = self.frame.where(F.col("block") < n_blocks)

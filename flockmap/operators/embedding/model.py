@@ -19,18 +19,23 @@ from flockmap.sources.models import ModelNotFound, load_model, save_model
 
 @dataclass(frozen=True)
 class EmbeddingModel:
-    """The training samples: ``id``, feature ``vector`` and embedded ``coordinates``."""
+    """The training samples: ``id``, feature ``vector`` and embedded ``coordinates``.
+
+    A model that was just fitted also has its ``layout``, which can be read without the features.
+    """
 
     points: DataFrame
     n_neighbors: int = 15
     metric: Metric = Metric()
+    layout: DataFrame | None = None
 
     KIND = "embedding"
 
     @property
     def embedding(self) -> DataFrame:
         """The training samples' coordinates as a vector table."""
-        return self.points.select("id", F.col("coordinates").alias("vector"))
+        source = self.points if self.layout is None else self.layout
+        return source.select("id", F.col("coordinates").alias("vector"))
 
     def transform(self, vectors: DataFrame) -> DataFrame:
         """The coordinates of new samples, as a vector table.

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
 from flockmap.functions.checks import require_choice
@@ -133,7 +134,14 @@ class _Runs:
     """Runs of one shape on one dataset. A run that has stopped stays for one more pass, which
     measures the likelihood of its final parameters."""
 
-    def __init__(self, dataset: int, covariance_type: str, weights, centers, covariances):
+    def __init__(
+        self,
+        dataset: int,
+        covariance_type: str,
+        weights: ArrayLike,
+        centers: ArrayLike,
+        covariances: ArrayLike,
+    ):
         self.dataset, self.covariance_type = dataset, covariance_type
         self.weights, self.centers = np.array(weights), np.array(centers)
         self.covariances = np.array(covariances)

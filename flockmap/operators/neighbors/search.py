@@ -11,7 +11,7 @@ only those are searched, and a cell with too many rows or visitors is dealt over
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,7 +33,7 @@ APPROXIMATE_SLACK = 2.0
 MAX_CELLS = 32_768
 MAX_SAMPLE_VALUES = 1 << 24
 SAMPLE_ROWS_PER_CELL = 48
-MIN_SAMPLE_ROWS = 2048
+AMPLE_SAMPLE_ROWS = 2048
 
 _VISITS_AT_ONCE = 1 << 22
 
@@ -182,7 +182,7 @@ def _sample(corpus: DataFrame, metric: Metric, cell_rows: int) -> tuple[np.ndarr
         return None, 0
     affordable = max(1, MAX_SAMPLE_VALUES // (SAMPLE_ROWS_PER_CELL * length))
     n_cells = min(block_count(n_rows, cell_rows), MAX_CELLS, affordable)
-    wanted = max(MIN_SAMPLE_ROWS, n_cells * SAMPLE_ROWS_PER_CELL)
+    wanted = max(min(AMPLE_SAMPLE_ROWS, n_rows // 4), n_cells * SAMPLE_ROWS_PER_CELL)
     chosen = distinct.where(f"pmod(xxhash64(id), {n_rows}) < {wanted}").select("id", "vector")
     return metric.prepare(to_numpy(chosen.toArrow().sort_by("id")["vector"])), n_cells
 
@@ -236,7 +236,9 @@ def _search(placed: DataFrame, cells: Cells, task: _SearchTask, sizes: SearchSiz
     carried = [name for name in task.fields if name in placed.columns]
     corpus = placed.where("NOT is_query").select("block", "vector", *carried)
 
-    def send(queries: DataFrame, per_block: np.ndarray, function, schema: str) -> DataFrame:
+    def send(
+        queries: DataFrame, per_block: np.ndarray, function: Callable[..., Columns], schema: str
+    ) -> DataFrame:
         lanes = Lanes.balanced(per_block, sizes.query_rows)
         return map_slot_pairs(
             queries.withColumn("slot", lanes.one_slot("block", "id", "lane")),

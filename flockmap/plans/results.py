@@ -69,8 +69,8 @@ class ResultsFolder:
         tables: Mapping[str, DataFrame],
         models: Mapping[str, Savable] | None = None,
     ) -> None:
-        """Write a running stage's tables and models side by side, replacing earlier versions."""
-        run_together(
+        """Write a running stage's tables and models side by side, superseding earlier ones."""
+        versions = run_together(
             self.spark,
             *(partial(write_csv, table, self.path(name)) for name, table in tables.items()),
             *(
@@ -78,7 +78,8 @@ class ResultsFolder:
                 for name, model in (models or {}).items()
             ),
         )
-        record["tables"].update({name: schema_of(table) for name, table in tables.items()})
+        for (name, table), version in zip(tables.items(), versions):
+            record["tables"][name] = {"version": version, "schema": schema_of(table)}
 
     def adopt(self, stage: str, tables: Mapping[str, DataFrame]) -> None:
         """Store tables that were made elsewhere as a stage's output, for the next one to use."""
@@ -91,7 +92,10 @@ class ResultsFolder:
             record = files.read_json(self.spark, self._record_path(stage))
         except (FileNotFoundError, json.JSONDecodeError):
             raise IncompleteInput(f"The {stage} stage has not been run in {self.root}") from None
-        written = (files.is_complete(self.spark, self.path(name)) for name in record["tables"])
+        written = (
+            files.current_version(self.spark, self.path(name)) == table["version"]
+            for name, table in record["tables"].items()
+        )
         if not (record["complete"] and all(written)):
             raise IncompleteInput(f"The {stage} stage did not finish; run it again")
         if record["built_on"]:
@@ -102,7 +106,7 @@ class ResultsFolder:
 
     def read(self, stage: str, name: str) -> DataFrame:
         """A table that a complete stage wrote. The first column of a row-wise table is its key."""
-        schema = self.record(stage)["tables"][name]
+        schema = self.record(stage)["tables"][name]["schema"]
         return read_csv(self.spark, self.path(name), schema, free_text=name == METADATA)
 
     def _record_path(self, stage: str) -> str:

@@ -39,8 +39,7 @@ class StudyModels:
     ) -> StudyModels:
         """Embed and cluster prepared features with known settings, without any search."""
         vectors = vectors_from_columns(prepared.features, prepared.key, prepared.columns)
-        fitted = embed(checkpoint(vectors), trial, embedding_settings)
-        model = EmbeddingModel(checkpoint(fitted.points), fitted.n_neighbors, fitted.metric)
+        model = embed(checkpoint(vectors), trial, embedding_settings)
         fit = fit_mixture(model.embedding, n_clusters, covariance_type, mixture_settings)
         return cls(prepared.imputer, prepared.scaler, model, fit.mixture)
 

@@ -15,6 +15,9 @@ from flockmap.sources import files
 
 _BATCH, _SNAPSHOT = "batch", "snapshot"
 
+# The folders of some batches or snapshots, by their number.
+Folders = dict[int, str]
+
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest in ``order``.
@@ -33,30 +36,32 @@ class BatchTable:
         self.spark, self.path = spark, path
 
     def has(self, batch_id: int) -> bool:
-        return files.is_complete(self.spark, self._folder(_BATCH, batch_id))
+        return files.current_version(self.spark, f"{self.path}/{_BATCH}_{batch_id}") is not None
 
     def is_empty(self) -> bool:
-        return not files.complete_subfolders(self.spark, self.path)
+        return not files.any_matches(self.spark, f"{self.path}/*/v*/{files.SUCCESS_MARKER}")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, unless the table has it already."""
         if not self.has(batch_id):
-            rows.write.mode("overwrite").parquet(self._folder(_BATCH, batch_id))
+            self._write(rows, _BATCH, batch_id)
 
     def read(self) -> DataFrame:
-        return self._read(_BATCH, self._numbers(_BATCH))
+        return self._read(self._finished(_BATCH))
 
-    def _folder(self, kind: str, number: int) -> str:
-        return f"{self.path}/{kind}_{number}"
+    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
+        folder = f"{self.path}/{kind}_{number}"
+        rows.write.parquet(f"{folder}/{files.next_version(self.spark, folder)}")
 
-    def _numbers(self, kind: str) -> list[int]:
-        names = (name.partition("_") for name in files.complete_subfolders(self.spark, self.path))
-        return sorted(int(number) for prefix, _, number in names if prefix == kind)
+    def _finished(self, kind: str) -> Folders:
+        markers = files.matching(self.spark, f"{self.path}/{kind}_*/v*/{files.SUCCESS_MARKER}")
+        folders = [marker.removesuffix(f"/{files.SUCCESS_MARKER}") for marker in markers]
+        return {int(folder.split("/")[-2].removeprefix(f"{kind}_")): folder for folder in folders}
 
-    def _read(self, kind: str, numbers: Sequence[int]) -> DataFrame:
-        if not numbers:
+    def _read(self, folders: Folders) -> DataFrame:
+        if not folders:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return self.spark.read.parquet(*(self._folder(kind, number) for number in numbers))
+        return self.spark.read.parquet(*folders.values())
 
 
 class UpsertTable(BatchTable):
@@ -82,12 +87,12 @@ class UpsertTable(BatchTable):
         """Start the table with rows whose keys are distinct."""
         if not self.is_empty():
             raise FileExistsError(f"There is a table at {self.path} already")
-        rows.write.mode("overwrite").parquet(self._folder(_SNAPSHOT, -1))
+        self._write(rows, _SNAPSHOT, -1)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Offer new versions of some keys. One that is older than the stored row has no effect."""
         snapshot, batches = self._parts()
-        if snapshot is not None and batch_id <= snapshot:
+        if snapshot and batch_id <= max(snapshot):
             return
         self.append(latest_per_key(rows, self.keys, self.order), batch_id)
         if len({*batches, batch_id}) >= self.compact_every:
@@ -96,24 +101,27 @@ class UpsertTable(BatchTable):
     def compact(self) -> None:
         """Write the current rows as one plain Parquet folder."""
         if batches := self._parts()[1]:
-            self.read().write.mode("overwrite").parquet(self._folder(_SNAPSHOT, batches[-1]))
+            self._write(self.read(), _SNAPSHOT, max(batches))
 
     def read(self) -> DataFrame:
         snapshot, batches = self._parts()
-        if snapshot is None:
-            return latest_per_key(self._read(_BATCH, batches), self.keys, self.order)
-        stored = self._read(_SNAPSHOT, [snapshot])
+        if not snapshot:
+            return latest_per_key(self._read(batches), self.keys, self.order)
+        stored = self._read(snapshot)
         if not batches:
             return stored
         # Only the touched keys are ranked; while they are few, the snapshot is not shuffled.
-        offered = self._read(_BATCH, batches)
+        offered = self._read(batches)
         touched = offered.select(*self.keys)
         contested = stored.join(touched, self.keys, "left_semi").unionByName(offered)
         untouched = stored.join(touched, self.keys, "left_anti").select(*stored.columns)
         return untouched.unionByName(latest_per_key(contested, self.keys, self.order))
 
-    def _parts(self) -> tuple[int | None, list[int]]:
-        """The latest snapshot, and the batches that came after it."""
-        snapshot = max(self._numbers(_SNAPSHOT), default=None)
-        batches = self._numbers(_BATCH)
-        return snapshot, [number for number in batches if snapshot is None or number > snapshot]
+    def _parts(self) -> tuple[Folders, Folders]:
+        """The latest snapshot, if any, and the batches that came after it."""
+        snapshots, batches = self._finished(_SNAPSHOT), self._finished(_BATCH)
+        if not snapshots:
+            return {}, batches
+        latest = max(snapshots)
+        later = {number: folder for number, folder in batches.items() if number > latest}
+        return {latest: snapshots[latest]}, later

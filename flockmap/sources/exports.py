@@ -26,17 +26,20 @@ class IncompleteInput(RuntimeError):
     """A job's input is absent, half-written or out of date."""
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Write a table as CSV, replacing an earlier export of it."""
-    frame.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def write_csv(frame: DataFrame, path: str) -> str:
+    """Write a table as the next version under ``path``, and return that version's name."""
+    version = files.next_version(frame.sparkSession, path)
+    frame.write.options(**CSV_OPTIONS).csv(f"{path}/{version}")
+    return version
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, free_text: bool = False) -> DataFrame:
-    """Read a finished export. With ``free_text``, quoted cells may span lines."""
-    if not files.is_complete(spark, path):
+    """Read the current version of an export. With ``free_text``, quoted cells may span lines."""
+    version = files.current_version(spark, path)
+    if version is None:
         raise IncompleteInput(f"{path} is absent or was not written to the end")
     reader = spark.read.schema(schema).options(**CSV_OPTIONS, mode="FAILFAST", multiLine=free_text)
-    return reader.csv(path)
+    return reader.csv(f"{path}/{version}")
 
 
 def schema_of(frame: DataFrame) -> str:

@@ -1,13 +1,20 @@
-"""Small single files (settings, manifests, reports) on any file system that Spark can reach."""
+"""Small files and versioned folders on any file system that Spark can reach.
+
+Nothing is ever deleted. A table that is written again gets a new subfolder ``v2``, ``v3`` and so
+on, and the highest one that Spark finished is current. A failed rewrite therefore loses nothing,
+and jobs that are still reading the version before are not disturbed.
+"""
 
 from __future__ import annotations
 
 import json
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+_VERSION = re.compile(rf"/v(\d+)(?:/{SUCCESS_MARKER})?$")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -21,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a path with wildcards names."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
 def any_matches(spark: SparkSession, pattern: str) -> bool:
     """Whether a path, which may hold wildcards, names any file or folder."""
     file_system, location = _locate(spark, pattern)
@@ -32,11 +45,19 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
-def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the folders directly under ``folder`` that Spark finished writing."""
-    file_system, pattern = _locate(spark, f"{folder}/*/{SUCCESS_MARKER}")
-    markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+def next_version(spark: SparkSession, folder: str) -> str:
+    """The name of a subfolder that comes after all versions so far, finished or not."""
+    return f"v{_highest_version(matching(spark, f'{folder}/v*')) + 1}"
+
+
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """The name of the latest finished version, if there is one."""
+    number = _highest_version(matching(spark, f"{folder}/v*/{SUCCESS_MARKER}"))
+    return f"v{number}" if number else None
+
+
+def _highest_version(paths: list[str]) -> int:
+    return max((int(found[1]) for path in paths if (found := _VERSION.search(path))), default=0)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -50,19 +50,21 @@ def save_model(
     path: str, kind: str, parameters: DataFrame, settings: Mapping[str, Any] | None = None
 ) -> None:
     """Write a model. The settings file comes last, so a half-written model cannot be loaded."""
-    parameters.write.mode("overwrite").parquet(f"{path}/parameters")
-    document = {"kind": kind, "schema": parameters.schema.jsonValue(), **(settings or {})}
-    files.write_json(parameters.sparkSession, f"{path}/model.json", document)
+    spark = parameters.sparkSession
+    version = files.next_version(spark, path)
+    parameters.write.parquet(f"{path}/{version}")
+    document = {"kind": kind, "version": version, "schema": parameters.schema.jsonValue()}
+    files.write_json(spark, f"{path}/model.json", {**document, **(settings or {})})
 
 
 def load_model(spark: SparkSession, path: str, *kinds: str) -> tuple[DataFrame, dict[str, Any]]:
     """The parameter table and the settings of a saved model of one of the given kinds."""
-    if not (
-        files.exists(spark, f"{path}/model.json") and files.is_complete(spark, f"{path}/parameters")
-    ):
+    if not files.exists(spark, f"{path}/model.json"):
         raise ModelNotFound(f"No fitted model at {path}; fit and save one first")
     settings = files.read_json(spark, f"{path}/model.json")
     if settings["kind"] not in kinds:
         raise ModelNotFound(f"{path} holds a {settings['kind']}, not a {' or '.join(kinds)}")
-    schema = StructType.fromJson(settings["schema"])
-    return spark.read.schema(schema).parquet(f"{path}/parameters"), settings
+    folder = f"{path}/{settings['version']}"
+    if not files.is_complete(spark, folder):
+        raise ModelNotFound(f"The model's parameters are missing from {folder}")
+    return spark.read.schema(StructType.fromJson(settings["schema"])).parquet(folder), settings

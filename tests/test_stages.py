@@ -198,3 +198,14 @@ def test_exports_keep_numbers_and_texts_exactly(spark, folder):
     write_csv(table.limit(1), f"{folder}/export")
     write_csv(table, f"{folder}/export")
     assert_same_rows(read_csv(spark, f"{folder}/export", schema_of(table), free_text=True), table)
+
+
+def test_an_export_deletes_nothing_and_outlives_a_failed_rewrite(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
+    write_csv(spark.range(3), str(tmp_path))
+    with pytest.raises(Exception, match="cut off"):
+        write_csv(spark.range(1).selectExpr("string(raise_error('cut off')) AS id"), str(tmp_path))
+    assert read_csv(spark, str(tmp_path), "id bigint").count() == 3
+    write_csv(spark.range(5), str(tmp_path))
+    assert read_csv(spark, str(tmp_path), "id bigint").count() == 5
+    assert (tmp_path / "notes.txt").read_text() == "kept"

@@ -59,8 +59,8 @@ def crash_after(monkeypatch, owner, method):
 def test_a_half_written_batch_is_invisible_and_gets_replaced(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path))
     table.append(spark.range(2), 0)
-    (tmp_path / "batch_1").mkdir()
-    (tmp_path / "batch_1" / "part-0.parquet").write_bytes(b"cut off")
+    (tmp_path / "batch_1/v1").mkdir(parents=True)
+    (tmp_path / "batch_1/v1/part-0.parquet").write_bytes(b"cut off")
     assert table.read().count() == 2
     table.append(spark.range(3), 1)
     table.append(spark.range(50), 1)
