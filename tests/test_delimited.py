@@ -99,7 +99,10 @@ def test_large_and_compressed_files_keep_their_header(spark, tmp_path):
 
 def test_uploads_are_split_by_their_stated_separator(spark, folder):
     uploads = spark.createDataFrame(
-        [(1, "wrong.csv", "\t", "\na\tb\r\n1,5\t2\r"), (-2, "wrong.tsv", ",", "a,b\n3\t4,5\n")],
+        [
+            (1, "misnamed.csv", "\t", "\na\tb\r\n1,5\t2\r"),
+            (-2, "misnamed.tsv", ",", "\N{BYTE ORDER MARK}a,b\n3\t4,5\n"),
+        ],
         ["file_id", "name", "sep", "body"],
     )
     expected = Counter([("1,5", "2\r"), ("3\t4", "5")])
