@@ -32,7 +32,10 @@ def matrix_to_lists(matrix: np.ndarray) -> pa.ListArray:
 
 
 def pack(content: Any) -> bytes:
-    """Serialize the arrays that one stage of a job hands to the next. Never used for files."""
+    """Pickle the arrays that one stage of a job hands to the next.
+
+    They reach the job's own shuffle files and checkpoints, but never a saved model or an export.
+    """
     return pickle.dumps(content, protocol=pickle.HIGHEST_PROTOCOL)
 
 
@@ -47,6 +50,17 @@ def slices(length: int, step: int) -> list[slice]:
     return [slice(start, min(start + step, length)) for start in range(0, length, step)]
 
 
+def slices_by_size(sizes: np.ndarray, budget: int) -> list[slice]:
+    """Consecutive pieces whose ``sizes``, without that of the last item, stay below ``budget``."""
+    starts = run_starts((np.cumsum(sizes, dtype=np.int64) - sizes) // budget).tolist()
+    return [slice(start, stop) for start, stop in zip(starts, [*starts[1:], len(sizes)])]
+
+
+def places_within(lengths: np.ndarray) -> np.ndarray:
+    """``range(length)`` for each of ``lengths``, one after the other."""
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
 def run_starts(keys: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins in a sorted array."""
     return np.flatnonzero(np.concatenate([[len(keys) > 0], keys[1:] != keys[:-1]]))
@@ -65,11 +79,11 @@ def hashed_uniform(ids: np.ndarray, width: int, *seeds: int) -> np.ndarray:
     A retried task, or the same rows split another way, therefore draws the same numbers.
     """
     streams = np.random.default_rng(seeds).integers(0, 2**64, width, dtype=np.uint64)
-    bits = _mix(_mix(ids.astype(np.uint64))[:, None] + streams)
+    bits = mix_bits(mix_bits(ids.astype(np.uint64))[:, None] + streams)
     return ((bits >> np.uint64(12)) + 0.5) / 2.0**52
 
 
-def _mix(bits: np.ndarray) -> np.ndarray:
+def mix_bits(bits: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer (Steele, Lea and Flood, 2014)."""
     bits = (bits ^ (bits >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     bits = (bits ^ (bits >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)

@@ -83,6 +83,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: smaller on disk, and read back column by column."""
+    path = scratch_folder(frame.sparkSession, label)
+    frame.write.parquet(path, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -1,4 +1,6 @@
-"""The Spark session of the tests."""
+"""The Spark session of the tests. TEST_CORES limits the cores that it takes."""
+
+import os
 
 from flockmap.session import build_session
 
@@ -9,6 +11,6 @@ def local_session():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
-    spark = build_session("local[*, 3]", settings)
+    spark = build_session(f"local[{os.environ.get('TEST_CORES', '*')}, 3]", settings)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
