@@ -62,7 +62,11 @@ def map_batches(
 
 
 def map_slots(
-    frame: DataFrame, n_slots: int, function: Callable[[int, pa.Table], Columns], schema: str
+    frame: DataFrame,
+    n_slots: int,
+    function: Callable[[int, pa.Table], Columns],
+    schema: str,
+    slots_per_task: int = SLOTS_PER_TASK,
 ) -> DataFrame:
     """Apply ``function(slot, rows)`` to the rows of every slot."""
     struct, to_table = _output(frame, schema)
@@ -70,7 +74,8 @@ def map_slots(
     def each_slot(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         return to_table(function(key[0].as_py(), rows))
 
-    return deal_slots(frame, n_slots).groupBy("slot").applyInArrow(each_slot, struct)
+    dealt = deal_slots(frame, n_slots, slots_per_task)
+    return dealt.groupBy("slot").applyInArrow(each_slot, struct)
 
 
 def map_slot_pairs(
@@ -80,6 +85,7 @@ def map_slot_pairs(
     function: Callable[[int, pa.Table, pa.Table], Columns],
     schema: str,
     left_is_dealt: bool = False,
+    slots_per_task: int = SLOTS_PER_TASK,
 ) -> DataFrame:
     """Apply ``function(slot, left rows, right rows)`` to every slot that has rows on both sides.
 
@@ -92,16 +98,16 @@ def map_slot_pairs(
         return to_table(function(key[0].as_py(), first, second) if both else [])
 
     # Fresh column identities let the two sides descend from the same table.
-    right = deal_slots(right.toDF(*right.columns), n_slots)
-    left = left if left_is_dealt else deal_slots(left, n_slots)
+    right = deal_slots(right.toDF(*right.columns), n_slots, slots_per_task)
+    left = left if left_is_dealt else deal_slots(left, n_slots, slots_per_task)
     return left.groupBy("slot").cogroup(right.groupBy("slot")).applyInArrow(each_slot, struct)
 
 
-def deal_slots(frame: DataFrame, n_slots: int) -> DataFrame:
+def deal_slots(frame: DataFrame, n_slots: int, slots_per_task: int = SLOTS_PER_TASK) -> DataFrame:
     """Deal slots to tasks in turn. Hashing would pile some up, and coalescing by bytes would
     merge tasks whose cost is arithmetic rather than input size."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(n_slots, max(cores, math.ceil(n_slots / SLOTS_PER_TASK))))
+    tasks = max(1, min(n_slots, max(cores, math.ceil(n_slots / slots_per_task))))
     return frame.repartitionById(tasks, "slot")
 
 

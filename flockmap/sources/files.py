@@ -28,6 +28,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and root that Spark gives it, so that it means the same to a task."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder, which must not hold anything yet, and return its full address."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) and len(file_system.listStatus(location)):
+        raise FileExistsError(f"{path} is not empty")
+    file_system.mkdirs(location)
+    return full_address(spark, path)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that a path with wildcards names."""
     file_system, location = _locate(spark, pattern)
