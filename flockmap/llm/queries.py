@@ -1,25 +1,47 @@
 """Ready-made corpus jobs of ``(spark, data_dir)``, each over a whole table of the folder.
 
 They read ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality), ``pages`` (page_id,
-url, html) and ``embeddings`` (vec_id, embedding).
+url, html) and ``embeddings`` (vec_id, embedding). Tokenizer files are looked up in the folder that
+the environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockmap.llm.block_naming import find_exact_duplicates
+from flockmap.llm.context_trees import ContextTrees
 from flockmap.llm.mixing import plan_mix
 from flockmap.llm.quality import fit_quality_rules, score_quality
+from flockmap.llm.repeated_passages import cut_repeated_passages
 from flockmap.llm.rule_ensemble import RuleEnsemble
+from flockmap.llm.sentence_pieces import encode_pieces
 from flockmap.llm.simhash import find_near_duplicates
+from flockmap.llm.token_planes import read_tokens, write_tokens
+from flockmap.llm.vector_search import PartitionIndex, usable_vectors
+from flockmap.llm.warc import read_warc, resolve_revisits, write_warc
+from flockmap.llm.word_frequencies import WordFrequencies
 from flockmap.queries.tables import read_table
+from flockmap.session import scratch_folder
 
 # Weights that repeat over the sources in code point order.
 SOURCE_WEIGHTS = (5, 2, 1)
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
+PIECE_MODEL = "piece_bpe_32k.model"
 N_FOLDS = 5
 QUALITY_TEST_FOLD = 0
+LANGUAGE_TEST_FOLD = 1
+QUERY_STRIDE = 20
+N_NEAREST = 20
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a tokenizer's file in ``folder``, by default in ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def in_fold(fold: int) -> Column:
@@ -38,11 +60,49 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).usage()
 
 
+def token_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all token ids as byte planes; return each document's place and checksum as read back."""
+    documents, folder = read_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens")
+    write_tokens(documents, folder, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT, by_word=True)
+    return read_tokens(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and the one row of it that stays."""
     return find_exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under context-tree weighting and under word frequencies,
+    both learned from the documents outside the test fold."""
+    documents = read_table(spark, data_dir, "documents")
+    training = documents.where(~in_fold(LANGUAGE_TEST_FOLD))
+    words = WordFrequencies.fit(training)
+    base = words.score(documents).withColumnRenamed("score", "base_score").dropDuplicates(["row"])
+    scores = ContextTrees.fit(training).score(documents)
+    return scores.join(base, "row").select(
+        "doc_id",
+        in_fold(LANGUAGE_TEST_FOLD).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(words.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's passages of 50 words or more that occur elsewhere, and its text without
+    those that occur earlier."""
+    return cut_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's best segmentations, and whether decoding restores its text."""
+    return encode_pieces(read_table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, and whether its label was withheld from training."""
     documents = read_table(spark, data_dir, "documents")
@@ -51,6 +111,22 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out, "score", "predicted")
 
 
+def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives; return each page's record as read back."""
+    folder = scratch_folder(spark, "archives")
+    write_warc(read_table(spark, data_dir, "pages"), folder)
+    return resolve_revisits(read_warc(spark, folder)).drop("url")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near copies."""
     return find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth id, the 20 embeddings with the largest inner product that are found."""
+    vectors = usable_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    index = PartitionIndex.build(vectors)
+    asking = vectors.where(F.col("id") % QUERY_STRIDE == 0)
+    found = index.search(asking, N_NEAREST, index.probes_for(N_NEAREST))
+    return found.withColumnRenamed("id", "vec_id")
