@@ -1,4 +1,4 @@
-"""Argument checks that fail before any Spark job starts."""
+"""Argument checks that fail before any Spark job starts, and the error of endless iterations."""
 
 from __future__ import annotations
 
@@ -7,6 +7,10 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import DataFrame
 
 
+class NotSettled(RuntimeError):
+    """An iteration that promises a settled result did not reach one in far more than the usual steps."""
+
+
 def require_choice(what: str, value: object, choices: Collection[str]) -> None:
     """Raise ``ValueError`` unless ``value`` is one of ``choices``."""
     if not isinstance(value, str) or value not in choices:

@@ -69,6 +69,24 @@ class Metric:
             return np.vstack([_ratio(points, length), length == 0])
         return points
 
+    def essence_sql(self, vector: str) -> str:
+        """SQL for a value that is equal for vectors which :meth:`prepare` makes equal."""
+        low, high = f"array_min({vector})", f"array_max({vector})"
+
+        def rescaled(origin: str, unit: str) -> str:
+            frames = f"array_repeat(struct({origin} AS origin, {unit} AS unit), size({vector}))"
+            return f"zip_with({vector}, {frames}, (x, at) -> try_divide(x - at.origin, at.unit))"
+
+        match self.name:
+            case "jaccard":
+                return f"transform({vector}, x -> x != 0)"
+            case "cosine":
+                return rescaled("0D", f"greatest(-{low}, {high})")
+            case "correlation":
+                return rescaled(low, f"{high} - {low}")
+            case _:
+                return vector
+
     def between(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """The rounded distances of paired vectors."""
         scale = 10.0**self.decimals

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cache, reduce
 from typing import Any, Self
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from flockmap.functions.arrays import hashed_uniform, pack, places_by_key, to_numpy, unpack_all
+from flockmap.functions.arrays import pack, places_by_key, to_numpy, unpack_all
 from flockmap.session import checkpoint, ship_package
 
 BLOCK_ROWS = 65_536
@@ -33,9 +33,13 @@ FAN_IN = 32
 # What a task function returns: one sequence per output column, or nothing at all for no rows.
 Columns = Sequence[Any]
 Block = dict[str, np.ndarray]
+# Merges two partial results into one that is no larger in kind, such as their sum.
+Add = Callable[[Any, Any], Any]
 
 BLOCK_SCHEMA = "dataset int, block int, payload binary"
 
+_parsed_schema = cache(StructType.fromDDL)
+
 
 def block_count(n_rows: int, most_rows: int) -> int:
     """Into how many blocks of at most about ``most_rows`` rows a table is cut."""
@@ -113,7 +117,7 @@ def deal_slots(frame: DataFrame, n_slots: int, slots_per_task: int = SLOTS_PER_T
 
 def _output(frame: DataFrame, schema: str) -> tuple[StructType, Callable[[Columns], pa.Table]]:
     ship_package(frame.sparkSession)
-    struct = StructType.fromDDL(schema)
+    struct = _parsed_schema(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def to_table(columns: Columns) -> pa.Table:
@@ -124,33 +128,35 @@ def _output(frame: DataFrame, schema: str) -> tuple[StructType, Callable[[Column
     return struct, to_table
 
 
-def add_in_order(partials: pa.Table) -> np.ndarray:
-    """The sum of the packed arrays in ``payload``, added by ascending ``block``."""
-    return reduce(np.add, unpack_all(partials.sort_by("block")["payload"]))
+def add_in_order(partials: pa.Table, add: Add = np.add) -> Any:
+    """The sum of what is packed in ``payload``, added by ascending ``block``."""
+    return reduce(add, unpack_all(partials.sort_by("block")["payload"]))
 
 
-def condense(partials: DataFrame, keys: Sequence[str], n_blocks: int) -> DataFrame:
+def condense(
+    partials: DataFrame, keys: Sequence[str], n_blocks: int, add: Add = np.add
+) -> DataFrame:
     """Add up rows of ``keys, block, payload`` in a tree until each key has at most FAN_IN left."""
     ship_package(partials.sparkSession)
 
-    def add(group: pa.Table) -> pa.Table:
-        total = pa.array([pack(add_in_order(group))], group["payload"].type)
+    def add_group(group: pa.Table) -> pa.Table:
+        total = pa.array([pack(add_in_order(group, add))], group["payload"].type)
         head = group.select([*keys, "parent"]).slice(0, 1).rename_columns([*keys, "block"])
         return head.append_column("payload", total)
 
     schema = partials.select(*keys, "block", "payload").schema if n_blocks > FAN_IN else None
     while n_blocks > FAN_IN:
         parents = partials.withColumn("parent", F.expr(f"int(block DIV {FAN_IN})"))
-        partials = parents.groupBy(*keys, "parent").applyInArrow(add, schema)
+        partials = parents.groupBy(*keys, "parent").applyInArrow(add_group, schema)
         n_blocks = math.ceil(n_blocks / FAN_IN)
     return partials
 
 
-def add_by_dataset(partials: DataFrame, n_blocks: int) -> dict[int, np.ndarray]:
+def add_by_dataset(partials: DataFrame, n_blocks: int, add: Add = np.add) -> dict[int, Any]:
     """Collect the totals of rows of ``dataset, block, payload``."""
-    rest = condense(partials, ["dataset"], n_blocks).toArrow()
+    rest = condense(partials, ["dataset"], n_blocks, add).toArrow()
     places = places_by_key(to_numpy(rest["dataset"]))
-    return {dataset: add_in_order(rest.take(rows)) for dataset, rows in places.items()}
+    return {dataset: add_in_order(rest.take(rows), add) for dataset, rows in places.items()}
 
 
 class Lanes:
@@ -169,18 +175,25 @@ class Lanes:
 
     def one_slot(self, key: str, row_id: str, salt: str) -> Column:
         """The slot to which the row with this id belongs among those of its key."""
-        lane = f"pmod(xxhash64('{salt}', {row_id}), {_lookup_sql(self.counts, key)})"
-        return F.expr(f"int({_lookup_sql(self.firsts, key)} + {lane})")
+        lane = f"pmod(xxhash64('{salt}', {row_id}), {lookup_sql(self.counts, key)})"
+        return F.expr(f"int({lookup_sql(self.firsts, key)} + {lane})")
 
     def every_slot(self, key: str) -> Column:
         """One row for each slot of the row's key."""
         lasts = self.firsts + self.counts - 1
         return F.expr(
-            f"explode(sequence({_lookup_sql(self.firsts, key)}, {_lookup_sql(lasts, key)}))"
+            f"explode(sequence({lookup_sql(self.firsts, key)}, {lookup_sql(lasts, key)}))"
         )
 
 
-def _lookup_sql(table: np.ndarray, key: str) -> str:
+def rows_per_key(frame: DataFrame, key: str, n_keys: int) -> np.ndarray:
+    """How many rows have each of the keys 0 to ``n_keys - 1``."""
+    keys, counts = map(to_numpy, frame.groupBy(key).count().toArrow().columns)
+    return np.bincount(keys, counts, n_keys).astype(np.int64)
+
+
+def lookup_sql(table: np.ndarray, key: str) -> str:
+    """SQL for the integer that ``table`` has at the place ``key``."""
     # One text literal, which the optimizer folds into an array, parses fast at any length.
     return f"CAST(split('{','.join(map(str, table))}', ',') AS array<int>)[{key}]"
 
@@ -189,8 +202,8 @@ def _lookup_sql(table: np.ndarray, key: str) -> str:
 class RowBlocks:
     """One or more datasets packed into random blocks, for jobs that pass over them many times.
 
-    A block maps column names to arrays. Its rows are in hashed order, so any prefix is a random
-    sample. Within a ``with`` statement the blocks are cached.
+    A block maps column names to arrays. Its rows are ordered by id. Within a ``with`` statement the
+    blocks are cached.
     """
 
     frame: DataFrame
@@ -205,22 +218,23 @@ class RowBlocks:
         n_rows: int | None = None,
         n_datasets: int = 1,
         most_rows: int = BLOCK_ROWS,
+        n_blocks: int | None = None,
+        prepare: Callable[[Block], Block] = dict,
     ) -> RowBlocks:
-        """Pack a table of ``id`` and numeric or array columns.
+        """Pack a table of ``id`` and numeric or array columns, passing each block to ``prepare``.
 
         With a ``dataset`` column (0 to ``n_datasets - 1``) each dataset has ``n_rows`` rows.
         """
         if n_rows is None:
             n_rows = rows.count() // n_datasets
-        n_blocks = block_count(n_rows, most_rows)
+        n_blocks = n_blocks or block_count(n_rows, most_rows)
         dataset = "dataset" if "dataset" in rows.columns else "0"
         names = [name for name in rows.columns if name != "dataset"]
         slot = f"int({dataset} * {n_blocks} + pmod(xxhash64(id), {n_blocks})) AS slot"
 
         def build(slot: int, table: pa.Table) -> Columns:
-            ids = to_numpy(table["id"])
-            order = np.lexsort((ids, hashed_uniform(ids, 1, 0)[:, 0]))
-            block = {name: to_numpy(table[name])[order] for name in names}
+            order = np.argsort(to_numpy(table["id"]))
+            block = prepare({name: to_numpy(table[name])[order] for name in names})
             return as_columns([(*divmod(slot, n_blocks), pack(block))])
 
         dealt = rows.selectExpr(slot, *names)
@@ -253,15 +267,6 @@ class RowBlocks:
     def checkpoint(self) -> RowBlocks:
         return replace(self, frame=checkpoint(self.frame))
 
-    def total(self, function: Callable[[int, Block], np.ndarray | None]) -> dict[int, np.ndarray]:
+    def total(self, function: Callable[[int, Block], Any], add: Add = np.add) -> dict[int, Any]:
         """One pass: the sum of ``function(dataset, block)`` over the blocks of each dataset."""
-        return add_by_dataset(self.map(function).frame, self.n_blocks)
-
-    def sample(self, n_rows: int) -> RowBlocks:
-        """Up to ``n_rows`` random rows of each dataset, for seeding a fit or placing bin edges."""
-        n_rows = min(n_rows, max(MIN_BLOCK_ROWS, self.n_rows // 2))
-        n_blocks = min(self.n_blocks, FAN_IN)
-        share = math.ceil(n_rows / n_blocks)
-        first = self.frame.where(F.col("block") < n_blocks)
-        heads = RowBlocks(first, min(n_rows, self.n_rows), n_blocks, self.n_datasets)
-        return heads.map(lambda _, block: {name: rows[:share] for name, rows in block.items()})
+        return add_by_dataset(self.map(function).frame, self.n_blocks, add)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,21 +15,23 @@ from flockmap.functions.arrays import matrix_to_lists, to_numpy
 from flockmap.functions.distances import Metric
 from flockmap.operators.blocks import Columns, map_batches
 from flockmap.operators.embedding.graph import decay_rates
-from flockmap.operators.neighbors import nearest_neighbors
-from flockmap.sources.models import ModelNotFound, load_model, save_model
+from flockmap.operators.neighbors import NeighborIndex, search_index
+from flockmap.sources.models import ModelNotFound, annex_of, load_model, save_model
 
 
 @dataclass(frozen=True)
 class EmbeddingModel:
-    """The training samples: ``id``, feature ``vector`` and embedded ``coordinates``.
+    """The training samples: ``id``, feature ``vector``, embedded ``coordinates`` and any others.
 
-    A model that was just fitted also has its ``layout``, which can be read without the features.
+    A model that was just fitted also has its ``layout``, which can be read without the features. One
+    that was loaded has its ``saved_index``, and is ready to answer without any preparation.
     """
 
     points: DataFrame
     n_neighbors: int = 15
     metric: Metric = Metric()
     layout: DataFrame | None = None
+    saved_index: NeighborIndex | None = None
 
     KIND = "embedding"
 
@@ -37,18 +41,30 @@ class EmbeddingModel:
         source = self.points if self.layout is None else self.layout
         return source.select("id", F.col("coordinates").alias("vector"))
 
+    def with_labels(self, labels: DataFrame) -> EmbeddingModel:
+        """The model with each sample's ``cluster`` from ``labels``, null where it has none."""
+        points = self.points.drop("cluster").join(labels.select("id", "cluster"), "id", "left")
+        return replace(self, points=points, saved_index=None)
+
+    @cached_property
+    def index(self) -> NeighborIndex:
+        """The training samples, arranged once for all later searches."""
+        carry = self.points.drop("id", "vector").columns
+        return self.saved_index or NeighborIndex.build(self.points, self.n_neighbors, self.metric, carry)
+
+    def neighbors(self, vectors: DataFrame, carry: Sequence[str] = ("coordinates",)) -> DataFrame:
+        """Each new sample's list of nearest training samples, with their columns in ``carry``."""
+        if self.index.boxes is None:
+            raise ModelNotFound("The embedding model holds no samples")
+        return search_index(self.index, vectors, carry=carry)
+
     def transform(self, vectors: DataFrame) -> DataFrame:
         """The coordinates of new samples, as a vector table.
 
         A sample goes to the mean of its nearest training samples, with weights ``exp(-d / sigma)``
         that sum to ``log2(n_neighbors)``. One that equals a training sample takes its place.
         """
-        if self.points.isEmpty():
-            raise ModelNotFound("The embedding model holds no samples")
-        lists = nearest_neighbors(
-            self.points, self.n_neighbors, self.metric, queries=vectors, carry=["coordinates"]
-        )
-        target = np.log2(self.n_neighbors)
+        lists, target = self.neighbors(vectors), np.log2(self.n_neighbors)
 
         def place(batch: pa.RecordBatch) -> Columns:
             distances = to_numpy(batch["distance"])
@@ -62,12 +78,13 @@ class EmbeddingModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         settings = {"n_neighbors": self.n_neighbors, "metric": asdict(self.metric)}
-        save_model(path, self.KIND, self.points, settings)
+        save_model(path, self.KIND, self.points, settings, annex=partial(self.index.save, spark))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> EmbeddingModel:
         points, settings = load_model(spark, path, cls.KIND)
-        return cls(points, settings["n_neighbors"], Metric(**settings["metric"]))
+        index = NeighborIndex.load(spark, annex_of(path, settings))
+        return cls(points, settings["n_neighbors"], Metric(**settings["metric"]), saved_index=index)
 
 
 def total_variance(vectors: DataFrame, n_dimensions: int) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from flockmap.functions.distances import GAPPY_EUCLIDEAN, Metric
 from flockmap.functions.text import string_array
 from flockmap.functions.vectors import gappy_vector
 from flockmap.operators.moments import column_moments
-from flockmap.operators.neighbors import SearchSizes, nearest_neighbors
-from flockmap.sources.models import load_model, save_model
+from flockmap.operators.neighbors import NeighborIndex, SearchSizes, search_index
+from flockmap.sources.models import annex_of, load_model, save_model
 
+N_DONORS = 5
 _METRIC = Metric(GAPPY_EUCLIDEAN, decimals=6)
 
 
@@ -30,9 +32,10 @@ class NeighborImputer:
 
     donors: DataFrame
     means: dict[str, float | None]
-    n_neighbors: int = 5
+    n_neighbors: int = N_DONORS
     slack: float = 1.0
     sizes: SearchSizes = SearchSizes()
+    saved_index: NeighborIndex | None = None
 
     KIND = "neighbor imputer"
 
@@ -40,6 +43,12 @@ class NeighborImputer:
     def columns(self) -> list[str]:
         return list(self.means)
 
+    @cached_property
+    def index(self) -> NeighborIndex:
+        """The donors, arranged once for all later searches."""
+        build = partial(NeighborIndex.build, metric=_METRIC, sizes=self.sizes)
+        return self.saved_index or build(self.donors, self.n_neighbors)
+
     def fills(self, frame: DataFrame, key: str) -> DataFrame:
         """One row per gap: ``key``, ``feature``, ``filled`` and the sorted ``donor_ids``."""
         return self._fills(frame, key).select(
@@ -71,14 +80,7 @@ class NeighborImputer:
             .where("isnan(cell)")
             .drop("cell")
         )
-        searched = nearest_neighbors(
-            self.donors,
-            self.n_neighbors,
-            _METRIC,
-            queries=gaps.where(f"{column_mean} IS NOT NULL"),
-            slack=self.slack,
-            sizes=self.sizes,
-        )
+        searched = search_index(self.index, gaps.where(f"{column_mean} IS NOT NULL"), self.slack)
         donor_sum = "aggregate(neighbors.value, 0D, (total, value) -> total + value)"
         found = searched.selectExpr(
             "id",
@@ -95,18 +97,25 @@ class NeighborImputer:
 
     def save(self, spark: SparkSession, path: str) -> None:
         settings = {"means": self.means, "n_neighbors": self.n_neighbors, "slack": self.slack}
-        save_model(path, self.KIND, self.donors, settings)
+        save_model(path, self.KIND, self.donors, settings, annex=partial(self.index.save, spark))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NeighborImputer:
         donors, settings = load_model(spark, path, cls.KIND)
-        return cls(donors, settings["means"], settings["n_neighbors"], settings["slack"])
+        index = NeighborIndex.load(spark, annex_of(path, settings))
+        return cls(donors, settings["means"], index.k, settings["slack"], index.sizes, index)
 
 
 def fit_neighbor_imputer(
-    frame: DataFrame, key: str, columns: Sequence[str], n_neighbors: int = 5, slack: float = 1.0
+    frame: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    n_neighbors: int = N_DONORS,
+    slack: float = 1.0,
 ) -> NeighborImputer:
     """Take the rows of ``frame`` as donors; of equally near ones the smaller ``key`` wins."""
+    if n_neighbors < 1 or slack < 1:
+        raise ValueError("n_neighbors and slack must be at least 1")
     moments = column_moments(frame, columns, repeatable=True)
     means = {name: found.mean for name, found in moments.items()}
     return NeighborImputer(_gappy_vectors(frame, key, columns), means, n_neighbors, slack)

@@ -1,7 +1,8 @@
 """The k-means groupings from which mixtures start.
 
-Centers are seeded by k-means++ (Arthur and Vassilvitskii, 2007) and rehearsed on a bounded sample,
-which saves most passes. They are then settled by Lloyd's algorithm on all points.
+Each restart draws its own candidates from all points by k-means|| (Bahmani et al., 2012), with
+random numbers that are hashes of the ids. The groups around the candidates stand in for the table
+while k-means++ picks the seeds, which Lloyd's algorithm then settles on all points.
 """
 
 from __future__ import annotations
@@ -15,23 +16,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockmap.functions.arrays import pack, unpack_all
+from flockmap.functions.arrays import hashed_uniform, slices, unpack_all
+from flockmap.functions.checks import NotSettled
 from flockmap.functions.columns import double_sql
 from flockmap.functions.vectors import squared_distance_sql
-from flockmap.operators.blocks import Columns, RowBlocks, as_columns, map_batches, map_slots
+from flockmap.operators.blocks import Block, Columns, RowBlocks, as_columns, map_batches
 from flockmap.operators.mixture.passes import Request, Tally, tally
 
 # Centers have settled once their squared moves sum to this share of the data's mean variance.
 TOLERANCE = 1e-4
-MAX_PASSES = 300
-_SAMPLE_ROWS = 4096
+MAX_PASSES = 2000
+SEEDING_PASSES = 3
+SPARE_DRAWS = 32
+_ROWS_AT_ONCE = 1024
 # Distances below this share of the largest coordinate count as none.
 _ROUNDING_ERROR = 1e-13
 
 
 @dataclass
 class Groupings:
-    """The k-means runs for one dataset and cluster count. Restarts that were seeded alike share a
+    """The k-means runs for one dataset and cluster count. Restarts that end alike share a
     run. ``found`` describes the groups around the final ``centers``."""
 
     dataset: int
@@ -43,6 +47,12 @@ class Groupings:
     def n_clusters(self) -> int:
         return self.centers.shape[1]
 
+    def merged(self) -> Groupings:
+        """The same groupings with one run for all that have equal centers."""
+        centers, kept, run = np.unique(self.centers, axis=0, return_index=True, return_inverse=True)
+        found = self.found and Tally(*(part[kept] for part in self.found))
+        return Groupings(self.dataset, run.ravel()[self.run_of_restart], centers, found)
+
 
 def kmeans_grouping(vectors: DataFrame, n_clusters: int = 3, seed: int = 42) -> DataFrame:
     """Each point's ``id``, nearest ``cluster`` (the lowest on ties) and its ``center``."""
@@ -72,8 +82,8 @@ def fit_kmeans(
             for (groupings, runs), found in zip(unsettled, tally(blocks, requests))
         ]
         if not (unsettled := [(groupings, runs) for groupings, runs in moved if len(runs)]):
-            break
-    return everything
+            return [groupings.merged() for groupings in everything]
+    raise NotSettled(f"k-means did not settle in {MAX_PASSES} passes")
 
 
 def _move_centers(
@@ -110,7 +120,7 @@ def _farthest_point(
     def farthest(batch: pa.RecordBatch) -> Columns:
         found = []
         for block in unpack_all(batch["payload"]):
-            distances = _squared_distances(centers, block["vector"].T).min(axis=0)
+            distances = _squared_distances(centers, block["vector"]).min(axis=0)
             found.append((distances.max(), block["vector"][distances.argmax()]))
         return as_columns(found)
 
@@ -122,55 +132,99 @@ def _farthest_point(
 def _seed(
     blocks: RowBlocks, cluster_counts: Sequence[int], n_restarts: int, seed: int
 ) -> list[Groupings]:
-    """One task per dataset and cluster count, each with the dataset's sample."""
-    n_counts = len(cluster_counts)
-    slots = f"explode(sequence(dataset * {n_counts}, (dataset + 1) * {n_counts} - 1)) AS slot"
-    samples = blocks.sample(_SAMPLE_ROWS).frame.selectExpr(slots, "block", "payload")
-    rehearse = partial(_rehearse, list(cluster_counts), n_restarts, seed)
-    seeded = map_slots(samples, blocks.n_datasets * n_counts, rehearse, "slot int, payload binary")
-    return unpack_all(seeded.toArrow().sort_by("slot")["payload"])
-
-
-def _rehearse(
-    cluster_counts: list[int], n_restarts: int, seed: int, slot: int, table: pa.Table
-) -> Columns:
-    dataset, place = divmod(slot, len(cluster_counts))
-    sample = unpack_all(table.sort_by("block")["payload"])
-    points = np.ascontiguousarray(np.concatenate([block["vector"] for block in sample]).T)
-    starts = []
-    for restart in range(n_restarts):
-        random = np.random.default_rng([seed, restart])
-        centers = _lloyd(points, _spread_out(points, cluster_counts[place], random))
-        starts.append(centers[np.lexsort(centers.T[::-1])])
-    centers, run_of_restart = np.unique(starts, axis=0, return_inverse=True)
-    return as_columns([(slot, pack(Groupings(dataset, run_of_restart.ravel(), centers)))])
+    n_draws, candidates = SPARE_DRAWS + max(cluster_counts), {}
+    for number in range(SEEDING_PASSES):
+        draw = partial(_draw, candidates, n_draws, n_restarts, (seed, number))
+        candidates = {
+            dataset: np.hstack([candidates[dataset], drawn[..., 1:]]) if number else drawn[..., 1:]
+            for dataset, drawn in blocks.total(draw, partial(_earliest, n_draws)).items()
+        }
+    everything = []
+    for dataset, sums in blocks.total(partial(_gather, candidates)).items():
+        sizes = sums[..., 0]
+        means = candidates[dataset] + sums[..., 1:] / np.maximum(sizes, 1)[..., None]
+        for n_clusters in cluster_counts:
+            starts = _spread_out(means, sizes, n_clusters, np.random.default_rng(seed))
+            centers = [each[np.lexsort(each.T[::-1])] for each in _lloyd(means, sizes, starts)]
+            everything.append(Groupings(dataset, np.arange(n_restarts), np.array(centers)).merged())
+    return everything
 
 
-def _squared_distances(centers: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """By center (a row of ``centers``) and point (a column of ``points``)."""
-    return sum(np.square(axis - center[:, None]) for axis, center in zip(points, centers.T))
+def _draw(
+    candidates: dict[int, np.ndarray],
+    n_draws: int,
+    n_restarts: int,
+    seeds: tuple[int, int],
+    dataset: int,
+    block: Block,
+) -> np.ndarray:
+    """Per restart, the block's winners of a race in which a point's speed is its squared distance
+    to the candidates so far: each one's time, followed by the point."""
+    points = block["vector"]
+    times = -np.log(hashed_uniform(block["id"], n_restarts, *seeds)).T
+    if dataset in candidates:
+        offsets = (points - drawn[_nearest(drawn, points)] for drawn in candidates[dataset])
+        with np.errstate(divide="ignore", over="ignore"):
+            times = times / [np.square(offset).sum(axis=1) for offset in offsets]
+    winners = np.argsort(times, axis=1, kind="stable")[:, :n_draws]
+    return np.dstack([np.take_along_axis(times, winners, axis=1), points[winners]])
+
+
+def _earliest(n_draws: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    both = np.hstack([first, second])
+    winners = np.argsort(both[..., :1], axis=1, kind="stable")[:, :n_draws]
+    return np.take_along_axis(both, winners, axis=1)
+
+
+def _gather(candidates: dict[int, np.ndarray], dataset: int, block: Block) -> np.ndarray:
+    """Per restart and candidate: how many points are nearest to it, and their summed offsets."""
+    points, sums = block["vector"], []
+    for drawn in candidates[dataset]:
+        nearest = _nearest(drawn, points)
+        amounts = [None, *(points - drawn[nearest]).T]
+        sums.append([np.bincount(nearest, amount, len(drawn)) for amount in amounts])
+    return np.swapaxes(sums, 1, 2)
+
+
+def _nearest(centers: np.ndarray, points: np.ndarray) -> np.ndarray:
+    origin = centers[0]
+    centers, points = centers - origin, points - origin
+    levels = np.square(centers).sum(axis=1) / 2
+    parts = slices(len(points), _ROWS_AT_ONCE)
+    return np.concatenate([(points[part] @ centers.T - levels).argmax(axis=1) for part in parts])
 
 
-def _spread_out(points: np.ndarray, n_clusters: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++: of a few draws by squared distance, keep the one that helps most."""
-    centers = points[:, [random.integers(points.shape[1])]].T
-    nearest = _squared_distances(centers, points)[0]
-    for _ in range(n_clusters - 1):
-        ladder = np.cumsum(nearest)
-        drawn = np.searchsorted(ladder, random.random(2 + int(np.log(n_clusters))) * ladder[-1])
-        outcomes = np.minimum(nearest, _squared_distances(points[:, drawn].T, points))
-        best = outcomes.sum(axis=1).argmin()
-        centers, nearest = np.vstack([centers, points[:, drawn[best]]]), outcomes[best]
-    return centers
+def _squared_distances(centers: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """By center and point, after any leading axes that the two share."""
+    axes = zip(np.moveaxis(centers, -1, 0), np.moveaxis(points, -1, 0))
+    return sum(np.square(axis[..., None, :] - center[..., None]) for center, axis in axes)
 
 
-def _lloyd(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    labels = None
-    for _ in range(MAX_PASSES):
-        before, labels = labels, _squared_distances(centers, points).argmin(axis=0)
-        if np.array_equal(before, labels):
-            break
-        sizes = np.bincount(labels, minlength=len(centers))[:, None]
-        sums = np.stack([np.bincount(labels, axis, len(centers)) for axis in points], axis=1)
-        centers = np.where(sizes > 0, sums / np.maximum(sizes, 1), centers)
-    return centers
+def _spread_out(
+    points: np.ndarray, sizes: np.ndarray, n_clusters: int, random: np.random.Generator
+) -> np.ndarray:
+    """Greedy k-means++ for every restart: of a few weighted draws, keep the one that helps most."""
+    restart, nearest, centers = np.arange(len(points)), np.full(sizes.shape, np.inf), []
+    for number in range(n_clusters):
+        ladder = np.cumsum(sizes * nearest if number else sizes, axis=1)[:, None]
+        rungs = random.random((len(points), 2 + int(np.log(n_clusters)) if number else 1, 1))
+        drawn = points[restart[:, None], (ladder < rungs * ladder[..., -1:]).sum(axis=-1)]
+        outcomes = np.minimum(nearest[:, None], _squared_distances(drawn, points))
+        best = (outcomes * sizes[:, None]).sum(axis=-1).argmin(axis=1)
+        centers.append(drawn[restart, best])
+        nearest = outcomes[restart, best]
+    return np.stack(centers, axis=1)
+
+
+def _lloyd(points: np.ndarray, sizes: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Move every restart's centers among its weighted points for as long as that helps."""
+    cost = np.inf
+    while True:
+        distances = _squared_distances(centers, points)
+        before, cost = cost, (sizes * distances.min(axis=1)).sum()
+        if not cost < before:
+            return centers
+        chosen = distances.argmin(axis=1)[:, None] == np.arange(centers.shape[1])[:, None]
+        members = chosen * sizes[:, None]
+        mass = members.sum(axis=-1, keepdims=True)
+        centers = np.where(mass > 0, members @ points / np.maximum(mass, 1), centers)

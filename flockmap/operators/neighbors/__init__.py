@@ -1,10 +1,18 @@
 """Exact and approximate nearest-neighbor joins."""
 
+from flockmap.operators.neighbors.index import NeighborIndex, SearchSizes
 from flockmap.operators.neighbors.search import (
     APPROXIMATE_SLACK,
-    SearchSizes,
     nearest_neighbors,
     ranked_neighbors,
+    search_index,
 )
 
-__all__ = ["APPROXIMATE_SLACK", "SearchSizes", "nearest_neighbors", "ranked_neighbors"]
+__all__ = [
+    "APPROXIMATE_SLACK",
+    "NeighborIndex",
+    "SearchSizes",
+    "nearest_neighbors",
+    "ranked_neighbors",
+    "search_index",
+]

@@ -58,7 +58,7 @@ class Boxes:
 
     def __init__(self, cells: Cells, low: np.ndarray, high: np.ndarray):
         """``low`` and ``high`` have one column per cell, with NaN where the cell has gaps."""
-        self.cells = cells
+        self.cells, self.extents = cells, (low, high)
         leaf = np.where(cells.axis == _LEAF, cells.target, 0)
         self.low = np.where(np.isnan(low), -np.inf, low).take(leaf, axis=1)
         self.high = np.where(np.isnan(high), np.inf, high).take(leaf, axis=1)

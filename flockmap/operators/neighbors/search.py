@@ -1,52 +1,37 @@
 """A nearest-neighbor join that moves each query only to the regions that can matter to it.
 
-Space is cut into cells of similar population. Each query first searches its own cell, which bounds
-the distance to its k-th neighbor. It is then sent to just those other cells whose bounding box lies
-within that bound, and the partial lists are merged. Nothing is capped, so the result is exact; the
-fewer dimensions the data really varies in, the fewer cells a query visits.
-
-Skew is handled on both sides. Of many equal vectors only the k smallest ids can ever be chosen, so
-only those are searched, and a cell with too many rows or visitors is dealt over several tasks.
+Each query first searches its own block of the index, which bounds the distance to its k-th neighbor.
+It is then sent to just those other blocks whose bounding box lies within that bound, and the partial
+lists are merged. Nothing is capped, so the result is exact; the fewer dimensions the data really
+varies in, the fewer blocks a query visits. A block with too many visitors is dealt over several
+tasks, and one without any is not moved.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockmap.functions.arrays import slices, to_lists, to_numpy
 from flockmap.functions.distances import Metric
-from flockmap.operators.blocks import Columns, Lanes, block_count, map_batches, map_slot_pairs
-from flockmap.operators.neighbors.cells import Boxes, Cells
+from flockmap.operators.blocks import Columns, Lanes, map_slot_pairs, rows_per_key
+from flockmap.operators.neighbors.cells import Boxes
+from flockmap.operators.neighbors.index import NeighborIndex, SearchSizes
 from flockmap.operators.neighbors.scan import BlockScan
 from flockmap.session import checkpoint
 
 # Finds about 98% of the true neighbors of 10-dimensional measurements.
 APPROXIMATE_SLACK = 2.0
 
-# The cells are fitted to a sample and sent to every task. These bound both at some tens of MB.
-MAX_CELLS = 32_768
-MAX_SAMPLE_VALUES = 1 << 24
-SAMPLE_ROWS_PER_CELL = 48
-AMPLE_SAMPLE_ROWS = 2048
-
 _VISITS_AT_ONCE = 1 << 22
 
 
-@dataclass(frozen=True)
-class SearchSizes:
-    """Rows aimed at per cell, and the most searched rows and queries that one task gets."""
-
-    cell_rows: int = 32_768
-    block_rows: int = 262_144
-    query_rows: int = 65_536
-
-
 def nearest_neighbors(
     corpus: DataFrame,
     k: int,
@@ -69,33 +54,30 @@ def nearest_neighbors(
     """
     if k < 1 or slack < 1:
         raise ValueError("A neighbor search needs k and slack of at least 1")
-    among_themselves = queries is None
-    if among_themselves:
-        queries = corpus
+    index = NeighborIndex.build(corpus, k + (queries is None), metric, carry, sizes)
+    if queries is not None:
+        return search_index(index, queries, slack, carry)
+    others = F.expr(f"slice(filter(neighbors, neighbor -> neighbor.id != id), 1, {k})")
+    return search_index(index, corpus, slack, carry).withColumn("neighbors", others)
+
+
+def search_index(
+    index: NeighborIndex, queries: DataFrame, slack: float = 1.0, carry: Sequence[str] = ()
+) -> DataFrame:
+    """What :func:`nearest_neighbors` returns for ``queries``, from an index that is left as it is."""
     keys = ["id", "needs"] if "needs" in queries.columns else ["id"]
     fields = [("distance", "double"), ("id", "bigint"), ("cell", "int")]
-    fields += [(name, dict(corpus.dtypes)[name]) for name in carry]
+    fields += [(name, dict(index.rows.dtypes)[name]) for name in carry]
     fields += [("value", "double")] * ("needs" in keys)
-    task = _SearchTask(k + among_themselves, metric, slack, keys, dict(fields))
-
-    corpus = checkpoint(_first_copies(corpus.select("id", "vector", *carry), task.k))
-    sample, n_cells = _sample(corpus, metric, sizes.cell_rows)
-    if not n_cells:
+    task = _SearchTask(index.k, index.metric, slack, keys, dict(fields))
+    if index.boxes is None:
         nobody = f"CAST(array() AS {task.list_type}) AS neighbors"
         return queries.selectExpr(*keys, "0 AS cell", "vector", nobody)
 
-    both = corpus.selectExpr("false AS is_query", "id", "vector", *carry).unionByName(
-        queries.selectExpr("true AS is_query", *keys, "vector"), allowMissingColumns=True
-    )
-    cells = Cells.fit(sample, n_cells)
-    lists = _search(checkpoint(_with_cells(both, cells, sample, metric)), cells, task, sizes)
-
-    merged = "sort_array(flatten(collect_list(neighbors)))"
-    if among_themselves:
-        merged = f"filter({merged}, neighbor -> neighbor.id != id)"
+    lists = _search(index, index.place(queries.select(*keys, "vector")), task, carry)
     return lists.groupBy(*keys, "cell").agg(
         F.first("vector", ignorenulls=True).alias("vector"),
-        F.expr(f"slice({merged}, 1, {k}) AS neighbors"),
+        F.expr(f"slice(sort_array(flatten(collect_list(neighbors))), 1, {index.k}) AS neighbors"),
     )
 
 
@@ -131,7 +113,7 @@ class _SearchTask:
         columns, counts, _ = self._scan(queries, block, to_numpy(queries["limit"]))
         return [column.filter(counts > 0) for column in columns]
 
-    def start(self, boxes: Boxes, queries: pa.Table, block: pa.Table) -> Columns:
+    def start(self, boxes: Boxes, _: int, queries: pa.Table, block: pa.Table) -> Columns:
         """Every query's first list, the limit that follows from it and the cells within that."""
         columns, _, limits = self._scan(queries, block, np.full(queries.num_rows, np.inf))
         points = self.metric.prepare(to_numpy(queries["vector"]))
@@ -167,79 +149,15 @@ class _SearchTask:
         return [*(queries[name] for name in [*self.keys, "cell"]), lists], counts, limits
 
 
-def _first_copies(corpus: DataFrame, k: int) -> DataFrame:
-    """Of each set of equal vectors, the ``k`` smallest ids, numbered in ``copy_no``."""
-    # Two hashes tell vectors apart as surely as the arrays do, and sort many times faster.
-    equal = Window.partitionBy(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")).orderBy("id")
-    return corpus.withColumn("copy_no", F.row_number().over(equal)).where(F.col("copy_no") <= k)
-
-
-def _sample(corpus: DataFrame, metric: Metric, cell_rows: int) -> tuple[np.ndarray | None, int]:
-    """A bounded sample of the distinct vectors, and how many cells to cut; none without rows."""
-    distinct = corpus.where("copy_no = 1")
-    n_rows, length = distinct.selectExpr("count(*)", "max(size(vector))").first()
-    if not n_rows:
-        return None, 0
-    affordable = max(1, MAX_SAMPLE_VALUES // (SAMPLE_ROWS_PER_CELL * length))
-    n_cells = min(block_count(n_rows, cell_rows), MAX_CELLS, affordable)
-    wanted = max(min(AMPLE_SAMPLE_ROWS, n_rows // 4), n_cells * SAMPLE_ROWS_PER_CELL)
-    chosen = distinct.where(f"pmod(xxhash64(id), {n_rows}) < {wanted}").select("id", "vector")
-    return metric.prepare(to_numpy(chosen.toArrow().sort_by("id")["vector"])), n_cells
-
-
-def _with_cells(rows: DataFrame, cells: Cells, sample: np.ndarray, metric: Metric) -> DataFrame:
-    typical = np.ma.median(np.ma.masked_invalid(sample), axis=1, keepdims=True).filled(0.0)
-
-    def locate(batch: pa.RecordBatch) -> Columns:
-        points = metric.prepare(to_numpy(batch["vector"]))
-        # A query starts among rows that have what it lacks, as those can answer it.
-        points = np.where(np.isnan(points) & to_numpy(batch["is_query"]), typical, points)
-        return [*batch.columns, cells.locate(points)]
-
-    columns = ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
-    return map_batches(rows, locate, f"{columns}, cell int")
-
-
-def _census(placed: DataFrame, cells: Cells, metric: Metric) -> tuple[Boxes, np.ndarray]:
-    """The box around each cell's corpus rows, and its numbers of corpus rows and of queries."""
-
-    def measure(batch: pa.RecordBatch) -> Columns:
-        group = 2 * to_numpy(batch["cell"]) + to_numpy(batch["is_query"])
-        order = np.argsort(group)
-        groups, starts, counts = np.unique(group[order], return_index=True, return_counts=True)
-        points = metric.prepare(to_numpy(batch["vector"])[order])
-        low = np.minimum.reduceat(np.where(np.isnan(points), -np.inf, points), starts, axis=1)
-        high = np.maximum.reduceat(np.where(np.isnan(points), np.inf, points), starts, axis=1)
-        axis, place = np.divmod(np.arange(low.size), len(groups))
-        return [*np.divmod(groups[place], 2), axis, counts[place], low.ravel(), high.ravel()]
-
-    schema = "cell int, side int, axis int, n bigint, low double, high double"
-    measured = (
-        map_batches(placed.select("cell", "is_query", "vector"), measure, schema)
-        .groupBy("cell", "side", "axis")
-        .agg(F.sum("n"), F.min("low"), F.max("high"))
-        .toArrow()
-    )
-    cell, side, axis, n_rows, low, high = map(to_numpy, measured.columns)
-    extents = np.zeros((2, 2, axis.max() + 1, cells.n_cells))
-    extents[side, 0, axis, cell], extents[side, 1, axis, cell] = low, high
-    counts = np.zeros((2, cells.n_cells))
-    counts[side, cell] = n_rows
-    return Boxes(cells, *extents[0]), counts
-
-
-def _search(placed: DataFrame, cells: Cells, task: _SearchTask, sizes: SearchSizes) -> DataFrame:
+def _search(
+    index: NeighborIndex, placed: DataFrame, task: _SearchTask, carry: Sequence[str]
+) -> DataFrame:
     """The partial neighbor lists from each query's own block and from those it went on to."""
-    boxes, (corpus_rows, query_rows) = _census(placed, cells, task.metric)
-    blocks = Lanes(corpus_rows, sizes.block_rows)
-    placed = placed.withColumn("block", blocks.one_slot("cell", "id", "block"))
-    carried = [name for name in task.fields if name in placed.columns]
-    corpus = placed.where("NOT is_query").select("block", "vector", *carried)
 
-    def send(
-        queries: DataFrame, per_block: np.ndarray, function: Callable[..., Columns], schema: str
-    ) -> DataFrame:
-        lanes = Lanes.balanced(per_block, sizes.query_rows)
+    def send(queries: DataFrame, function: Callable[..., Columns], schema: str) -> DataFrame:
+        visitors = rows_per_key(queries, "block", index.blocks.n_slots)
+        corpus = index.rows_of(visitors > 0).select("block", "vector", "id", "cell", *carry)
+        lanes = Lanes.balanced(visitors, index.sizes.query_rows)
         return map_slot_pairs(
             queries.withColumn("slot", lanes.one_slot("block", "id", "lane")),
             corpus.withColumn("slot", lanes.every_slot("block")),
@@ -248,25 +166,10 @@ def _search(placed: DataFrame, cells: Cells, task: _SearchTask, sizes: SearchSiz
             schema,
         )
 
-    first = send(
-        placed.where("is_query").select(*task.keys, "cell", "block", "vector"),
-        np.repeat(query_rows / blocks.counts, blocks.counts),
-        lambda _, queries, block: task.start(boxes, queries, block),
-        f"{task.schema}, vector array<double>, home int, limit double, onward array<int>",
-    )
-    lists = [*task.keys, "cell", "neighbors", "vector"]
-    if blocks.n_slots == 1:
-        return first.select(*lists)
-
-    first = checkpoint(first)
-    visits = (
-        first.withColumn("reached", F.explode("onward"))
-        .withColumn("block", blocks.every_slot("reached"))
-        .where("block != home")
-        .select(*task.keys, "cell", "block", "vector", "limit")
-    )
-    visitors = np.zeros(blocks.n_slots)
-    for block, count in visits.groupBy("block").count().collect():
-        visitors[block] = count
-    later = send(visits, visitors, task.visit, task.schema)
-    return first.select(*lists).unionByName(later, allowMissingColumns=True)
+    schema = f"{task.schema}, vector array<double>, home int, limit double, onward array<int>"
+    first = checkpoint(send(placed, partial(task.start, index.boxes), schema))
+    reached = first.drop("neighbors").withColumn("reached", F.explode("onward")).drop("onward")
+    visits = index.blocks_in_reach(reached, task.slack).where("block != home")
+    later = send(visits.drop("home", "reached"), task.visit, task.schema)
+    lists = first.select(*task.keys, "cell", "neighbors", "vector")
+    return lists.unionByName(later, allowMissingColumns=True)

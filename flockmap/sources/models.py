@@ -5,7 +5,7 @@ Nothing is pickled, so a saved model can be inspected with SQL and is safe to lo
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -47,16 +47,30 @@ def rows_by_feature(table: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
 
 
 def save_model(
-    path: str, kind: str, parameters: DataFrame, settings: Mapping[str, Any] | None = None
+    path: str,
+    kind: str,
+    parameters: DataFrame,
+    settings: Mapping[str, Any] | None = None,
+    annex: Callable[[str], None] | None = None,
 ) -> None:
-    """Write a model. The settings file comes last, so a half-written model cannot be loaded."""
+    """Write a model; ``annex`` writes whatever else belongs to it into the folder that it is given.
+
+    The settings file comes last, so a half-written model cannot be loaded.
+    """
     spark = parameters.sparkSession
     version = files.next_version(spark, path)
     parameters.write.parquet(f"{path}/{version}")
+    if annex:
+        annex(annex_of(path, {"version": version}))
     document = {"kind": kind, "version": version, "schema": parameters.schema.jsonValue()}
     files.write_json(spark, f"{path}/model.json", {**document, **(settings or {})})
 
 
+def annex_of(path: str, settings: Mapping[str, Any]) -> str:
+    """The folder with the further files of the model that has these settings."""
+    return f"{path}/{settings['version']}_annex"
+
+
 def load_model(spark: SparkSession, path: str, *kinds: str) -> tuple[DataFrame, dict[str, Any]]:
     """The parameter table and the settings of a saved model of one of the given kinds."""
     if not files.exists(spark, f"{path}/model.json"):

@@ -7,6 +7,7 @@ import pytest
 
 from flockmap.operators.imputation import (
     IMPUTATION_METHODS,
+    chained,
     fit_chained_imputer,
     fit_imputer,
     fit_neighbor_imputer,
@@ -74,23 +75,77 @@ def test_chained_fills_recover_hidden_values_and_ignore_the_input_order(spark):
     truth = gappy_values(2000)
     hidden = (np.random.default_rng(5).random(truth.shape) < 0.05) & ~np.isnan(truth)
     table, columns = feature_table(spark, np.where(hidden, NAN, truth))
-    imputer = fit_chained_imputer(table, "id", columns, max_sweeps=6, max_depth=6)
-    assert [tree.target for tree in imputer.trees] == [0, 1, 2, 3] * 6
+    imputer = fit_chained_imputer(table, "id", columns, max_sweeps=2, max_depth=5)
+    assert [tree.target for tree in imputer.trees] == [0, 1, 2, 3] * 2
 
     filled = observed_values(imputer.transform(table), "id", columns)
     means = np.array(list(imputer.means.values()), dtype=float)
     assert abs(filled - truth)[hidden].mean() < 0.4 * abs(means - truth)[hidden].mean()
     assert (filled[:, 4] == 0.1).all() and np.isnan(filled[:, 5]).all()
-    again = fit_chained_imputer(reshuffled(table), "id", columns, max_sweeps=6, max_depth=6)
+    again = fit_chained_imputer(reshuffled(table), "id", columns, max_sweeps=2, max_depth=5)
     assert_same_rows(again.transform(table), imputer.transform(table))
 
 
+def plain_tree(table, target, train, apply, candidates, edges):
+    """Split recursively by trying every threshold, and write the leaves' means into ``apply``."""
+    options, values = [], table[train, target]
+    for predictor in candidates[0] if len(candidates) else ():
+        for edge in edges[predictor]:
+            low = table[train, predictor] <= edge
+            if min(low.sum(), (~low).sum()) >= 8:
+                error = low.sum() * values[low].var() + (~low).sum() * values[~low].var()
+                options.append((error, len(options), table[:, predictor] <= edge))
+    if not options:
+        table[apply, target] = values.mean()
+        return
+    low = min(options)[-1]
+    for side in (low, ~low):
+        plain_tree(table, target, train & side, apply & side, candidates[1:], edges)
+
+
+@pytest.mark.parametrize("cells_per_pass", [1 << 6, chained.CELLS_PER_PASS])
+def test_chained_fills_equal_those_of_one_tree_after_another(spark, monkeypatch, cells_per_pass):
+    random = np.random.default_rng(3)
+    values = random.normal(size=(500, 1)) + random.normal(size=(500, 5))
+    gaps = random.random(values.shape) < [0.3, 0.05, 0, 0.15, 0]
+    values[gaps] = NAN
+    expected, draws = np.where(gaps, np.nanmean(values, axis=0), values), np.random.default_rng(42)
+    edges = np.nanquantile(values, np.arange(1, 16) / 16, axis=0).T
+    for target in [1, 3, 0] * 2:
+        others = np.tile([column for column in (2, 4, 1, 3, 0) if column != target], (4, 1))
+        candidates = draws.permuted(others, axis=1)[:, :2]
+        plain_tree(expected, target, ~gaps[:, target], gaps[:, target], candidates, edges)
+
+    monkeypatch.setattr(chained, "CELLS_PER_PASS", cells_per_pass)
+    table, columns = feature_table(spark, values)
+    imputer = fit_chained_imputer(table, "id", columns, max_sweeps=2, max_depth=4)
+    np.testing.assert_allclose(observed_values(imputer.transform(table), "id", columns), expected)
+
+
+def test_a_wide_table_in_many_blocks_gets_the_depth_asked_for(spark):
+    values = np.random.default_rng(0).normal(size=(60, 300))
+    values[::9, 7] = NAN
+    table, columns = feature_table(spark, values)
+    imputer = fit_chained_imputer(table, "id", columns, max_sweeps=1, max_depth=5, block_rows=30)
+    assert len(imputer.trees) == 300 and {tree.depth for tree in imputer.trees} == {5}
+
+
+def test_a_rarely_observed_column_can_predict(spark):
+    rare, other = np.full(20_000, NAN), np.zeros(20_000)
+    rare[-24:], other[-24:] = [1, 3] * 12, [-50, 50] * 12
+    other[-2:] = NAN
+    table, columns = feature_table(spark, np.column_stack([rare, other]))
+    imputer = fit_imputer(table, "id", columns, max_iter=1)
+    filled = observed_values(imputer.transform(table), "id", columns)
+    assert len(imputer.trees) == 2 and filled[-2:, 1] == pytest.approx([-50, 50])
+
+
 def test_chained_training_stops_once_the_fills_stand_still(spark):
     steps = np.arange(400) % 4
     tenfold = np.where(np.arange(400) < 8, NAN, steps * 10)
     table, columns = feature_table(spark, np.column_stack([steps, tenfold]))
     imputer = fit_chained_imputer(table, "id", columns, max_depth=3)
-    assert len(imputer.trees) == 2 * 2
+    assert [tree.target for tree in imputer.trees] == [1, 1, 0]
     filled = observed_values(imputer.transform(table), "id", columns)
     np.testing.assert_allclose(filled[:, 1], steps * 10, atol=1e-9)
 

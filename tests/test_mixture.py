@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from flockmap.functions.checks import NotSettled
 from flockmap.operators.blocks import FAN_IN, RowBlocks
 from flockmap.operators.mixture import (
     COVARIANCE_TYPES,
@@ -135,3 +136,16 @@ def test_impossible_fits_are_refused(spark):
         fit_mixture(table, 2, "banded")
     with pytest.raises(ValueError, match="Could not fit 3 components to 2 points"):
         fit_mixture(table, 3)
+
+
+def test_seeding_sees_a_handful_of_remote_points_among_many(spark):
+    points = blobs(30_000, 2, n_blobs=1)[0]
+    points[-4:] = [[4000, 0], [4001, 0], [0, -3000], [0, -3001]]
+    labels = by_key(kmeans_grouping(vector_table(spark, points))).cluster
+    assert same_grouping(labels, [0] * 29_996 + [1, 1, 2, 2])
+
+
+def test_centers_that_do_not_settle_raise(spark, monkeypatch):
+    monkeypatch.setattr("flockmap.operators.mixture.kmeans.MAX_PASSES", 1)
+    with pytest.raises(NotSettled, match="k-means"):
+        kmeans_grouping(vector_table(spark, blobs(3000, 5, n_blobs=1)[0]))

@@ -8,7 +8,13 @@ from hypothesis.extra.numpy import arrays
 
 from flockmap.functions.distances import GAPPY_EUCLIDEAN, METRICS, Metric
 from flockmap.functions.vectors import vectors_from_array
-from flockmap.operators.neighbors import SearchSizes, nearest_neighbors, ranked_neighbors
+from flockmap.operators.neighbors import (
+    NeighborIndex,
+    SearchSizes,
+    nearest_neighbors,
+    ranked_neighbors,
+    search_index,
+)
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
 from tests.support.frames import blobs, by_key, ids_for, reshuffled, vector_table
@@ -66,6 +72,37 @@ def test_queries_find_corpus_rows_and_their_carried_columns(spark):
     assert np.array_equal(np.stack(found.groups), groups[expected])
 
 
+def test_a_saved_index_moves_only_the_blocks_that_a_small_batch_needs(spark, tmp_path, monkeypatch):
+    # With two cells at the top, the blocks come from the trees that the executors fit.
+    monkeypatch.setattr("flockmap.operators.neighbors.index.MAX_CELLS", 2)
+    corpus = blobs(4000, 3)[0]
+    built = NeighborIndex.build(vector_table(spark, corpus), 5, sizes=SearchSizes(100, 200))
+    built.save(spark, str(tmp_path))
+    written = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+
+    moved, rows_of = [], NeighborIndex.rows_of
+
+    def recorded(index, wanted):
+        moved.append(rows_of(index, wanted))
+        return moved[-1]
+
+    monkeypatch.setattr(NeighborIndex, "rows_of", recorded)
+    queries = corpus[:2] + 0.01
+    lists = search_index(NeighborIndex.load(spark, str(tmp_path)), vector_table(spark, queries))
+    expected = np.argsort(brute_force.distances(queries, corpus), axis=1)[:, :5]
+    found = by_key(ranked_neighbors(lists), "id", "neighbor_rank")
+    assert np.array_equal(found.neighbor_id, ids_for(4000)[expected].ravel())
+    assert built.blocks.n_slots > 30 and max(rows.count() for rows in moved) < 800
+    assert written == {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+
+
+@pytest.mark.parametrize("name", ["jaccard", "cosine", "correlation"])
+def test_vectors_that_a_metric_cannot_tell_apart_are_thinned(spark, name):
+    multiples = np.arange(1, 200)[:, None] * [1.0, 0.0, 4.0]
+    index = NeighborIndex.build(vector_table(spark, [*multiples, [1, 1, 0]]), 3, Metric(name))
+    assert sorted(row.id for row in index.rows.collect()) == list(ids_for(200)[[0, 1, 2, -1]])
+
+
 def test_slack_bounds_the_error_and_ignores_the_input_order(spark):
     points = blobs(1500, 8)[0]
     table = vector_table(spark, points)
