@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockmap.functions.arrays import to_numpy
+from flockmap.functions.checks import NotSettled
 from flockmap.functions.distances import Metric
 from flockmap.operators.blocks import Columns, map_batches
 from flockmap.operators.neighbors import nearest_neighbors
@@ -20,7 +21,7 @@ from flockmap.operators.neighbors import nearest_neighbors
 SMALLEST_WEIGHT = 1e-12
 # The bandwidth, as a share of the mean neighbor distance, where no bandwidth meets the target.
 FALLBACK_BANDWIDTH = 1e-3
-_MAX_NEWTON_STEPS = 200
+MAX_NEWTON_STEPS = 2000
 
 
 def neighbor_calibration(
@@ -96,15 +97,15 @@ def decay_rates(lengths: np.ndarray, target: float) -> np.ndarray:
     """
     rates = np.zeros(len(lengths))
     rows = np.flatnonzero(((lengths == 0).sum(axis=1) < target) & (target < lengths.shape[1]))
-    for _ in range(_MAX_NEWTON_STEPS):
+    for _ in range(MAX_NEWTON_STEPS):
         if not rows.size:
-            break
+            return rates
         terms = np.exp(-rates[rows, None] * lengths[rows])
         total = terms.sum(axis=1)
         step = np.log(total / target) * total / (terms * lengths[rows]).sum(axis=1)
         rates[rows] += step
         rows = rows[step > 1e-13 * rates[rows]]
-    return rates
+    raise NotSettled(f"The bandwidths of {rows.size} samples did not settle")
 
 
 def _calibrate(distances: np.ndarray, n_neighbors: int) -> tuple[np.ndarray, np.ndarray]:
