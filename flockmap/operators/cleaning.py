@@ -29,10 +29,10 @@ class Split(NamedTuple):
 
 
 class KeptRows(NamedTuple):
-    """A filtered table and how many rows the filter took out."""
+    """The rows that passed a filter and those that did not. Neither has been computed yet."""
 
     table: DataFrame
-    n_dropped: int
+    dropped: DataFrame
 
 
 class KeptColumns(NamedTuple):
@@ -79,6 +79,17 @@ def one_per_key(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
 
 
+def require_key(frame: DataFrame, key: str) -> None:
+    """Raise ``ValueError`` unless ``key`` is an integer in every row, shared only by copies."""
+    number, digest = F.col(quoted(key)).try_cast("bigint"), F.expr(_digest_sql(frame))
+    keys = frame.groupBy(number.alias("key")).agg((F.min(digest) != F.max(digest)).alias("differ"))
+    absent, shared = keys.selectExpr("bool_or(key IS NULL)", "min(key) FILTER (WHERE differ)").first()
+    if absent:
+        raise ValueError(f"The key {key} is missing or no integer in some rows")
+    if shared is not None:
+        raise ValueError(f"The key {key} is shared by rows that differ, such as those with {shared}")
+
+
 def parse_numbers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn text columns into doubles; a cell that is no finite number becomes null."""
     require_columns(frame, columns)
@@ -99,13 +110,18 @@ def with_row_id(distinct_rows: DataFrame, name: str = "row_id") -> DataFrame:
     so ids neither collide nor change when the table is ordered or split differently.
     """
     cells = [quoted(column) for column in distinct_rows.columns]
-    # A hash skips nulls, so the pattern of gaps is hashed too.
-    gaps = [f"isnull({cell})" for cell in cells]
-    digest = F.expr(f"shiftrightunsigned(xxhash64({', '.join(cells + gaps)}), {_RANK_BITS + 1})")
+    digest = F.expr(f"shiftrightunsigned({_digest_sql(distinct_rows)}, {_RANK_BITS + 1})")
     rank = F.row_number().over(Window.partitionBy(digest).orderBy(*cells))
     return distinct_rows.select((F.shiftleft(digest, _RANK_BITS) + rank).alias(name), *cells)
 
 
+def _digest_sql(frame: DataFrame) -> str:
+    cells = [quoted(column) for column in frame.columns]
+    # A hash skips nulls, so the pattern of gaps is hashed too.
+    gaps = [f"isnull({cell})" for cell in cells]
+    return f"xxhash64({', '.join(cells + gaps)})"
+
+
 def select_numeric(frame: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     """Only the integer, decimal and floating columns, without ``exclude``."""
     return frame.select(*map(quoted, numeric_columns(frame, exclude)))
@@ -151,11 +167,9 @@ def filter_by_outcome(
     if value is not None:
         keep = outcome.eqNullSafe(value)
     elif not drop_missing:
-        return KeptRows(frame, 0)
+        return KeptRows(frame, frame.limit(0))
     elif outcome_column in floating_columns(frame):
         keep = outcome.isNotNull() & ~F.isnan(outcome)
     else:
         keep = outcome.isNotNull()
-    n_dropped = frame.where(~keep).count()
-    logger.info("Dropped %d rows by their %s", n_dropped, outcome_column)
-    return KeptRows(frame.where(keep), n_dropped)
+    return KeptRows(frame.where(keep), frame.where(~keep))

@@ -13,6 +13,8 @@ from flockmap.functions.checks import require_choice
 from flockmap.functions.distances import METRICS, Metric
 from flockmap.operators.embedding import EmbeddingGrid, EmbeddingSettings
 from flockmap.operators.imputation import IMPUTATION_METHODS
+from flockmap.operators.imputation.chained import MAX_SWEEPS
+from flockmap.operators.imputation.nearest import N_DONORS
 from flockmap.operators.mixture import MixtureGrid, MixtureSettings
 from flockmap.operators.scaling import SCALING_METHODS
 from flockmap.sources import files
@@ -31,8 +33,8 @@ DEFAULT_SEED = 42
 
 @dataclass(frozen=True)
 class DataConfig:
-    """Where the rows come from. A ``key_col`` is an integer column in which only copies agree;
-    without one, every distinct row is given a ``row_id``."""
+    """Where the rows come from. A ``key_col`` is an integer column in which only copies agree,
+    which is checked; without one, every distinct row is given a ``row_id``."""
 
     input_file: str
     input_format: str = "delimited"
@@ -56,12 +58,16 @@ class PreprocessingConfig:
     exclude_cols: tuple[str, ...] = ()
     feature_cols: tuple[str, ...] = ()
     seed: int = DEFAULT_SEED
+    max_iter: int = MAX_SWEEPS
+    n_neighbors: int = N_DONORS
 
     def __post_init__(self) -> None:
         require_choice("scaling method", self.scaling, SCALING_METHODS)
         require_choice("imputation method", self.imputation_method, IMPUTATION_METHODS)
         if not 0 <= (self.missing_threshold or 0) <= 1:
             raise ValueError("missing_threshold is a share between 0 and 1")
+        if min(self.max_iter, self.n_neighbors) < 1:
+            raise ValueError("The imputer's max_iter and n_neighbors must be at least 1")
 
 
 @dataclass(frozen=True)
@@ -75,7 +81,7 @@ class AnalysisConfig:
     mixture: MixtureSettings
     mixture_grid: MixtureGrid
     document: Mapping[str, Any]
-    results_dir: str = "results"
+    results_dir: str
     save_models: bool = True
     save_figures: bool = True
 
@@ -100,6 +106,8 @@ def parse_config(document: Mapping[str, Any]) -> AnalysisConfig:
     data, preprocessing, umap, gmm = (document[name] for name in SECTIONS)
     if not data.get("input_file"):
         raise ValueError("The data section names no input_file")
+    if not (document.get("output") or {}).get("results_dir"):
+        raise ValueError("The output section names no results_dir, which all executors must share")
     if not gmm.get("n_components_range"):
         raise ValueError("The gmm section lists no cluster counts in n_components_range")
     require_choice("metric", umap.get("metric", "euclidean"), METRICS)
@@ -114,7 +122,7 @@ def parse_config(document: Mapping[str, Any]) -> AnalysisConfig:
         PreprocessingConfig(
             preprocessing.get("scaling"),
             **_given(preprocessing, "imputation_method", "missing_threshold"),
-            **_given(preprocessing, "exclude_cols", "feature_cols"),
+            **_given(preprocessing, "exclude_cols", "feature_cols", "max_iter", "n_neighbors"),
             **seed,
         ),
         EmbeddingSettings(
@@ -129,7 +137,7 @@ def parse_config(document: Mapping[str, Any]) -> AnalysisConfig:
             **_given(gmm, "covariance_types", component_counts="n_components_range"),
         ),
         document,
-        **_given(document.get("output") or {}, "results_dir", "save_models", "save_figures"),
+        **_given(document["output"], "results_dir", "save_models", "save_figures"),
     )
 
 

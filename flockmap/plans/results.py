@@ -18,7 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flockmap.session import run_together
 from flockmap.sources import files
-from flockmap.sources.exports import IncompleteInput, read_csv, schema_of, write_csv
+from flockmap.sources.exports import (
+    IncompleteInput,
+    published_version,
+    read_csv,
+    schema_of,
+    write_csv,
+)
 
 STAGES = ("preprocessing", "umap_optimization", "clustering", "visualization")
 PREPROCESSING, EMBEDDING_SEARCH, CLUSTERING, VISUALIZATION = STAGES
@@ -69,7 +75,7 @@ class ResultsFolder:
         tables: Mapping[str, DataFrame],
         models: Mapping[str, Savable] | None = None,
     ) -> None:
-        """Write a running stage's tables and models side by side, superseding earlier ones."""
+        """Write a running stage's tables and models side by side, in place of earlier ones."""
         versions = run_together(
             self.spark,
             *(partial(write_csv, table, self.path(name)) for name, table in tables.items()),
@@ -93,7 +99,7 @@ class ResultsFolder:
         except (FileNotFoundError, json.JSONDecodeError):
             raise IncompleteInput(f"The {stage} stage has not been run in {self.root}") from None
         written = (
-            files.current_version(self.spark, self.path(name)) == table["version"]
+            published_version(self.spark, self.path(name)) == table["version"]
             for name, table in record["tables"].items()
         )
         if not (record["complete"] and all(written)):

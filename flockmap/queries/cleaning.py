@@ -77,7 +77,9 @@ def drop_sparse_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_known_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample rows whose outcome is known."""
     samples = tables.read_table(spark, data_dir, "samples")
-    return cleaning.filter_by_outcome(samples, "outcome").table
+    known, dropped = cleaning.filter_by_outcome(samples, "outcome")
+    logger.info("Dropped %d rows without an outcome", dropped.count())
+    return known
 
 
 def data_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""CSV exports for other tools. Each is a folder of part files with headers, written in parallel."""
+"""CSV exports for other tools. Each is a folder of part files with headers, written in parallel.
+
+Other tools read ``<path>/current``, which always holds one whole export. A new one is written under
+``<path>/_versions``, where readers do not look, and then trades places with the one before it.
+"""
 
 from __future__ import annotations
 
@@ -20,26 +24,56 @@ CSV_OPTIONS = {
 }
 COORDINATE_PREFIX = "UMAP"
 PROBABILITY_PREFIX = "prob_cluster_"
+_RECORD = "_export.json"
 
 
 class IncompleteInput(RuntimeError):
     """A job's input is absent, half-written or out of date."""
 
 
+def current_path(path: str) -> str:
+    """The fixed folder in which other tools find the export under ``path``."""
+    return f"{path}/current"
+
+
+def published_version(spark: SparkSession, path: str) -> str | None:
+    """The version of the current export, if there is a whole one."""
+    record = f"{current_path(path)}/{_RECORD}"
+    if files.is_complete(spark, current_path(path)) and files.exists(spark, record):
+        return files.read_json(spark, record)["version"]
+    return None
+
+
 def write_csv(frame: DataFrame, path: str) -> str:
-    """Write a table as the next version under ``path``, and return that version's name."""
-    version = files.next_version(frame.sparkSession, path)
-    frame.write.options(**CSV_OPTIONS).csv(f"{path}/{version}")
+    """Publish a table in place of the export under ``path``, and return its version's name.
+
+    If that fails, the earlier export stays current. Other files under ``path`` are not touched.
+    """
+    spark, current, versions = frame.sparkSession, current_path(path), f"{path}/_versions"
+    earlier = None
+    if files.exists(spark, current):
+        if not files.exists(spark, f"{current}/{_RECORD}"):
+            raise FileExistsError(f"{current} is in the way, and is not an export")
+        earlier = files.read_json(spark, f"{current}/{_RECORD}")["version"]
+    version = files.next_version(spark, versions, after=earlier)
+    frame.write.options(**CSV_OPTIONS).csv(f"{versions}/{version}")
+    files.write_json(spark, f"{versions}/{version}/{_RECORD}", {"version": version})
+    try:
+        if earlier:
+            files.rename(spark, current, f"{versions}/{earlier}")
+        files.rename(spark, f"{versions}/{version}", current)
+    finally:
+        if earlier and not files.exists(spark, current):
+            files.rename(spark, f"{versions}/{earlier}", current)
     return version
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, free_text: bool = False) -> DataFrame:
-    """Read the current version of an export. With ``free_text``, quoted cells may span lines."""
-    version = files.current_version(spark, path)
-    if version is None:
+    """Read the current export. With ``free_text``, quoted cells may span lines."""
+    if published_version(spark, path) is None:
         raise IncompleteInput(f"{path} is absent or was not written to the end")
     reader = spark.read.schema(schema).options(**CSV_OPTIONS, mode="FAILFAST", multiLine=free_text)
-    return reader.csv(f"{path}/{version}")
+    return reader.csv(current_path(path))
 
 
 def schema_of(frame: DataFrame) -> str:

@@ -1,8 +1,7 @@
 """Small files and versioned folders on any file system that Spark can reach.
 
-Nothing is ever deleted. A table that is written again gets a new subfolder ``v2``, ``v3`` and so
-on, and the highest one that Spark finished is current. A failed rewrite therefore loses nothing,
-and jobs that are still reading the version before are not disturbed.
+Nothing is ever deleted. What is written again goes to a new folder ``v2``, ``v3`` and so on, and
+takes effect once it is complete, so a failed rewrite loses nothing.
 """
 
 from __future__ import annotations
@@ -43,6 +42,13 @@ def new_folder(spark: SparkSession, path: str) -> str:
     return full_address(spark, path)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not taken."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that a path with wildcards names."""
     file_system, location = _locate(spark, pattern)
@@ -60,9 +66,9 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
-def next_version(spark: SparkSession, folder: str) -> str:
-    """The name of a subfolder that comes after all versions so far, finished or not."""
-    return f"v{_highest_version(matching(spark, f'{folder}/v*')) + 1}"
+def next_version(spark: SparkSession, folder: str, after: str | None = None) -> str:
+    """The name of a subfolder that follows ``after`` and all versions there, finished or not."""
+    return f"v{_highest_version([f'/{after}', *matching(spark, f'{folder}/v*')]) + 1}"
 
 
 def current_version(spark: SparkSession, folder: str) -> str | None:

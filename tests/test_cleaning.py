@@ -85,8 +85,8 @@ def test_a_column_exactly_at_the_threshold_is_kept(mixed):
     ],
 )
 def test_outcome_filter_accounts_for_every_row(mixed, column, options, n_kept):
-    table, n_dropped = cleaning.filter_by_outcome(mixed, column, **options)
-    assert (table.count(), n_dropped) == (n_kept, 100 - n_kept)
+    table, dropped = cleaning.filter_by_outcome(mixed, column, **options)
+    assert (table.count(), dropped.count()) == (n_kept, 100 - n_kept)
 
 
 def test_gaps_are_listed_worst_first(spark, mixed):

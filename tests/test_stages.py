@@ -148,6 +148,8 @@ def test_a_stage_refuses_absent_input_and_unknown_names(spark, tmp_path):
     ("changes", "message"),
     [
         ({"data": {"input_file": None}}, "names no input_file"),
+        ({"output": {"results_dir": None}}, "names no results_dir"),
+        ({"preprocessing": {"max_iter": 0}}, "at least 1"),
         ({"data": {"separator": "::"}}, "give one character"),
         ({"preprocessing": {"scaling": "log"}}, "Unknown scaling method"),
         ({"preprocessing": {"imputation_method": "mode"}}, "Unknown imputation method"),
@@ -200,12 +202,33 @@ def test_exports_keep_numbers_and_texts_exactly(spark, folder):
     assert_same_rows(read_csv(spark, f"{folder}/export", schema_of(table), free_text=True), table)
 
 
-def test_an_export_deletes_nothing_and_outlives_a_failed_rewrite(spark, tmp_path):
+def test_a_rerun_replaces_an_export_whole_and_spares_other_files(spark, tmp_path):
+    def seen_by_other_tools():
+        fixed = spark.read.csv(f"{tmp_path}/current", header=True)
+        everything = spark.read.csv(
+            str(tmp_path), header=True, recursiveFileLookup=True, pathGlobFilter="*.csv"
+        )
+        assert_same_rows(fixed, everything)
+        return fixed.columns, fixed.count()
+
     (tmp_path / "notes.txt").write_text("kept")
     write_csv(spark.range(3), str(tmp_path))
     with pytest.raises(Exception, match="cut off"):
         write_csv(spark.range(1).selectExpr("string(raise_error('cut off')) AS id"), str(tmp_path))
-    assert read_csv(spark, str(tmp_path), "id bigint").count() == 3
-    write_csv(spark.range(5), str(tmp_path))
-    assert read_csv(spark, str(tmp_path), "id bigint").count() == 5
+    assert seen_by_other_tools() == (["id"], 3)
+    write_csv(spark.range(5).toDF("other"), str(tmp_path))
+    assert seen_by_other_tools() == (["other"], 5)
     assert (tmp_path / "notes.txt").read_text() == "kept"
+
+
+def test_a_folder_that_is_no_export_is_not_replaced(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(FileExistsError, match="not an export"):
+        write_csv(spark.range(3), str(tmp_path))
+
+
+@pytest.mark.parametrize(("key", "message"), [(None, "missing or no integer"), (2, "rows that differ")])
+def test_a_key_that_would_lose_rows_is_refused(spark, key, message):
+    rows = spark.createDataFrame([(1, 1.0), (1, 1.0), (2, 5.0), (key, 7.0)], "id long, x double")
+    with pytest.raises(ValueError, match=message):
+        prepare_features(rows, DataConfig("rows", "parquet", key_col="id"), PreprocessingConfig("minmax"))
