@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from flockmap.sources import files
 
-_BATCH, _SNAPSHOT = "batch", "snapshot"
-
 # The folders of some batches or snapshots, by their number.
 Folders = dict[int, str]
 
@@ -36,40 +34,44 @@ class BatchTable:
         self.spark, self.path = spark, path
 
     def has(self, batch_id: int) -> bool:
-        return files.current_version(self.spark, f"{self.path}/{_BATCH}_{batch_id}") is not None
-
-    def is_empty(self) -> bool:
-        return not files.any_matches(self.spark, f"{self.path}/*/v*/{files.SUCCESS_MARKER}")
+        return self._finished(batch_id) is not None
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, unless the table has it already."""
         if not self.has(batch_id):
-            self._write(rows, _BATCH, batch_id)
+            folder = f"{self.path}/batch_{batch_id}"
+            rows.write.parquet(f"{folder}/{files.next_version(self.spark, folder)}")
 
     def read(self) -> DataFrame:
-        return self._read(self._finished(_BATCH))
-
-    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
-        folder = f"{self.path}/{kind}_{number}"
-        rows.write.parquet(f"{folder}/{files.next_version(self.spark, folder)}")
+        return _read(self.spark, self.path, self.folders())
 
-    def _finished(self, kind: str) -> Folders:
-        markers = files.matching(self.spark, f"{self.path}/{kind}_*/v*/{files.SUCCESS_MARKER}")
+    def folders(self) -> Folders:
+        """All finished batches."""
+        markers = files.matching(self.spark, f"{self.path}/batch_*/v*/{files.SUCCESS_MARKER}")
         folders = [marker.removesuffix(f"/{files.SUCCESS_MARKER}") for marker in markers]
-        return {int(folder.split("/")[-2].removeprefix(f"{kind}_")): folder for folder in folders}
+        return {int(folder.split("/")[-2].removeprefix("batch_")): folder for folder in folders}
 
-    def _read(self, folders: Folders) -> DataFrame:
-        if not folders:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return self.spark.read.parquet(*folders.values())
+    def latest(self) -> Folders:
+        """The finished batch with the highest number, if any. Earlier ones are not opened."""
+        names = files.matching(self.spark, f"{self.path}/batch_*")
+        for number in sorted((int(name.rpartition("_")[2]) for name in names), reverse=True):
+            if folder := self._finished(number):
+                return {number: folder}
+        return {}
 
+    def _finished(self, batch_id: int) -> str | None:
+        folder = f"{self.path}/batch_{batch_id}"
+        version = files.current_version(self.spark, folder)
+        return version and f"{folder}/{version}"
 
-class UpsertTable(BatchTable):
+
+class UpsertTable:
     """A table with one row per key: the greatest in ``order``, whichever batch brought it.
 
     An upsert writes only its own rows. Reading merges them into the latest snapshot, and every
     ``compact_every`` batches the merged table becomes the new snapshot. Batch ids must rise.
-    Folders up to an older snapshot are never read again and can be expired.
+    The batches after each snapshot have a folder of their own, so older ones are neither listed nor
+    read again, and can be expired.
     """
 
     def __init__(
@@ -80,48 +82,65 @@ class UpsertTable(BatchTable):
         order: Sequence[str],
         compact_every: int = 32,
     ):
-        super().__init__(spark, path)
+        self.spark, self.path = spark, path
         self.keys, self.order, self.compact_every = list(keys), list(order), compact_every
+        self._snapshots = BatchTable(spark, f"{path}/snapshots")
+
+    def has(self, batch_id: int) -> bool:
+        snapshot, later = self._parts()
+        return any(batch_id <= number for number in snapshot) or later.has(batch_id)
+
+    def is_empty(self) -> bool:
+        snapshot, later = self._parts()
+        return not (snapshot or later.folders())
 
     def create(self, rows: DataFrame) -> None:
         """Start the table with rows whose keys are distinct."""
         if not self.is_empty():
             raise FileExistsError(f"There is a table at {self.path} already")
-        self._write(rows, _SNAPSHOT, -1)
+        self._snapshots.append(rows, -1)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Offer new versions of some keys. One that is older than the stored row has no effect."""
-        snapshot, batches = self._parts()
-        if snapshot and batch_id <= max(snapshot):
+        snapshot, later = self._parts()
+        if any(batch_id <= number for number in snapshot):
             return
-        self.append(latest_per_key(rows, self.keys, self.order), batch_id)
-        if len({*batches, batch_id}) >= self.compact_every:
+        later.append(latest_per_key(rows, self.keys, self.order), batch_id)
+        if len(later.folders()) >= self.compact_every:
             self.compact()
 
     def compact(self) -> None:
-        """Write the current rows as one plain Parquet folder."""
-        if batches := self._parts()[1]:
-            self._write(self.read(), _SNAPSHOT, max(batches))
+        """Write the current rows as one Parquet folder in key order, which filters can skip in."""
+        if batches := self._parts()[1].folders():
+            ordered = self.read().repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
+            self._snapshots.append(ordered, max(batches))
 
     def read(self) -> DataFrame:
-        snapshot, batches = self._parts()
+        snapshot, later = self._parts()
         if not snapshot:
-            return latest_per_key(self._read(batches), self.keys, self.order)
-        stored = self._read(snapshot)
-        if not batches:
+            return latest_per_key(later.read(), self.keys, self.order)
+        stored = _read(self.spark, self.path, snapshot)
+        if not (batches := later.folders()):
             return stored
         # Only the touched keys are ranked; while they are few, the snapshot is not shuffled.
-        offered = self._read(batches)
+        offered = _read(self.spark, self.path, batches)
         touched = offered.select(*self.keys)
         contested = stored.join(touched, self.keys, "left_semi").unionByName(offered)
         untouched = stored.join(touched, self.keys, "left_anti").select(*stored.columns)
         return untouched.unionByName(latest_per_key(contested, self.keys, self.order))
 
-    def _parts(self) -> tuple[Folders, Folders]:
+    def known_keys(self) -> DataFrame:
+        """Every key at least once, without the work of finding its current row."""
+        snapshot, later = self._parts()
+        return _read(self.spark, self.path, snapshot | later.folders()).select(*self.keys)
+
+    def _parts(self) -> tuple[Folders, BatchTable]:
         """The latest snapshot, if any, and the batches that came after it."""
-        snapshots, batches = self._finished(_SNAPSHOT), self._finished(_BATCH)
-        if not snapshots:
-            return {}, batches
-        latest = max(snapshots)
-        later = {number: folder for number, folder in batches.items() if number > latest}
-        return {latest: snapshots[latest]}, later
+        snapshot = self._snapshots.latest()
+        return snapshot, BatchTable(self.spark, f"{self.path}/after_{max(snapshot, default='start')}")
+
+
+def _read(spark: SparkSession, path: str, folders: Folders) -> DataFrame:
+    if not folders:
+        raise FileNotFoundError(f"Nothing has been written to {path}")
+    return spark.read.parquet(*folders.values())

@@ -7,25 +7,32 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from flockmap.session import run_together
-from flockmap.sources.batch_tables import BatchTable
+from flockmap.session import checkpoint, run_together
+from flockmap.sources.batch_tables import BatchTable, UpsertTable
 from flockmap.sources.delimited import TEXT_OPTIONS, DelimitedFormat, located_lines, parse_lines
 from flockmap.streaming.runner import folder_reader, start_stream
 
+DIGEST_BUCKETS = 1 << 16
+
 
 class FileIngest:
     """Appends the rows of new files to a table under ``folder``, except those it has seen before.
 
     A row may come again at any time, so no watermark could expire it. Instead of keeping every row
-    in stream state, a batch is checked against one digest column of the table itself.
+    in stream state, a batch is checked against a table of digests. That table is compacted in the
+    order of its buckets, and a batch reads only the buckets that it uses.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, file_format: DelimitedFormat):
+    def __init__(
+        self, spark: SparkSession, folder: str, file_format: DelimitedFormat, compact_every: int = 32
+    ):
         if not file_format.columns:
             raise ValueError("A stream needs its columns declared, as later files may bring others")
         self.spark, self.folder, self.file_format = spark, folder, file_format
         self._rows = BatchTable(spark, f"{folder}/rows")
         self._rejected = BatchTable(spark, f"{folder}/rejected")
+        keys = ["_bucket", "_digest"]
+        self.digests = UpsertTable(spark, f"{folder}/digests", keys, keys, compact_every)
 
     def start(
         self, landing: str, interval: str | None = None, files_per_batch: int | None = None
@@ -35,7 +42,7 @@ class FileIngest:
         return start_stream(located_lines(reader.load(landing)), self._store, self.folder, interval)
 
     def rows(self) -> DataFrame:
-        return self._rows.read().drop("_digest")
+        return self._rows.read()
 
     def rejected(self) -> DataFrame:
         """The lines that could not be parsed, with their file and the reason."""
@@ -43,14 +50,19 @@ class FileIngest:
 
     def _store(self, lines: DataFrame, batch_id: int) -> None:
         loaded = parse_lines(lines, self.file_format)
+        keys = self.digests.keys
         rows = loaded.rows.selectExpr("*", "unhex(sha2(to_json(struct(*)), 256)) AS _digest")
-        if not self._rows.is_empty():
-            seen = self._rows.read().select("_digest")
+        rows = rows.selectExpr("*", f"int(pmod(xxhash64(_digest), {DIGEST_BUCKETS})) AS _bucket")
+        if loaded.n_rows and not self.digests.is_empty():
+            buckets = ", ".join(str(bucket) for (bucket,) in rows.select("_bucket").distinct().collect())
+            seen = self.digests.known_keys().where(f"_bucket IN ({buckets})")
             # Narrowing to the batch's digests first lets a small batch skip shuffling the table.
-            repeated = seen.join(rows.select("_digest"), "_digest", "left_semi")
-            rows = rows.join(repeated, "_digest", "left_anti")
+            repeated = seen.join(rows.select(*keys), keys, "left_semi")
+            rows = checkpoint(rows.join(repeated, keys, "left_anti"))
         run_together(
             self.spark,
             partial(self._rejected.append, loaded.rejected, batch_id),
-            partial(self._rows.append, rows, batch_id),
+            partial(self._rows.append, rows.drop(*keys), batch_id),
         )
+        # The digests come last: a batch that is offered again must not count as seen before it is.
+        self.digests.upsert(rows.select(*keys), batch_id)

@@ -1,16 +1,16 @@
 """Daily figures that show when incoming data degrades or a stored mixture goes stale.
 
 Rows count however late they come, so there is no watermark. The aggregation state has one entry per
-day and feature or cluster. Telling repeated arrivals apart takes one entry per arrival, so on a
-cluster use the RocksDB state store for :class:`GapMonitor`.
+day and feature or cluster. Telling repeated arrivals apart takes one entry per arrival, so
+:class:`GapMonitor` keeps its state in RocksDB, on disk.
 
-The state is split into ``partitions``, by default one per core. Each costs a few files per batch,
-and Spark keeps the number with which a monitor first started.
+The state is split into ``partitions``, by default ``spark.sql.shuffle.partitions``. Each costs a few
+files per batch, and Spark keeps the number with which a monitor first started.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +24,19 @@ from flockmap.session import configured
 from flockmap.sources.batch_tables import UpsertTable
 from flockmap.streaming.runner import start_stream
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class _DailyFigures:
     """A stored table that takes over the changed rows of a streaming aggregation."""
 
+    state_settings: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, folder: str, key: str):
         self.folder = folder
         self._table = UpsertTable(spark, f"{folder}/figures", ["sample_day", key], ["_batch"])
@@ -39,9 +48,8 @@ class _DailyFigures:
     def _start(
         self, figures: DataFrame, interval: str | None, partitions: int | None
     ) -> StreamingQuery:
-        spark = figures.sparkSession
-        partitions = partitions or spark.sparkContext.defaultParallelism
-        with configured(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        with configured(figures.sparkSession, {**self.state_settings, **sizing}):
             return start_stream(figures, self._store, self.folder, interval, output_mode="update")
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
@@ -54,6 +62,8 @@ class _DailyFigures:
 class GapMonitor(_DailyFigures):
     """Per day and feature: ``n_arrivals``, ``n_missing``, and whether that is ``too_sparse``."""
 
+    state_settings = STATE_ON_DISK
+
     def __init__(
         self,
         spark: SparkSession,

@@ -6,6 +6,7 @@ All arrivals and file contents here are made up.
 import math
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -114,6 +115,18 @@ def test_ingest_keeps_each_row_once_across_files_and_a_crash(spark, tmp_path, mo
     assert rejected.file.endswith("one.csv") and rejected.line == "1,2,3"
 
 
+def test_ingest_reads_no_more_digest_files_as_batches_go_by(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for number in range(7):
+        (landing / f"{number}.csv").write_text(f"a\n{number}\n{number // 2}\n")
+    job = FileIngest(spark, str(tmp_path / "job"), DelimitedFormat(["a"]), compact_every=3)
+    job.start(str(landing), files_per_batch=1).awaitTermination()
+    assert sorted(row.a for row in job.rows().collect()) == list("0123456")
+    folders = {name.rsplit("/", 2)[0] for name in job.digests.known_keys().inputFiles()}
+    assert {name.split("digests/")[-1] for name in folders} == {"snapshots/batch_5", "after_5/batch_6"}
+
+
 def test_labels_follow_the_latest_arrival_across_a_crash(spark, folder, monkeypatch):
     stored = vector_table(spark, [[0.0], [1.0]], coordinates=[[0.0], [100.0]])
     scaler = Scaler({"x": 5.0}, {"x": 2.0})
@@ -146,6 +159,7 @@ def test_gap_rates_count_each_arrival_once_on_its_utc_day(spark, folder, monkeyp
         (date(2025, 1, 1), "x", 10, 3, False),
         (date(2025, 1, 30), "x", 1, 1, True),
     ]
+    assert "RocksDBStateStoreProvider" in Path(folder, "job/progress/offsets/0").read_text()
 
 
 def test_cluster_sizes_add_up_across_a_crash(spark, folder, monkeypatch):
