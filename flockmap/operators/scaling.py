@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flockmap.functions.checks import require_choice, require_columns
 from flockmap.functions.columns import double_sql, finite_sql, numeric_columns, rewrite
@@ -40,6 +41,14 @@ class Scaler:
         require_columns(frame, self.columns)
         return rewrite(frame, {name: self.scaled_sql(name) for name in self.columns})
 
+    def unscaled_vector(self, vector: str) -> Column:
+        """An array of scaled values, in the order of ``columns``, back in their own units."""
+        values = (
+            f"{quoted(vector)}[{place}] * {double_sql(self.divisors[name])} + {double_sql(center)}"
+            for place, (name, center) in enumerate(self.centers.items())
+        )
+        return F.expr(f"array({', '.join(values)})")
+
     def save(self, spark: SparkSession, path: str) -> None:
         rows = [(name, self.centers[name], self.divisors[name]) for name in self.columns]
         table = small_table(spark, rows, "feature string, center double, divisor double")

@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flockmap.functions.text import string_array
 from flockmap.operators import cluster_quality, plot_tables, search_logs
 from flockmap.operators.cleaning import normalize_column_names
 from flockmap.operators.silhouette import silhouette
@@ -41,6 +42,18 @@ def cluster_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_quality.cluster_statistics(checkpoint(tables.labelled_points(spark, data_dir)))
 
 
+def cluster_feature_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored cluster's features in their own units, and how far they are from the study's."""
+    names = tables.MODEL_FEATURES
+    original = tables.saved_scaler(spark, data_dir).unscaled_vector("features").alias("vector")
+    points = tables.read_table(spark, data_dir, "saved_points").withColumnRenamed("sample_id", "id")
+    labelled = points.join(tables.saved_labels(spark, data_dir), "id").select("cluster", original)
+    feature = string_array(names)[F.col("axis")].alias("feature")
+    return cluster_quality.cluster_profiles(labelled).select(
+        "cluster", feature, "size", "mean", "std", F.round("shift", 9).alias("shift")
+    )
+
+
 def cluster_outcome_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clusters against the outcome, which the clustering never saw."""
     return cluster_quality.outcome_table(tables.labelled_points(spark, data_dir))

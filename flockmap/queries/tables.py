@@ -131,6 +131,10 @@ def saved_embedding(spark: SparkSession, data_dir: str) -> EmbeddingModel:
     return EmbeddingModel(points)
 
 
+def saved_scaler(spark: SparkSession, data_dir: str) -> Scaler:
+    return Scaler.from_table(_model_table(spark, data_dir, "saved_scaler"), MODEL_FEATURES)
+
+
 def saved_mixtures(spark: SparkSession, data_dir: str) -> dict[int, Mixture]:
     return mixtures_from_table(_model_table(spark, data_dir, "saved_mixtures"))
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from flockmap.operators.imputation import fit_chained_imputer
+from flockmap.plans.audit import audit_imputers
 from flockmap.queries import cleaning, imputation, scaling, tables
 from flockmap.queries.tables import FEATURES
 from tests.support import brute_force
@@ -104,3 +105,21 @@ def test_approximate_donors_are_mostly_the_nearest(spark, study, samples):
         assert cell.filled == pytest.approx(np.nanmean(values))
         near += list(distances[donors] <= np.sort(distances[possible])[:5].max(initial=0))
     assert np.mean(near) >= 0.8
+
+
+def test_the_audit_reports_on_the_tables_that_it_delivers(spark, study, arrivals, folder):
+    table, trials = tables.arrival_features(spark, study), [("knn", 10), ("iterative", 1)]
+    report = audit_imputers(table, "arrival_id", FEATURES, trials, folder).collect()
+    assert len(report) == 2 * np.isnan(arrivals).any(axis=0).sum()
+    for method, setting in trials:
+        delivered = spark.read.csv(f"{folder}/{method}_{setting}/current", table.schema, header=True)
+        filled = observed_values(delivered, "arrival_id", FEATURES)
+        assert_filled_within_range(filled, arrivals, arrivals)
+        for row in (row for row in report if row[:2] == (method, setting)):
+            place = FEATURES.index(row.feature)
+            column, fills = filled[:, place], filled[np.isnan(arrivals[:, place]), place]
+            assert (row.n_missing, row.imputed_std, row.imputed_values_mean) == pytest.approx(
+                (len(fills), column.std(ddof=1), fills.mean()), abs=1e-4
+            )
+    with pytest.raises(ValueError, match="Unknown audited imputation method 'mode'"):
+        audit_imputers(table, "arrival_id", FEATURES, [("mode", 1)], folder)
