@@ -116,3 +116,9 @@ def refit(mixture, points):
             return mixture, n_iter, True
         before = likelihood
     return mixture, n_iter, False
+
+
+def free_parameters(covariance_type, n_components):
+    """Of a mixture in three dimensions: three per center, the weights but one, and the shapes."""
+    each, shared = {"full": (6, 0), "tied": (0, 6), "diag": (3, 0), "spherical": (1, 0)}[covariance_type]
+    return n_components * (3 + 1 + each) - 1 + shared

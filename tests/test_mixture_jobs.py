@@ -41,8 +41,11 @@ def assert_true_scores(row, points):
     memberships, likelihood = brute_force.expectation(mixture, points)
     silhouette = brute_force.silhouette(points, memberships.argmax(axis=1))
     assert row.silhouette_score == pytest.approx(silhouette, abs=1e-9)
-    penalty = mixture.n_parameters * np.log(len(points))
-    assert row.bic == pytest.approx(-2 * likelihood * len(points) + penalty, rel=1e-9)
+    n_free = brute_force.free_parameters(row.covariance_type, len(row.weights))
+    deviance = -2 * likelihood * len(points)
+    assert row.bic == pytest.approx(deviance + n_free * np.log(len(points)), rel=1e-9)
+    if hasattr(row, "aic"):
+        assert row.aic == pytest.approx(deviance + 2 * n_free, rel=1e-9)
 
 
 @pytest.mark.parametrize(
