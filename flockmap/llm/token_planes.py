@@ -32,11 +32,11 @@ from tokenizers import Tokenizer
 
 from flockmap.functions.arrays import slices, slices_by_size, to_lists
 from flockmap.llm.corpus import keyed_bytes, map_tasks, text_slices, with_offsets
-from flockmap.llm.task_files import open_file, part_name, published
 from flockmap.llm.word_cache import WordCache
 from flockmap.operators.blocks import Columns
 from flockmap.session import checkpoint
 from flockmap.sources import files
+from flockmap.sources.task_files import open_file, part_name, published
 
 _MAGIC = b"IDPLANES"
 _TRAILER = struct.Struct("<QIHH8s")

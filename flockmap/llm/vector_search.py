@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from flockmap.functions.arrays import places_within, slices, to_lists, to_numpy
 from flockmap.llm.learned_partitions import Router, fit_router
-from flockmap.operators.blocks import Columns, map_batches, map_slot_pairs
+from flockmap.operators.blocks import Columns, map_batches, map_slot_pairs, rows_per_key
 from flockmap.session import checkpoint
 from flockmap.sources.models import small_table
 
@@ -80,7 +80,7 @@ class PartitionIndex:
 
         schema = "id bigint, vector array<double>, part int"
         rows = checkpoint(map_batches(vectors.select("id", "vector"), place, schema))
-        return cls(rows, router, _rows_per_part(rows, router.n_partitions))
+        return cls(rows, router, rows_per_key(rows, "part", router.n_partitions))
 
     def recall_by_probes(self, k: int, n_queries: int = TRIAL_QUERIES) -> np.ndarray:
         """The share of the true ``k`` nearest that 1, 2, 3, ... probes reach.
@@ -132,7 +132,7 @@ class PartitionIndex:
     def _scan(self, routes: DataFrame, parts: Column, k: int) -> DataFrame:
         """Each query's best rows in every tile of the given partitions."""
         probes = routes.select("query_id", "vector", "bar", F.explode(parts).alias("part"))
-        visits = _rows_per_part(probes, len(self.sizes))
+        visits = rows_per_key(probes, "part", len(self.sizes))
         row_lanes, query_lanes = -(-np.stack([self.sizes, visits]) // self.tile_rows)
         tiles = row_lanes * query_lanes
         grid = np.stack([np.arange(len(tiles)), np.cumsum(tiles) - tiles, row_lanes, query_lanes])
@@ -153,13 +153,6 @@ class PartitionIndex:
         )
 
 
-def _rows_per_part(frame: DataFrame, n_partitions: int) -> np.ndarray:
-    census = frame.groupBy("part").count().toArrow()
-    sizes = np.zeros(n_partitions, np.int64)
-    sizes[to_numpy(census["part"])] = to_numpy(census["count"])
-    return sizes
-
-
 def _best(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k)

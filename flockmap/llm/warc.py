@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flockmap.llm.corpus import BATCH_BYTES, join_groups, map_tasks
-from flockmap.llm.task_files import part_name, published
 from flockmap.llm.warc_format import WarcError, compress_archive, format_record, read_archive
 from flockmap.operators.blocks import Columns, as_columns
 from flockmap.session import checkpoint, stored
 from flockmap.sources import files
+from flockmap.sources.task_files import part_name, published
 
 SUFFIX = ".warc.zst"
 ARCHIVE_BYTES = 64 << 20
