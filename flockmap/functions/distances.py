@@ -30,6 +30,8 @@ METRICS = (
 GAPPY_EUCLIDEAN = "gappy_euclidean"
 
 _BY_DIRECTION = ("cosine", "correlation")
+# The distances that are large wherever the vectors' totals differ much.
+_BY_OVERLAP = ("jaccard", "braycurtis")
 # The distances that a matrix product can compute.
 _BY_PRODUCT = ("euclidean", GAPPY_EUCLIDEAN, *_BY_DIRECTION)
 _CACHE_BYTES = 1 << 19
@@ -56,11 +58,14 @@ class Metric:
 
         Cosine and correlation work on unit vectors, where they equal half the squared Euclidean
         distance. A vector without direction gets an axis of its own, which puts it at distance 0
-        from its like and 1 from all others.
+        from its like and 1 from all others. Jaccard and Bray-Curtis get the total as a last axis,
+        which takes no part in the distance, but by which space is cut and boxes are ruled out.
         """
         points = np.ascontiguousarray(rows.T, dtype=np.float64)
         if self.name == "jaccard":
-            return (points != 0).astype(np.float64)
+            points = (points != 0).astype(np.float64)
+        if self.name in _BY_OVERLAP:
+            return np.vstack([points, points.sum(axis=0)])
         if self.name == "correlation":
             points = np.where(np.ptp(points, axis=0) > 0, points - points.mean(axis=0), 0.0)
         if self.name in _BY_DIRECTION:
@@ -98,11 +103,21 @@ class Metric:
 
     def to_box(self, x: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """A lower bound for the distance to any vector in a box: that to its nearest corner."""
-        bound = self._unrounded(x, np.minimum(np.maximum(x, low), high))
-        if self.name != "braycurtis":
-            return bound
+        corner = np.minimum(np.maximum(x, low), high)
+        if self.name not in _BY_OVERLAP:
+            return self._unrounded(x, corner)
+        # The range of totals limits what a vector in the box can share with x, and how little else
+        # it can hold.
+        shared = np.minimum(x, corner)[:-1].sum(axis=0)
+        surplus = corner[:-1].sum(axis=0) - shared
+        shared = np.minimum(shared, high[-1] - surplus)
+        apart = x[-1] * _SAFE_SHARE - shared + np.maximum(surplus, low[-1] - shared)
+        if self.name == "jaccard":
+            return _ratio(apart, apart + shared)
         # With negative values this distance can fall back towards 1, and is 0 at the mirror image.
-        return np.minimum(bound, 1.0) * ((-x < low) | (-x > high)).any(axis=0)
+        mirrored = ((low <= -x) & (-x <= high))[:-1].all(axis=0)
+        signed = np.minimum(self._unrounded(x, corner), 1.0) * ~mirrored
+        return np.where(np.minimum(x, low).min(axis=0) < 0, signed, _ratio(apart, apart + 2 * shared))
 
     def estimates(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """A matrix of tight lower bounds from each ``x`` to each ``y``; NaN if not comparable."""
@@ -113,12 +128,12 @@ class Metric:
                 return squares / 2
             return _scaled_root(squares, left[: len(x)].T @ right[-len(y) :], len(x))
         if self.name == "jaccard":
-            both = x.T @ y
-            either = x.sum(axis=0)[:, None] + y.sum(axis=0) - both
+            both = x[:-1].T @ y[:-1]
+            either = x[-1, :, None] + y[-1] - both
             return _ratio(either - both, either)
         if self.name == "braycurtis" and min(x.min(), y.min()) >= 0:
-            totals = x.sum(axis=0)[:, None] + y.sum(axis=0)
-            common = _in_strips(lambda a, b: np.minimum(a, b).sum(axis=0), *_narrowed(x, y))
+            totals = x[-1, :, None] + y[-1]
+            common = _in_strips(lambda a, b: np.minimum(a, b).sum(axis=0), *_narrowed(x[:-1], y[:-1]))
             return _ratio(totals * _SAFE_SHARE - 2 * common, totals)
         return _in_strips(self._unrounded, *(_narrowed(x, y) if self.name == "hamming" else (x, y)))
 
@@ -136,6 +151,8 @@ class Metric:
     def _unrounded(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         if self.name == "hamming":
             return (x != y).sum(axis=0, dtype=np.int32) / len(x)
+        if self.name in _BY_OVERLAP:
+            x, y = x[:-1], y[:-1]
         gaps = np.subtract(x, y)
         np.abs(gaps, out=gaps)
         match self.name:

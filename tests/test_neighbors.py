@@ -15,6 +15,7 @@ from flockmap.operators.neighbors import (
     ranked_neighbors,
     search_index,
 )
+from flockmap.operators.neighbors.scan import BlockScan
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
 from tests.support.frames import blobs, by_key, ids_for, reshuffled, vector_table
@@ -103,6 +104,19 @@ def test_vectors_that_a_metric_cannot_tell_apart_are_thinned(spark, name):
     assert sorted(row.id for row in index.rows.collect()) == list(ids_for(200)[[0, 1, 2, -1]])
 
 
+@pytest.mark.parametrize("name", ["jaccard", "braycurtis"])
+def test_the_share_of_count_vectors_in_reach_falls_as_the_table_grows(name):
+    random, metric, shares = np.random.default_rng(0), Metric(name), []
+    profiles = random.dirichlet(np.full(40, 0.5), 8)[random.integers(0, 8, 32_000)]
+    points = metric.prepare(random.poisson(profiles * random.lognormal(5, 0.7, (32_000, 1))))
+    for n_rows in (2_000, 32_000):
+        block = BlockScan(points[:, :n_rows], 15, metric, slack=1.0)
+        limits = np.sort(metric.estimates(points[:, :50], block.points))[:, 15]
+        query, _, _ = block.boxes.in_reach(points[:, :50], limits, metric)
+        shares.append(len(query) / 50 / len(block.patches))
+    assert shares[1] < 0.6 * shares[0]
+
+
 def test_slack_bounds_the_error_and_ignores_the_input_order(spark):
     points = blobs(1500, 8)[0]
     table = vector_table(spark, points)
