@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 
 class NotSettled(RuntimeError):
-    """An iteration that promises a settled result did not reach one in far more than the usual steps."""
+    """An iteration did not reach the settled result that it promises."""
 
 
 def require_choice(what: str, value: object, choices: Collection[str]) -> None:

@@ -117,7 +117,8 @@ class Metric:
         # With negative values this distance can fall back towards 1, and is 0 at the mirror image.
         mirrored = ((low <= -x) & (-x <= high))[:-1].all(axis=0)
         signed = np.minimum(self._unrounded(x, corner), 1.0) * ~mirrored
-        return np.where(np.minimum(x, low).min(axis=0) < 0, signed, _ratio(apart, apart + 2 * shared))
+        unsigned = _ratio(apart, apart + 2 * shared)
+        return np.where(np.minimum(x, low).min(axis=0) < 0, signed, unsigned)
 
     def estimates(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """A matrix of tight lower bounds from each ``x`` to each ``y``; NaN if not comparable."""
@@ -133,7 +134,8 @@ class Metric:
             return _ratio(either - both, either)
         if self.name == "braycurtis" and min(x.min(), y.min()) >= 0:
             totals = x[-1, :, None] + y[-1]
-            common = _in_strips(lambda a, b: np.minimum(a, b).sum(axis=0), *_narrowed(x[:-1], y[:-1]))
+            counts = _narrowed(x[:-1], y[:-1])
+            common = _in_strips(lambda a, b: np.minimum(a, b).sum(axis=0), *counts)
             return _ratio(totals * _SAFE_SHARE - 2 * common, totals)
         return _in_strips(self._unrounded, *(_narrowed(x, y) if self.name == "hamming" else (x, y)))
 

@@ -83,11 +83,12 @@ def require_key(frame: DataFrame, key: str) -> None:
     """Raise ``ValueError`` unless ``key`` is an integer in every row, shared only by copies."""
     number, digest = F.col(quoted(key)).try_cast("bigint"), F.expr(_digest_sql(frame))
     keys = frame.groupBy(number.alias("key")).agg((F.min(digest) != F.max(digest)).alias("differ"))
-    absent, shared = keys.selectExpr("bool_or(key IS NULL)", "min(key) FILTER (WHERE differ)").first()
+    faults = keys.selectExpr("bool_or(key IS NULL)", "min(key) FILTER (WHERE differ)")
+    absent, shared = faults.first()
     if absent:
         raise ValueError(f"The key {key} is missing or no integer in some rows")
     if shared is not None:
-        raise ValueError(f"The key {key} is shared by rows that differ, such as those with {shared}")
+        raise ValueError(f"The key {key} has the value {shared} in rows that differ")
 
 
 def parse_numbers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -32,7 +32,7 @@ def smallest_linked(nodes: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def spanning_stars(nodes: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ends of the links, ascending, and the smallest node that each is connected to."""
+    """The distinct ends of the links, ascending, and the smallest node that each one reaches."""
     names, ends = np.unique(np.concatenate([nodes, others]), return_inverse=True)
     ends = ends.reshape(2, len(nodes))
     root = np.arange(len(names))
@@ -80,7 +80,8 @@ def _merge(nodes: np.ndarray, others: np.ndarray, _: int, n_parts: int) -> Colum
     party = np.searchsorted(names, roots) * n_parts + _part_of(names, n_parts)
     _, first, place = np.unique(party, return_index=True, return_inverse=True)
     leaders = names[first[place]]
-    nodes, others = names[names != roots], np.where(names == leaders, roots, leaders)[names != roots]
+    parents = np.where(names == leaders, roots, leaders)
+    nodes, others = names[names != roots], parents[names != roots]
     own_part, other_part = _part_of(nodes, n_parts), _part_of(others, n_parts)
     crossing = own_part != other_part
     pairs = ((own_part, other_part), (nodes, nodes), (others, others))

@@ -23,8 +23,8 @@ from flockmap.sources.models import ModelNotFound, annex_of, load_model, save_mo
 class EmbeddingModel:
     """The training samples: ``id``, feature ``vector``, embedded ``coordinates`` and any others.
 
-    A model that was just fitted also has its ``layout``, which can be read without the features. One
-    that was loaded has its ``saved_index``, and is ready to answer without any preparation.
+    A model that was just fitted also has its ``layout``, which can be read without the features.
+    One that was loaded has its ``saved_index``, and is ready to answer without any preparation.
     """
 
     points: DataFrame
@@ -50,7 +50,8 @@ class EmbeddingModel:
     def index(self) -> NeighborIndex:
         """The training samples, arranged once for all later searches."""
         carry = self.points.drop("id", "vector").columns
-        return self.saved_index or NeighborIndex.build(self.points, self.n_neighbors, self.metric, carry)
+        build = partial(NeighborIndex.build, self.points, self.n_neighbors, self.metric, carry)
+        return self.saved_index or build()
 
     def neighbors(self, vectors: DataFrame, carry: Sequence[str] = ("coordinates",)) -> DataFrame:
         """Each new sample's list of nearest training samples, with their columns in ``carry``."""

@@ -88,7 +88,8 @@ class NeighborIndex:
 
         cells = Cells.fit(sample, n_cells)
         rows = checkpoint(_with_cells(corpus, partial(_locate, metric, None, cells)))
-        cell, axis, n_rows, *limits = map(to_numpy, _extents(rows, "cell", metric).toArrow().columns)
+        measured = _extents(rows, "cell", metric).toArrow()
+        cell, axis, n_rows, *limits = map(to_numpy, measured.columns)
         extents = np.zeros((3, len(sample), cells.n_cells))
         extents[:, axis, cell] = n_rows, *limits
         typical = np.ma.median(np.ma.masked_invalid(sample), axis=1).filled(0.0)
@@ -122,7 +123,8 @@ class NeighborIndex:
             return save_model(path, _KIND, ordered, settings)
         settings |= {"typical": self.typical.tolist(), "blocks": self.blocks.counts.tolist()}
         extents = (limit.ravel() for limit in self.boxes.extents)
-        top = small_table(spark, [(_TOP, *vars(self.boxes.cells).values(), *extents)], _BOXES_SCHEMA)
+        nodes = vars(self.boxes.cells).values()
+        top = small_table(spark, [(_TOP, *nodes, *extents)], _BOXES_SCHEMA)
         trees = top if self.subtrees is None else top.union(self.subtrees)
         return save_model(path, _KIND, ordered, settings, annex=trees.write.parquet)
 
@@ -166,10 +168,11 @@ class NeighborIndex:
         listed = F.expr("sort_array(collect_list(struct(axis, block, low, high))) AS extents")
         boxes = _extents(rows, "block", metric).groupBy(F.expr(f"{owner} AS cell")).agg(listed)
         boxes = boxes.select("cell", "extents.low", "extents.high")
-        return replace(cut, rows=rows, subtrees=checkpoint(trees.drop("n_blocks").join(boxes, "cell")))
+        subtrees = checkpoint(trees.drop("n_blocks").join(boxes, "cell"))
+        return replace(cut, rows=rows, subtrees=subtrees)
 
     def _descend(self, frame: DataFrame, cell: str, choose: Callable[..., tuple]) -> DataFrame:
-        """Add ``block``. In a cell that is cut, ``choose(subtree, rows)`` pairs rows with leaves."""
+        """Add ``block``. In a cut cell, ``choose(subtree, rows)`` pairs rows with leaves."""
         firsts, is_cut = self.blocks.firsts, f"{lookup_sql(self.blocks.counts, cell)} > 1"
         whole = frame.where(f"NOT {is_cut}").withColumn("block", F.expr(lookup_sql(firsts, cell)))
         if self.blocks.n_slots == len(firsts):
@@ -193,7 +196,7 @@ class NeighborIndex:
 
 
 def _first_copies(corpus: DataFrame, k: int, metric: Metric) -> DataFrame:
-    """Of the vectors that the metric cannot tell apart, the ``k`` smallest ids, with ``copy_no``."""
+    """Of the vectors that the metric cannot tell apart, the ``k`` smallest ids, numbered."""
     essence = F.expr(metric.essence_sql("vector"))
     # Two hashes tell vectors apart as surely as the arrays do, and sort many times faster.
     equal = Window.partitionBy(F.xxhash64(essence), F.xxhash64(F.lit(1), essence)).orderBy("id")
@@ -240,7 +243,8 @@ def _cells_in(tree: pa.Table) -> Cells:
 
 def _boxes_in(tree: pa.Table) -> Boxes:
     cells = _cells_in(tree)
-    return Boxes(cells, *(to_numpy(tree[name]).reshape(-1, cells.n_cells) for name in ("low", "high")))
+    low, high = (to_numpy(tree[name]).reshape(-1, cells.n_cells) for name in ("low", "high"))
+    return Boxes(cells, low, high)
 
 
 def _extents(rows: DataFrame, key: str, metric: Metric) -> DataFrame:

@@ -1,10 +1,10 @@
 """A nearest-neighbor join that moves each query only to the regions that can matter to it.
 
-Each query first searches its own block of the index, which bounds the distance to its k-th neighbor.
-It is then sent to just those other blocks whose bounding box lies within that bound, and the partial
-lists are merged. Nothing is capped, so the result is exact; the fewer dimensions the data really
-varies in, the fewer blocks a query visits. A block with too many visitors is dealt over several
-tasks, and one without any is not moved.
+Each query first searches its own block of the index, which bounds the distance to its k-th
+neighbor. It is then sent to just those other blocks whose bounding box lies within that bound, and
+the partial lists are merged. Nothing is capped, so the result is exact; the fewer dimensions the
+data really varies in, the fewer blocks a query visits. A block with too many visitors is dealt over
+several tasks, and one without any is not moved.
 """
 
 from __future__ import annotations

@@ -45,7 +45,8 @@ def audit_imputers(
         imputer = fit_imputer(frame, key, columns, method, seed, **{SETTING_OF[method]: setting})
         filled = delivered(imputer.transform(frame, key), f"{method}_{setting}")
         statistics = imputation_statistics(frame, filled, key, columns)
-        return statistics.select(F.lit(method).alias("method"), F.lit(setting).alias("setting"), "*")
+        trial = F.lit(method).alias("method"), F.lit(setting).alias("setting")
+        return statistics.select(*trial, "*")
 
     reports = run_together(spark, *(partial(try_out, *trial) for trial in trials))
     logger.info("The filled tables and the report are in %s", folder)

@@ -114,9 +114,12 @@ FEATURE_PROFILES = """
         SELECT cluster_label AS cluster, unnest(features) AS element,
                'feature' || generate_subscripts(features, 1) AS feature
         FROM saved_points JOIN saved_labels USING (sample_id)),
-    cells AS (SELECT *, element * divisor + center AS value FROM scaled JOIN saved_scaler USING (feature)),
+    cells AS (
+        SELECT *, element * divisor + center AS value
+        FROM scaled JOIN saved_scaler USING (feature)),
     study AS (
-        SELECT feature, avg(value) AS level, if(min(value) < max(value), stddev_pop(value), NULL) AS unit
+        SELECT feature, avg(value) AS level,
+               if(min(value) < max(value), stddev_pop(value), NULL) AS unit
         FROM cells GROUP BY feature)
     SELECT cluster, feature, count(*) AS size, avg(value) AS mean, stddev_samp(value) AS std,
            coalesce(round((mean - level) / unit, 9), 0) AS shift

@@ -137,7 +137,8 @@ class UpsertTable:
     def _parts(self) -> tuple[Folders, BatchTable]:
         """The latest snapshot, if any, and the batches that came after it."""
         snapshot = self._snapshots.latest()
-        return snapshot, BatchTable(self.spark, f"{self.path}/after_{max(snapshot, default='start')}")
+        number = max(snapshot, default="start")
+        return snapshot, BatchTable(self.spark, f"{self.path}/after_{number}")
 
 
 def _read(spark: SparkSession, path: str, folders: Folders) -> DataFrame:

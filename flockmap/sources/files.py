@@ -28,7 +28,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def full_address(spark: SparkSession, path: str) -> str:
-    """``path`` with the scheme and root that Spark gives it, so that it means the same to a task."""
+    """``path`` with the scheme and root that Spark gives it, so a task reads it the same way."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
 

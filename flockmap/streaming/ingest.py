@@ -24,7 +24,11 @@ class FileIngest:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, file_format: DelimitedFormat, compact_every: int = 32
+        self,
+        spark: SparkSession,
+        folder: str,
+        file_format: DelimitedFormat,
+        compact_every: int = 32,
     ):
         if not file_format.columns:
             raise ValueError("A stream needs its columns declared, as later files may bring others")
@@ -54,7 +58,8 @@ class FileIngest:
         rows = loaded.rows.selectExpr("*", "unhex(sha2(to_json(struct(*)), 256)) AS _digest")
         rows = rows.selectExpr("*", f"int(pmod(xxhash64(_digest), {DIGEST_BUCKETS})) AS _bucket")
         if loaded.n_rows and not self.digests.is_empty():
-            buckets = ", ".join(str(bucket) for (bucket,) in rows.select("_bucket").distinct().collect())
+            in_use = rows.select("_bucket").distinct().collect()
+            buckets = ", ".join(str(bucket) for (bucket,) in in_use)
             seen = self.digests.known_keys().where(f"_bucket IN ({buckets})")
             # Narrowing to the batch's digests first lets a small batch skip shuffling the table.
             repeated = seen.join(rows.select(*keys), keys, "left_semi")

@@ -4,8 +4,8 @@ Rows count however late they come, so there is no watermark. The aggregation sta
 day and feature or cluster. Telling repeated arrivals apart takes one entry per arrival, so
 :class:`GapMonitor` keeps its state in RocksDB, on disk.
 
-The state is split into ``partitions``, by default ``spark.sql.shuffle.partitions``. Each costs a few
-files per batch, and Spark keeps the number with which a monitor first started.
+The state is split into ``partitions``, by default ``spark.sql.shuffle.partitions``. Each costs a
+few files per batch, and Spark keeps the number with which a monitor first started.
 """
 
 from __future__ import annotations

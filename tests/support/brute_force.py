@@ -120,5 +120,6 @@ def refit(mixture, points):
 
 def free_parameters(covariance_type, n_components):
     """Of a mixture in three dimensions: three per center, the weights but one, and the shapes."""
-    each, shared = {"full": (6, 0), "tied": (0, 6), "diag": (3, 0), "spherical": (1, 0)}[covariance_type]
+    shapes = {"full": (6, 0), "tied": (0, 6), "diag": (3, 0), "spherical": (1, 0)}
+    each, shared = shapes[covariance_type]
     return n_components * (3 + 1 + each) - 1 + shared

@@ -112,7 +112,8 @@ def test_the_audit_reports_on_the_tables_that_it_delivers(spark, study, arrivals
     report = audit_imputers(table, "arrival_id", FEATURES, trials, folder).collect()
     assert len(report) == 2 * np.isnan(arrivals).any(axis=0).sum()
     for method, setting in trials:
-        delivered = spark.read.csv(f"{folder}/{method}_{setting}/current", table.schema, header=True)
+        path = f"{folder}/{method}_{setting}/current"
+        delivered = spark.read.csv(path, table.schema, header=True)
         filled = observed_values(delivered, "arrival_id", FEATURES)
         assert_filled_within_range(filled, arrivals, arrivals)
         for row in (row for row in report if row[:2] == (method, setting)):

@@ -38,12 +38,22 @@ TABLES = {
     "embedding_trials": (
         "run_id long, trial_no int, n_neighbors int, learning_rate double, spread double, "
         "score double",
-        [(1, 0, 15, 0.5, 1, math.nan), (1, 2, 20, 1, 2, 3), (1, 1, 30, 0.1, 1, 3), (2, 0, 9, 1, 1, 4)],
+        [
+            (1, 0, 15, 0.5, 1, math.nan),
+            (1, 2, 20, 1, 2, 3),
+            (1, 1, 30, 0.1, 1, 3),
+            (2, 0, 9, 1, 1, 4),
+        ],
     ),
     "mixture_trials": (
         "run_id long, trial_no int, n_components int, covariance_type string, "
         "silhouette_score double",
-        [(1, 0, 2, "full", 0.1), (1, 2, 3, "diag", 0.4), (1, 1, 5, "tied", 0.4), (2, 0, 2, "full", None)],
+        [
+            (1, 0, 2, "full", 0.1),
+            (1, 2, 3, "diag", 0.4),
+            (1, 1, 5, "tied", 0.4),
+            (2, 0, 2, "full", None),
+        ],
     ),
     "layout_points": (
         "sample_id long, umap1 double, umap2 double, umap3 double",
@@ -75,7 +85,8 @@ def test_outcomes_by_cluster(spark, tiny_study):
 
 def test_the_earliest_of_the_best_trials_wins(spark, tiny_study):
     best = reports.best_settings_per_run(spark, tiny_study)
-    assert sorted(best.select("run_id", "n_neighbors", "n_components", "covariance_type").collect()) == [
+    settings = best.select("run_id", "n_neighbors", "n_components", "covariance_type")
+    assert sorted(settings.collect()) == [
         (1, 30, 5, "tied"),
         (2, 9, None, None),
     ]
@@ -88,7 +99,8 @@ def test_the_summary(spark, tiny_study):
 
 
 def test_a_second_report_replaces_the_first(spark, folder):
-    path, common = f"{folder}/report.json", dict(n_features=1, config={}, embedding={}, clustering={})
+    path = f"{folder}/report.json"
+    common = {"n_features": 1, "config": {}, "embedding": {}, "clustering": {}}
     write_report(spark, path, n_samples=30, sizes={"0": 10, "1": 20}, **common)
     write_report(spark, path, n_samples=4, sizes={"7": 4}, **common)
     assert json.loads(Path(path).read_text())["results"] == {"cluster_sizes": {"7": 4}}

@@ -227,8 +227,9 @@ def test_a_folder_that_is_no_export_is_not_replaced(spark, tmp_path):
         write_csv(spark.range(3), str(tmp_path))
 
 
-@pytest.mark.parametrize(("key", "message"), [(None, "missing or no integer"), (2, "rows that differ")])
+@pytest.mark.parametrize(("key", "message"), [(None, "is missing"), (2, "rows that differ")])
 def test_a_key_that_would_lose_rows_is_refused(spark, key, message):
     rows = spark.createDataFrame([(1, 1.0), (1, 1.0), (2, 5.0), (key, 7.0)], "id long, x double")
     with pytest.raises(ValueError, match=message):
-        prepare_features(rows, DataConfig("rows", "parquet", key_col="id"), PreprocessingConfig("minmax"))
+        data = DataConfig("rows", "parquet", key_col="id")
+        prepare_features(rows, data, PreprocessingConfig("minmax"))

@@ -124,7 +124,8 @@ def test_ingest_reads_no_more_digest_files_as_batches_go_by(spark, tmp_path):
     job.start(str(landing), files_per_batch=1).awaitTermination()
     assert sorted(row.a for row in job.rows().collect()) == list("0123456")
     folders = {name.rsplit("/", 2)[0] for name in job.digests.known_keys().inputFiles()}
-    assert {name.split("digests/")[-1] for name in folders} == {"snapshots/batch_5", "after_5/batch_6"}
+    names = {name.split("digests/")[-1] for name in folders}
+    assert names == {"snapshots/batch_5", "after_5/batch_6"}
 
 
 def test_labels_follow_the_latest_arrival_across_a_crash(spark, folder, monkeypatch):
