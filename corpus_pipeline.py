@@ -58,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``; the last one is left for the caller to write."""
+    """Apply the stages to the folder's ``documents``; the caller writes the last one's result."""
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
     for name, stage in earlier:
