@@ -64,7 +64,7 @@ def nearest_neighbors(
 def search_index(
     index: NeighborIndex, queries: DataFrame, slack: float = 1.0, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """What :func:`nearest_neighbors` returns for ``queries``, from an index that is left as it is."""
+    """What :func:`nearest_neighbors` returns for ``queries``; the index is left as it is."""
     keys = ["id", "needs"] if "needs" in queries.columns else ["id"]
     fields = [("distance", "double"), ("id", "bigint"), ("cell", "int")]
     fields += [(name, dict(index.rows.dtypes)[name]) for name in carry]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockmap.functions.checks import require_choice, require_columns
-from flockmap.functions.columns import double_sql, finite_sql, numeric_columns, rewrite
+from flockmap.functions.columns import double_sql, finite_sql, numeric_columns, quoted, rewrite
 from flockmap.operators.moments import column_moments
 from flockmap.operators.quantiles import column_quantiles
 from flockmap.sources.models import load_model, rows_by_feature, save_model, small_table
