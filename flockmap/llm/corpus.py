@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 ROW = "row struct<unnumbered: boolean, doc_id: bigint, variant: bigint>"
 BATCH_BYTES = 4 << 20
 LANE_ROWS = 256
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -53,15 +54,31 @@ def text_slices(rows: pa.RecordBatch | pa.Table, most_bytes: int = BATCH_BYTES)
         yield rows[part]
 
 
+def prepare_for_texts(spark: SparkSession) -> None:
+    """Ship the package and, unless the session has its own limit, make Arrow batches small.
+
+    By default a batch may hold 64 MB of text, of which a task keeps several copies outside the heap.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
+def share_allocator() -> None:
+    """Let Arrow and numpy reuse each other's freed memory in this worker, not hoard a peak each."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def map_tasks(
     frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Stream each task's batches through ``function``, which yields the columns of its results."""
-    ship_package(frame.sparkSession)
+    prepare_for_texts(frame.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def each_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share_allocator()
         for columns in function(batches):
             named = dict(zip(arrow_schema.names, columns, strict=True))
             yield from pa.table(named, schema=arrow_schema).to_batches()

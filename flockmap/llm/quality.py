@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockmap.functions.arrays import to_numpy
-from flockmap.llm.corpus import row_key, whole_text, wrapped
+from flockmap.llm.corpus import prepare_for_texts, row_key, whole_text, wrapped
 from flockmap.llm.rule_ensemble import RuleEnsemble, RuleSettings, fit_rule_ensemble
 from flockmap.llm.text_statistics import TextStatistics, text_statistics
-from flockmap.session import ship_package
 
 MAX_TRAINING_ROWS = 20_000
 THRESHOLD = 0.3
@@ -65,5 +64,5 @@ def drop_low_quality(
 
 
 def _statistics(documents: DataFrame) -> Column:
-    ship_package(documents.sparkSession)
+    prepare_for_texts(documents.sparkSession)
     return text_statistics(whole_text()).alias("statistics")

@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockmap.functions.arrays import mix_bits, to_lists
-from flockmap.llm.corpus import ROW, keyed_bytes, map_texts, text_slices
+from flockmap.llm.corpus import ROW, keyed_bytes, map_texts, share_allocator, text_slices
 from flockmap.operators.blocks import Columns, block_count, map_batches, map_slot_pairs, map_slots
 
 CHUNK_BYTES = 16 << 20
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 _ROW_BYTES = 32
 
 
@@ -102,6 +102,7 @@ class Tokens:
 def _fixed_slices(rows: pa.Table) -> list[pa.RecordBatch]:
     """A chunk in an order that does not depend on how its rows arrived, so that asking and adding
     up meet the tokens in the same order, also in a task that is run again."""
+    share_allocator()
     (batch,) = rows.sort_by("text").combine_chunks().to_batches()
     return list(text_slices(batch, _SLICE_BYTES))
 
