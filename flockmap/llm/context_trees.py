@@ -80,7 +80,8 @@ class ContextTrees:
         grams = self.counts.union(wanted).groupBy("key").agg(F.sum("count").alias("count"))
         subtrees = _by_subtree(stored(grams, "grams"), self.depth)
         predict = partial(_predict, self.depth, self.crown)
-        table = map_slots(*subtrees, predict, "key bigint, value double")
+        # Storing the table keeps two Python steps out of one task, which would double its workers.
+        table = stored(map_slots(*subtrees, predict, "key bigint, value double"), "predictions")
         sums = tokens.sum_per_document(documents, table, {"score": np.positive}, chunk_bytes)
         bits_per_byte = -F.col("score") * math.log2(10) / F.col("n_tokens")
         return sums.select("row", "row.doc_id", "score", bits_per_byte.alias("bits_per_byte"))
