@@ -89,7 +89,7 @@ def _blocks(documents: DataFrame, block_chars: int) -> DataFrame:
 
 
 def _adjacent_pairs(nodes: DataFrame) -> DataFrame:
-    """The next level, keyed by two names each; a last node without a partner is paired with null."""
+    """The next level, keyed by two names each; an odd last node is paired with null."""
 
     def child(side: int) -> Column:
         return F.max(F.when(F.col("place") % 2 == side, F.col("name")))

@@ -70,8 +70,8 @@ class ContextTrees:
         return cls(counts, np.array(crown), depth)
 
     def score(self, documents: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-        """Per document: ``row``, ``doc_id``, its log10 probability as ``score``, and the code length
-        in ``bits_per_byte``. The end mark counts as a byte, so empty texts have a score too.
+        """Per document: ``row``, ``doc_id``, its log10 probability as ``score``, and its code
+        length in ``bits_per_byte``. The end mark counts as a byte, so empty texts have a score too.
 
         The model stays as it was fitted; documents do not influence each other's scores.
         """
@@ -142,7 +142,7 @@ def _weigh(
 
     Returns three numbers per gram. Its bit has the probability ``offset + factor * p``, given the
     probability ``p`` from the levels below. The third is evidence: terms that add up, over the
-    grams of a node, to its log ``Pw``. Without ``evidence`` from below, the deepest nodes are leaves.
+    grams of a node, to its log ``Pw``. Without ``evidence``, the deepest nodes are leaves.
     """
     paths = (grams >> 8 * depth + 8 - bit) << 8 * depth | grams & (1 << 8 * depth) - 1
     order = np.argsort(paths)

@@ -49,7 +49,7 @@ def wrapped(documents: DataFrame, *beside: Column) -> DataFrame:
 
 
 def text_slices(rows: pa.RecordBatch | pa.Table, most_bytes: int = BATCH_BYTES) -> Iterator:
-    """Consecutive parts of ``rows`` that hold about ``most_bytes`` of ``text``, or one long text."""
+    """Consecutive parts of ``rows`` with about ``most_bytes`` of ``text``, or one long text."""
     for part in slices_by_size(pc.binary_length(rows["text"]).to_numpy(), most_bytes):
         yield rows[part]
 
@@ -57,7 +57,7 @@ def text_slices(rows: pa.RecordBatch | pa.Table, most_bytes: int = BATCH_BYTES)
 def prepare_for_texts(spark: SparkSession) -> None:
     """Ship the package and, unless the session has its own limit, make Arrow batches small.
 
-    By default a batch may hold 64 MB of text, of which a task keeps several copies outside the heap.
+    By default a batch may hold 64 MB of text, of which a task keeps several copies off the heap.
     """
     ship_package(spark)
     if spark.conf.get(_BATCH_SETTING, None) is None:
@@ -124,7 +124,7 @@ def elect_first(members: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def kept_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose ``row`` is ``kept`` in ``verdicts``, once each, with all their columns."""
+    """The documents whose ``row`` is ``kept`` in ``verdicts``, once each, with all columns."""
     other_columns = F.col("document").dropFields("text").cast("string")
     copy = F.row_number().over(Window.partitionBy("row").orderBy(other_columns))
     once = wrapped(documents, row_key()).withColumn("copy", copy).where("copy = 1")
@@ -136,7 +136,8 @@ def with_offsets(frame: DataFrame, order: Sequence[str], **amounts: Column) -> D
 
     The rows are cut into ranges of even size. Only one total per range passes through one task.
     """
-    ranged = checkpoint(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = frame.repartitionByRange(*order)
+    ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
     before = (Window.unboundedPreceding, -1)
     earlier_ranges = Window.orderBy("_range").rowsBetween(*before)
     earlier_rows = Window.partitionBy("_range").orderBy(*order).rowsBetween(*before)

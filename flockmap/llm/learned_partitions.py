@@ -47,7 +47,7 @@ def directions(vectors: np.ndarray) -> np.ndarray:
 
 
 def fit_router(sample: np.ndarray, n_partitions: int) -> Router:
-    """Partition the sample's neighbor graph, and teach the classifier each row's neighbors' parts."""
+    """Partition the sample's neighbor graph, and learn in which parts a row's neighbors lie."""
     if n_partitions == 1:
         return Router(np.zeros((sample.shape[1], 1)), np.zeros(1))
     points = directions(sample).astype(np.float32)

@@ -126,9 +126,10 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: float) -> DataFr
     fair, n_full = F.lit(0.0), -1
     while True:
         full = ceiling <= fair
+        supplied = F.sum(F.when(full, ceiling).otherwise(0))
         state = sources.agg(
             F.count_if(full).alias("n_full"),
-            (share * F.sum("source_size") - F.sum(F.when(full, ceiling).otherwise(0))).alias("left"),
+            (share * F.sum("source_size") - supplied).alias("left"),
             F.sum(F.when(~full, weight)).alias("open_weight"),
         ).first()
         if state.n_full <= n_full or not state.open_weight:
@@ -162,10 +163,11 @@ def _slots(sources: DataFrame) -> DataFrame:
     point = " | ".join(f"((id >> {bit} & 1) << {n_bits - 1 - bit})" for bit in range(n_bits))
     n_tasks = max(spark.sparkContext.defaultParallelism, 2**n_bits // _SLOTS_PER_TASK)
     points = spark.range(0, 2**n_bits, 1, n_tasks).selectExpr("id AS slot", f"{point} AS point")
+    last_cell = f"(first_block + n_blocks - 1) DIV {cell}"
     stretches = sources.where("n_blocks > 0").selectExpr(
         "first_block",
         "n_blocks",
-        f"explode(sequence(first_block DIV {cell}, (first_block + n_blocks - 1) DIV {cell})) AS cell",
+        f"explode(sequence(first_block DIV {cell}, {last_cell})) AS cell",
     )
     hits = points.withColumn("cell", F.expr(f"point DIV {cell}")).join(stretches, "cell")
     drawn = hits.where("point >= first_block AND point < first_block + n_blocks")
@@ -184,13 +186,12 @@ def _block_pieces(sizes: DataFrame, sources: DataFrame, block_words: int, seed:
         .drop("group_rows", "n_epochs")
     )
     laid = with_offsets(copies, ["origin", "epoch", "draw", "row", "serial"], at=F.col("size"))
+    block_edges = f"sequence(start - start % {block_words}, stop - 1, {block_words})"
     return (
         laid.withColumn("start", F.expr("at - stream_start"))
         .where("start < quota")
         .withColumn("stop", F.expr("least(start + size, quota)"))
-        .withColumn(
-            "edge", F.expr(f"explode(sequence(start - start % {block_words}, stop - 1, {block_words}))")
-        )
+        .withColumn("edge", F.explode(F.expr(block_edges)))
         .selectExpr(
             "serial",
             "row",

@@ -90,7 +90,8 @@ class Vocabulary:
         flat = ids.flatten().fill_null(-1).to_numpy()
         known = np.where((flat >= 0) & (flat < len(self.surfaces)), flat, self._model.unk_id())
         spelled = to_lists(self._spellings.take(known), ids.value_lengths().fill_null(0).to_numpy())
-        return [text.removeprefix(self._prefix) for text in pc.binary_join(spelled, b"").to_pylist()]
+        texts = pc.binary_join(spelled, b"").to_pylist()
+        return [text.removeprefix(self._prefix) for text in texts]
 
     def edges(self, data: np.ndarray, room: np.ndarray) -> np.ndarray:
         """Start, end and id of every piece in ``data`` that fits the ``room`` at its start.
@@ -118,7 +119,8 @@ class Vocabulary:
             places = np.repeat(heads, unmatched[heads]) + places_within(unmatched[heads])
             found.append([places, places + 1, self._byte_ids[data[places]]])
         else:
-            found.append([heads, heads + unmatched[heads], np.full(len(heads), self._model.unk_id())])
+            unknown = np.full(len(heads), self._model.unk_id())
+            found.append([heads, heads + unmatched[heads], unknown])
         return np.concatenate(found, axis=1)
 
 

@@ -61,7 +61,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all token ids as byte planes; return each document's place and checksum as read back."""
+    """Write all token ids as byte planes, and read back each document's place and checksum."""
     documents, folder = read_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens")
     write_tokens(documents, folder, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT, by_word=True)
     return read_tokens(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")

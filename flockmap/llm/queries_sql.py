@@ -56,3 +56,26 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, n AS trai
 FROM tokens LEFT JOIN counts USING (token), totals
 GROUP BY number, doc_id, held_out, n
 """
+
+# Sources reach their ceilings in the order of size per weight. Whichever of them are taken as full,
+# the words left per unit of weight are at most the true level, so the largest such quotient is it.
+SOURCE_TARGETS = r"""
+WITH sizes AS (
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size
+    FROM documents
+),
+sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+           [5, 2, 1][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
+    FROM sizes GROUP BY source
+),
+levels AS (
+    SELECT (3 * sum(source_size) OVER still_open - 2 * sum(source_size) OVER ())
+           / sum(weight) OVER still_open AS level
+    FROM sources
+    WINDOW still_open AS (ORDER BY source_size / weight DESC)
+)
+SELECT doc_id, size, source_size,
+       least(3e0 * source_size, weight * (SELECT max(level) FROM levels)) AS target, sizes.source
+FROM sizes JOIN sources ON sizes.source IS NOT DISTINCT FROM sources.source
+"""

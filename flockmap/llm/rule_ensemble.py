@@ -102,7 +102,8 @@ def fit_rule_ensemble(
     support = design.mean(axis=1)
     charges = settings.penalty * np.sqrt(support * (1 - support) / len(labels))
     intercept, *weights = lasso_logistic(design, labels, charges).tolist()
-    rules = [Rule(path, weight) for (path, _), weight in zip(candidates.values(), weights) if weight]
+    weighted = zip(candidates.values(), weights)
+    rules = [Rule(path, weight) for (path, _), weight in weighted if weight]
     return RuleEnsemble(intercept, tuple(sorted(rules, key=lambda rule: -abs(rule.weight))))
 
 
@@ -153,7 +154,11 @@ def _descend(
 
 
 def _boosted_paths(
-    table: np.ndarray, names: Sequence[str], labels: np.ndarray, prior: float, settings: RuleSettings
+    table: np.ndarray,
+    names: Sequence[str],
+    labels: np.ndarray,
+    prior: float,
+    settings: RuleSettings,
 ) -> Iterator[tuple[tuple[Condition, ...], np.ndarray]]:
     """Every node of every tree: its conditions, and which rows meet them."""
     random = np.random.default_rng(settings.seed)

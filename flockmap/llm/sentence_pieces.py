@@ -86,7 +86,8 @@ def _encode_task(
         words = vocabulary.words(texts)
         word_ids, word_scores, margins = cache.look_up(words.values).flatten()
         ids = pa.ListArray.from_arrays(word_ids.offsets.take(words.offsets), word_ids.values)
-        scores = [part.sum() for part in np.split(word_scores.to_numpy(), words.offsets[1:-1].to_numpy())]
+        by_text = np.split(word_scores.to_numpy(), words.offsets[1:-1].to_numpy())
+        scores = [part.sum() for part in by_text]
         others = _runners_up(vocabulary, words, word_ids, margins.to_numpy(), n_best - 1)
         alternatives = [
             [(score - loss, edits) for loss, edits in found] for score, found in zip(scores, others)

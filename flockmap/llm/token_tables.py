@@ -64,7 +64,8 @@ class Tokens:
         each_slot = partial(map_slots, n_slots=n_chunks, slots_per_task=1)
         keys, values = f"slot int, keys array<{self.key_type}>", "values array<double>"
 
-        asked = each_slot(chunks, function=partial(self._ask, n_chunks), schema=f"{keys}, chunk int")
+        ask = partial(self._ask, n_chunks)
+        asked = each_slot(chunks, function=ask, schema=f"{keys}, chunk int")
         shelved = map_batches(table, partial(_shelve, n_chunks), f"{keys}, {values}")
         shards = asked.unionByName(shelved, allowMissingColumns=True)
         answers = each_slot(shards, function=_answer, schema=f"slot int, shard int, {values}")

@@ -48,7 +48,8 @@ def usable_vectors(frame: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     usable = rows.where(f"id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
     vectors = checkpoint(usable.groupBy("id").agg(F.min("vector").alias("vector")))
     width = vectors.agg(F.max(F.size("vector"))).first()[0] or 0
-    return vectors.withColumn("vector", F.expr(f"vector || array_repeat(0D, {width} - size(vector))"))
+    padded = F.expr(f"vector || array_repeat(0D, {width} - size(vector))")
+    return vectors.withColumn("vector", padded)
 
 
 @dataclass(frozen=True)
@@ -142,11 +143,13 @@ class PartitionIndex:
         def tiled(frame: DataFrame, row_lane: str, query_lane: str) -> DataFrame:
             lanes = (f"{row_lane} AS row_lane", f"{query_lane} AS query_lane")
             slot = "int(first_tile + row_lane * query_lanes + query_lane) AS slot"
-            return frame.join(layout, "part").selectExpr("*", *lanes).selectExpr(slot, *frame.columns)
+            placed = frame.join(layout, "part").selectExpr("*", *lanes)
+            return placed.selectExpr(slot, *frame.columns)
 
+        one, every = "pmod(xxhash64({}), {})", "explode(sequence(0, {} - 1))"
         return map_slot_pairs(
-            tiled(self.rows, "pmod(xxhash64(id), row_lanes)", "explode(sequence(0, query_lanes - 1))"),
-            tiled(probes, "explode(sequence(0, row_lanes - 1))", "pmod(xxhash64(query_id), query_lanes)"),
+            tiled(self.rows, one.format("id", "row_lanes"), every.format("query_lanes")),
+            tiled(probes, every.format("row_lanes"), one.format("query_id", "query_lanes")),
             int(tiles.sum()),
             partial(_rerank, k),
             _FOUND_SCHEMA,
@@ -163,7 +166,8 @@ def _rerank(k: int, _: int, rows: pa.Table, probes: pa.Table) -> Columns:
     added up again component by component, and equal vectors tie exactly."""
     ids, stored = to_numpy(rows["id"]), np.ascontiguousarray(to_numpy(rows["vector"]).T)
     query_ids, queries, bars = (to_numpy(probes[name]) for name in ("query_id", "vector", "bar"))
-    rounding = 4 * len(stored) * np.finfo(float).eps * (np.abs(queries) @ np.abs(stored).max(axis=1))
+    magnitudes = np.abs(queries) @ np.abs(stored).max(axis=1)
+    rounding = 4 * len(stored) * np.finfo(float).eps * magnitudes
     skipped, found = max(len(ids) - k - 1, 0), []
     for part in slices(len(queries), _SCORES_PER_STEP // len(ids)):
         rough = queries[part] @ stored

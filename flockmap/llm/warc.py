@@ -27,9 +27,13 @@ MIN_REVISIT_BYTES = 100
 
 # The profile that the WARC standard gives to revisits of an unchanged payload.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _NOT_IN_A_URL = re.compile(r"[\x00-\x20\x7f]")
-_RECORD_SCHEMA = "file string, offset bigint, headers map<string, string>, payload binary, error string"
+_RECORD_SCHEMA = (
+    "file string, offset bigint, headers map<string, string>, payload binary, error string"
+)
 _HEADER_BYTES = 1024
 
 
@@ -61,9 +65,10 @@ def write_warc(
     groups = large.groupBy("digest").agg(
         F.count("*").alias("group_rows"), F.min(F.struct("row", "url")).alias("original")
     )
-    copies = join_groups(large, groups.where("group_rows > 1"), ["digest"]).select("row", "original")
+    copies = join_groups(large, groups.where("group_rows > 1"), ["digest"])
+    originals = copies.select("row", "original").distinct()
     repeat = F.row_number().over(Window.partitionBy("row").orderBy("url"))
-    planned = keyed.withColumn("repeat", repeat).join(copies.distinct(), "row", "left")
+    planned = keyed.withColumn("repeat", repeat).join(originals, "row", "left")
 
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_archives, folder, date, archive_bytes)
@@ -106,10 +111,16 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.sha2("payload", 256).alias("payload_digest"),
     )
     captures = records.where("record_type IN ('response', 'revisit')").select(
-        "page_id", "record_type", "url", holder.alias("holder"), F.when(response, content).alias("own")
+        "page_id",
+        "record_type",
+        "url",
+        holder.alias("holder"),
+        F.when(response, content).alias("own"),
     )
     captures = stored(captures, "captures")
-    held = captures.groupBy("holder").agg(F.count("*").alias("group_rows"), F.min("own").alias("held"))
+    held = captures.groupBy("holder").agg(
+        F.count("*").alias("group_rows"), F.min("own").alias("held")
+    )
     return join_groups(captures.drop("own"), held, ["holder"], "left").select(
         "page_id",
         "held.payload_bytes",

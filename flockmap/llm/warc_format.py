@@ -59,13 +59,14 @@ def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
 
 
 def compress_archive(records: Sequence[bytes], level: int = 3) -> Iterator[bytes]:
-    """The frames of an archive: a dictionary that is trained on its records, then one per record."""
+    """The frames of an archive: a dictionary trained on its records, then one per record."""
     picks = (records[n * len(records) // _DICTIONARY_SAMPLES] for n in range(_DICTIONARY_SAMPLES))
     samples = [record[:_SAMPLE_BYTES] for record in picks]
     dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8, level=level)
     packed = zstandard.ZstdCompressor(level, write_checksum=True).compress(dictionary.as_bytes())
     yield _FRAME_HEAD.pack(_DICTIONARY_FRAME, len(packed)) + packed
-    yield from map(zstandard.ZstdCompressor(level, dictionary, write_checksum=True).compress, records)
+    encoder = zstandard.ZstdCompressor(level, dictionary, write_checksum=True)
+    yield from map(encoder.compress, records)
 
 
 def read_archive(content: bytes) -> Iterator[Record]:
@@ -124,7 +125,9 @@ def _decoder_for(dictionary: bytes) -> zstandard.ZstdDecompressor:
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
 
 
-def _decode_frame(decoder: zstandard.ZstdDecompressor, content: bytes, at: int) -> tuple[bytes, int]:
+def _decode_frame(
+    decoder: zstandard.ZstdDecompressor, content: bytes, at: int
+) -> tuple[bytes, int]:
     """The content of the frame that starts ``at`` an offset, and the offset after it."""
     frame, parts = decoder.decompressobj(), []
     while not frame.eof:

@@ -1,4 +1,4 @@
-"""A unigram word model: the yardstick for stronger language models, and a count of unknown words."""
+"""A unigram word model: the yardstick for other language models, and a count of unknown words."""
 
 from __future__ import annotations
 

@@ -10,7 +10,8 @@ from tests.llm.corpora import ODD_ROWS, document_table, prose, words
 
 
 def write_labels(spark, folder, labels):
-    small_table(spark, labels, "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
+    table = small_table(spark, labels, "doc_id bigint, quality int")
+    table.write.parquet(f"{folder}/labels.parquet")
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder):

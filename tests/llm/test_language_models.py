@@ -61,7 +61,10 @@ class SequentialTrees:
 
 
 def assert_close(found, expected):
-    found, expected = (sorted(x, key=lambda row: (id_order(row[0]), row[1:])) for x in (found, expected))
+    def in_order(rows):
+        return sorted(rows, key=lambda row: (id_order(row[0]), row[1:]))
+
+    found, expected = in_order(found), in_order(expected)
     assert [row[0] for row in found] == [row[0] for row in expected]
     np.testing.assert_allclose([row[1:] for row in found], [row[1:] for row in expected], rtol=1e-7)
 

@@ -3,8 +3,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from flockmap.llm import queries, queries_sql
 from flockmap.llm.mixing import plan_mix
+from flockmap.session import checkpoint
 from tests.llm.corpora import ODD_ROWS, document_table, prose
+from tests.support.compare import assert_matches_sql
 
 # 100, 600, 9,000 and 300 words. Of the 10,000, "Z" is due 5/13 and stops at 300, the null source
 # then 5/8 of the rest and stops at 900, "a" 2/3 and stops at 1,800, which leaves 7,000 for "é".
@@ -63,7 +66,8 @@ def test_the_schedule_does_not_depend_on_partitions(spark, schedule):
 
 
 def test_named_weights_repeat_and_leave_out_whole_odd_rows(spark):
-    table = document_table(spark, [*ODD_ROWS, (1, prose(50_000, 1), "left out"), (2, "two words", None)])
+    rows = [*ODD_ROWS, (1, prose(50_000, 1), "left out"), (2, "two words", None)]
+    table = document_table(spark, rows)
     mixed = plan_mix(table, {"web": 1, "books": 1, None: 1}, max_epochs=2).documents(table)
     assert mixed.dtypes == table.dtypes
     weighted = [row for row in table.collect() if row.source in ("web", "books", None)]
@@ -79,3 +83,11 @@ def test_a_corpus_without_words_gives_an_empty_mix(spark, rows):
 def test_negative_weights_are_refused(spark):
     with pytest.raises(ValueError, match="negative"):
         plan_mix(document_table(spark, []), (1, -1))
+
+
+def test_the_job_matches_its_sql_and_takes_each_target_to_the_word(spark, study):
+    usage = checkpoint(queries.source_mix(spark, study))
+    assert_matches_sql(usage.drop("taken"), queries_sql.SOURCE_TARGETS, study)
+    assert usage.where("taken > 3 * size").isEmpty()
+    for _, target, taken in usage.groupBy("source", "target").sum("taken").collect():
+        assert abs(taken - target) <= 0.5

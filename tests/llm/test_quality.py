@@ -16,7 +16,7 @@ def plain_probability(ensemble, statistics):
     odds = ensemble.intercept + sum(
         rule.weight
         for rule in ensemble.rules
-        if all((statistics[name] > threshold) == above for name, above, threshold in rule.conditions)
+        if all((statistics[name] > limit) == above for name, above, limit in rule.conditions)
     )
     return 1 / (1 + np.exp(-odds))
 

@@ -49,7 +49,8 @@ def test_every_repeat_is_found_among_many_partial_matches(spark, core_words, cro
     draw = random.Random(core_words)
     texts = [" ".join(draw.choices(["a", "b", "ab"], k=draw.randint(0, 90))) for _ in range(50)]
     rows = [*enumerate(texts), (3, texts[3]), (None, texts[4]), (60, "x " * 40), *ODD_ROWS]
-    found = cut_repeated_passages(document_table(spark, rows), PassageSettings(8, core_words, crowd))
+    settings = PassageSettings(8, core_words, crowd)
+    found = cut_repeated_passages(document_table(spark, rows), settings)
     assert summarized(found) == by_all_windows(rows, 8)
 
 
@@ -68,7 +69,8 @@ def test_fifty_shared_words_go_from_later_texts_and_forty_nine_stay(spark):
 
 @pytest.mark.parametrize("rows", [[], ODD_ROWS])
 def test_tables_without_a_whole_window_stay_as_they_are(spark, rows):
-    assert summarized(cut_repeated_passages(document_table(spark, rows))) == by_all_windows(rows, 50)
+    found = cut_repeated_passages(document_table(spark, rows))
+    assert summarized(found) == by_all_windows(rows, 50)
 
 
 def test_the_job_equals_brute_force(spark, study):

@@ -32,7 +32,7 @@ def best_scores(vocabulary, text, n_best):
 
 
 def unigram_model(scores):
-    """A model file written by hand: a list of pieces with score and type, in protobuf's encoding."""
+    """A model file written by hand: pieces with score and type, in protobuf's encoding."""
     entries = [("<unk>", 0.0, 2), *((piece, score, 1) for piece, score in scores.items())]
     content = b""
     for piece, score, kind in entries:
@@ -45,7 +45,8 @@ def unigram_model(scores):
 def encoded(spark, texts, model_path, n_best):
     found = encode_pieces(document_table(spark, list(enumerate(texts))), model_path, n_best)
     for row in found.withColumn("paths", segmentations()).collect():
-        yield texts[row.doc_id], row.paths, [row.score, *(other.score for other in row.alternatives)]
+        scores = [row.score, *(other.score for other in row.alternatives)]
+        yield texts[row.doc_id], row.paths, scores
 
 
 @pytest.mark.parametrize("n_best", [1, 4, 25])
@@ -63,7 +64,8 @@ def test_paths_are_the_best_of_the_whole_lattice(spark, n_best):
 def test_a_unigram_model_gives_the_n_best_of_the_library(spark, folder, across_words):
     draw = random.Random(0)
     spellings = {"".join(parts) for parts in product(["", "▁"], *[["", "a", "b"]] * 3)} - {""}
-    model = unigram_model({piece: -draw.uniform(1, 9) for piece in sorted(spellings) + across_words})
+    pieces = sorted(spellings) + across_words
+    model = unigram_model({piece: -draw.uniform(1, 9) for piece in pieces})
     Path(folder, "unigram.model").write_bytes(model)
     library, scores = SentencePieceProcessor(model_proto=model), Vocabulary(model).scores
     texts = ["abba baab", "ab  ba bab", "a?b aab", "b"]

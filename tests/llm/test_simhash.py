@@ -6,12 +6,14 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from flockmap.llm import queries
 from flockmap.llm.simhash import (
     covering_masks,
     drop_near_duplicates,
     find_near_duplicates,
     link_fingerprints,
 )
+from flockmap.queries.tables import read_table
 from flockmap.sources.models import small_table
 from tests.llm.corpora import ODD_ROWS, document_table, id_order, prose
 
@@ -61,11 +63,12 @@ def test_links_connect_what_all_close_pairs_connect(spark, bucket_rows):
 
 
 def test_documents_are_grouped_as_by_brute_force(spark):
-    edited = [(10 * n + edit, f"{prose(1500, n)} edit{edit}") for n in range(4) for edit in range(4)]
+    edited = [(10 * n + at, f"{prose(1500, n)} edit{at}") for n in range(4) for at in range(4)]
     copies = [(100 + number, "The SAME few\twords") for number in range(300)]
     rows = [*edited, *copies, (99, "the same few words"), (98, prose(30_000, 9)), *ODD_ROWS]
     prints = [plain_fingerprint(row[1]) for row in rows]
-    close = [(a, b) for a, b in combinations(range(len(rows)), 2) if distance(prints[a], prints[b]) < 3]
+    pairs = combinations(range(len(rows)), 2)
+    close = [(a, b) for a, b in pairs if distance(prints[a], prints[b]) <= 2]
     expected = []
     for place, group in groups_of(range(len(rows)), close).items():
         first = min(group, key=lambda member: (id_order(rows[member][0]), member))
@@ -81,3 +84,13 @@ def test_documents_are_grouped_as_by_brute_force(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert find_near_duplicates(document_table(spark, [])).collect() == []
+
+
+def test_the_job_equals_brute_force(spark, study):
+    documents = read_table(spark, study, "documents").collect()
+    prints = {row.doc_id: plain_fingerprint(row.text) for row in documents}
+    close = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 2]
+    assert sorted(row[:3] for row in queries.near_duplicates(spark, study).collect()) == sorted(
+        (doc_id, f"{prints[doc_id]:016x}", min(group))
+        for doc_id, group in groups_of(prints, close).items()
+    )

@@ -59,6 +59,7 @@ def test_the_word_cache_gives_the_same_values_when_it_is_full(capacity):
     ("tokenizer_path", "by_word", "plane_bits"), [(WORD_LEVEL, True, 8), (BYTE_LEVEL, False, 1)]
 )
 def test_odd_rows_come_back_in_id_order(spark, folder, tokenizer_path, by_word, plane_bits):
+    # Made up for the test: unusual spaces, a loose accent and the spelling of a special token.
     tricky = "it 's it's e ́ é a b c\x1cd 12 3 <|endoftext|>x " + "z" * 3000
     rows = [*((n * 7 % 40, prose(n, n)) for n in range(40)), (50, prose(40_000, 1)), (51, tricky)]
     rows += ODD_ROWS
@@ -68,7 +69,8 @@ def test_odd_rows_come_back_in_id_order(spark, folder, tokenizer_path, by_word,
         "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
     }
     with configured(spark, small_tasks):
-        write_tokens(document_table(spark, rows), f"{folder}/a b", tokenizer_path, 1, by_word, layout)
+        table = document_table(spark, rows)
+        write_tokens(table, f"{folder}/a b", tokenizer_path, 1, by_word, layout)
     found = sorted(read_tokens(spark, f"{folder}/a b").collect(), key=lambda row: row.start)
 
     tokenizer = Tokenizer.from_file(tokenizer_path)

@@ -64,7 +64,8 @@ def test_probing_everything_is_exact_with_ties_crowds_and_odd_rows(spark):
     points = clustered(150, 6, width=4)
     points[::3] = points[0]
     usable = dict(enumerate(points.tolist())) | {-5: [1e150, 0, 0, 0], 200: [1.0, 2.0, 0.0, 0.0]}
-    rows = [*(usable | {200: [1.0, 2.0]}).items(), (7, usable[7]), (8, [99.0] * 4), (None, usable[1])]
+    rows = list((usable | {200: [1.0, 2.0]}).items())
+    rows += [(7, usable[7]), (8, [99.0] * 4), (None, usable[1])]
     broken = [None, [], [0.0] * 4, [1.0, None], [1.0, float("nan")], [float("-inf")] * 9]
     vectors = vector_rows(spark, [*rows, *enumerate(broken, 300)])
     index = replace(PartitionIndex.build(vectors, 5), tile_rows=32)

@@ -89,7 +89,7 @@ def test_pages_come_back_whole_and_copies_as_revisits(spark, folder):
         (None, "", "response", None),
     ]
     urls = {1: None, 2: "http://example.org/a b\r\nWARC-Type: x"}
-    rows = [(page_id, urls.get(page_id, "http://example.org/é"), html) for page_id, html, *_ in expected]
+    rows = [(page, urls.get(page, "http://example.org/é"), html) for page, html, *_ in expected]
     extra = dict.fromkeys(["row", "payload", "digest", "original"], F.lit(0))
     pages = small_table(spark, rows, PAGE_SCHEMA).withColumns(extra)
     written = write_warc(pages, folder, archive_bytes=20_000).collect()
