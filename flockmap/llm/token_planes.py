@@ -146,11 +146,10 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return map_tasks(shards, read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
-_parsed_tokenizer = lru_cache(maxsize=1)(Tokenizer.from_str)
-
-
+@lru_cache(maxsize=1)
 def _encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.ListArray]:
-    tokenizer = _parsed_tokenizer(definition)
+    """A function from texts to lists of ids. A worker keeps it, and its words, from task to task."""
+    tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 from flockmap.functions.arrays import slices_by_size
 
-CACHE_BYTES = 48 << 20
+CACHE_BYTES = 24 << 20
 _NEW_BYTES_PER_CALL = 128 << 10
 
 
