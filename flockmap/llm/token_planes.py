@@ -148,7 +148,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.ListArray]:
-    """A function from texts to lists of ids. A worker keeps it, and its words, from task to task."""
+    """A function from texts to lists of ids. A worker keeps it and its words between tasks."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -198,7 +198,8 @@ def _write_shards(
         name, lengths = part_name(number, ".planes"), np.concatenate(lengths)
         with published(folder, name) as stream:
             write_shard(stream, np.concatenate(ids), layout)
-        listed = (to_lists(column, [len(lengths)]) for column in (pa.concat_arrays(doc_ids), lengths))
+        columns = pa.concat_arrays(doc_ids), lengths
+        listed = (to_lists(column, [len(lengths)]) for column in columns)
         yield [[name], [lengths.sum()], *listed]
 
 
