@@ -16,7 +16,7 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockmap.functions.arrays import places_within, slices_by_size
@@ -83,7 +83,7 @@ def link_fingerprints(
             f"max_distance must be 0 to {LARGEST_DISTANCE}, and bucket_rows at least 2 to that power"
         )
     bucket = ["mask", "key"]
-    entries = _refine(prints.selectExpr("fingerprint", "0L AS mask"), [0], max_distance)
+    entries = _enter(prints, F.lit(covering_masks(max_distance)).cast("array<bigint>"))
     small = []
     while True:
         sizes = entries.groupBy(*bucket).agg(F.count("*").alias("group_rows"))
@@ -143,11 +143,14 @@ def _verdicts(documents: DataFrame, shingle_words: int, max_distance: int) -> Da
 
 def _refine(entries: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
     """Enter each fingerprint into every table that covers the bits its present mask hides."""
-    pairs = [(mask, finer) for mask in masks for finer in covering_masks(max_distance, mask)]
-    family = small_table(entries.sparkSession, pairs, "mask bigint, finer bigint")
-    return entries.join(F.broadcast(family), "mask").selectExpr(
-        "fingerprint", "finer AS mask", "fingerprint & finer AS key"
-    )
+    rows = [(mask, covering_masks(max_distance, mask)) for mask in masks]
+    families = small_table(entries.sparkSession, rows, "mask bigint, family array<bigint>")
+    return _enter(entries.join(F.broadcast(families), "mask"), F.col("family"))
+
+
+def _enter(prints: DataFrame, family: Column) -> DataFrame:
+    entries = prints.select("fingerprint", F.explode(family).alias("mask"))
+    return entries.withColumn("key", F.expr("fingerprint & mask"))
 
 
 def _link_buckets(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
