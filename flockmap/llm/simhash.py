@@ -77,10 +77,10 @@ def link_fingerprints(
     prints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_rows: int = BUCKET_ROWS
 ) -> DataFrame:
     """Links of ``node, other`` that connect the distinct values of ``fingerprint`` exactly as all
-    their pairs within ``max_distance`` bits do. ``bucket_rows`` changes the plan, not the result."""
+    their pairs within ``max_distance`` bits do. ``bucket_rows`` changes only the plan."""
     if not 0 <= max_distance <= LARGEST_DISTANCE or bucket_rows < 2**max_distance:
         raise ValueError(
-            f"max_distance must be 0 to {LARGEST_DISTANCE}, and bucket_rows at least 2 to that power"
+            f"max_distance must be 0 to {LARGEST_DISTANCE}, and bucket_rows 2 to that power or more"
         )
     bucket = ["mask", "key"]
     entries = _enter(prints, F.lit(covering_masks(max_distance)).cast("array<bigint>"))
