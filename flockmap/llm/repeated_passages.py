@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from flockmap.functions.arrays import mix_bits, places_within, run_starts, to_numpy
 from flockmap.llm.corpus import ROW, join_groups, keyed_bytes, map_texts
-from flockmap.operators.blocks import Columns, as_columns, block_count, map_slots
+from flockmap.operators.blocks import Columns, as_columns, map_slots
 from flockmap.session import stored
 
 SUFFIXES_PER_BUCKET = 40_000
@@ -89,7 +89,8 @@ def cut_repeated_passages(
     contexts = shared.groupBy("core", "group_rows", "digest").agg(first, F.count("*").alias("copies"))
     contexts = contexts.select("first.*", "core", "group_rows", "copies")
     crowded = F.col("group_rows") > settings.crowd
-    n_buckets = block_count(shared.count(), SUFFIXES_PER_BUCKET)
+    n_tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = max(n_tasks, shared.count() // SUFFIXES_PER_BUCKET)
     marks = (
         shared.selectExpr("row", "start", "n_windows", f"{_SHARED} AS kind")
         .union(_sparse_marks(_beside(texts, contexts.where(~crowded)), n_buckets, settings))
@@ -120,7 +121,8 @@ def _sparse_marks(wanted: DataFrame, n_buckets: int, settings: PassageSettings)
 
     schema = f"slot int, {ROW}, start int, lead int, copies bigint, context binary"
     suffixes = map_texts(_once(wanted), fetch, schema)
-    return map_slots(suffixes, n_buckets, partial(_compare_suffixes, settings), _MARK_SCHEMA)
+    compare = partial(_compare_suffixes, settings)
+    return map_slots(suffixes, n_buckets, compare, _MARK_SCHEMA, slots_per_task=1)
 
 
 def _dense_marks(wanted: DataFrame, settings: PassageSettings) -> DataFrame:
