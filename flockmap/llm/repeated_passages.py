@@ -72,7 +72,7 @@ class PassageSettings:
 def cut_repeated_passages(
     documents: DataFrame, settings: PassageSettings = PassageSettings()
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``n_words``, what is repeated and removed, and the remaining ``text``.
+    """Per document: ``doc_id``, ``n_words``, what is repeated and removed, and the ``text`` left.
 
     A word is *repeated* if it lies in a window that also occurs elsewhere, in any document, and
     *removed* if that window occurs earlier: under a smaller id, or before it in the same text. Both
@@ -86,7 +86,8 @@ def cut_repeated_passages(
     shared = stored(join_groups(anchors, cores, ["core"]), "shared-anchors")
 
     first = F.min(F.struct("row", "start", "n_windows", "lead")).alias("first")
-    contexts = shared.groupBy("core", "group_rows", "digest").agg(first, F.count("*").alias("copies"))
+    copies = F.count("*").alias("copies")
+    contexts = shared.groupBy("core", "group_rows", "digest").agg(first, copies)
     contexts = contexts.select("first.*", "core", "group_rows", "copies")
     crowded = F.col("group_rows") > settings.crowd
     n_tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -111,13 +112,11 @@ def _beside(texts: DataFrame, items: DataFrame, how: str = "inner") -> DataFrame
 
 def _sparse_marks(wanted: DataFrame, n_buckets: int, settings: PassageSettings) -> DataFrame:
     def fetch(batch: pa.RecordBatch) -> Columns:
-        return as_columns(
-            [
-                (item["core"] % n_buckets, row, item["start"], item["lead"], item["copies"], context)
-                for row, item, words in _contexts(batch, settings)
-                for context in [b" ".join(words)]
-            ]
-        )
+        rows = []
+        for row, item, words in _contexts(batch, settings):
+            anchor = item["start"], item["lead"], item["copies"]
+            rows.append((item["core"] % n_buckets, row, *anchor, b" ".join(words)))
+        return as_columns(rows)
 
     schema = f"slot int, {ROW}, start int, lead int, copies bigint, context binary"
     suffixes = map_texts(_once(wanted), fetch, schema)
@@ -134,7 +133,8 @@ def _dense_marks(wanted: DataFrame, settings: PassageSettings) -> DataFrame:
             return list(map(xxhash.xxh3_128_digest, map(b" ".join, windows)))
 
         found = _contexts(batch, settings)
-        return as_columns([(row, it["start"], it["copies"], digests(words)) for row, it, words in found])
+        rows = [(row, item["start"], item["copies"], digests(words)) for row, item, words in found]
+        return as_columns(rows)
 
     schema = f"{ROW}, start int, copies bigint, digests array<binary>"
     windows = map_texts(_once(wanted), fetch, schema).selectExpr(
@@ -259,7 +259,8 @@ def _cut_text(
     bounds = np.append(np.flatnonzero(blank[:-1] & ~blank[1:]), len(text))
 
     def covered(starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
-        opened, closed = (np.bincount(at, minlength=len(bounds)) for at in (starts, starts + lengths))
+        opened = np.bincount(starts, minlength=len(bounds))
+        closed = np.bincount(starts + lengths, minlength=len(bounds))
         return np.cumsum(opened - closed) > 0
 
     def marked(wanted: int) -> np.ndarray:
