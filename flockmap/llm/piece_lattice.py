@@ -7,7 +7,6 @@ heuristic, so it finds the paths in order of score and never enters a dead end (
 from __future__ import annotations
 
 import heapq
-import re
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import count
@@ -63,7 +62,8 @@ class Vocabulary:
         self._trie = pd.Index([nodes[path[:-1]] << 8 | path[-1] if path else -1 for path in nodes])
         self._piece_at = np.full(len(nodes), -1)
         self._piece_at[[nodes[self.surfaces[piece]] for piece in self.ordinary]] = self.ordinary
-        self._spans_words = any(re.search(b"[^ ] ", path) for path in nodes if b" " in path[1:])
+        self._never_joined = np.ones(1 << 16, bool)
+        self._never_joined[[path[-2] << 8 | path[-1] for path in nodes if len(path) > 1]] = False
         self._prefix = self.normalize(b"a").removesuffix(b"a")
         self._spellings = pa.array(self.surfaces, pa.binary())
 
@@ -72,13 +72,15 @@ class Vocabulary:
         return (self._model.normalize(text) or b"").replace(_SPACE, b" ")
 
     def words(self, texts: list[bytes]) -> pa.ListArray:
-        """Each normalized text, cut before every run of spaces if no piece reaches across one."""
+        """Each normalized text, cut between any two characters that no piece can reach across.
+
+        With most models that is before spaces, and around digits, punctuation and ideographs.
+        """
         normal = [self.normalize(text) for text in texts]
         data, bounds = b"".join(normal), np.cumsum([0, *map(len, normal)])
         cut = np.zeros(len(data) + 1, bool)
-        if not self._spans_words:
-            blank = np.frombuffer(data, np.uint8) == ord(" ")
-            cut[1:-1] = blank[1:] & ~blank[:-1]
+        codes = np.frombuffer(data, np.uint8).astype(np.uint16)
+        cut[1:-1] = self._never_joined[codes[:-1] << 8 | codes[1:]] & (codes[1:] & 0xC0 != 0x80)
         cut[bounds] = True
         edges = np.flatnonzero(cut).astype(np.int32)
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
