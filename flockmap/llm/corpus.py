@@ -127,7 +127,9 @@ def kept_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents whose ``row`` is ``kept`` in ``verdicts``, once each, with all columns."""
     other_columns = F.col("document").dropFields("text").cast("string")
     copy = F.row_number().over(Window.partitionBy("row").orderBy(other_columns))
-    once = wrapped(documents, row_key()).withColumn("copy", copy).where("copy = 1")
+    # With keys of exactly one type, the join reuses the window's shuffle of the texts.
+    row = row_key().cast(verdicts.schema["row"].dataType).alias("row")
+    once = wrapped(documents, row).withColumn("copy", copy).where("copy = 1")
     return once.join(verdicts.where("kept").select("row"), "row", "left_semi").select("document.*")
 
 

@@ -14,6 +14,7 @@ from flockmap.llm.simhash import (
     link_fingerprints,
 )
 from flockmap.queries.tables import read_table
+from flockmap.session import configured
 from flockmap.sources.models import small_table
 from tests.llm.corpora import ODD_ROWS, document_table, id_order, prose
 
@@ -82,6 +83,13 @@ def test_documents_are_grouped_as_by_brute_force(spark):
     assert Counter(row.doc_id for row in kept) == Counter(row[0] for row in expected if row[4])
 
 
+def test_dropping_shuffles_the_texts_once(spark, capsys):
+    documents = small_table(spark, [(1, "a b"), (2, "A b"), (3, "c")], "doc_id bigint, text string")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        drop_near_duplicates(documents).explain("formatted")
+    assert len(re.findall(r"Exchange\nInput.*document#", capsys.readouterr().out)) == 1
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert find_near_duplicates(document_table(spark, [])).collect() == []
 
