@@ -7,7 +7,9 @@ jobs therefore repeat to the last bit, also when a task is run again after an ex
 
 from __future__ import annotations
 
+import gc
 import math
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, reduce
@@ -121,6 +123,7 @@ def _output(frame: DataFrame, schema: str) -> tuple[StructType, Callable[[Column
     arrow_schema = to_arrow_schema(struct)
 
     def to_table(columns: Columns) -> pa.Table:
+        _exempt_modules(len(sys.modules))
         if not len(columns):
             return arrow_schema.empty_table()
         return pa.table(dict(zip(arrow_schema.names, columns, strict=True)), schema=arrow_schema)
@@ -128,6 +131,16 @@ def _output(frame: DataFrame, schema: str) -> tuple[StructType, Callable[[Column
     return struct, to_table
 
 
+@cache
+def _exempt_modules(n_modules: int) -> None:
+    """Keep the modules loaded so far out of the garbage collection that follows every task.
+
+    Walking numpy, pyarrow and pandas takes a worker longer than a short task itself does.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def add_in_order(partials: pa.Table, add: Add = np.add) -> Any:
     """The sum of what is packed in ``payload``, added by ascending ``block``."""
     return reduce(add, unpack_all(partials.sort_by("block")["payload"]))
