@@ -122,6 +122,33 @@ def test_chained_fills_equal_those_of_one_tree_after_another(spark, monkeypatch,
     np.testing.assert_allclose(observed_values(imputer.transform(table), "id", columns), expected)
 
 
+def test_drafts_save_passes_and_wrong_ones_are_grown_again(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    values = random.normal(size=(600, 1)) + random.normal(size=(600, 5)) / 2
+    values[random.random(values.shape) < [0.005, 0.005, 0.005, 0.5, 0.6]] = NAN
+    table, columns = feature_table(spark, values)
+    grow, passes = chained._grow, []
+
+    def recorded(blocks, earlier, plans, edges):
+        trees = grow(blocks, earlier, plans, edges)
+        passes.append((len(plans[0]) > 1, trees[0].depth == chained.MAX_DEPTH))
+        return trees
+
+    monkeypatch.setattr(chained, "_grow", recorded)
+    imputer = fit_chained_imputer(table, "id", columns, max_sweeps=1)
+    assert {finished for drafted, finished in passes if drafted} == {True, False}
+    assert len(passes) < 2 * len(imputer.trees)
+
+    gaps, order = np.isnan(values), [tree.target for tree in imputer.trees]
+    expected, draws = np.where(gaps, np.nanmean(values, axis=0), values), np.random.default_rng(42)
+    edges = np.nanquantile(values, np.arange(1, 16) / 16, axis=0).T
+    for target in order:
+        others = np.tile([column for column in order if column != target], (chained.MAX_DEPTH, 1))
+        candidates = draws.permuted(others, axis=1)[:, :2]
+        plain_tree(expected, target, ~gaps[:, target], gaps[:, target], candidates, edges)
+    np.testing.assert_allclose(observed_values(imputer.transform(table), "id", columns), expected)
+
+
 def test_a_wide_table_in_many_blocks_gets_the_depth_asked_for(spark):
     values = np.random.default_rng(0).normal(size=(60, 300))
     values[::9, 7] = NAN
