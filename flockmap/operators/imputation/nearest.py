@@ -15,7 +15,7 @@ from flockmap.functions.distances import GAPPY_EUCLIDEAN, Metric
 from flockmap.functions.text import string_array
 from flockmap.functions.vectors import gappy_vector
 from flockmap.operators.moments import column_moments
-from flockmap.operators.neighbors import NeighborIndex, SearchSizes, search_index
+from flockmap.operators.neighbors import NeighborIndex, SearchSizes, search_donors
 from flockmap.sources.models import annex_of, load_model, save_model
 
 N_DONORS = 5
@@ -53,7 +53,7 @@ class NeighborImputer:
         """One row per gap: ``key``, ``feature``, ``filled`` and the sorted ``donor_ids``."""
         return self._fills(frame, key).select(
             F.col("id").alias(key),
-            string_array(self.columns)[F.col("needs")].alias("feature"),
+            string_array(self.columns)[F.col("position")].alias("feature"),
             "filled",
             "donor_ids",
         )
@@ -63,7 +63,7 @@ class NeighborImputer:
         by_row = (
             self._fills(frame, key)
             .groupBy(F.col("id").alias(key))
-            .agg(F.expr("map_from_entries(collect_list(struct(needs, filled))) AS _fills"))
+            .agg(F.expr("map_from_entries(collect_list(struct(position, filled))) AS _fills"))
         )
         filled = {
             name: f"coalesce({finite_sql(name)}, _fills[{place}])"
@@ -73,25 +73,24 @@ class NeighborImputer:
 
     def _fills(self, frame: DataFrame, key: str) -> DataFrame:
         require_columns(frame, [key, *self.columns])
-        column_mean = f"array({', '.join(map(double_sql, self.means.values()))})[needs]"
-        gaps = (
-            _gappy_vectors(frame, key, self.columns)
-            .selectExpr("id", "vector", "posexplode(vector) AS (needs, cell)")
-            .where("isnan(cell)")
-            .drop("cell")
-        )
-        searched = search_index(self.index, gaps.where(f"{column_mean} IS NOT NULL"), self.slack)
+        means, vectors = list(self.means.values()), _gappy_vectors(frame, key, self.columns)
+        column_mean = f"array({', '.join(map(double_sql, means))})[position]"
+        observed = [position for position, mean in enumerate(means) if mean is not None]
         donor_sum = "aggregate(neighbors.value, 0D, (total, value) -> total + value)"
-        found = searched.selectExpr(
+        found = search_donors(self.index, vectors, observed, self.slack).selectExpr(
             "id",
-            "needs",
+            "position",
             f"coalesce(try_divide({donor_sum}, size(neighbors)), {column_mean}) AS filled",
             "sort_array(neighbors.id) AS donor_ids",
         )
-        if None not in self.means.values():
+        if None not in means:
             return found
-        hopeless = gaps.where(f"{column_mean} IS NULL").selectExpr(
-            "id", "needs", "double(NULL) AS filled", "CAST(array() AS array<bigint>) AS donor_ids"
+        cells = vectors.selectExpr("id", "posexplode(vector) AS (position, cell)")
+        hopeless = cells.where(f"isnan(cell) AND {column_mean} IS NULL").selectExpr(
+            "id",
+            "position",
+            "double(NULL) AS filled",
+            "CAST(array() AS array<bigint>) AS donor_ids",
         )
         return found.unionByName(hopeless)
 

@@ -5,6 +5,7 @@ from flockmap.operators.neighbors.search import (
     APPROXIMATE_SLACK,
     nearest_neighbors,
     ranked_neighbors,
+    search_donors,
     search_index,
 )
 
@@ -14,5 +15,6 @@ __all__ = [
     "SearchSizes",
     "nearest_neighbors",
     "ranked_neighbors",
+    "search_donors",
     "search_index",
 ]

@@ -6,7 +6,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from flockmap.functions.arrays import places_by_key, slices
+from flockmap.functions.arrays import (
+    places_by_key,
+    places_within,
+    run_starts,
+    slices,
+    slices_by_size,
+)
 from flockmap.functions.distances import Metric
 from flockmap.operators.neighbors.cells import Boxes, Cells
 
@@ -15,6 +21,8 @@ _PATCH_ROWS = 256
 _QUERIES_AT_ONCE = 16_384
 _QUERIES_PER_SCREEN = 512
 _PAIRS_AT_ONCE = 2_000_000
+# Patches within this share of the reach come first: what they hold rules out many of the others.
+_CLOSE_SHARE = 0.25
 
 
 class Hits(NamedTuple):
@@ -32,6 +40,13 @@ class Hits(NamedTuple):
         return Hits(*(column[places] for column in self))
 
 
+class Gaps(NamedTuple):
+    """Positions at which queries want a value, by ascending query; each query has at least one."""
+
+    query: np.ndarray
+    position: np.ndarray
+
+
 class BlockScan:
     """A block, cut into small patches so that a query is compared only with those in its reach.
 
@@ -50,51 +65,58 @@ class BlockScan:
         self.boxes = Boxes(cells, low, high)
         self.centers = total / np.where(self.present > 0, self.present, np.nan)
 
-    def nearest(self, queries: np.ndarray, limits: np.ndarray, needs: np.ndarray | None) -> Hits:
-        """Each query's ``k`` nearest rows within its limit, by query and then nearest first.
-
-        With ``needs``, only rows that have a value at the query's needed position count.
-        """
+    def nearest(self, queries: np.ndarray, limits: np.ndarray) -> Hits:
+        """Each query's ``k`` nearest rows within its limit, by query and then nearest first."""
         parts = []
-        for some in slices(len(limits), min(_QUERIES_AT_ONCE, _PAIRS_AT_ONCE // len(self.patches))):
-            needed = None if needs is None else needs[some]
-            hits = _Sweep(self, queries[:, some], limits[some], needed).run()
+        for some in slices(len(limits), self._lists_at_once):
+            hits = _Sweep(self, queries[:, some], limits[some]).run()
             parts.append(hits._replace(query=hits.query + some.start))
         return Hits.joined(parts)
 
+    def donors(self, queries: np.ndarray, limits: np.ndarray, gaps: Gaps) -> Hits:
+        """Like :meth:`nearest`, for each gap among the rows that have a value at its position.
+
+        ``limits`` and the ``query`` of the hits count gaps.
+        """
+        n_gaps, parts = np.bincount(gaps.query), []
+        for some in slices_by_size(n_gaps, self._lists_at_once):
+            theirs = slice(*np.searchsorted(gaps.query, [some.start, some.stop]))
+            asked = queries[:, some], limits[theirs], n_gaps[some], gaps.position[theirs]
+            hits = _GapSweep(self, *asked).run()
+            parts.append(hits._replace(query=hits.query + theirs.start))
+        return Hits.joined(parts)
+
+    @property
+    def _lists_at_once(self) -> int:
+        return min(_QUERIES_AT_ONCE, _PAIRS_AT_ONCE // len(self.patches))
+
 
 class _Sweep:
     """One batch of queries on its way through a block; limits shrink as neighbors turn up."""
 
-    def __init__(
-        self, block: BlockScan, queries: np.ndarray, limits: np.ndarray, needs: np.ndarray | None
-    ):
+    def __init__(self, block: BlockScan, queries: np.ndarray, limits: np.ndarray):
         self.block, self.metric, self.k = block, block.metric, block.k
-        self.queries, self.limits, self.needs = np.ascontiguousarray(queries), limits.copy(), needs
+        self.queries, self.limits = np.ascontiguousarray(queries), limits.copy()
         self.hits = [Hits(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         self.n_new_hits = 0
 
     def run(self) -> Hits:
         first = np.full(len(self.limits), -1)
         if (unbounded := np.flatnonzero(np.isinf(self.limits))).size:
-            first[unbounded] = self._most_promising_patch(unbounded)
+            first[unbounded] = self._most_promising_patch(unbounded, np.zeros_like(unbounded))
             self._visit(unbounded, first[unbounded])
 
         reach = self.limits / self.block.slack
         query, patch, bound = self.block.boxes.in_reach(self.queries, reach, self.metric)
         unseen = patch != first[query]
-        if self.needs is not None:
-            unseen &= self.block.present[self.needs[query], patch] > 0
-        # The closest patches come first: what they hold rules out many of the others.
-        close = unseen & (bound <= reach[query] / 4)
+        close = unseen & (bound <= _CLOSE_SHARE * reach[query])
         self._visit(query[close], patch[close])
         rest = unseen & ~close & self.metric.within(bound, self.limits[query] / self.block.slack)
         self._visit(query[rest], patch[rest])
         return self.hits[0]
 
-    def _most_promising_patch(self, query: np.ndarray) -> np.ndarray:
+    def _most_promising_patch(self, query: np.ndarray, position: np.ndarray) -> np.ndarray:
         distance = self.metric.estimates(self.queries.take(query, axis=1), self.block.centers)
-        position = np.zeros_like(query) if self.needs is None else self.needs[query]
         usable = (self.block.present[position] >= self.k) & ~np.isnan(distance)
         return np.where(usable, distance, np.inf).argmin(axis=1)
 
@@ -111,13 +133,12 @@ class _Sweep:
         """Screen with cheap lower bounds, then measure the surviving pairs exactly."""
         x, y = self.queries.take(query, axis=1), self.block.points.take(rows, axis=1)
         limits = self.limits[query]
-        eligible = True if self.needs is None else (y == y)[self.needs[query]]
         if np.isinf(limits).any():
-            bounds = np.where(eligible, self.metric.estimates(x, y), np.nan)
+            bounds = self.metric.estimates(x, y)
             limits = np.minimum(limits, self._kth_distance(x, y, bounds))
             near = self.metric.within(bounds, limits[:, None])
         else:
-            near = self.metric.screen(x, y, limits) & eligible
+            near = self.metric.screen(x, y, limits)
         i, j = np.divmod(np.flatnonzero(near), len(rows))
         distance = self.metric.between(x.take(i, axis=1), y.take(j, axis=1))
         self.hits.append(Hits(query[i], rows[j], distance).take(distance <= limits[i]))
@@ -142,5 +163,68 @@ class _Sweep:
         self.hits, self.n_new_hits = [hits.take(rank < self.k)], 0
 
 
+class _GapSweep(_Sweep):
+    """A sweep with a list and a limit per gap. A query meets a patch once, for all its gaps."""
+
+    def __init__(
+        self,
+        block: BlockScan,
+        queries: np.ndarray,
+        limits: np.ndarray,
+        n_gaps: np.ndarray,
+        position: np.ndarray,
+    ):
+        super().__init__(block, queries, limits)
+        self.n_gaps, self.position = n_gaps, position
+        self.owner = np.repeat(np.arange(len(n_gaps)), n_gaps)
+        self.first_gap = run_starts(self.owner)
+
+    def run(self) -> Hits:
+        seen = np.zeros((len(self.n_gaps), len(self.block.patches)), bool)
+        if (unbounded := np.flatnonzero(np.isinf(self.limits))).size:
+            query = self.owner[unbounded]
+            seen[query, self._most_promising_patch(query, self.position[unbounded])] = True
+            self._visit(*np.nonzero(seen))
+
+        reach = np.maximum.reduceat(self.limits, self.first_gap) / self.block.slack
+        query, patch, bound = self.block.boxes.in_reach(self.queries, reach, self.metric)
+        pair, gap = self._gaps_of(query)
+        served = self.block.present[self.position[gap], patch[pair]] > 0
+        pair, gap, unseen = pair[served], gap[served], ~seen[query, patch]
+        for share in (_CLOSE_SHARE, 1):
+            near = self.metric.within(bound[pair], share * self.limits[gap] / self.block.slack)
+            due = unseen & (np.bincount(pair[near], minlength=len(query)) > 0)
+            self._visit(query[due], patch[due])
+            unseen &= ~due
+        return self.hits[0]
+
+    def _gaps_of(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of a place in ``query`` and a gap of the query there."""
+        place = np.repeat(np.arange(len(query)), self.n_gaps[query])
+        return place, self.first_gap[query[place]] + places_within(self.n_gaps[query])
+
+    def _compare(self, query: np.ndarray, rows: np.ndarray) -> None:
+        x, y = self.queries.take(query, axis=1), self.block.points.take(rows, axis=1)
+        (place, gap), has_value = self._gaps_of(query), y == y
+        served = has_value.any(axis=1)[self.position[gap]]
+        if (unbounded := served & np.isinf(self.limits[gap])).any():
+            asking, of_gap = place[unbounded], gap[unbounded]
+            estimates = self.metric.estimates(x, y)
+            bounds = np.where(has_value[self.position[of_gap]], estimates[asking], np.nan)
+            self.limits[of_gap] = self._kth_distance(x.take(asking, axis=1), y, bounds)
+        widest = np.maximum.reduceat(np.where(served, self.limits[gap], 0), run_starts(place))
+        if unbounded.any():
+            near = self.metric.within(estimates, widest[:, None])
+        else:
+            near = self.metric.screen(x, y, widest)
+
+        i, j = np.divmod(np.flatnonzero(near), len(rows))
+        distance = self.metric.between(x.take(i, axis=1), y.take(j, axis=1))
+        pair, gap = self._gaps_of(query[i])
+        useful = has_value[self.position[gap], j[pair]] & (distance[pair] <= self.limits[gap])
+        self.hits.append(Hits(gap, rows[j[pair]], distance[pair]).take(useful))
+        self.n_new_hits += len(pair)
+
+
 def _count_present(points: np.ndarray, axis: int) -> np.ndarray:
     return (~np.isnan(points)).sum(axis=axis)

@@ -15,21 +15,23 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockmap.functions.arrays import slices, to_lists, to_numpy
+from flockmap.functions.arrays import run_starts, slices, to_lists, to_numpy
 from flockmap.functions.distances import Metric
 from flockmap.operators.blocks import Columns, Lanes, map_slot_pairs, rows_per_key
 from flockmap.operators.neighbors.cells import Boxes
 from flockmap.operators.neighbors.index import NeighborIndex, SearchSizes
-from flockmap.operators.neighbors.scan import BlockScan
+from flockmap.operators.neighbors.scan import BlockScan, Gaps
 from flockmap.session import checkpoint
 
 # Finds about 98% of the true neighbors of 10-dimensional measurements.
 APPROXIMATE_SLACK = 2.0
 
 _VISITS_AT_ONCE = 1 << 22
+_FIELDS = {"distance": "double", "id": "bigint", "cell": "int"}
 
 
 def nearest_neighbors(
@@ -47,9 +49,6 @@ def nearest_neighbors(
     (nearby vectors share one) and ``neighbors``, a list of ``distance``, ``id``, ``cell`` and the
     corpus columns in ``carry``, nearest first and ties to the smaller id.
 
-    Queries may have a ``needs`` column, a position in the vector. Only corpus rows with a value
-    there are then considered, neighbors report it as ``value``, and the result keeps ``needs``.
-
     A ``slack`` above 1 skips the regions that could improve a distance by less than that factor.
     """
     if k < 1 or slack < 1:
@@ -65,19 +64,29 @@ def search_index(
     index: NeighborIndex, queries: DataFrame, slack: float = 1.0, carry: Sequence[str] = ()
 ) -> DataFrame:
     """What :func:`nearest_neighbors` returns for ``queries``; the index is left as it is."""
-    keys = ["id", "needs"] if "needs" in queries.columns else ["id"]
-    fields = [("distance", "double"), ("id", "bigint"), ("cell", "int")]
-    fields += [(name, dict(index.rows.dtypes)[name]) for name in carry]
-    fields += [("value", "double")] * ("needs" in keys)
-    task = _SearchTask(index.k, index.metric, slack, keys, dict(fields))
-    if index.boxes is None:
-        nobody = f"CAST(array() AS {task.list_type}) AS neighbors"
-        return queries.selectExpr(*keys, "0 AS cell", "vector", nobody)
+    carried = {name: dict(index.rows.dtypes)[name] for name in carry}
+    task = _SearchTask(index.k, index.metric, slack, _FIELDS | carried)
+    nearest = F.slice("neighbors", 1, index.k)
+    return _candidates(index, queries, task, carry).withColumn("neighbors", nearest)
 
-    lists = _search(index, index.place(queries.select(*keys, "vector")), task, carry)
-    return lists.groupBy(*keys, "cell").agg(
-        F.first("vector", ignorenulls=True).alias("vector"),
-        F.expr(f"slice(sort_array(flatten(collect_list(neighbors))), 1, {index.k}) AS neighbors"),
+
+def search_donors(
+    index: NeighborIndex, queries: DataFrame, positions: Sequence[int], slack: float = 1.0
+) -> DataFrame:
+    """For each gap at one of ``positions``, the nearest indexed vectors that have a value there.
+
+    The result has one row per gap: ``id``, ``position`` and ``neighbors``, which report their
+    ``value``. A query travels and is compared once, however many gaps it has.
+    """
+    fields = _FIELDS | {"position": "int", "value": "double"}
+    task = _SearchTask(index.k, index.metric, slack, fields, np.array(positions, np.int32))
+    listed = f"CAST(array({', '.join(map(str, positions))}) AS array<int>)"
+    gaps = f"filter({listed}, at -> isnan(vector[at]))"
+    nearest = f"slice(filter(neighbors, it -> it.position = position), 1, {index.k})"
+    return (
+        _candidates(index, queries.where(f"size({gaps}) > 0"), task, ())
+        .selectExpr("id", f"explode({gaps}) AS position", "neighbors")
+        .withColumn("neighbors", F.expr(nearest))
     )
 
 
@@ -90,13 +99,16 @@ def ranked_neighbors(neighbors: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _SearchTask:
-    """What a task needs to know to search one block for the queries sent to it."""
+    """What a task needs to know to search one block for the queries sent to it.
+
+    A query has one limit or, with ``positions``, one for each of its gaps among those.
+    """
 
     k: int
     metric: Metric
     slack: float
-    keys: list[str]
     fields: dict[str, str]
+    positions: np.ndarray | None = None
 
     @property
     def list_type(self) -> str:
@@ -105,48 +117,70 @@ class _SearchTask:
 
     @property
     def schema(self) -> str:
-        needs = "needs int, " if "needs" in self.keys else ""
-        return f"id bigint, {needs}cell int, neighbors {self.list_type}"
+        return f"id bigint, cell int, neighbors {self.list_type}"
 
     def visit(self, _: int, queries: pa.Table, block: pa.Table) -> Columns:
-        """The lists of the queries that found anything within their limit."""
-        columns, counts, _ = self._scan(queries, block, to_numpy(queries["limit"]))
-        return [column.filter(counts > 0) for column in columns]
+        """The lists of the queries that found anything within their limits."""
+        found, _ = self._scan(queries, block, to_numpy(pc.list_flatten(queries["limits"])))
+        lucky = to_numpy(found.value_lengths()) > 0
+        return [column.filter(lucky) for column in (queries["id"], queries["cell"], found)]
 
     def start(self, boxes: Boxes, _: int, queries: pa.Table, block: pa.Table) -> Columns:
-        """Every query's first list, the limit that follows from it and the cells within that."""
-        columns, _, limits = self._scan(queries, block, np.full(queries.num_rows, np.inf))
+        """Every query's first list, the limits that follow from it and the cells within those."""
+        found, limits = self._scan(queries, block, np.inf)
         points = self.metric.prepare(to_numpy(queries["vector"]))
+        widest = np.maximum.reduceat(to_numpy(limits.values), to_numpy(limits.offsets)[:-1])
         onward = []
         for some in slices(queries.num_rows, _VISITS_AT_ONCE // boxes.cells.n_cells):
-            reach = limits[some] / self.slack
+            reach = widest[some] / self.slack
             query, cell, _ = boxes.in_reach(points[:, some], reach, self.metric)
             cell = cell[np.argsort(query, kind="stable")].astype(np.int32)
             onward.append(to_lists(cell, np.bincount(query, minlength=len(reach))))
-        return [*columns, queries["vector"], queries["block"], limits, pa.chunked_array(onward)]
+        ids, cells, vectors, homes = queries.select(["id", "cell", "vector", "block"]).columns
+        return [ids, cells, found, vectors, homes, limits, pa.chunked_array(onward)]
 
     def _scan(
-        self, queries: pa.Table, block: pa.Table, limits: np.ndarray
-    ) -> tuple[Columns, np.ndarray, np.ndarray]:
+        self, queries: pa.Table, block: pa.Table, limits: np.ndarray | float
+    ) -> tuple[pa.ListArray, pa.ListArray]:
+        """Per query, what it finds within ``limits``, and its limits after that."""
         block = block.sort_by("id").combine_chunks()
         points = self.metric.prepare(to_numpy(block["vector"]))
-        needs = to_numpy(queries["needs"]) if "needs" in self.keys else None
-        hits = BlockScan(points, self.k, self.metric, self.slack).nearest(
-            self.metric.prepare(to_numpy(queries["vector"])), limits, needs
-        )
-        measured = {"distance": hits.distance}
-        if needs is not None:
-            measured["value"] = points[needs[hits.query], hits.row]
+        asking = self.metric.prepare(to_numpy(queries["vector"]))
+        scan = BlockScan(points, self.k, self.metric, self.slack)
+        if self.positions is None:
+            owner, limits = np.arange(queries.num_rows), np.full(queries.num_rows, limits)
+            hits, measured = scan.nearest(asking, limits), {}
+        else:
+            owner, at = np.nonzero(np.isnan(asking[self.positions].T))
+            gaps, limits = Gaps(owner, self.positions[at]), np.full(len(owner), limits)
+            hits = scan.donors(asking, limits, gaps)
+            position = gaps.position[hits.query]
+            measured = {"position": position, "value": points[position, hits.row]}
+        measured["distance"] = hits.distance
         fields = [
             measured[name] if name in measured else block[name].chunk(0).take(hits.row)
             for name in self.fields
         ]
-        counts = np.bincount(hits.query, minlength=queries.num_rows)
-        lists = to_lists(pa.StructArray.from_arrays(fields, list(self.fields)), counts)
+        counts = np.bincount(hits.query, minlength=len(limits))
         full = counts == self.k
-        limits = limits.copy()
         limits[full] = hits.distance[np.cumsum(counts)[full] - 1]
-        return [*(queries[name] for name in [*self.keys, "cell"]), lists], counts, limits
+        found = pa.StructArray.from_arrays(fields, list(self.fields))
+        n_found = np.add.reduceat(counts, run_starts(owner))
+        return to_lists(found, n_found), to_lists(limits, np.bincount(owner))
+
+
+def _candidates(
+    index: NeighborIndex, queries: DataFrame, task: _SearchTask, carry: Sequence[str]
+) -> DataFrame:
+    """Per query: ``id``, ``cell``, ``vector`` and all blocks' ``neighbors``, nearest first."""
+    if index.boxes is None:
+        nobody = f"CAST(array() AS {task.list_type}) AS neighbors"
+        return queries.selectExpr("id", "0 AS cell", "vector", nobody)
+    lists = _search(index, index.place(queries.select("id", "vector")), task, carry)
+    return lists.groupBy("id", "cell").agg(
+        F.first("vector", ignorenulls=True).alias("vector"),
+        F.expr("sort_array(flatten(collect_list(neighbors))) AS neighbors"),
+    )
 
 
 def _search(
@@ -166,10 +200,11 @@ def _search(
             schema,
         )
 
-    schema = f"{task.schema}, vector array<double>, home int, limit double, onward array<int>"
-    first = checkpoint(send(placed, partial(task.start, index.boxes), schema))
-    reached = first.drop("neighbors").withColumn("reached", F.explode("onward")).drop("onward")
+    state = "vector array<double>, home int, limits array<double>, onward array<int>"
+    first = checkpoint(send(placed, partial(task.start, index.boxes), f"{task.schema}, {state}"))
+    onward = {"limit": F.array_max("limits"), "reached": F.explode("onward")}
+    reached = first.drop("neighbors").withColumns(onward).drop("onward")
     visits = index.blocks_in_reach(reached, task.slack).where("block != home")
-    later = send(visits.drop("home", "reached"), task.visit, task.schema)
-    lists = first.select(*task.keys, "cell", "neighbors", "vector")
+    later = send(visits.drop("home", "reached", "limit"), task.visit, task.schema)
+    lists = first.select("id", "cell", "neighbors", "vector")
     return lists.unionByName(later, allowMissingColumns=True)

@@ -15,7 +15,7 @@ from flockmap.operators.neighbors import (
     ranked_neighbors,
     search_index,
 )
-from flockmap.operators.neighbors.scan import BlockScan
+from flockmap.operators.neighbors.scan import BlockScan, Gaps
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
 from tests.support.frames import blobs, by_key, ids_for, reshuffled, vector_table
@@ -153,3 +153,25 @@ def test_bounds_never_rule_out_a_true_distance(name, rows):
     assert metric.within(metric.to_box(query, *box), distances).all()
     assert metric.within(metric.estimates(query, others)[0], distances).all()
     assert metric.screen(query.repeat(len(distances), axis=1), others, distances).diagonal().all()
+
+
+def gappy_points(n_rows):
+    """Rounded, so that distances tie; with one rare position and one that only three rows have."""
+    random = np.random.default_rng(8)
+    values = (random.normal(size=(n_rows, 6)) * [1, 5, 2, 1, 3, 1]).round(1)
+    values[random.random(values.shape) < [0.05, 0.1, 0.3, 0.5, 0.99, 0]] = np.nan
+    values[3:, 5] = values[-1] = np.nan
+    return values
+
+
+def test_one_scan_finds_the_exact_donors_of_all_gaps_of_a_query():
+    values, metric = gappy_points(3000), Metric(GAPPY_EUCLIDEAN, decimals=6)
+    asking = values[-300:]
+    gaps = Gaps(*np.nonzero(np.isnan(asking)))
+    block = BlockScan(metric.prepare(values), 5, metric, slack=1.0)
+    hits = block.donors(metric.prepare(asking), np.full(len(gaps.query), np.inf), gaps)
+    distances = brute_force.distances(asking, values, GAPPY_EUCLIDEAN).round(6)
+    for gap, (query, position) in enumerate(zip(*gaps)):
+        order = np.argsort(distances[query], kind="stable")
+        usable = order[~np.isnan(distances[query, order] + values[order, position])]
+        assert hits.row[hits.query == gap].tolist() == usable[:5].tolist()
