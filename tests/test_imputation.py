@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from flockmap.operators.blocks import FAN_IN
 from flockmap.operators.imputation import (
     IMPUTATION_METHODS,
     chained,
@@ -122,6 +123,19 @@ def test_chained_fills_equal_those_of_one_tree_after_another(spark, monkeypatch,
     np.testing.assert_allclose(observed_values(imputer.transform(table), "id", columns), expected)
 
 
+def test_histograms_of_more_blocks_than_one_task_adds_give_the_same_trees(spark):
+    random = np.random.default_rng(6)
+    values = random.normal(size=(400, 1)) + random.normal(size=(400, 3))
+    values[random.random(values.shape) < [0.02, 0.1, 0.2]] = NAN
+    table, columns = feature_table(spark, values)
+    few, many = (
+        fit_chained_imputer(table, "id", columns, max_sweeps=1, block_rows=rows)
+        for rows in (200, 400 // (FAN_IN + 8))
+    )
+    for expected, tree in zip(few.trees, many.trees, strict=True):
+        assert tree.splits_like(expected) and tree.leaves == pytest.approx(expected.leaves)
+
+
 def test_drafts_save_passes_and_wrong_ones_are_grown_again(spark, monkeypatch):
     random = np.random.default_rng(4)
     values = random.normal(size=(600, 1)) + random.normal(size=(600, 5)) / 2
