@@ -1,8 +1,12 @@
 """The shared folder, and sums that repeat exactly whatever happens to the tasks."""
 
+import time
 from fractions import Fraction
+from functools import partial
+from pathlib import Path
 from statistics import pstdev
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -10,7 +14,14 @@ from pyspark import TaskContext
 
 from flockmap.operators.blocks import RowBlocks
 from flockmap.operators.moments import Moments, column_moments
-from flockmap.session import scratch_folder, shared_folder
+from flockmap.session import (
+    SHUFFLE_CLEANUP_SETTING,
+    checkpoint,
+    interim_results,
+    scratch_folder,
+    shared_folder,
+    stored,
+)
 from tests.support.frames import blobs, feature_table, reshuffled, vector_table
 
 
@@ -55,3 +66,33 @@ def test_repeatable_moments_are_exact(spark):
         mean = float(sum(map(Fraction, column)) / 3000)
         deviation = pytest.approx(pstdev(column), rel=1e-15, abs=0)
         assert found[name] == (3000, mean, deviation, min(column), max(column))
+
+
+def test_only_superseded_results_of_the_own_block_are_deleted(spark):
+    def files_of_session():
+        return set(Path(urlparse(shared_folder(spark)).path).iterdir())
+
+    older = checkpoint(spark.range(3))
+    with interim_results():
+        outer, before = checkpoint(spark.range(4)), files_of_session()
+        with interim_results() as keep_only:
+            steps = [checkpoint(older), stored(outer, "step")]
+            keep_only(last := checkpoint(steps[0].union(steps[1])))
+    assert len(files_of_session() - before) == 1
+    assert (older.count(), outer.count(), last.count()) == (3, 4, 7)
+
+
+@pytest.mark.parametrize("write", [checkpoint, partial(stored, label="rows")])
+def test_a_written_table_leaves_no_shuffle_files(spark, write):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def shuffle_files():
+        found = (names for folder in folders for _, _, names in Path(folder).walk())
+        return {name for names in found for name in names if name.startswith("shuffle")}
+
+    before, rows = shuffle_files(), spark.range(1000).repartition(3)
+    written, deadline = write(rows), time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before and written.count() == rows.count() == 1000
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
