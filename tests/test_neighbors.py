@@ -1,5 +1,8 @@
 """The neighbor join against brute force, with ties, copies and crowded cells."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -13,9 +16,11 @@ from flockmap.operators.neighbors import (
     SearchSizes,
     nearest_neighbors,
     ranked_neighbors,
+    search_donors,
     search_index,
 )
 from flockmap.operators.neighbors.scan import BlockScan, Gaps
+from flockmap.session import shared_folder
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
 from tests.support.frames import blobs, by_key, ids_for, reshuffled, vector_table
@@ -175,3 +180,15 @@ def test_one_scan_finds_the_exact_donors_of_all_gaps_of_a_query():
         order = np.argsort(distances[query], kind="stable")
         usable = order[~np.isnan(distances[query, order] + values[order, position])]
         assert hits.row[hits.query == gap].tolist() == usable[:5].tolist()
+
+
+def test_many_queries_take_turns_and_leave_only_their_answers(spark, monkeypatch):
+    table = vector_table(spark, gappy_points(400))
+    index = NeighborIndex.build(table, 5, Metric(GAPPY_EUCLIDEAN), sizes=SearchSizes(80))
+    at_once = search_donors(index, table, range(6), slack=3.0)
+    monkeypatch.setattr("flockmap.operators.neighbors.search.QUERIES_PER_TURN", 210)
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    assert_same_rows(search_donors(index, table, range(6), slack=3.0), at_once)
+    left = [path.name.partition("-")[0] for path in set(shared.iterdir()) - before]
+    assert left == ["neighbors"] * 2
