@@ -192,3 +192,25 @@ def test_many_queries_take_turns_and_leave_only_their_answers(spark, monkeypatch
     assert_same_rows(search_donors(index, table, range(6), slack=3.0), at_once)
     left = [path.name.partition("-")[0] for path in set(shared.iterdir()) - before]
     assert left == ["neighbors"] * 2
+
+
+def assert_few_pairs_are_measured(name, monkeypatch):
+    random, metric = np.random.default_rng(0), Metric(name)
+    measured, formula = [], Metric._unrounded
+    rows = random.poisson(random.lognormal(1, 1.5, 40) * random.lognormal(0, 1, (1500, 1))) * 1.0
+    rows[:, 0], rows[:, 1], rows[:9] = random.normal(size=1500), -rows[:, 1], 0.0
+    points = metric.prepare(rows)
+    distances = np.array([metric.between(query[:, None], points) for query in points.T])
+
+    def counted(metric, x, y):
+        measured.append(np.broadcast(x, y).size)
+        return formula(metric, x, y)
+
+    monkeypatch.setattr(Metric, "_unrounded", counted)
+    hits = BlockScan(points, 7, metric, slack=1.0).nearest(points, np.full(1500, np.inf))
+    assert np.array_equal(hits.row, np.argsort(distances, kind="stable")[:, :7].ravel())
+    assert sum(measured) < 0.1 * 40 * distances.size
+
+
+def test_canberra_neighbors_are_exact_though_few_pairs_are_measured(monkeypatch):
+    assert_few_pairs_are_measured("canberra", monkeypatch)
