@@ -214,3 +214,7 @@ def assert_few_pairs_are_measured(name, monkeypatch):
 
 def test_canberra_neighbors_are_exact_though_few_pairs_are_measured(monkeypatch):
     assert_few_pairs_are_measured("canberra", monkeypatch)
+
+
+def test_hamming_neighbors_are_exact_though_few_pairs_are_measured(monkeypatch):
+    assert_few_pairs_are_measured("hamming", monkeypatch)
