@@ -1,6 +1,8 @@
 """The shared folder, and sums that repeat exactly whatever happens to the tasks."""
 
+import gc
 import time
+from dataclasses import replace
 from fractions import Fraction
 from functools import partial
 from pathlib import Path
@@ -96,3 +98,12 @@ def test_a_written_table_leaves_no_shuffle_files(spark, write):
         time.sleep(0.1)
     assert not shuffle_files() - before and written.count() == rows.count() == 1000
     assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
+def test_a_pass_unpacks_one_block_at_a_time(spark):
+    def blocks_in_memory(*_):
+        return sum(isinstance(each, dict) and "unpacked" in each for each in gc.get_objects())
+
+    table = vector_table(spark, blobs(200, 3)[0])
+    blocks = RowBlocks.pack(table, n_blocks=6, prepare=lambda block: block | {"unpacked": []})
+    assert replace(blocks, frame=blocks.frame.coalesce(1)).total(blocks_in_memory, max) == {0: 1}
