@@ -7,6 +7,7 @@ jobs therefore repeat to the last bit, also when a task is run again after an ex
 
 from __future__ import annotations
 
+import ctypes
 import gc
 import math
 import sys
@@ -31,6 +32,7 @@ MIN_BLOCKS = 8
 MIN_BLOCK_ROWS = 256
 SLOTS_PER_TASK = 8
 FAN_IN = 32
+_LARGE_BYTES = 4 << 20
 
 # What a task function returns: one sequence per output column, or nothing at all for no rows.
 Columns = Sequence[Any]
@@ -63,6 +65,7 @@ def map_batches(
     def each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from to_table(function(batch)).to_batches()
+        _release_memory()
 
     return frame.mapInArrow(each_batch, struct)
 
@@ -77,6 +80,7 @@ def map_blocks(
         for batch in batches:
             for row in range(batch.num_rows):
                 yield from to_table(function(batch.slice(row, 1))).to_batches()
+        _release_memory()
 
     return frame.mapInArrow(each_block, struct)
 
@@ -92,7 +96,10 @@ def map_slots(
     struct, to_table = _output(frame, schema)
 
     def each_slot(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        return to_table(function(key[0].as_py(), rows))
+        result = to_table(function(key[0].as_py(), rows))
+        if rows.nbytes > _LARGE_BYTES:
+            _release_memory()
+        return result
 
     dealt = deal_slots(frame, n_slots, slots_per_task)
     return dealt.groupBy("slot").applyInArrow(each_slot, struct)
@@ -115,7 +122,10 @@ def map_slot_pairs(
 
     def each_slot(key: tuple[pa.Scalar, ...], first: pa.Table, second: pa.Table) -> pa.Table:
         both = first.num_rows and second.num_rows
-        return to_table(function(key[0].as_py(), first, second) if both else [])
+        result = to_table(function(key[0].as_py(), first, second) if both else [])
+        if first.nbytes + second.nbytes > _LARGE_BYTES:
+            _release_memory()
+        return result
 
     # Fresh column identities let the two sides descend from the same table.
     right = deal_slots(right.toDF(*right.columns), n_slots, slots_per_task)
@@ -155,6 +165,13 @@ def _exempt_modules(n_modules: int) -> None:
     gc.freeze()
 
 
+def _release_memory() -> None:
+    """Hand freed memory back, or every worker, idle or not, would stay at its largest size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.pythonapi, "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def add_in_order(partials: pa.Table, add: Add = np.add) -> Any:
     """The sum of what is packed in ``payload``, added by ascending ``block``."""
     return reduce(add, unpack_all(partials.sort_by("block")["payload"]))

@@ -1,6 +1,7 @@
 """The shared folder, and sums that repeat exactly whatever happens to the tasks."""
 
 import gc
+import mmap
 import time
 from dataclasses import replace
 from fractions import Fraction
@@ -14,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
-from flockmap.operators.blocks import RowBlocks
+from flockmap.operators.blocks import RowBlocks, map_slots
 from flockmap.operators.moments import Moments, column_moments
 from flockmap.session import (
     SHUFFLE_CLEANUP_SETTING,
@@ -107,3 +108,17 @@ def test_a_pass_unpacks_one_block_at_a_time(spark):
     table = vector_table(spark, blobs(200, 3)[0])
     blocks = RowBlocks.pack(table, n_blocks=6, prepare=lambda block: block | {"unpacked": []})
     assert replace(blocks, frame=blocks.frame.coalesce(1)).total(blocks_in_memory, max) == {0: 1}
+
+
+def test_a_worker_hands_back_what_a_large_slot_has_freed(spark):
+    kept = []
+
+    def megabytes_at_start(slot, _):
+        resident = int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE / 1e6
+        # The piece that stays lies behind the others, so the allocator keeps those as well.
+        kept.append([np.ones(10_000) for _ in range(2_000)][-1])
+        return [[slot], [resident]]
+
+    rows = spark.range(2).selectExpr("int(id) AS slot", "repeat('x', 5000000) AS load")
+    found = dict(map_slots(rows, 1, megabytes_at_start, "slot int, resident double").collect())
+    assert found[1] < found[0] + 80
