@@ -32,7 +32,7 @@ from flockmap.session import checkpoint, interim_results, stored
 APPROXIMATE_SLACK = 2.0
 QUERIES_PER_TURN = 1_500_000
 
-_VISITS_AT_ONCE = 1 << 22
+_VISITS_AT_ONCE = 1 << 19
 _FIELDS = {"distance": "double", "id": "bigint", "cell": "int"}
 
 

@@ -1,5 +1,6 @@
 """The neighbor join against brute force, with ties, copies and crowded cells."""
 
+import tracemalloc
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -218,3 +219,14 @@ def test_canberra_neighbors_are_exact_though_few_pairs_are_measured(monkeypatch)
 
 def test_hamming_neighbors_are_exact_though_few_pairs_are_measured(monkeypatch):
     assert_few_pairs_are_measured("hamming", monkeypatch)
+
+
+def test_a_scan_holds_little_even_where_all_pairs_tie():
+    metric = Metric("braycurtis")
+    points = metric.prepare(np.eye(256)[:, :80])
+    block, queries = BlockScan(points, 15, metric, slack=1.0), metric.prepare(np.zeros((512, 80)))
+    tracemalloc.start()
+    hits = block.nearest(queries, np.ones(512))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(hits.row, np.tile(np.arange(80, 95), 512)) and peak < 30e6
