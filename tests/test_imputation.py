@@ -136,6 +136,28 @@ def test_histograms_of_more_blocks_than_one_task_adds_give_the_same_trees(spark)
         assert tree.splits_like(expected) and tree.leaves == pytest.approx(expected.leaves)
 
 
+def test_a_pass_reads_only_its_targets_and_sends_one_histogram_per_run(spark, monkeypatch):
+    random = np.random.default_rng(7)
+    values = random.normal(size=(900, 1)) + random.normal(size=(900, 4))
+    values[random.random(values.shape) < 0.1] = NAN
+    table, columns = feature_table(spark, values)
+    expected = fit_chained_imputer(table, "id", columns, max_sweeps=1, max_depth=3)
+    map_runs, passes = chained.map_runs, []
+
+    def recorded(blocks, function, schema):
+        histograms = map_runs(blocks, function, schema)
+        passes.append((sum("values" in name for name in blocks.columns), histograms.count()))
+        return histograms
+
+    monkeypatch.setattr(chained, "map_runs", recorded)
+    monkeypatch.setattr(chained, "FAN_IN", 2)
+    monkeypatch.setattr("flockmap.operators.blocks.FAN_IN", 2)
+    found = fit_chained_imputer(table, "id", columns, max_sweeps=1, max_depth=3, block_rows=10)
+    assert passes and all(n_sent == 3 * n_read for n_read, n_sent in passes)
+    for tree, wanted in zip(found.trees, expected.trees, strict=True):
+        assert tree.splits_like(wanted) and tree.leaves == pytest.approx(wanted.leaves)
+
+
 def test_drafts_save_passes_and_wrong_ones_are_grown_again(spark, monkeypatch):
     random = np.random.default_rng(4)
     values = random.normal(size=(600, 1)) + random.normal(size=(600, 5)) / 2
