@@ -14,6 +14,7 @@ from flockmap.operators.mixture import (
     fit_mixture,
     fit_restarts,
     information_criteria,
+    kmeans,
     kmeans_grouping,
     refit_mixtures,
     search_mixtures,
@@ -149,3 +150,17 @@ def test_centers_that_do_not_settle_raise(spark, monkeypatch):
     monkeypatch.setattr("flockmap.operators.mixture.kmeans.MAX_PASSES", 1)
     with pytest.raises(NotSettled, match="k-means"):
         kmeans_grouping(vector_table(spark, blobs(3000, 5, n_blobs=1)[0]))
+
+
+def test_seeding_sorts_only_the_points_that_can_win(monkeypatch):
+    block = {"id": np.arange(5000), "vector": blobs(5000)[0]}
+    everyone = kmeans._draw({}, 5000, 3, (42, 0), 0, block)
+    argsort, lengths = np.argsort, []
+
+    def counted(values, **options):
+        lengths.append(values.shape[-1])
+        return argsort(values, **options)
+
+    monkeypatch.setattr(np, "argsort", counted)
+    assert np.array_equal(kmeans._draw({}, 35, 3, (42, 0), 0, block), everyone[:, :35])
+    assert (np.diff(everyone[..., 0]) >= 0).all() and max(lengths) == 35

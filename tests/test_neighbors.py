@@ -5,11 +5,13 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from flockmap.functions.arrays import matrix_to_lists
 from flockmap.functions.distances import GAPPY_EUCLIDEAN, METRICS, Metric
 from flockmap.functions.vectors import vectors_from_array
 from flockmap.operators.neighbors import (
@@ -17,6 +19,7 @@ from flockmap.operators.neighbors import (
     SearchSizes,
     nearest_neighbors,
     ranked_neighbors,
+    search,
     search_donors,
     search_index,
 )
@@ -230,3 +233,26 @@ def test_a_scan_holds_little_even_where_all_pairs_tie():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert np.array_equal(hits.row, np.tile(np.arange(80, 95), 512)) and peak < 30e6
+
+
+@pytest.mark.parametrize("name", ["euclidean", "jaccard", "braycurtis"])
+def test_a_task_unpacks_no_more_for_more_queries(monkeypatch, name):
+    monkeypatch.setattr(search, "QUERIES_PER_BATCH", 1000)
+    counts = np.random.default_rng(0).poisson(0.7, (12_000, 40))
+    rows = pa.table(
+        {
+            "id": np.arange(12_000),
+            "cell": np.zeros(12_000, np.int32),
+            "vector": matrix_to_lists(counts),
+            "limits": matrix_to_lists(np.zeros((12_000, 1))),
+        }
+    )
+    task, peaks = search._SearchTask(3, Metric(name), 1.0, search._FIELDS), []
+    for n_queries in (3000, 12_000):
+        tracemalloc.start()
+        ids, _, found = task.visit(0, rows[:n_queries], rows[::100])
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        nearest = [only["id"] for (only,) in found.to_pylist()]
+        assert ids.to_pylist() == nearest == list(range(0, n_queries, 100))
+    assert peaks[1] < 1.2 * peaks[0]
