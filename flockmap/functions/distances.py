@@ -165,11 +165,14 @@ class Metric:
         """A matrix that is false only where ``y`` is surely beyond the finite limit of ``x``."""
         if self.name not in _BY_PRODUCT:
             return self.within(self.estimates(x, y), limits[:, None])
-        reach = self.reach(limits)
+        return self.screen_factors(*_product_terms(x, y), limits)
+
+    def screen_factors(self, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """:meth:`screen` from factors about one origin. It overwrites the :func:`left_factor`."""
+        reach, length = self.reach(limits), len(left) // 3
         squares = 2 * reach if self.name in _BY_DIRECTION else np.square(reach)
         # Taking each position's share of the limit off beforehand leaves one product and one test.
-        left, right = _product_terms(x, y)
-        left[-len(x) :] -= left[: len(x)] * (squares / len(x))
+        left[-length:] -= left[:length] * (squares / length)
         return ~(left.T @ right >= 0)
 
     def _unrounded(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -203,6 +206,20 @@ class Metric:
                 return _scaled_root(np.square(np.fmax(gaps, 0.0)).sum(axis=0), shared, len(x))
 
 
+def left_factor(offsets: np.ndarray) -> np.ndarray:
+    """Times a :func:`right_factor`, the squared distance over shared positions, or a shade less."""
+    present = offsets == offsets
+    offsets = np.where(present, offsets, 0.0)
+    return np.concatenate([present, -2 * offsets, _SAFE_SHARE * np.square(offsets)])
+
+
+def right_factor(offsets: np.ndarray) -> np.ndarray:
+    """The counterpart of a :func:`left_factor`, for vectors given by their offsets."""
+    present = offsets == offsets
+    offsets = np.where(present, offsets, 0.0)
+    return np.concatenate([_SAFE_SHARE * np.square(offsets), offsets, present])
+
+
 def _ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
     """The quotient, or 0 where the denominator is 0."""
     return numerator / np.where(denominator == 0, np.inf, denominator)
@@ -214,12 +231,9 @@ def _scaled_root(squares: np.ndarray, shared: np.ndarray, length: int) -> np.nda
 
 
 def _product_terms(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Factors whose product is the squared distance over shared positions, or a shade less."""
+    """Both factors about the first ``y``."""
     origin = np.nan_to_num(y[:, :1])
-    has_x, has_y = x == x, y == y
-    x, y = np.where(has_x, x - origin, 0.0), np.where(has_y, y - origin, 0.0)
-    left = np.concatenate([has_x, -2 * x, _SAFE_SHARE * np.square(x)])
-    return left, np.concatenate([_SAFE_SHARE * np.square(y), y, has_y])
+    return left_factor(x - origin), right_factor(y - origin)
 
 
 def _narrowed(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

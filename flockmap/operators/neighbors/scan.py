@@ -15,7 +15,7 @@ from flockmap.functions.arrays import (
     slices,
     slices_by_size,
 )
-from flockmap.functions.distances import Metric
+from flockmap.functions.distances import Metric, left_factor, right_factor
 from flockmap.operators.neighbors.cells import Boxes, Cells
 from flockmap.operators.neighbors.terms import QueryRanges
 
@@ -55,6 +55,15 @@ class Gaps(NamedTuple):
     position: np.ndarray
 
 
+class _Donors(NamedTuple):
+    """A patch as all searches for donors need it. It ``serves`` the positions that any row has."""
+
+    points: np.ndarray
+    has_value: np.ndarray
+    serves: np.ndarray
+    factor: np.ndarray
+
+
 class BlockScan:
     """A block, cut into small patches so that a query is compared only with those in its reach.
 
@@ -73,6 +82,7 @@ class BlockScan:
         )
         self.boxes = Boxes(cells, low, high)
         self.centers = total / np.where(self.present > 0, self.present, np.nan)
+        self._donors: dict[int, _Donors] = {}
 
     def nearest(self, queries: np.ndarray, limits: np.ndarray) -> Hits:
         """Each query's ``k`` nearest rows within its limit, by query and then nearest first."""
@@ -95,6 +105,19 @@ class BlockScan:
             parts.append(hits._replace(query=hits.query + theirs.start))
         return Hits.joined(parts)
 
+    @cached_property
+    def origin(self) -> np.ndarray:
+        """A point amid the block, about which the factors of donors and queries are taken."""
+        return np.ma.median(np.ma.masked_invalid(self.centers), axis=1).filled(0.0)[:, None]
+
+    def as_donors(self, rows: np.ndarray) -> _Donors:
+        """The patch with these rows, prepared on its first visit."""
+        if rows[0] not in self._donors:
+            y = self.points.take(rows, axis=1)
+            has_value, factor = y == y, right_factor(y - self.origin)
+            self._donors[rows[0]] = _Donors(y, has_value, has_value.any(axis=1), factor)
+        return self._donors[rows[0]]
+
     @property
     def _lists_at_once(self) -> int:
         return min(_QUERIES_AT_ONCE, _PAIRS_AT_ONCE // len(self.patches))
@@ -227,6 +250,8 @@ class _GapSweep(_Sweep):
         self.n_gaps, self.position = n_gaps, position
         self.owner = np.repeat(np.arange(len(n_gaps)), n_gaps)
         self.first_gap = run_starts(self.owner)
+        self.factors = np.ascontiguousarray(left_factor(self.queries - block.origin).T)
+        self._widest: dict[bytes, np.ndarray] = {}
 
     def run(self) -> Hits:
         seen = np.zeros((len(self.n_gaps), len(self.block.patches)), bool)
@@ -256,27 +281,43 @@ class _GapSweep(_Sweep):
         return place, self.first_gap[query[place]] + places_within(self.n_gaps[query])
 
     def _compare(self, query: np.ndarray, rows: np.ndarray) -> None:
-        x, y = self.queries.take(query, axis=1), self.block.points.take(rows, axis=1)
-        (place, gap), has_value = self._gaps_of(query), y == y
-        served = has_value.any(axis=1)[self.position[gap]]
-        if (unbounded := served & np.isinf(self.limits[gap])).any():
-            asking, of_gap = place[unbounded], gap[unbounded]
-            estimates = self.metric.estimates(x, y)
-            bounds = np.where(has_value[self.position[of_gap]], estimates[asking], np.nan)
-            self.limits[of_gap] = self._kth_distance(x.take(asking, axis=1), y, bounds)
-        widest = np.maximum.reduceat(np.where(served, self.limits[gap], 0), run_starts(place))
-        if unbounded.any():
-            near = self.metric.within(estimates, widest[:, None])
+        y, has_value, serves, factor = donors = self.block.as_donors(rows)
+        if np.isinf(widest := self._widest_limits(serves)[query]).any():
+            near = self._screen_unbounded(query, donors)
         else:
-            near = self.metric.screen(x, y, widest)
+            near = self.metric.screen_factors(self.factors.take(query, axis=0).T, factor, widest)
 
         i, j = np.divmod(np.flatnonzero(near), len(rows))
-        distance = self._between(x, i, y, j)
+        distance = self._between(self.queries, query[i], y, j)
         pair, gap = self._gaps_of(query[i])
         useful = has_value[self.position[gap], j[pair]] & (distance[pair] <= self.limits[gap])
         self.hits.append(Hits(gap, rows[j[pair]], distance[pair]).take(useful))
         self.n_new_hits += len(pair)
 
+    def _widest_limits(self, serves: np.ndarray) -> np.ndarray:
+        """Per query, a distance that no limit of its gaps at the served positions exceeds."""
+        if (key := serves.tobytes()) not in self._widest:
+            self._widest[key] = np.zeros(len(self.n_gaps))
+            limits = np.where(serves[self.position], self.limits, 0.0)
+            np.maximum.at(self._widest[key], self.owner, limits)
+        return self._widest[key]
+
+    def _screen_unbounded(self, query: np.ndarray, donors: _Donors) -> np.ndarray:
+        """Give the gaps without a limit one from these donors, and find the pairs within limits."""
+        x, (place, gap) = self.queries.take(query, axis=1), self._gaps_of(query)
+        served = donors.serves[self.position[gap]]
+        estimates = self.metric.estimates(x, donors.points)
+        if (unbounded := served & np.isinf(self.limits[gap])).any():
+            asking, of_gap = place[unbounded], gap[unbounded]
+            bounds = np.where(donors.has_value[self.position[of_gap]], estimates[asking], np.nan)
+            self.limits[of_gap] = self._kth_distance(x.take(asking, axis=1), donors.points, bounds)
+        widest = np.maximum.reduceat(np.where(served, self.limits[gap], 0), run_starts(place))
+        return self.metric.within(estimates, widest[:, None])
+
+    def _keep_nearest(self) -> None:
+        super()._keep_nearest()
+        self._widest.clear()
+
 
 def _count_present(points: np.ndarray, axis: int) -> np.ndarray:
     return (~np.isnan(points)).sum(axis=axis)

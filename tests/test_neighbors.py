@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from flockmap.functions.arrays import matrix_to_lists
-from flockmap.functions.distances import GAPPY_EUCLIDEAN, METRICS, Metric
+from flockmap.functions.distances import GAPPY_EUCLIDEAN, METRICS, Metric, right_factor
 from flockmap.functions.vectors import vectors_from_array
 from flockmap.operators.neighbors import (
     NeighborIndex,
@@ -256,3 +256,27 @@ def test_a_task_unpacks_no_more_for_more_queries(monkeypatch, name):
         nearest = [only["id"] for (only,) in found.to_pylist()]
         assert ids.to_pylist() == nearest == list(range(0, n_queries, 100))
     assert peaks[1] < 1.2 * peaks[0]
+
+
+def test_a_patch_of_donors_is_prepared_once_for_all_queries(monkeypatch):
+    random, metric, prepared = np.random.default_rng(0), Metric(GAPPY_EUCLIDEAN, decimals=6), []
+    points = random.normal(1e6, 1, (6, 3000)).round(1)
+    points[:, 0] = 1e9
+    points[random.random(points.shape) < 0.2] = np.nan
+    queries = points[:, np.isnan(points).any(axis=0)][:, :300]
+    gaps = Gaps(*np.nonzero(np.isnan(queries.T)))
+    distances = metric.between(queries[:, gaps.query, None], points[:, None])
+    distances[np.isnan(points[gaps.position])] = np.nan
+    nearest = np.argsort(distances, axis=1, kind="stable")[:, :5]
+    expected = nearest[~np.isnan(np.take_along_axis(distances, nearest, axis=1))]
+
+    def counted(offsets):
+        prepared.append(offsets.shape[1])
+        return right_factor(offsets)
+
+    monkeypatch.setattr("flockmap.operators.neighbors.scan.right_factor", counted)
+    block = BlockScan(points, 5, metric, 1.0)
+    for _ in range(2):
+        hits = block.donors(queries, np.full(len(gaps.query), np.inf), gaps)
+        assert np.array_equal(hits.row, expected)
+    assert sum(prepared) == 3000
