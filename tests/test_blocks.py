@@ -122,3 +122,14 @@ def test_a_worker_hands_back_what_a_large_slot_has_freed(spark):
     rows = spark.range(2).selectExpr("int(id) AS slot", "repeat('x', 5000000) AS load")
     found = dict(map_slots(rows, 1, megabytes_at_start, "slot int, resident double").collect())
     assert found[1] < found[0] + 80
+
+
+def test_a_worker_is_handed_one_large_block_at_a_time(spark):
+    handed = []
+
+    def numbered(block):
+        handed.append(len(block["id"]))
+        return {"number": len(handed)}
+
+    blocks = RowBlocks.pack(spark.range(200_000), n_blocks=24, prepare=numbered)
+    assert blocks.total(lambda _, block: np.array([1, block["number"]]))[0].tolist() == [24, 24]
