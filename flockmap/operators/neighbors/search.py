@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from flockmap.functions.arrays import run_starts, slices, slices_by_size, to_lists, to_numpy
 from flockmap.functions.distances import Metric
-from flockmap.operators.blocks import Columns, Lanes, map_slot_pairs, rows_per_key
+from flockmap.operators.blocks import Columns, Lanes, map_slot_pairs, rows_per_key, task_share
 from flockmap.operators.neighbors.cells import Boxes
 from flockmap.operators.neighbors.index import NeighborIndex, SearchSizes
 from flockmap.operators.neighbors.scan import BlockScan, Gaps
@@ -250,6 +250,7 @@ def _search(
             lanes.n_slots,
             function,
             schema,
+            slots_per_task=task_share(index.sizes.cell_rows),
         )
 
     state = "vector array<double>, home int, limits array<double>, onward array<int>"

@@ -280,3 +280,18 @@ def test_a_patch_of_donors_is_prepared_once_for_all_queries(monkeypatch):
         hits = block.donors(queries, np.full(len(gaps.query), np.inf), gaps)
         assert np.array_equal(hits.row, expected)
     assert sum(prepared) == 3000
+
+
+def test_large_blocks_are_searched_in_a_task_each(spark, monkeypatch):
+    map_slot_pairs, slots_per_task = search.map_slot_pairs, []
+
+    def counted(left, right, n_slots, *others, **options):
+        found = map_slot_pairs(left, right, n_slots, *others, **options)
+        slots_per_task.append(n_slots / found.rdd.getNumPartitions())
+        return found
+
+    monkeypatch.setattr(search, "map_slot_pairs", counted)
+    points = blobs(1000, 5)[0]
+    lists = nearest_neighbors(vector_table(spark, points), 5, sizes=SearchSizes(query_rows=50))
+    assert_brute_force(lists, points, 5)
+    assert slots_per_task == [1, 1]
