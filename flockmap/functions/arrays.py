@@ -31,6 +31,13 @@ def matrix_to_lists(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(values, np.full(len(matrix), matrix.shape[1]))
 
 
+def take_columns(matrix: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Some columns as a row-major matrix. They come much faster from a column-major one."""
+    if not matrix.flags.f_contiguous:
+        return matrix.take(places, axis=1)
+    return np.ascontiguousarray(matrix.T.take(places, axis=0).T)
+
+
 def pack(content: Any) -> bytes:
     """Pickle the arrays that one stage of a job hands to the next.
 

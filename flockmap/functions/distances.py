@@ -107,6 +107,11 @@ class Metric:
         """A distance beyond which none rounds to at most ``limits``."""
         return limits / _SAFE_SHARE + 10.0**-self.decimals
 
+    @property
+    def has_factors(self) -> bool:
+        """Whether :meth:`screen_factors` can stand in for :meth:`screen`."""
+        return self.name in _BY_PRODUCT
+
     @property
     def has_terms(self) -> bool:
         """Whether the distance is in proportion to the sum of the positions' :meth:`terms`."""

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from flockmap.functions.arrays import slices
+from flockmap.functions.arrays import slices, take_columns
 from flockmap.functions.distances import Metric
 
 _LEAF = -1
@@ -60,8 +60,8 @@ class Boxes:
         """``low`` and ``high`` have one column per cell, with NaN where the cell has gaps."""
         self.cells, self.extents = cells, (low, high)
         leaf = np.where(cells.axis == _LEAF, cells.target, 0)
-        self.low = np.where(np.isnan(low), -np.inf, low).take(leaf, axis=1)
-        self.high = np.where(np.isnan(high), np.inf, high).take(leaf, axis=1)
+        self.low = np.asfortranarray(np.where(np.isnan(low), -np.inf, low).take(leaf, axis=1))
+        self.high = np.asfortranarray(np.where(np.isnan(high), np.inf, high).take(leaf, axis=1))
         for node in np.flatnonzero(cells.axis != _LEAF)[::-1]:
             children = slice(cells.target[node], cells.target[node] + 2)
             self.low[:, node] = self.low[:, children].min(axis=1)
@@ -71,7 +71,7 @@ class Boxes:
         self, points: np.ndarray, reach: np.ndarray, metric: Metric
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every (point, cell, distance to the cell's box) within the point's ``reach``."""
-        points, point = np.ascontiguousarray(points), np.arange(points.shape[1])
+        points, point = np.asfortranarray(points), np.arange(points.shape[1])
         node = np.zeros_like(point)
         found = [(point[:0], point[:0], reach[:0])]
         while point.size:
@@ -90,8 +90,8 @@ class Boxes:
     ) -> np.ndarray:
         bounds = np.empty(len(point))
         for some in slices(len(point), _VALUES_AT_ONCE // len(points)):
-            low, high = self.low.take(node[some], axis=1), self.high.take(node[some], axis=1)
-            bounds[some] = metric.to_box(points.take(point[some], axis=1), low, high)
+            low, high = take_columns(self.low, node[some]), take_columns(self.high, node[some])
+            bounds[some] = metric.to_box(take_columns(points, point[some]), low, high)
         return bounds
 
 

@@ -14,6 +14,7 @@ from flockmap.functions.arrays import (
     run_starts,
     slices,
     slices_by_size,
+    take_columns,
 )
 from flockmap.functions.distances import Metric, left_factor, right_factor
 from flockmap.operators.neighbors.cells import Boxes, Cells
@@ -56,7 +57,7 @@ class Gaps(NamedTuple):
 
 
 class _Donors(NamedTuple):
-    """A patch as all searches for donors need it. It ``serves`` the positions that any row has."""
+    """A patch as searches by products need it. It ``serves`` the positions that any row has."""
 
     points: np.ndarray
     has_value: np.ndarray
@@ -113,7 +114,7 @@ class BlockScan:
     def as_donors(self, rows: np.ndarray) -> _Donors:
         """The patch with these rows, prepared on its first visit."""
         if rows[0] not in self._donors:
-            y = self.points.take(rows, axis=1)
+            y = np.asfortranarray(self.points.take(rows, axis=1))
             has_value, factor = y == y, right_factor(y - self.origin)
             self._donors[rows[0]] = _Donors(y, has_value, has_value.any(axis=1), factor)
         return self._donors[rows[0]]
@@ -128,7 +129,7 @@ class _Sweep:
 
     def __init__(self, block: BlockScan, queries: np.ndarray, limits: np.ndarray):
         self.block, self.metric, self.k = block, block.metric, block.k
-        self.queries, self.limits = np.ascontiguousarray(queries), limits.copy()
+        self.queries, self.limits = np.asfortranarray(queries), limits.copy()
         self.hits = [Hits(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         self.n_new_hits = 0
 
@@ -148,7 +149,7 @@ class _Sweep:
         return self.hits[0]
 
     def _most_promising_patch(self, query: np.ndarray, position: np.ndarray) -> np.ndarray:
-        distance = self.metric.estimates(self.queries.take(query, axis=1), self.block.centers)
+        distance = self.metric.estimates(take_columns(self.queries, query), self.block.centers)
         usable = (self.block.present[position] >= self.k) & ~np.isnan(distance)
         return np.where(usable, distance, np.inf).argmin(axis=1)
 
@@ -164,28 +165,44 @@ class _Sweep:
 
     @cached_property
     def _ranges(self) -> QueryRanges:
-        return QueryRanges(self.queries, self.metric)
+        return QueryRanges(np.ascontiguousarray(self.queries), self.metric)
+
+    @cached_property
+    def factors(self) -> np.ndarray:
+        """A row for each query, to be multiplied by the factor of a patch."""
+        return np.ascontiguousarray(left_factor(self.queries - self.block.origin).T)
 
     def _comparison(self, rows: np.ndarray, n_queries: int) -> Callable[[np.ndarray], None]:
         """The cheapest way to compare that many queries with a patch, a few at a time."""
+        if self.metric.has_factors:
+            return partial(self._multiply, rows)
         if not self.metric.has_terms or n_queries < _QUERIES_PER_TABLE:
             return partial(self._compare, rows=rows)
         y = self.block.points.take(rows, axis=1)
         return partial(self._look_up, rows, y, self._ranges.tabulate(y))
 
+    def _multiply(self, rows: np.ndarray, query: np.ndarray) -> None:
+        """Like :meth:`_compare`, with factors that both sides prepare once."""
+        if np.isinf(limits := self.limits[query]).any():
+            self._compare(query, rows)
+            return
+        y, _, _, factor = self.block.as_donors(rows)
+        near = self.metric.screen_factors(self.factors.take(query, axis=0).T, factor, limits)
+        self._measure(query, rows, y, near, limits)
+
     def _look_up(
         self, rows: np.ndarray, y: np.ndarray, table: np.ndarray, query: np.ndarray
     ) -> None:
         """Like :meth:`_compare`, with the bounds from the patch's table of terms."""
-        x, limits = self.queries.take(query, axis=1), self.limits[query]
+        x, limits = take_columns(self.queries, query), self.limits[query]
         if np.isinf(limits).any():
             bounds = self._ranges.bounds(query, table).astype(np.float32)
             limits = np.minimum(limits, self._kth_distance(x, y, bounds))
-        self._measure(query, rows, x, y, self._ranges.screen(query, table, limits), limits)
+        self._measure(query, rows, y, self._ranges.screen(query, table, limits), limits)
 
     def _compare(self, query: np.ndarray, rows: np.ndarray) -> None:
         """Screen with cheap lower bounds, then measure the surviving pairs exactly."""
-        x, y = self.queries.take(query, axis=1), self.block.points.take(rows, axis=1)
+        x, y = take_columns(self.queries, query), self.block.points.take(rows, axis=1)
         limits = self.limits[query]
         if np.isinf(limits).any():
             bounds = self.metric.estimates(x, y)
@@ -193,19 +210,18 @@ class _Sweep:
             near = self.metric.within(bounds, limits[:, None])
         else:
             near = self.metric.screen(x, y, limits)
-        self._measure(query, rows, x, y, near, limits)
+        self._measure(query, rows, y, near, limits)
 
     def _measure(
         self,
         query: np.ndarray,
         rows: np.ndarray,
-        x: np.ndarray,
         y: np.ndarray,
         near: np.ndarray,
         limits: np.ndarray,
     ) -> None:
         i, j = np.divmod(np.flatnonzero(near), len(rows))
-        distance = self._between(x, i, y, j)
+        distance = self._between(self.queries, query[i], np.asfortranarray(y), j)
         self.hits.append(Hits(query[i], rows[j], distance).take(distance <= limits[i]))
         self.n_new_hits += len(i)
 
@@ -213,7 +229,8 @@ class _Sweep:
         """The distances from ``x`` at ``i`` to ``y`` at ``j``, a few pairs at a time."""
         distances = np.empty(len(i))
         for some in slices(len(i), _VALUES_AT_ONCE // len(x)):
-            distances[some] = self.metric.between(x.take(i[some], axis=1), y.take(j[some], axis=1))
+            pairs = take_columns(x, i[some]), take_columns(y, j[some])
+            distances[some] = self.metric.between(*pairs)
         return distances
 
     def _kth_distance(self, x: np.ndarray, y: np.ndarray, bounds: np.ndarray) -> np.ndarray | float:
@@ -250,7 +267,6 @@ class _GapSweep(_Sweep):
         self.n_gaps, self.position = n_gaps, position
         self.owner = np.repeat(np.arange(len(n_gaps)), n_gaps)
         self.first_gap = run_starts(self.owner)
-        self.factors = np.ascontiguousarray(left_factor(self.queries - block.origin).T)
         self._widest: dict[bytes, np.ndarray] = {}
 
     def run(self) -> Hits:
@@ -304,7 +320,7 @@ class _GapSweep(_Sweep):
 
     def _screen_unbounded(self, query: np.ndarray, donors: _Donors) -> np.ndarray:
         """Give the gaps without a limit one from these donors, and find the pairs within limits."""
-        x, (place, gap) = self.queries.take(query, axis=1), self._gaps_of(query)
+        x, (place, gap) = take_columns(self.queries, query), self._gaps_of(query)
         served = donors.serves[self.position[gap]]
         estimates = self.metric.estimates(x, donors.points)
         if (unbounded := served & np.isinf(self.limits[gap])).any():

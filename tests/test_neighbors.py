@@ -295,3 +295,22 @@ def test_large_blocks_are_searched_in_a_task_each(spark, monkeypatch):
     lists = nearest_neighbors(vector_table(spark, points), 5, sizes=SearchSizes(query_rows=50))
     assert_brute_force(lists, points, 5)
     assert slots_per_task == [1, 1]
+
+
+@pytest.mark.parametrize("name", ["euclidean", "cosine"])
+def test_a_patch_of_neighbors_is_prepared_once_for_all_queries(monkeypatch, name):
+    metric, prepared = Metric(name), []
+    points = metric.prepare(blobs(3000, n_blobs=1)[0])
+    distances = metric.between(points[:, :600, None], points[:, None])
+
+    def counted(offsets):
+        prepared.append(offsets.shape[1])
+        return right_factor(offsets)
+
+    for module in ("operators.neighbors.scan", "functions.distances"):
+        monkeypatch.setattr(f"flockmap.{module}.right_factor", counted)
+    block = BlockScan(points, 5, metric, 1.0)
+    for _ in range(2):
+        hits = block.nearest(points[:, :600], np.sort(distances)[:, 9])
+        assert np.array_equal(hits.row, np.argsort(distances, kind="stable")[:, :5].ravel())
+    assert sum(prepared) == 3000
