@@ -164,3 +164,17 @@ def test_seeding_sorts_only_the_points_that_can_win(monkeypatch):
     monkeypatch.setattr(np, "argsort", counted)
     assert np.array_equal(kmeans._draw({}, 35, 3, (42, 0), 0, block), everyone[:, :35])
     assert (np.diff(everyone[..., 0]) >= 0).all() and max(lengths) == 35
+
+
+def test_points_are_labelled_once_for_all_passes_of_a_silhouette(spark):
+    n_labelled = spark.sparkContext.accumulator(0)
+
+    class Counting(Mixture):
+        def log_densities(self, points):
+            n_labelled.add(len(points))
+            return Mixture.log_densities(self, points)
+
+    points = blobs(600, 3)[0]
+    mixture = Counting("full", np.full(3, 1 / 3), points[:3], np.stack([np.eye(3)] * 3))
+    row = select_by_silhouette(vector_table(spark, points), {1: mixture}).first()
+    assert row.n_clusters == 3 and n_labelled.value == 600
