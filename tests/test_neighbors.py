@@ -314,3 +314,24 @@ def test_a_patch_of_neighbors_is_prepared_once_for_all_queries(monkeypatch, name
         hits = block.nearest(points[:, :600], np.sort(distances)[:, 9])
         assert np.array_equal(hits.row, np.argsort(distances, kind="stable")[:, :5].ravel())
     assert sum(prepared) == 3000
+
+
+def assert_screen_is_tight_and_small(name, scale):
+    metric = Metric(name)
+    counts = np.random.default_rng(0).poisson(np.geomspace(0.1, 30, 40), (800, 40)) * scale
+    counts[[0, 700]] = 0
+    x, y = metric.prepare(counts[:512]), metric.prepare(counts)
+    distances = np.stack([metric.between(one[:, None], y) for one in x.T])
+    limits = np.sort(distances)[:, 15]
+    tracemalloc.start()
+    near = metric.screen(x, y, limits)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert near[distances <= limits[:, None]].all()
+    assert not near[distances > limits[:, None] + 1e-5].any()
+    assert peak < 2.5 * distances.nbytes
+
+
+@pytest.mark.parametrize("scale", [1, 1000, 0.37])
+def test_abundances_are_screened_without_a_matrix_of_distances(scale):
+    assert_screen_is_tight_and_small("braycurtis", scale)
