@@ -64,11 +64,12 @@ class Metric:
         from its like and 1 from all others. Jaccard and Bray-Curtis get the total as a last axis,
         which takes no part in the distance, but by which space is cut and boxes are ruled out.
         """
-        points = np.ascontiguousarray(rows.T, dtype=np.float64)
-        if self.name == "jaccard":
-            points = (points != 0).astype(np.float64)
         if self.name in _BY_OVERLAP:
-            return np.vstack([points, points.sum(axis=0)])
+            points = np.empty((rows.shape[1] + 1, len(rows)))
+            points[:-1] = rows.T != 0 if self.name == "jaccard" else rows.T
+            points[-1] = points[:-1].sum(axis=0)
+            return points
+        points = np.ascontiguousarray(rows.T, dtype=np.float64)
         if self.name == "correlation":
             points = np.where(np.ptp(points, axis=0) > 0, points - points.mean(axis=0), 0.0)
         if self.name in _BY_DIRECTION:
@@ -172,6 +173,10 @@ class Metric:
 
     def screen(self, x: np.ndarray, y: np.ndarray, limits: np.ndarray) -> np.ndarray:
         """A matrix that is false only where ``y`` is surely beyond the finite limit of ``x``."""
+        if self.name == "jaccard":
+            alike = np.maximum(_SAFE_SHARE - self.reach(limits), 0.0)
+            both = x[:-1].T.astype(np.float32) @ y[:-1].astype(np.float32)
+            return _overlaps(both, alike / (1 + alike), x[-1], y[-1])
         if self.name == "braycurtis" and min(x.min(), y.min()) >= 0:
             share = (_SAFE_SHARE - self.reach(limits)) / 2
             return _overlaps(_in_common(x[:-1], y[:-1]), share, x[-1], y[-1])

@@ -29,7 +29,7 @@ class Cells:
         members = [np.arange(points.shape[1])]
         nodes, n_leaves = [], 0
         for rows in members:
-            cut = _choose_cut(points.take(rows, axis=1), cell_rows)
+            cut = _choose_cut(points, rows, cell_rows)
             if cut is None:
                 nodes.append((_LEAF, 0.0, n_leaves))
                 n_leaves += 1
@@ -95,20 +95,28 @@ class Boxes:
         return bounds
 
 
-def _choose_cut(points: np.ndarray, cell_rows: float) -> tuple[int, float] | None:
-    """The axis of widest spread and where to cut it, or ``None`` if these points make one cell."""
-    n_cells = round(points.shape[1] / cell_rows)
+def _spreads(points: np.ndarray) -> np.ndarray:
+    """Per axis, the summed distances of its values from their mean; -1 if they do not vary."""
+    varies = np.fmin.reduce(points, axis=1) < np.fmax.reduce(points, axis=1)
+    candidates, spreads = points[varies], np.full(len(points), -1.0)
+    deviations = np.abs(candidates - np.nanmean(candidates, axis=1, keepdims=True))
+    spreads[varies] = np.nansum(deviations, axis=1)
+    return spreads
+
+
+def _choose_cut(points: np.ndarray, rows: np.ndarray, cell_rows: float) -> tuple[int, float] | None:
+    """The axis of widest spread and where to cut it, or ``None`` if these rows make one cell."""
+    n_cells = round(len(rows) / cell_rows)
     if n_cells < 2:
         return None
-    varies = np.fmin.reduce(points, axis=1) < np.fmax.reduce(points, axis=1)
-    if not varies.any():
+    few_axes = slices(len(points), _VALUES_AT_ONCE // len(rows))
+    spreads = np.concatenate([_spreads(points[axes].take(rows, axis=1)) for axes in few_axes])
+    if spreads[axis := int(spreads.argmax())] < 0:
         return None
-    candidates = points[varies]
-    deviations = np.abs(candidates - np.nanmean(candidates, axis=1, keepdims=True))
-    axis = int(np.flatnonzero(varies)[np.nansum(deviations, axis=1).argmax()])
-    values = np.sort(points[axis][~np.isnan(points[axis])])
+    values = points[axis, rows]
+    values = np.sort(values[~np.isnan(values)])
     # One gap would leave a cell unbounded on this axis, so gappy points are set apart first.
-    if points.shape[1] - len(values) >= cell_rows / 8:
+    if len(rows) - len(values) >= cell_rows / 8:
         return axis, -np.inf
     balanced = values[max(len(values) * (n_cells // 2) // n_cells - 1, 0)]
     return axis, min(balanced, values[values < values[-1]][-1])

@@ -78,11 +78,10 @@ class BlockScan:
         tabled = min(len(points) * 32, _TABLED_PATCH_VALUES // len(points)) * has_cheap_pairs
         cells = Cells.fit(points, max(1, points.shape[1] // max(_PATCH_ROWS, 4 * k, tabled)))
         self.patches = list(places_by_key(cells.locate(points)).values())
-        contents = [points.take(rows, axis=1) for rows in self.patches]
-        low, high, total, self.present = (
-            np.stack([measure(content, axis=1) for content in contents], axis=1)
-            for measure in (np.min, np.max, np.nansum, _count_present)
-        )
+        contents = (points.take(rows, axis=1) for rows in self.patches)
+        measures = (np.min, np.max, np.nansum, _count_present)
+        measured = [[measure(content, axis=1) for measure in measures] for content in contents]
+        low, high, total, self.present = (np.stack(each, axis=1) for each in zip(*measured))
         self.boxes = Boxes(cells, low, high)
         self.centers = total / np.where(self.present > 0, self.present, np.nan)
         self._donors: dict[int, _Donors] = {}

@@ -141,7 +141,7 @@ class _SearchTask:
         self, answer: Callable[..., Columns], queries: pa.Table, block: pa.Table
     ) -> Columns:
         block = block.sort_by("id").combine_chunks()
-        points = self.metric.prepare(to_numpy(block["vector"]))
+        points = self.metric.prepare(to_numpy(block["vector"].chunk(0)))
         block = block.select([name for name in self.fields if name in block.column_names])
         scan, parts = BlockScan(points, self.k, self.metric, self.slack), []
         large = self.metric.has_terms or self.positions is not None

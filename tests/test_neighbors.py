@@ -335,3 +335,16 @@ def assert_screen_is_tight_and_small(name, scale):
 @pytest.mark.parametrize("scale", [1, 1000, 0.37])
 def test_abundances_are_screened_without_a_matrix_of_distances(scale):
     assert_screen_is_tight_and_small("braycurtis", scale)
+
+
+def test_presences_are_screened_without_a_matrix_of_distances():
+    assert_screen_is_tight_and_small("jaccard", 1)
+
+
+def test_a_block_is_held_once_while_it_is_cut_into_patches():
+    metric, counts = Metric("jaccard"), np.random.default_rng(0).poisson(0.7, (20_000, 40))
+    tracemalloc.start()
+    block = BlockScan(metric.prepare(counts), 15, metric, slack=1.0)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1.7 * block.points.nbytes
