@@ -29,6 +29,8 @@ MAX_PASSES = 2000
 SEEDING_PASSES = 3
 SPARE_DRAWS = 32
 _ROWS_AT_ONCE = 1024
+# For each winner of a race, this many favorites run first and set the time to beat.
+_PACERS_PER_DRAW = 32
 # Distances below this share of the largest coordinate count as none.
 _ROUNDING_ERROR = 1e-13
 
@@ -160,14 +162,36 @@ def _draw(
 ) -> np.ndarray:
     """Per restart, the block's winners of a race in which a point's speed is its squared distance
     to the candidates so far: each one's time, followed by the point."""
-    points = block["vector"]
-    times = -np.log(hashed_uniform(block["id"], n_restarts, *seeds)).T
-    if dataset in candidates:
-        offsets = (points - drawn[_nearest(drawn, points)] for drawn in candidates[dataset])
-        with np.errstate(divide="ignore", over="ignore"):
-            times = times / [np.square(offset).sum(axis=1) for offset in offsets]
-    winners = np.stack([_fastest(n_draws, of_restart) for of_restart in times])
-    return np.dstack([np.take_along_axis(times, winners, axis=1), points[winners]])
+    points = np.asfortranarray(block["vector"])
+    lots = -np.log(hashed_uniform(block["id"], n_restarts, *seeds)).T
+    found = []
+    for restart, times in enumerate(lots):
+        rows = slice(None)
+        if dataset in candidates:
+            rows, times = _contenders(n_draws, candidates[dataset][restart], points, times)
+        winners = _fastest(n_draws, times)
+        found.append(np.column_stack([times[winners], points[rows][winners]]))
+    return np.stack(found)
+
+
+def _contenders(
+    n_draws: int, drawn: np.ndarray, points: np.ndarray, lots: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that can still win a race, and their times.
+
+    The distance to any one candidate bounds a point's speed, so few have to be measured to all.
+    """
+
+    def timed(rows: np.ndarray) -> np.ndarray:
+        some = np.ascontiguousarray(points[rows])
+        return lots[rows] / np.square(some - drawn[_nearest(drawn, some)]).sum(axis=1)
+
+    with np.errstate(divide="ignore", over="ignore"):
+        # Halving leaves ample room for rounding.
+        at_best = lots / _squared_distances(drawn[:1], points)[0] / 2
+        to_beat = np.sort(timed(_fastest(_PACERS_PER_DRAW * n_draws, at_best)))[:n_draws][-1]
+        rows = np.flatnonzero(~(at_best > to_beat))
+        return rows, timed(rows)
 
 
 def _fastest(n_draws: int, times: np.ndarray) -> np.ndarray:

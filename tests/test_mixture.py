@@ -178,3 +178,19 @@ def test_points_are_labelled_once_for_all_passes_of_a_silhouette(spark):
     mixture = Counting("full", np.full(3, 1 / 3), points[:3], np.stack([np.eye(3)] * 3))
     row = select_by_silhouette(vector_table(spark, points), {1: mixture}).first()
     assert row.n_clusters == 3 and n_labelled.value == 600
+
+
+@pytest.mark.parametrize("n_distinct", [20_000, 30])
+def test_seeding_measures_only_the_points_that_can_win_a_draw(monkeypatch, n_distinct):
+    points = np.resize(blobs(n_distinct, 8, spread=2.0)[0], (20_000, 8))
+    block, drawn = {"id": np.arange(20_000), "vector": points}, points[:35]
+    speeds = np.square(points[:, None] - drawn).sum(axis=2).min(axis=1)
+    with np.errstate(divide="ignore"):
+        times = -np.log(kmeans.hashed_uniform(block["id"], 1, 42, 1))[:, 0] / speeds
+    winners = np.argsort(times, kind="stable")[:35]
+
+    measured, nearest = [], kmeans._nearest
+    monkeypatch.setattr(kmeans, "_nearest", lambda *xy: measured.append(xy[1]) or nearest(*xy))
+    (found,) = kmeans._draw({0: drawn[None]}, 35, 1, (42, 1), 0, block)
+    np.testing.assert_allclose(found, np.column_stack([times, points])[winners], rtol=1e-14)
+    assert sum(map(len, measured)) < 4000 or not speeds.any()
