@@ -24,7 +24,7 @@ _PATCH_ROWS = 256
 # A table of terms pays from this many queries on, and makes a pair cheap next to a box's bound.
 _QUERIES_PER_TABLE = 64
 _TABLED_PATCH_VALUES = 1 << 15
-# Few enough for a query's place to fit 16 bits, which numpy sorts in linear time.
+# Few enough for a hit's query, rank by distance and row to fit one 64-bit sorting key.
 _QUERIES_AT_ONCE = 16_384
 _QUERIES_PER_SCREEN = 512
 _BOUNDS_AT_ONCE = 1 << 17
@@ -49,6 +49,12 @@ class Hits(NamedTuple):
     def take(self, places: np.ndarray) -> Hits:
         return Hits(*(column[places] for column in self))
 
+    def in_order(self) -> Hits:
+        """By query, distance and row. Two sorts of plain numbers beat one by three keys."""
+        distances, rank = np.unique(self.distance, return_inverse=True)
+        n_rows = self.row.max(initial=0) + 1
+        return self.take(np.argsort((self.query * len(distances) + rank) * n_rows + self.row))
+
 
 class Gaps(NamedTuple):
     """Positions at which queries want a value, by ascending query; each query has at least one."""
@@ -247,8 +253,7 @@ class _Sweep:
         return np.where(short, np.inf, farthest)
 
     def _keep_nearest(self) -> None:
-        hits = Hits.joined(self.hits)
-        hits = hits.take(np.lexsort((hits.row, hits.distance, hits.query.astype(np.uint16))))
+        hits = Hits.joined(self.hits).in_order()
         counts = np.bincount(hits.query)
         rank = np.arange(len(hits.query)) - (np.cumsum(counts) - counts)[hits.query]
         last = hits.take(rank == self.k - 1)

@@ -23,7 +23,7 @@ from flockmap.operators.neighbors import (
     search_donors,
     search_index,
 )
-from flockmap.operators.neighbors.scan import BlockScan, Gaps
+from flockmap.operators.neighbors.scan import BlockScan, Gaps, Hits
 from flockmap.session import shared_folder
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
@@ -348,3 +348,11 @@ def test_a_block_is_held_once_while_it_is_cut_into_patches():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < 1.7 * block.points.nbytes
+
+
+def test_hits_are_ordered_by_query_then_distance_then_row():
+    random = np.random.default_rng(0)
+    query, row = random.choice([0, 1, 16_383], 5000), random.permutation(262_144)[:5000]
+    hits = Hits(query, row, random.choice([0.0, 1e-9, 0.5, 1e300, np.inf], 5000))
+    assert np.array_equal(hits.in_order(), hits.take(np.lexsort((row, hits.distance, query))))
+    assert not len(hits.take(row[:0]).in_order().row)
