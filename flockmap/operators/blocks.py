@@ -13,7 +13,7 @@ import math
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cache, reduce
+from functools import cache, partial, reduce
 from itertools import groupby
 from typing import Any, Self
 
@@ -139,10 +139,12 @@ def map_slot_pairs(
     schema: str,
     left_is_dealt: bool = False,
     slots_per_task: int = SLOTS_PER_TASK,
+    resident: tuple[DataFrame, int] | None = None,
 ) -> DataFrame:
     """Apply ``function(slot, left rows, right rows)`` to every slot that has rows on both sides.
 
-    A cached result of :func:`deal_slots` on the left stays where it is.
+    A cached result of :func:`deal_slots` on the left stays where it is. So does a ``resident`` one,
+    given with its number of slots, which takes the place of ``right`` in those first slots.
     """
     struct, to_table = _output(left, schema)
 
@@ -153,10 +155,21 @@ def map_slot_pairs(
             _release_memory()
         return result
 
-    # Fresh column identities let the two sides descend from the same table.
-    right = deal_slots(right.toDF(*right.columns), n_slots, slots_per_task)
-    left = left if left_is_dealt else deal_slots(left, n_slots, slots_per_task)
-    return left.groupBy("slot").cogroup(right.groupBy("slot")).applyInArrow(each_slot, struct)
+    def paired(first: DataFrame, second: DataFrame) -> DataFrame:
+        # Fresh column identities let the two sides descend from the same table.
+        second = second.toDF(*second.columns)
+        return first.groupBy("slot").cogroup(second.groupBy("slot")).applyInArrow(each_slot, struct)
+
+    deal = partial(deal_slots, slots_per_task=slots_per_task)
+    if resident is None:
+        return paired(left if left_is_dealt else deal(left, n_slots), deal(right, n_slots))
+    rows, n_resident = resident
+    is_resident, n_others = F.col("slot") < n_resident, n_slots - n_resident
+    in_place = paired(deal(left.where(is_resident), n_resident), rows)
+    if not n_others:
+        return in_place
+    left, right = (deal(side.where(~is_resident), n_others) for side in (left, right))
+    return in_place.union(paired(left, right))
 
 
 def deal_slots(frame: DataFrame, n_slots: int, slots_per_task: int = SLOTS_PER_TASK) -> DataFrame:
@@ -255,6 +268,11 @@ class Lanes:
             f"explode(sequence({lookup_sql(self.firsts, key)}, {lookup_sql(lasts, key)}))"
         )
 
+    def firsts_ahead(self, key: str) -> Column:
+        """``slot`` renumbered: each key's first slot gets the key's number, and the rest follow."""
+        further = f"{len(self.counts)} + slot - {key} - 1"
+        return F.expr(f"IF(slot = {lookup_sql(self.firsts, key)}, {key}, {further})")
+
 
 def rows_per_key(frame: DataFrame, key: str, n_keys: int) -> np.ndarray:
     """How many rows have each of the keys 0 to ``n_keys - 1``."""

@@ -3,7 +3,8 @@
 Space is cut into cells by a tree that every task holds. A cell with too many rows for one task is
 cut again into blocks, by a tree of its own that stays on the executors. Blocks therefore remain
 compact in space however large the table is. Of many equal vectors only the ``k`` smallest ids can
-ever be chosen, so only those are kept.
+ever be chosen, so only those are kept. One shuffle both brings equal vectors together and deals the
+blocks to tasks, where they stay for every search.
 """
 
 from __future__ import annotations
@@ -25,11 +26,13 @@ from flockmap.operators.blocks import (
     Lanes,
     as_columns,
     block_count,
+    deal_slots,
     lookup_sql,
     map_batches,
     map_slot_pairs,
     map_slots,
     rows_per_key,
+    task_share,
 )
 from flockmap.operators.neighbors.cells import Boxes, Cells
 from flockmap.session import checkpoint, interim_results
@@ -43,6 +46,7 @@ AMPLE_SAMPLE_ROWS = 2048
 
 _KIND = "neighbor index"
 _TOP = -1
+_DIGESTS = ["_digest1", "_digest2"]
 _TREE_SCHEMA = "cell int, axis array<int>, threshold array<double>, target array<int>"
 _BOXES_SCHEMA = f"{_TREE_SCHEMA}, low array<double>, high array<double>"
 
@@ -59,7 +63,8 @@ class SearchSizes:
 @dataclass(frozen=True)
 class NeighborIndex:
     """``rows`` have their ``cell`` and ``block``. ``subtrees`` has a row for each cell that is cut
-    into several ``blocks``. An index without rows has no ``boxes``."""
+    into several ``blocks``. An index without rows has no ``boxes``. One that was built rather than
+    loaded ``is_dealt``: its rows lie partitioned by block."""
 
     rows: DataFrame
     k: int
@@ -69,6 +74,7 @@ class NeighborIndex:
     typical: np.ndarray | None = None
     blocks: Lanes | None = None
     subtrees: DataFrame | None = None
+    is_dealt: bool = False
 
     @classmethod
     def build(
@@ -81,23 +87,29 @@ class NeighborIndex:
     ) -> NeighborIndex:
         """Index a vector table, with the columns in ``carry``, for up to ``k`` neighbors."""
         with interim_results() as keep_only:
-            corpus = checkpoint(_first_copies(corpus.select("id", "vector", *carry), k, metric))
-            sample, n_cells = _sample(corpus.where("copy_no = 1"), metric, sizes.cell_rows)
-            corpus = corpus.drop("copy_no")
+            corpus = checkpoint(corpus.select("id", "vector", *carry))
+            sample, n_cells = _sample(corpus, metric, sizes.cell_rows)
+            keep_only(corpus)
             if not n_cells:
                 return cls(corpus.selectExpr("*", "0 AS cell", "0 AS block"), k, metric, sizes)
 
             cells = Cells.fit(sample, n_cells)
-            rows = checkpoint(_with_cells(corpus, partial(_locate, metric, None, cells)))
-            keep_only(rows)
-        measured = _extents(rows, "cell", metric).toArrow()
-        cell, axis, n_rows, *limits = map(to_numpy, measured.columns)
-        extents = np.zeros((3, len(sample), cells.n_cells))
-        extents[:, axis, cell] = n_rows, *limits
-        typical = np.ma.median(np.ma.masked_invalid(sample), axis=1).filled(0.0)
-        whole = Lanes(np.ones(cells.n_cells), 1)
-        index = cls(rows, k, metric, sizes, Boxes(cells, *extents[1:]), typical, whole)
-        return index._with_blocks(extents[0, 0])
+            locate = partial(_locate, metric, None, cells)
+            measured = _extents(corpus.select("vector"), "cell", locate, metric).toArrow()
+            cell, axis, n_rows, *limits = map(to_numpy, measured.columns)
+            extents = np.zeros((3, len(sample), cells.n_cells))
+            extents[:, axis, cell] = n_rows, *limits
+            rows, cell_rows = _with_cells(corpus, locate), extents[0, 0]
+            if (crowded := cell_rows > sizes.block_rows).any():
+                keep_only(rows := _thinned_in(crowded, rows, k, metric))
+                cell_rows = rows_per_key(rows, "cell", cells.n_cells)
+
+            typical = np.ma.median(np.ma.masked_invalid(sample), axis=1).filled(0.0)
+            whole = Lanes(np.ones(cells.n_cells), 1)
+            index = cls(rows, k, metric, sizes, Boxes(cells, *extents[1:]), typical, whole)
+            index = index._with_blocks(cell_rows)._dealt()
+            keep_only(index.rows, index.subtrees)
+        return index
 
     def place(self, queries: DataFrame) -> DataFrame:
         """Add the ``cell`` and ``block`` in which each query starts its search."""
@@ -120,7 +132,8 @@ class NeighborIndex:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the rows ordered by block, so that file statistics tell where each cell is."""
         settings = {"k": self.k, "metric": asdict(self.metric), "sizes": asdict(self.sizes)}
-        ordered = self.rows.repartitionByRange("block").sortWithinPartitions("block")
+        by_block = self.rows if self.is_dealt else self.rows.repartitionByRange("block")
+        ordered = by_block.sortWithinPartitions("block")
         if self.boxes is None:
             return save_model(path, _KIND, ordered, settings)
         settings |= {"typical": self.typical.tolist(), "blocks": self.blocks.counts.tolist()}
@@ -168,11 +181,20 @@ class NeighborIndex:
 
         owner = lookup_sql(np.repeat(np.arange(n_cells), cut.blocks.counts), "block")
         listed = F.expr("sort_array(collect_list(struct(axis, block, low, high))) AS extents")
-        boxes = _extents(rows, "block", metric).groupBy(F.expr(f"{owner} AS cell")).agg(listed)
+        extents = _extents(rows.select("block", "vector"), "block", _block_of, metric)
+        boxes = extents.groupBy(F.expr(f"{owner} AS cell")).agg(listed)
         boxes = boxes.select("cell", "extents.low", "extents.high")
         subtrees = checkpoint(trees.drop("n_blocks").join(boxes, "cell"))
         return replace(cut, rows=rows, subtrees=subtrees)
 
+    def _dealt(self) -> NeighborIndex:
+        """Partition the rows as the queries of a search will be, and thin the copies in place."""
+        by_slot = self.rows.withColumnRenamed("block", "slot")
+        dealt = deal_slots(by_slot, self.blocks.n_slots, task_share(self.sizes.cell_rows))
+        thinned = _first_copies(dealt, self.k, self.metric, "slot").drop(*_DIGESTS)
+        rows = checkpoint(thinned.withColumnRenamed("slot", "block"), keep_partitioning=True)
+        return replace(self, rows=rows, is_dealt=True)
+
     def _descend(self, frame: DataFrame, cell: str, choose: Callable[..., tuple]) -> DataFrame:
         """Add ``block``. In a cut cell, ``choose(subtree, rows)`` pairs rows with leaves."""
         firsts, is_cut = self.blocks.firsts, f"{lookup_sql(self.blocks.counts, cell)} > 1"
@@ -197,23 +219,42 @@ class NeighborIndex:
         return checkpoint(whole.union(descended))
 
 
-def _first_copies(corpus: DataFrame, k: int, metric: Metric) -> DataFrame:
-    """Of the vectors that the metric cannot tell apart, the ``k`` smallest ids, numbered."""
+def _first_copies(corpus: DataFrame, k: int, metric: Metric, *within: str) -> DataFrame:
+    """Of the vectors that the metric cannot tell apart, the ``k`` smallest ids, with their digests.
+
+    Rows that are partitioned by the columns ``within`` are thinned where they lie.
+    """
     essence = F.expr(metric.essence_sql("vector"))
     # Two hashes tell vectors apart as surely as the arrays do, and sort many times faster.
-    equal = Window.partitionBy(F.xxhash64(essence), F.xxhash64(F.lit(1), essence)).orderBy("id")
-    return corpus.withColumn("copy_no", F.row_number().over(equal)).where(F.col("copy_no") <= k)
+    digests = dict(zip(_DIGESTS, (F.xxhash64(essence), F.xxhash64(F.lit(1), essence))))
+    equal = Window.partitionBy(*_DIGESTS, *within).orderBy("id")
+    numbered = corpus.withColumns(digests).withColumn("copy_no", F.row_number().over(equal))
+    return numbered.where(F.col("copy_no") <= k).drop("copy_no")
+
+
+def _thinned_in(cells: np.ndarray, rows: DataFrame, k: int, metric: Metric) -> DataFrame:
+    """Thin the marked ``cells`` by a shuffle of their own, so no one task gets their copies."""
+    marked = F.expr(f"{lookup_sql(cells.astype(int), 'cell')} = 1")
+    thinned = _first_copies(rows.where(marked), k, metric).drop(*_DIGESTS)
+    return checkpoint(thinned.union(rows.where(~marked)))
 
 
-def _sample(distinct: DataFrame, metric: Metric, cell_rows: int) -> tuple[np.ndarray | None, int]:
-    """A bounded sample of the distinct vectors, and how many cells to cut; none without rows."""
-    n_rows, length = distinct.selectExpr("count(*)", "max(size(vector))").first()
+def _sample(corpus: DataFrame, metric: Metric, cell_rows: int) -> tuple[np.ndarray | None, int]:
+    """A bounded sample of the distinct vectors, and how many cells to cut; none without rows.
+
+    They are counted by their digests, so only the vectors of the drawn ids are shuffled.
+    """
+    vectors = corpus.selectExpr("id", "vector", "size(vector) AS length")
+    distinct = checkpoint(_first_copies(vectors, 1, metric).drop("vector"))
+    n_rows, length = distinct.selectExpr("count(*)", "max(length)").first()
     if not n_rows:
         return None, 0
     affordable = max(1, MAX_SAMPLE_VALUES // (SAMPLE_ROWS_PER_CELL * length))
     n_cells = min(block_count(n_rows, cell_rows), MAX_CELLS, affordable)
     wanted = max(min(AMPLE_SAMPLE_ROWS, n_rows // 4), n_cells * SAMPLE_ROWS_PER_CELL)
-    chosen = distinct.where(f"pmod(xxhash64(id), {n_rows}) < {wanted}").select("id", "vector")
+    is_drawn = f"pmod(xxhash64(id), {n_rows}) < {wanted}"
+    drawn = _first_copies(vectors.where(is_drawn), 1, metric)
+    chosen = drawn.join(distinct.where(is_drawn), _DIGESTS, "left_semi").select("id", "vector")
     return metric.prepare(to_numpy(chosen.toArrow().sort_by("id")["vector"])), n_cells
 
 
@@ -230,6 +271,10 @@ def _with_cells(rows: DataFrame, locate: Callable[[pa.RecordBatch], np.ndarray])
     return map_batches(rows, lambda batch: [*batch.columns, locate(batch)], schema)
 
 
+def _block_of(rows: pa.RecordBatch) -> np.ndarray:
+    return to_numpy(rows["block"])
+
+
 def _own_block(locate: Callable[..., np.ndarray], subtree: pa.Table, rows: pa.Table) -> tuple:
     return np.arange(len(rows)), locate(_cells_in(subtree), rows)
 
@@ -249,11 +294,13 @@ def _boxes_in(tree: pa.Table) -> Boxes:
     return Boxes(cells, low, high)
 
 
-def _extents(rows: DataFrame, key: str, metric: Metric) -> DataFrame:
-    """Per value of ``key`` and axis, the number of rows and the range of their values."""
+def _extents(
+    rows: DataFrame, key: str, locate: Callable[[pa.RecordBatch], np.ndarray], metric: Metric
+) -> DataFrame:
+    """Per ``key`` that ``locate`` gives and axis, the number of rows and their range of values."""
 
     def measure(batch: pa.RecordBatch) -> Columns:
-        group = to_numpy(batch[key])
+        group = locate(batch)
         order = np.argsort(group)
         groups, starts, counts = np.unique(group[order], return_index=True, return_counts=True)
         points = metric.prepare(to_numpy(batch["vector"])[order])
@@ -264,7 +311,7 @@ def _extents(rows: DataFrame, key: str, metric: Metric) -> DataFrame:
 
     schema = f"{key} int, axis int, n bigint, low double, high double"
     return (
-        map_batches(rows.select(key, "vector"), measure, schema)
+        map_batches(rows, measure, schema)
         .groupBy(key, "axis")
         .agg(F.sum("n"), F.min("low").alias("low"), F.max("high").alias("high"))
     )

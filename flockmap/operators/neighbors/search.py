@@ -3,9 +3,10 @@
 Each query first searches its own block of the index, which bounds the distance to its k-th
 neighbor. It is then sent to just those other blocks whose bounding box lies within that bound, and
 the partial lists are merged. Nothing is capped, so the result is exact; the fewer dimensions the
-data really varies in, the fewer blocks a query visits. A block with too many visitors is dealt over
-several tasks, and one without any is not moved. Very many queries take turns, region by region, and
-only the answers of a turn stay on disk.
+data really varies in, the fewer blocks a query visits. A block is searched where the index has put
+it, and copied to further tasks only if it has too many visitors; a loaded index moves just the
+blocks that have any. Very many queries take turns, region by region, and only the answers of a turn
+stay on disk.
 """
 
 from __future__ import annotations
@@ -240,17 +241,26 @@ def _search(
 ) -> DataFrame:
     """The partial neighbor lists from each query's own block and from those it went on to."""
 
+    def rows_of(blocks: np.ndarray) -> DataFrame:
+        return index.rows_of(blocks).select("block", "vector", "id", "cell", *carry)
+
     def send(queries: DataFrame, function: Callable[..., Columns], schema: str) -> DataFrame:
         visitors = rows_per_key(queries, "block", index.blocks.n_slots)
-        corpus = index.rows_of(visitors > 0).select("block", "vector", "id", "cell", *carry)
         lanes = Lanes.balanced(visitors, index.sizes.query_rows)
+        corpus, resident = rows_of(visitors > 0), None
+        if index.is_dealt:
+            resident = corpus.withColumnRenamed("block", "slot"), index.blocks.n_slots
+            corpus = rows_of(lanes.counts > 1)
+        queries = queries.withColumn("slot", lanes.one_slot("block", "id", "lane"))
+        corpus = corpus.withColumn("slot", lanes.every_slot("block"))
         return map_slot_pairs(
-            queries.withColumn("slot", lanes.one_slot("block", "id", "lane")),
-            corpus.withColumn("slot", lanes.every_slot("block")),
+            queries.withColumn("slot", lanes.firsts_ahead("block")),
+            corpus.withColumn("slot", lanes.firsts_ahead("block")),
             lanes.n_slots,
             function,
             schema,
             slots_per_task=task_share(index.sizes.cell_rows),
+            resident=resident,
         )
 
     state = "vector array<double>, home int, limits array<double>, onward array<int>"

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flockmap.sources import files
 
+ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -86,12 +87,20 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, where it outlives any executor."""
+def checkpoint(frame: DataFrame, keep_partitioning: bool = False) -> DataFrame:
+    """Compute ``frame`` once into the shared folder, where it outlives any executor.
+
+    With ``keep_partitioning``, later plans know how the rows are spread and need not move them.
+    """
     shared_folder(frame.sparkSession)
     with _dropping_shuffles(frame.sparkSession):
         # A table takes the cleanup setting from the moment at which it is defined.
-        result = frame.select("*").checkpoint()
+        frame = frame.select("*")
+        if keep_partitioning:
+            # An adaptive plan does not report its partitioning. Only planning reads the setting.
+            with _switching, configured(frame.sparkSession, {ADAPTIVE_SETTING: "false"}):
+                frame._jdf.queryExecution().executedPlan()
+        result = frame.checkpoint()
     if (written := _written.get()) is not None:
         written.append((result, result._jdf.logicalPlan().rdd().getCheckpointFile().get()))
     return result

@@ -1,5 +1,6 @@
 """The neighbor join against brute force, with ties, copies and crowded cells."""
 
+import re
 import tracemalloc
 from pathlib import Path
 from urllib.parse import urlparse
@@ -14,6 +15,7 @@ from hypothesis.extra.numpy import arrays
 from flockmap.functions.arrays import matrix_to_lists
 from flockmap.functions.distances import GAPPY_EUCLIDEAN, METRICS, Metric, right_factor
 from flockmap.functions.vectors import vectors_from_array
+from flockmap.operators.blocks import deal_slots
 from flockmap.operators.neighbors import (
     NeighborIndex,
     SearchSizes,
@@ -24,7 +26,7 @@ from flockmap.operators.neighbors import (
     search_index,
 )
 from flockmap.operators.neighbors.scan import BlockScan, Gaps, Hits
-from flockmap.session import shared_folder
+from flockmap.session import checkpoint, shared_folder
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
 from tests.support.frames import blobs, by_key, ids_for, reshuffled, vector_table
@@ -106,6 +108,63 @@ def test_a_saved_index_moves_only_the_blocks_that_a_small_batch_needs(spark, tmp
     assert written == {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
 
 
+def shuffled_columns(capsys):
+    """What each shuffle takes in, from the formatted plans that were printed."""
+    return re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+
+
+def test_building_an_index_shuffles_its_vectors_once(spark, monkeypatch, capsys):
+    def explained(frame, **options):
+        frame.explain("formatted")
+        return checkpoint(frame, **options)
+
+    monkeypatch.setattr("flockmap.operators.neighbors.index.checkpoint", explained)
+    NeighborIndex.build(vector_table(spark, blobs(1000, 3)[0]), 5)
+    (with_vectors,) = [columns for columns in shuffled_columns(capsys) if "vector#" in columns]
+    assert "slot#" in with_vectors
+
+
+def test_the_copies_of_a_frequent_vector_are_not_dealt_to_one_task(spark, monkeypatch):
+    largest = []
+
+    def counted(frame, *others):
+        largest.append(frame.groupBy("slot").count().selectExpr("max(count)").first()[0])
+        return deal_slots(frame, *others)
+
+    monkeypatch.setattr("flockmap.operators.neighbors.index.deal_slots", counted)
+    points = blobs(1500, 3)[0]
+    points[::3] = points[0]
+    index = NeighborIndex.build(vector_table(spark, points), 5, sizes=SearchSizes(100, 400))
+    assert largest[0] <= 400 and index.rows.count() == 1005
+
+
+@pytest.mark.parametrize("most_cells", [2, 100])
+def test_a_search_leaves_the_rows_of_a_built_index_in_place(spark, monkeypatch, capsys, most_cells):
+    monkeypatch.setattr("flockmap.operators.neighbors.index.MAX_CELLS", most_cells)
+    corpus, groups = blobs(2000, 3)
+    table, sizes = vector_table(spark, corpus, group=groups), SearchSizes(250, 600)
+    index = NeighborIndex.build(table, 5, carry=["group"], sizes=sizes)
+    search_index(index, vector_table(spark, corpus[:50]), carry=["group"]).explain("formatted")
+    shuffled = shuffled_columns(capsys)
+    assert shuffled and not any("group#" in columns for columns in shuffled)
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_crowded_blocks_give_odd_rows_the_same_donors_in_place_as_when_moved(spark, folder):
+    values = gappy_points(300)
+    donors = vector_table(spark, values)
+    nameless = vector_table(spark, values[5:6] + 0.01).selectExpr("bigint(NULL) AS id", "vector")
+    donors = donors.union(donors.where("id % 4 = 0")).union(nameless)
+    queries = vector_table(spark, [*values[-50:], *[values[5]] * 300]).union(nameless)
+    built = NeighborIndex.build(donors, 5, Metric(GAPPY_EUCLIDEAN), sizes=SearchSizes(80, 400, 90))
+    built.save(spark, folder)
+    in_place, moved = (
+        sorted(map(str, search_donors(index, queries, range(6)).collect()))
+        for index in (built, NeighborIndex.load(spark, folder))
+    )
+    assert in_place == moved and any("id=None" in row for row in in_place)
+
+
 @pytest.mark.parametrize("name", ["jaccard", "cosine", "correlation"])
 def test_vectors_that_a_metric_cannot_tell_apart_are_thinned(spark, name):
     multiples = np.arange(1, 200)[:, None] * [1.0, 0.0, 4.0]
