score_new_samples: start each search on the nearer side of a cut

Symptom: For ten times the rows, score_new_samples took 13.8 times the CPU seconds (3.2 to 43.9) and 16.4 times the shuffle (16 to 266 MB).
Evidence: The second pass of the search took over half the task time and wrote 178 MB of candidates. A cut lay on the highest value of its lower side, so arrivals just above a frequent value started among distant rows and searched with a wide limit.
Fix: An embedding model locates new samples by cuts midway between the two sides, also within cells that are cut again. The search stays exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 933 -> 623 s, shuffle 3.94 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 8662 -> 4745 s, shuffle 47.57 -> 25.46 GB, spill 3.14 -> 0.00 GB, read 5.49 -> 5.80 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 2047 -> 772 MB; with hot keys, at 1 GB of input CPU 914 -> 590 s, shuffle 3.94 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -57,7 +57,7 @@ class EmbeddingModel:
         """Each new sample's list of nearest training samples, with their columns in ``carry``."""
         if self.index.boxes is None:
             raise ModelNotFound("The embedding model holds no samples")
-        return search_index(self.index, vectors, carry=carry)
+        return search_index(self.index.cut_midway(), vectors, carry=carry)
 
     def transform(self, vectors: DataFrame) -> DataFrame:
         """The coordinates of new samples, as a vector table.

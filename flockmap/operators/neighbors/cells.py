@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -67,6 +67,18 @@ class Boxes:
             self.low[:, node] = self.low[:, children].min(axis=1)
             self.high[:, node] = self.high[:, children].max(axis=1)
 
+    def cut_midway(self) -> Boxes:
+        """The same boxes, with each cut moved to the middle of the empty space between its sides.
+
+        A fitted cut lies on the highest value of its lower side. It sends a new point just above
+        that value to the upper side, however far away the rows there are.
+        """
+        node = np.flatnonzero((self.cells.axis != _LEAF) & np.isfinite(self.cells.threshold))
+        threshold = self.cells.threshold.copy()
+        above = self.low[self.cells.axis[node], self.cells.target[node] + 1]
+        threshold[node] = threshold[node] / 2 + above / 2
+        return Boxes(replace(self.cells, threshold=threshold), *self.extents)
+
     def in_reach(
         self, points: np.ndarray, reach: np.ndarray, metric: Metric
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -29,6 +29,7 @@ from flockmap.operators.blocks import (
     deal_slots,
     lookup_sql,
     map_batches,
+    map_blocks,
     map_slot_pairs,
     map_slots,
     rows_per_key,
@@ -111,6 +112,23 @@ class NeighborIndex:
             keep_only(index.rows, index.subtrees)
         return index
 
+    def cut_midway(self) -> NeighborIndex:
+        """The index with cuts that start a new vector on the side whose rows are nearer to it.
+
+        An exact search finds the same neighbors, but from a tighter first limit.
+        """
+
+        def recut(subtree: pa.RecordBatch) -> Columns:
+            nodes = as_columns([tuple(vars(_boxes_in(subtree).cut_midway().cells).values())])
+            return [subtree["cell"], *nodes, subtree["low"], subtree["high"]]
+
+        if self.boxes is None:
+            return self
+        index = replace(self, boxes=self.boxes.cut_midway())
+        if self.subtrees is None:
+            return index
+        return replace(index, subtrees=map_blocks(self.subtrees, recut, _BOXES_SCHEMA))
+
     def place(self, queries: DataFrame) -> DataFrame:
         """Add the ``cell`` and ``block`` in which each query starts its search."""
         locate = partial(_locate, self.metric, self.typical)

@@ -16,6 +16,7 @@ from flockmap.functions.arrays import matrix_to_lists
 from flockmap.functions.distances import GAPPY_EUCLIDEAN, METRICS, Metric, right_factor
 from flockmap.functions.vectors import vectors_from_array
 from flockmap.operators.blocks import deal_slots
+from flockmap.operators.embedding import EmbeddingModel
 from flockmap.operators.neighbors import (
     NeighborIndex,
     SearchSizes,
@@ -165,6 +166,45 @@ def test_crowded_blocks_give_odd_rows_the_same_donors_in_place_as_when_moved(spa
     assert in_place == moved and any("id=None" in row for row in in_place)
 
 
+def graded_points():
+    """Four far apart grades along the first axis, with a little spread along the others."""
+    points = np.random.default_rng(0).normal(0, 0.1, (1200, 3)).round(2)
+    points[:, 0] = 10 * (np.arange(1200) % 4)
+    return points
+
+
+@pytest.mark.parametrize("most_cells", [1, 100])
+def test_new_samples_just_above_a_grade_stay_among_its_rows(spark, monkeypatch, most_cells):
+    monkeypatch.setattr("flockmap.operators.neighbors.index.MAX_CELLS", most_cells)
+    widest, blocks_in_reach = [], NeighborIndex.blocks_in_reach
+
+    def recorded(index, visits, slack):
+        widest.append(visits.selectExpr("max(limit)").first()[0])
+        return blocks_in_reach(index, visits, slack)
+
+    monkeypatch.setattr(NeighborIndex, "blocks_in_reach", recorded)
+    points = vector_table(spark, graded_points())
+    index = NeighborIndex.build(points, 5, sizes=SearchSizes(100, 400))
+    arrivals = vector_table(spark, graded_points()[:40] + [1e-3, 0, 0])
+    EmbeddingModel(points, 5, saved_index=index).neighbors(arrivals, carry=())
+    assert widest[0] < 1
+
+
+def test_cuts_midway_give_odd_rows_the_same_neighbors(spark):
+    points = vector_table(spark, graded_points())
+    nameless = points.where("id % 50 = 0").selectExpr("bigint(NULL) AS id", "vector")
+    corpus = points.union(points.where("id % 4 = 0")).union(nameless)
+    index = NeighborIndex.build(corpus, 5, sizes=SearchSizes(100))
+    shifts = np.tile([0, 1e-9, 5, -5, 1e6], 20)[:, None] * [1, 0, 0]
+    arrivals = vector_table(spark, graded_points()[:100] + shifts)
+    fitted, midway = (
+        sorted(search_index(each, arrivals).select("id", "neighbors").collect())
+        for each in (index, index.cut_midway())
+    )
+    assert fitted == midway and len(midway) == 100
+    assert search_index(index.cut_midway(), arrivals.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize("name", ["jaccard", "cosine", "correlation"])
 def test_vectors_that_a_metric_cannot_tell_apart_are_thinned(spark, name):
     multiples = np.arange(1, 200)[:, None] * [1.0, 0.0, 4.0]
