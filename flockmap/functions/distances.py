@@ -140,12 +140,9 @@ class Metric:
         corner = np.minimum(np.maximum(x, low), high)
         if self.name not in _BY_OVERLAP:
             return self._unrounded(x, corner)
-        # The range of totals limits what a vector in the box can share with x, and how little else
-        # it can hold.
         shared = np.minimum(x, corner)[:-1].sum(axis=0)
         surplus = corner[:-1].sum(axis=0) - shared
-        shared = np.minimum(shared, high[-1] - surplus)
-        apart = x[-1] * _SAFE_SHARE - shared + np.maximum(surplus, low[-1] - shared)
+        apart, shared = _best_overlap(x[-1], shared, surplus, low[-1], high[-1])
         if self.name == "jaccard":
             return _ratio(apart, apart + shared)
         # With negative values this distance can fall back towards 1, and is 0 at the mirror image.
@@ -237,6 +234,28 @@ def right_factor(offsets: np.ndarray) -> np.ndarray:
     return np.concatenate([_SAFE_SHARE * np.square(offsets), offsets, present])
 
 
+def bray_curtis_to_boxes(x: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """:meth:`Metric.to_box` from each ``x`` to each box, none of them negative.
+
+    A box costs no more than two vectors here, as only the overlaps with its two ends are needed.
+    """
+    with_low, with_high = np.hsplit(_in_common(x[:-1], np.hstack([low, high])[:-1]), 2)
+    surplus = low[:-1].sum(axis=0) - with_low
+    apart, shared = _best_overlap(x[-1, :, None], with_high, surplus, low[-1], high[-1])
+    return _ratio(apart, apart + 2 * shared)
+
+
+def _best_overlap(
+    total: np.ndarray, shared: np.ndarray, surplus: np.ndarray, least: np.ndarray, most: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """How little a vector in a box can differ from one with this ``total``, and what they share.
+
+    The box's range of totals limits what it can share, and how little else it can hold.
+    """
+    shared = np.minimum(shared, most - surplus)
+    return total * _SAFE_SHARE - shared + np.maximum(surplus, least - shared), shared
+
+
 def _ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
     """The quotient, or 0 where the denominator is 0."""
     return numerator / np.where(denominator == 0, np.inf, denominator)

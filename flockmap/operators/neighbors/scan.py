@@ -16,7 +16,7 @@ from flockmap.functions.arrays import (
     slices_by_size,
     take_columns,
 )
-from flockmap.functions.distances import Metric, left_factor, right_factor
+from flockmap.functions.distances import Metric, bray_curtis_to_boxes, left_factor, right_factor
 from flockmap.operators.neighbors.cells import Boxes, Cells
 from flockmap.operators.neighbors.terms import QueryRanges
 
@@ -82,7 +82,13 @@ class BlockScan:
         self.points, self.k, self.metric, self.slack = points, k, metric, slack
         has_cheap_pairs = metric.has_terms or metric.by_overlap
         tabled = min(len(points) * 32, _TABLED_PATCH_VALUES // len(points)) * has_cheap_pairs
-        cells = Cells.fit(points, max(1, points.shape[1] // max(_PATCH_ROWS, 4 * k, tabled)))
+        # Where boxes are as cheap as pairs, small patches pay, as they rule out more rows. What an
+        # approximate search finds depends on its patches, so it keeps the large ones.
+        self.has_cheap_boxes = metric.name == "braycurtis" and slack == 1 and points.min() >= 0
+        small, large = max(_PATCH_ROWS, 4 * k), max(_PATCH_ROWS, 4 * k, tabled)
+        patch_rows = small if self.has_cheap_boxes else large
+        self.queries_per_screen = _QUERIES_PER_SCREEN * (large // patch_rows)
+        cells = Cells.fit(points, max(1, points.shape[1] // patch_rows))
         self.patches = list(places_by_key(cells.locate(points)).values())
         contents = (points.take(rows, axis=1) for rows in self.patches)
         measures = (np.min, np.max, np.nansum, _count_present)
@@ -113,6 +119,18 @@ class BlockScan:
             parts.append(hits._replace(query=hits.query + theirs.start))
         return Hits.joined(parts)
 
+    def in_reach(self, queries: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Every (query, patch, distance to the patch's box) within the query's ``reach``."""
+        if not (self.has_cheap_boxes and queries.min() >= 0):
+            return self.boxes.in_reach(queries, reach, self.metric)
+        found, at_once = [], min(self.queries_per_screen, _BOUNDS_AT_ONCE // len(self.patches))
+        for some in slices(len(reach), at_once):
+            x = np.ascontiguousarray(queries[:, some])
+            bounds = bray_curtis_to_boxes(x, *self.boxes.extents)
+            query, patch = np.nonzero(self.metric.within(bounds, reach[some, None]))
+            found.append((query + some.start, patch, bounds[query, patch]))
+        return tuple(np.concatenate(part) for part in zip(*found))
+
     @cached_property
     def origin(self) -> np.ndarray:
         """A point amid the block, about which the factors of donors and queries are taken."""
@@ -147,7 +165,7 @@ class _Sweep:
             self._visit(unbounded, first[unbounded])
 
         reach = self.limits / self.block.slack
-        query, patch, bound = self.block.boxes.in_reach(self.queries, reach, self.metric)
+        query, patch, bound = self.block.in_reach(self.queries, reach)
         unseen = patch != first[query]
         close = unseen & (bound <= _CLOSE_SHARE * reach[query])
         self._visit(query[close], patch[close])
@@ -163,10 +181,10 @@ class _Sweep:
     def _visit(self, query: np.ndarray, patch: np.ndarray) -> None:
         for number, places in places_by_key(patch).items():
             compare = self._comparison(self.block.patches[number], len(places))
-            at_once = _QUERIES_PER_SCREEN
+            at_once = self.block.queries_per_screen
             if self.metric.by_overlap and np.isinf(self.limits[query[places]]).any():
                 at_once = _BOUNDS_AT_ONCE // len(self.block.patches[number])
-            for some in slices(len(places), min(at_once, _QUERIES_PER_SCREEN)):
+            for some in slices(len(places), min(at_once, self.block.queries_per_screen)):
                 compare(query[places[some]])
                 if self.n_new_hits > max(_HITS_AT_ONCE, len(self.hits[0].row)):
                     self._keep_nearest()

@@ -436,6 +436,35 @@ def test_abundances_are_screened_without_a_matrix_of_distances(scale):
     assert_screen_is_tight_and_small("braycurtis", scale)
 
 
+def test_a_count_profile_is_compared_with_a_small_share_of_a_block(monkeypatch):
+    random, metric = np.random.default_rng(0), Metric("braycurtis")
+    pairs, screen = [], Metric.screen
+    profiles = random.dirichlet(np.full(40, 0.5), 8)[random.integers(0, 8, 8000)]
+    points = metric.prepare(random.poisson(profiles * random.lognormal(5, 0.7, (8000, 1))))
+    limits = np.sort(metric.estimates(points[:, :200], points))[:, 15]
+
+    def counted(metric, x, y, limits):
+        pairs.append(x.shape[1] * y.shape[1])
+        return screen(metric, x, y, limits)
+
+    monkeypatch.setattr(Metric, "screen", counted)
+    BlockScan(points, 15, metric, slack=1.0).nearest(points[:, :200], limits)
+    assert sum(pairs) / (200 * 8000) < 0.35
+
+
+@pytest.mark.parametrize("scale", [1, 0.37, 5000, 1e9, -1])
+def test_bray_curtis_neighbors_are_exact_among_empty_equal_and_outsized_counts(scale):
+    random, metric = np.random.default_rng(0), Metric("braycurtis")
+    counts = random.poisson(random.lognormal(0, 1.5, (2500, 20))) * 1.0
+    counts[::7] *= scale
+    counts[:20], counts[20:50] = 0, counts[56]
+    queries = metric.prepare(counts[:200])
+    for points in map(metric.prepare, (counts, np.abs(counts))):
+        distances = metric.between(queries[:, :, None], points[:, None])
+        hits = BlockScan(points, 7, metric, slack=1.0).nearest(queries, np.full(200, np.inf))
+        assert np.array_equal(hits.row, np.argsort(distances, kind="stable")[:, :7].ravel())
+
+
 def test_presences_are_screened_without_a_matrix_of_distances():
     assert_screen_is_tight_and_small("jaccard", 1)
 
